@@ -1,0 +1,42 @@
+"""The few file operations the jobs need, on whatever file system Spark is configured for."""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the existing ``path`` is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when files under ``path`` are added, removed or written again."""
+    file_system, location = _locate(spark, path)
+    status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
+    parts = (status.getPath().toString(), status.getModificationTime())
+    return repr((*parts, content.getFileCount(), content.getLength()))

@@ -1,0 +1,142 @@
+"""The declared schema of every table. Nothing is inferred, so ids keep their leading zeros."""
+
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from claimbook.functions.amounts import AMOUNT, TOTAL
+
+TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
+DATE, TIME, BYTES = DateType(), TimestampNTZType(), BinaryType()
+
+
+def layout(**columns: DataType) -> StructType:
+    """Build a schema from column names and types."""
+    return StructType([StructField(name, kind) for name, kind in columns.items()])
+
+
+def texts(*names: str) -> dict[str, DataType]:
+    """Declare several text columns at once."""
+    return dict.fromkeys(names, TEXT)
+
+
+# The fields of the operator register, in the order of its publication.
+REGISTER_FIELDS = (
+    "registro_operadora",
+    "cnpj",
+    "razao_social",
+    "nome_fantasia",
+    "modalidade",
+    "logradouro",
+    "numero",
+    "complemento",
+    "bairro",
+    "cidade",
+    "uf",
+    "cep",
+    "ddd",
+    "telefone",
+    "fax",
+    "endereco_eletronico",
+    "representante",
+    "cargo_representante",
+    "regiao_comercializacao",
+    "data_registro_ans",
+)
+# What the warehouse keeps about an operator besides its id.
+OPERATOR_DETAILS = ("cnpj", "razao_social", "uf", "modalidade")
+
+# Deliveries.
+PORTAL_PAGES = layout(url=TEXT, base_url=TEXT, html=TEXT)
+STATEMENT_ARCHIVES = layout(url=TEXT, fetched_at=TIME, zip_bytes=BYTES)
+STATEMENT_LINES = layout(
+    line_id=LONG,
+    source_file=TEXT,
+    received_at=TIME,
+    **texts("data_str", "reg_ans", "cd_conta_contabil", "descricao"),
+    **texts("vl_saldo_inicial", "vl_saldo_final"),
+)
+REGISTER_ROWS = layout(line_no=LONG, **texts(*REGISTER_FIELDS))
+REGISTER_FILES = layout(file_name=TEXT, csv_bytes=BYTES)
+STAGED_EXPENSES = layout(
+    **texts("data_str", "reg_ans", "cd_conta_contabil", "cnpj", "razao_social"),
+    **texts("trimestre", "ano", "valor_despesas"),
+)
+SEARCH_REQUESTS = layout(request_id=LONG, search_text=TEXT, page_no=INT, page_size=INT)
+CNPJ_LOOKUPS = layout(lookup_id=LONG, cnpj=TEXT)
+
+# Stages of the extraction.
+DOWNLOADS = layout(url=TEXT, size_bytes=LONG, zip_bytes=BYTES)
+SKIPPED_ARCHIVES = layout(url=TEXT, status=TEXT)
+INGESTED_LINES = layout(
+    url=TEXT,
+    record_no=LONG,
+    **texts("source_file", "data_str", "reg_ans", "cd_conta_contabil", "descricao"),
+    vl_saldo_inicial=AMOUNT,
+    vl_saldo_final=AMOUNT,
+)
+REGISTER_RECORDS = layout(
+    file_name=TEXT,
+    record_no=LONG,
+    **texts("file_encoding", "registro_operadora", "cnpj", "razao_social", "modalidade", "uf"),
+)
+REGISTER_STAGING = layout(file_name=TEXT, record_no=LONG, **texts(*REGISTER_FIELDS))
+CONSOLIDATED = layout(
+    data_ref=DATE,
+    **texts("reg_ans", "cd_conta_contabil", "cnpj", "razao_social"),
+    trimestre=INT,
+    ano=INT,
+    valor_despesas=AMOUNT,
+)
+ENRICHED = layout(
+    **texts("data_str", "reg_ans", "cd_conta_contabil", "valor_despesas", *OPERATOR_DETAILS)
+)
+CLEAN = layout(
+    **texts("data_str", "reg_ans", "cd_conta_contabil"), valor=AMOUNT, **texts(*OPERATOR_DETAILS)
+)
+QUARANTINE = StructType([*CLEAN, StructField("validation_errors", TEXT)])
+OPERATOR_SUMMARY = layout(
+    **texts("reg_ans", "razao_social", "uf", "modalidade"),
+    valor_total=TOTAL,
+    desvio_padrao=DOUBLE,
+    trimestres_ativos=INT,
+    media_por_trimestre=DOUBLE,
+)
+
+# The warehouse.
+DIM_OPERATORS = layout(**texts("reg_ans", *OPERATOR_DETAILS))
+FACT_EXPENSES = layout(
+    id=LONG, data_trimestre=DATE, reg_ans=TEXT, conta_contabil=TEXT, vl_saldo_final=AMOUNT
+)
+MERGED_BALANCES = layout(
+    data_trimestre=DATE,
+    reg_ans=TEXT,
+    conta_contabil=TEXT,
+    old_value=TOTAL,
+    new_value=TOTAL,
+    outcome=TEXT,
+)
+STATE_STATISTICS = layout(uf=TEXT, data_trimestre=DATE, total_expenses=TOTAL, operators=LONG)
+
+# The tables that a job may find in its input folder.
+INPUTS = {
+    "portal_pages": PORTAL_PAGES,
+    "statement_archives": STATEMENT_ARCHIVES,
+    "statement_lines": STATEMENT_LINES,
+    "register_rows": REGISTER_ROWS,
+    "register_files": REGISTER_FILES,
+    "staged_expenses": STAGED_EXPENSES,
+    "dim_operators": DIM_OPERATORS,
+    "fact_expenses": FACT_EXPENSES,
+    "search_requests": SEARCH_REQUESTS,
+    "cnpj_lookups": CNPJ_LOOKUPS,
+}

@@ -1,0 +1,53 @@
+"""Working space in the folder that the cluster shares through ``spark.checkpoint.dir``."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from claimbook.errors import JobError
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session gets a temporary one if it has none."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise JobError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    own_folder = tempfile.mkdtemp(prefix="claimbook-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(f"file://{own_folder}")
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/claimbook-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job writes: the folder that was asked for, or else a new one."""
+    return output_dir.rstrip("/") if output_dir else new_folder(spark)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them back.
+
+    The result survives lost executors, has no lineage, and has a known size by which Spark
+    decides whether to broadcast it.
+    """
+    path = new_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and evaluate the named aggregates in the same pass."""
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    stored = materialize(rows.observe(observation, *named))
+    return stored, observation.get
