@@ -13,5 +13,9 @@ class NoDataError(JobError):
     """A stage produced no rows, so the later stages have nothing to work on."""
 
 
+class NotFoundError(JobError):
+    """No operator has the tax id that was asked for."""
+
+
 class ReconciliationError(JobError):
     """Rows or money were lost between two stages."""

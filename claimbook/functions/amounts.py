@@ -33,7 +33,7 @@ def parse_ptbr_amount(text: Column | str) -> Column:
 
 def statement_balance(text: Column | str) -> Column:
     """Read a statement's balance: missing stays null, while unreadable text counts as 0."""
-    return F.when(F.isnotnull(text), or_zero(parse_ptbr_amount(text)))
+    return F.coalesce(parse_ptbr_amount(text), F.when(F.isnotnull(text), 0))
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -48,6 +48,11 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     return F.sum(amount).cast(TOTAL)
 
 
+def total_or_zero(amount: Column | str, where: Column | None = None) -> Column:
+    """Aggregate: like ``total``, but 0 without rows."""
+    return or_zero(total(amount, where))
+
+
 def cents(amount: Column | str) -> Column:
     """The amount in cents as a double, which holds whole numbers exactly."""
     return (as_column(amount) * 100).cast("double")

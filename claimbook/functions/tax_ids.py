@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimbook.functions.text import null_if_empty, zero_padded
+from claimbook.functions.text import as_column, null_if_empty, zero_padded
 
 CNPJ_LENGTH = 14
 COMPANY_DIGITS = 8
@@ -46,3 +46,13 @@ def passes_cnpj_check(number_column: str) -> Column:
     digits_differ = f"`{number_column}` % {'1' * CNPJ_LENGTH}L != 0"
     checks = [digits_differ, *map(check_digit_matches, (FIRST_CHECK_WEIGHTS, SECOND_CHECK_WEIGHTS))]
     return F.expr(f"coalesce({' AND '.join(checks)}, false)")
+
+
+def cnpj_digits(number: Column | str) -> Column:
+    """A ``cnpj_number`` written out with all 14 digits."""
+    return F.lpad(as_column(number).cast("string"), CNPJ_LENGTH, "0")
+
+
+def company_digits(number: Column | str) -> Column:
+    """The leading digits of a ``cnpj_number``, which all branches of a company share."""
+    return F.substring(cnpj_digits(number), 1, COMPANY_DIGITS)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # Every code point with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
+    map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
 

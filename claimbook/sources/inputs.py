@@ -1,68 +1,99 @@
-"""The input tables of a job, found by name in one folder.
+"""The input tables of a job, found by name in one folder or in the first of several that has them.
 
-A table is ``<name>.parquet``, a file or a folder, or else a table ``<name>`` that another job
-wrote. So one job's output folder can be the next one's input folder.
+A table is one of these:
+
+* ``<name>.parquet``, a Parquet file or folder;
+* ``<name>``, as another job wrote it, so that one job's output folder can be the next one's input;
+* for archives and register files, a plain folder ``<name>`` of the downloaded files themselves.
 """
 
 import hashlib
+from collections.abc import Sequence
+from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from claimbook.errors import MissingInputError
 from claimbook.sources import files
-from claimbook.sources.layouts import INPUTS
+from claimbook.sources.layouts import INPUTS, TIME
+from claimbook.sources.outputs import Outputs
 from claimbook.sources.tables import Table
 
+Folders = str | Sequence[str]
+
+# The inputs that may be plain folders of files, and the files that count in them.
+RAW_FILES = {"statement_archives": "*.[zZ][iI][pP]", "register_files": "*.[cC][sS][vV]"}
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
-def _locate(spark: SparkSession, data_dir: str, name: str) -> str | Table:
-    delivered = f"{data_dir}/{name}.parquet"
-    if files.exists(spark, delivered):
-        return delivered
-    partition_by = "data_trimestre" if name == "fact_expenses" else None
-    written = Table(spark, f"{data_dir}/{name}", INPUTS[name], partition_by)
-    if written.exists():
-        return written
+def _locate(spark: SparkSession, data_dir: Folders, name: str) -> str | Table:
+    for folder in map(str, [data_dir] if isinstance(data_dir, str | PathLike) else data_dir):
+        if files.exists(spark, f"{folder}/{name}.parquet"):
+            return f"{folder}/{name}.parquet"
+        written = Outputs(spark, folder).table(name, schema=INPUTS[name])
+        if written.exists():
+            return written
+        if name in RAW_FILES and files.exists(spark, written.path):
+            return written.path
     raise MissingInputError(f"The input table {name} is missing from {data_dir}.")
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
+    if not path.endswith(f"/{name}"):
+        return reader.schema(INPUTS[name]).parquet(path)
+    reader = reader.format("binaryFile").schema(_BINARY_FILE)
+    raw = reader.load(path, recursiveFileLookup=True, pathGlobFilter=RAW_FILES[name])
+    times = [F.col("modificationTime").cast(TIME)] if "fetched_at" in INPUTS[name].names else []
+    return raw.select("path", *times, "content").toDF(*INPUTS[name].names)
+
+
+def read_input(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     source = _locate(spark, data_dir, name)
-    if isinstance(source, Table):
-        return source.read()
-    return spark.read.schema(INPUTS[name]).parquet(source)
+    return source.read() if isinstance(source, Table) else _load(spark.read, name, source)
 
 
-def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_inputs(spark: SparkSession, data_dir: Folders, *names: str) -> list[DataFrame]:
     """Read several input tables, failing before any work if one is missing."""
     return [read_input(spark, data_dir, name) for name in names]
 
 
+def read_warehouse(spark: SparkSession, data_dir: Folders) -> list[DataFrame]:
+    """Read the fact table and the operator dimension."""
+    return read_inputs(spark, data_dir, "fact_expenses", "dim_operators")
+
+
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
+    spark: SparkSession, data_dir: Folders, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read the Parquet files of ``<name>.parquet`` as a stream, each of them once."""
-    path = f"{data_dir}/{name}.parquet"
-    if not files.exists(spark, path):
-        raise MissingInputError(f"The input stream {name} is missing from {data_dir}.")
+    """Read the files of a delivered table as a stream with its declared schema, each file once."""
+    path = _locate(spark, data_dir, name)
+    if isinstance(path, Table):
+        raise MissingInputError(f"Only delivered files can be streamed, not the written table {path.path}.")
     if not files.is_folder(spark, path):
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(INPUTS[name])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(path)
+        folder, _, file_name = path.rpartition("/")
+        path = f"{folder}/{{{file_name}}}"
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _load(reader, name, path)
+
+
+def token_of(*parts: object) -> str:
+    """A short name for a combination of versions and settings."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 
 
-def input_token(spark: SparkSession, data_dir: str, *names: str) -> str:
+def input_token(spark: SparkSession, data_dir: Folders, *names: str) -> str:
     """A short name for the present state of these inputs.
 
     Jobs tag their writes with it: a restart on the same inputs skips the finished stages, and
     changed inputs start a new run.
     """
     sources = [_locate(spark, data_dir, name) for name in names]
-    stamps = [
-        source.version() if isinstance(source, Table) else files.stamp(spark, source)
-        for source in sources
-    ]
-    return hashlib.sha256("\n".join(stamps).encode()).hexdigest()[:16]
+    return token_of(
+        *(source.version() if isinstance(source, Table) else files.stamp(spark, source) for source in sources)
+    )

@@ -1,7 +1,9 @@
 """The declared schema of every table. Nothing is inferred, so ids keep their leading zeros."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -16,7 +18,7 @@ from pyspark.sql.types import (
 from claimbook.functions.amounts import AMOUNT, TOTAL
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-DATE, TIME, BYTES = DateType(), TimestampNTZType(), BinaryType()
+DATE, TIME, BYTES, FLAG = DateType(), TimestampNTZType(), BinaryType(), BooleanType()
 
 
 def layout(**columns: DataType) -> StructType:
@@ -24,6 +26,11 @@ def layout(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: StructType, **columns: DataType) -> StructType:
+    """A schema with columns added, or with other types for some of its columns."""
+    return layout(**{field.name: field.dataType for field in schema} | columns)
+
+
 def texts(*names: str) -> dict[str, DataType]:
     """Declare several text columns at once."""
     return dict.fromkeys(names, TEXT)
@@ -77,6 +84,7 @@ CNPJ_LOOKUPS = layout(lookup_id=LONG, cnpj=TEXT)
 # Stages of the extraction.
 DOWNLOADS = layout(url=TEXT, size_bytes=LONG, zip_bytes=BYTES)
 SKIPPED_ARCHIVES = layout(url=TEXT, status=TEXT)
+ARCHIVE_LEDGER = layout(url=TEXT, status=TEXT, expense_lines=LONG, total=TOTAL)
 INGESTED_LINES = layout(
     url=TEXT,
     record_no=LONG,
@@ -84,6 +92,15 @@ INGESTED_LINES = layout(
     vl_saldo_inicial=AMOUNT,
     vl_saldo_final=AMOUNT,
 )
+DISTINCT_LINES = layout(
+    data_ref=DATE,
+    **texts("reg_ans", "cd_conta_contabil", "descricao"),
+    valor_despesas=AMOUNT,
+    quarter_start=DATE,
+)
+ARRIVAL_METRICS = layout(
+    period_start=DATE, line_count=LONG, expense_lines=LONG, bad_dates=LONG, bad_amounts=LONG, missing_ids=LONG
+)
 REGISTER_RECORDS = layout(
     file_name=TEXT,
     record_no=LONG,
@@ -103,7 +120,8 @@ ENRICHED = layout(
 CLEAN = layout(
     **texts("data_str", "reg_ans", "cd_conta_contabil"), valor=AMOUNT, **texts(*OPERATOR_DETAILS)
 )
-QUARANTINE = StructType([*CLEAN, StructField("validation_errors", TEXT)])
+QUARANTINE = extended(CLEAN, validation_errors=TEXT)
+REPLAYED = extended(CLEAN, old_errors=TEXT, new_errors=TEXT, released=FLAG)
 OPERATOR_SUMMARY = layout(
     **texts("reg_ans", "razao_social", "uf", "modalidade"),
     valor_total=TOTAL,
@@ -111,6 +129,7 @@ OPERATOR_SUMMARY = layout(
     trimestres_ativos=INT,
     media_por_trimestre=DOUBLE,
 )
+EXPORT = extended(OPERATOR_SUMMARY, desvio_padrao=TOTAL, media_por_trimestre=TOTAL)
 
 # The warehouse.
 DIM_OPERATORS = layout(**texts("reg_ans", *OPERATOR_DETAILS))
@@ -125,7 +144,10 @@ MERGED_BALANCES = layout(
     new_value=TOTAL,
     outcome=TEXT,
 )
-STATE_STATISTICS = layout(uf=TEXT, data_trimestre=DATE, total_expenses=TOTAL, operators=LONG)
+STATE_STATISTICS = layout(data_trimestre=DATE, uf=TEXT, total_expenses=TOTAL, operators=LONG)
+OPERATOR_SNAPSHOT = layout(
+    reg_ans=TEXT, latest_date=DATE, ytd_total=TOTAL, row_count=LONG, active_dates=ArrayType(DATE)
+)
 
 # The tables that a job may find in its input folder.
 INPUTS = {

@@ -1,4 +1,4 @@
-"""Output tables that change all at once or not at all.
+"""Output folders that change all at once or not at all.
 
 A plain overwrite deletes the old files before the new ones exist, so a stop in between leaves
 nothing. Here every write goes to a folder of its own, and counts once a marker names it::
@@ -11,14 +11,17 @@ Nothing is ever deleted or changed in place. A table has one writer at a time.
 
 import logging
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimbook.errors import MissingInputError
 from claimbook.sources import files
+from claimbook.sources.workspace import observed
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +38,8 @@ TEXT_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "compression": "gzip",
+    # A compressed file is read by a single task, so none may grow large.
+    "maxRecordsPerFile": 2_000_000,
 }
 
 
@@ -44,6 +49,12 @@ class _Commit(NamedTuple):
     token: str
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table in the folder ``path``, kept as Parquet or as compressed ';' text.
@@ -71,21 +82,27 @@ class Table:
         commits = self._commits()
         return commits[-1].load if commits else "empty"
 
-    def read(self) -> DataFrame:
-        """The current content, which later writes do not disturb. An absent table has no rows."""
+    def folders(self) -> list[str]:
+        """The folders that hold the current content. All others may be retired."""
         commits = self._current_commits()
         if all(commit.mode != "partitions" for commit in commits):
-            return self._scan([self._folder(commit.load) for commit in commits])
+            return [self._folder(commit.load) for commit in commits]
         folders: dict[str, list[str]] = {}
         for commit in commits:
             for partition in self._partitions(commit.load):
                 kept = [] if commit.mode == "partitions" else folders.get(partition, [])
                 folders[partition] = [*kept, f"{self._folder(commit.load)}/{partition}"]
-        return self._scan([folder for partition in folders.values() for folder in partition])
+        return [folder for partition in folders.values() for folder in partition]
+
+    def read(self, mark_newest: str | None = None) -> DataFrame:
+        """The current content, which later writes do not disturb. An absent table has no rows.
 
-    def read_last_write(self) -> DataFrame:
-        """Only the rows that the newest write brought."""
-        return self._scan([self._folder(commit.load) for commit in self._commits()[-1:]])
+        ``mark_newest`` names an extra column that is true on the rows of the newest write.
+        """
+        rows = self._scan(self.folders())
+        columns = self.schema.names if self.schema else [name for name in rows.columns if name != "load"]
+        mark = [(F.col("load") == self.version()).alias(mark_newest)] if mark_newest else []
+        return rows.select(*columns, *mark)
 
     def replace(self, rows: DataFrame, token: str = "") -> int:
         """Make ``rows`` the whole content."""
@@ -95,34 +112,33 @@ class Table:
         """Add ``rows`` to the content, unless the table already holds that token."""
         return 0 if token and self.holds(token) else self._write(rows, "append", token)
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that occur in ``rows``; the files of all others stay in use."""
-        return self._write(rows, "partitions", "")
+    def replace_partitions(self, rows: DataFrame, values: Iterable[str] = ()) -> int:
+        """Replace the partitions that occur in ``rows`` or in ``values``; all others keep their files."""
+        return self._write(rows, "partitions", "", values)
 
-    def _write(self, rows: DataFrame, mode: str, token: str) -> int:
+    def _write(self, rows: DataFrame, mode: str, token: str, partitions: Iterable[str] = ()) -> int:
         load = f"{len(self._commits()) + 1:06d}-{uuid.uuid4().hex[:8]}"
-        if self.schema:
-            rows = rows.to(self.schema)
-        observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("rows")).write
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
+        rows, observation = observed(rows.to(self.schema) if self.schema else rows, rows=F.count("*"))
+        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
         if self.as_text:
             writer.options(**TEXT_OPTIONS).csv(self._folder(load))
         else:
             writer.parquet(self._folder(load))
+        for value in partitions:
+            files.make_folder(self.spark, f"{self._folder(load)}/{self.partition_by}={value}")
         files.touch(self.spark, f"{self.path}/_commits/{load}.{mode}.{token}")
         row_count = observation.get["rows"]
         log.info("Wrote %d rows to %s", row_count, self.path)
         return row_count
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        if not folders and not self.schema:
+            raise MissingInputError(f"Nothing has been written to {self.path}.")
         if not folders:
-            return reader.parquet()
+            return no_rows(self.spark, self.schema).withColumn("load", F.lit(""))
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         reader = reader.option("basePath", self.path)
-        rows = reader.options(**TEXT_OPTIONS).csv(folders) if self.as_text else reader.parquet(*folders)
-        return rows.select(*self.schema.names) if self.schema else rows.drop("load")
+        return reader.options(**TEXT_OPTIONS).csv(folders) if self.as_text else reader.parquet(*folders)
 
     def _folder(self, load: str) -> str:
         return f"{self.path}/load={load}"

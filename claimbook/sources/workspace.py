@@ -1,9 +1,9 @@
 """Working space in the folder that the cluster shares through ``spark.checkpoint.dir``."""
 
-import atexit
-import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,22 +16,21 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise JobError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    own_folder = tempfile.mkdtemp(prefix="claimbook-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(f"file://{own_folder}")
+    context.setCheckpointDir(f"file://{tempfile.mkdtemp(prefix='claimbook-')}")
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/claimbook-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. All paths of one application have a common parent."""
+    return f"{shared_folder(spark)}/claimbook-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job writes: the folder that was asked for, or else a new one."""
-    return output_dir.rstrip("/") if output_dir else new_folder(spark)
+def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on the returned rows evaluate the named aggregates along the way."""
+    observation = Observation()
+    return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,9 +44,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+def materialize_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and evaluate the named aggregates in the same pass."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    stored = materialize(rows.observe(observation, *named))
-    return stored, observation.get
+    rows, observation = observed(rows, **metrics)
+    return materialize(rows), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that several writes share. They keep their lineage, so lost blocks are rebuilt."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
