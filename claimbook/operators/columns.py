@@ -3,6 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimbook.functions.tax_ids import cnpj_number, passes_cnpj_check
+from claimbook.functions.text import as_column
+
+
+def named(**columns: Column | str) -> list[Column]:
+    """Give each expression the name of its keyword, for ``select``, ``agg`` and ``struct``."""
+    return [as_column(column).alias(name) for name, column in columns.items()]
+
 
 def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns, computing each exactly once per row.
@@ -10,9 +18,14 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     With plain ``withColumns``, Spark copies an expression into every later filter that mentions
     it, and so parses the same text many times. It does not look through a one-row generator.
     """
-    rows = rows.withColumns(columns)
     others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
+
+
+def with_valid_cnpj(rows: DataFrame, **tax_ids: Column | str) -> DataFrame:
+    """Add, under each keyword, that tax id as a number if it is a valid CNPJ, and else null."""
+    rows = with_evaluated(rows, **{name: cnpj_number(text) for name, text in tax_ids.items()})
+    return rows.withColumns({name: F.when(passes_cnpj_check(name), F.col(name)) for name in tax_ids})
 
 
 def without_merge_suffixes(rows: DataFrame) -> DataFrame:

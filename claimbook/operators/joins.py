@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TILE = 200
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` on equally named ``keys``, where one key may be very frequent.
@@ -27,3 +29,16 @@ def with_membership(rows: DataFrame, table: DataFrame, key: str, name: str) -> D
     """Add the boolean ``name``: whether the row's key is among the unique keys of ``table``."""
     members = table.select(key, F.lit(True).alias(name))
     return lookup(rows, members, key).withColumn(name, F.isnotnull(name))
+
+
+def fan_out(rows: DataFrame, partners: DataFrame, key: str, row_id: str, partner_count: str) -> DataFrame:
+    """Join each row to all ``partners`` of its key, where the result may dwarf both sides.
+
+    Adaptive execution judges skew by the input and would miss this. So the rows of a key are salted
+    into as many tiles as its ``partner_count``, a column of both sides, calls for.
+    """
+    tiles = F.ceil(F.col(partner_count) / ROWS_PER_TILE)
+    salted = rows.withColumn("_tile", F.pmod(F.xxhash64(row_id), tiles)).drop(partner_count)
+    copied = partners.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop(partner_count)
+    spread = salted.repartition(rows.sparkSession.sparkContext.defaultParallelism, key, "_tile")
+    return spread.join(copied, [key, "_tile"]).drop("_tile")

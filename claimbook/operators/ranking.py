@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimbook.operators.columns import named
 from claimbook.operators.joins import lookup
 from claimbook.sources.workspace import materialize
 
 
 def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str], last: bool = False) -> DataFrame:
-    """Each key's first (or last) row in ascending order, reduced before the shuffle."""
+    """Each non-null key's first (or last) row in ascending order, reduced before the shuffle."""
     pick = F.max_by if last else F.min_by
     others = F.struct(*(name for name in rows.columns if name != key))
-    return rows.groupBy(key).agg(pick(others, F.struct(*order_by)).alias("row")).select(key, "row.*")
+    picked = rows.where(F.isnotnull(key)).groupBy(key).agg(pick(others, F.struct(*order_by)).alias("row"))
+    return picked.select(key, "row.*")
 
 
 def with_place(rows: DataFrame, *order_by: Column | str) -> DataFrame:
@@ -22,13 +24,11 @@ def with_place(rows: DataFrame, *order_by: Column | str) -> DataFrame:
 
 
 def top(rows: DataFrame, count: int, *order_by: Column | str) -> DataFrame:
-    """The first ``count`` rows in the given order, numbered in the column ``place``."""
-    return with_place(rows.orderBy(*order_by).limit(count), *order_by)
+    """The first ``count`` rows in the given order, numbered in a leading column ``place``."""
+    return with_place(rows.orderBy(*order_by).limit(count), *order_by).select("place", *rows.columns)
 
 
-def top_per_group(
-    rows: DataFrame, group_by: Sequence[str], count: int, *order_by: Column | str
-) -> DataFrame:
+def top_per_group(rows: DataFrame, group_by: Sequence[str], count: int, *order_by: Column | str) -> DataFrame:
     """Each group's first ``count`` rows, numbered in the column ``place``.
 
     Spark applies such a limit in every task before the shuffle, so large groups cost little.
@@ -37,10 +37,8 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def with_row_number(
-    rows: DataFrame, name: str, group_by: Sequence[str], *order_by: Column | str
-) -> DataFrame:
-    """Number all rows of each group from 1, in an order that must have no ties.
+def with_row_number(rows: DataFrame, name: str, group_by: Sequence[str], *order_by: Column | str) -> DataFrame:
+    """Number all rows of each group from 1, in an order without ties, and add ``group_size``.
 
     A window would sort a whole group in one task. Instead the rows are range-partitioned into
     even slices and counted off within each slice, and a row's number adds the rows of its group
@@ -53,15 +51,20 @@ def with_row_number(
         .withColumns({"_slice": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
     )
     run_keys = [*group_by, "_slice"]
-    runs = sliced.groupBy(*run_keys).agg(F.count("*").alias("size"), F.min("_seq").alias("start"))
-    rows_before = F.sum("size").over(Window.partitionBy(*group_by).orderBy("_slice")) - F.col("size")
-    shifts = runs.select(*run_keys, (rows_before - F.col("start") + 1).alias("_shift"))
+    runs = sliced.groupBy(*run_keys).agg(*named(size=F.count("*"), end=F.max("_seq")))
+    group = Window.partitionBy(*group_by)
+    shifts = runs.select(
+        *run_keys,
+        (F.sum("size").over(group.orderBy("_slice")) - F.col("end")).alias("_shift"),
+        F.sum("size").over(group).alias("group_size"),
+    )
     numbered = lookup(sliced, shifts, run_keys, "inner")
-    return numbered.select(*rows.columns, (F.col("_seq") + F.col("_shift")).alias(name))
+    return numbered.select(*rows.columns, (F.col("_seq") + F.col("_shift")).alias(name), "group_size")
 
 
 def with_rank(rows: DataFrame, name: str, group_by: Sequence[str], value: str, row_id: str) -> DataFrame:
     """Rank each group's rows by ``value``, largest first; equal values share the best rank."""
     numbered = with_row_number(rows, "_position", group_by, F.desc(value), row_id)
-    ranks = numbered.groupBy(*group_by, value).agg(F.min("_position").alias(name))
-    return lookup(numbered.select(*rows.columns), ranks, [*group_by, value], "inner")
+    values = numbered.groupBy(*group_by, value).agg(*named(_best=F.min("_position"), _rows=F.count("*")))
+    ranked = lookup(numbered, values.where(F.col("_rows") > 1), [*group_by, value])
+    return ranked.select(*rows.columns, F.coalesce("_best", "_position").alias(name))
