@@ -32,12 +32,15 @@ def write_consolidated(lines: DataFrame, table: Table, token: str = "") -> None:
 
 
 def expense_consolidate(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Reduce statement lines to distinct non-zero claims expenses, written to ``consolidated_text``.
+    """Reduce statement lines to distinct non-zero claims expenses, in the table ``consolidated``.
 
-    Negative balances are reversals and stay. A date that is not an ISO date becomes null.
+    Negative balances are reversals and stay. A date that is not an ISO date becomes null. The same
+    rows go to ``consolidated_text`` as compressed ';' text, for handing on.
     """
-    table = Outputs(spark, output_dir).table("consolidated_text")
+    outputs = Outputs(spark, output_dir)
+    table = outputs.table("consolidated")
     write_consolidated(read_input(spark, data_dir, "statement_lines"), table)
+    outputs.table("consolidated_text").replace(table.read())
     return table.read()
 
 
