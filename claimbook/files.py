@@ -40,6 +40,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def discard_at_exit(spark: SparkSession, scratch: str) -> None:
+    """Have a scratch folder that this application has just written removed when the application ends."""
+    file_system, location = _locate(spark, scratch)
+    file_system.deleteOnExit(location)
+
+
 def stamp(spark: SparkSession, path: str) -> str:
     """A text that changes when files under ``path`` are added, removed or written again."""
     file_system, location = _locate(spark, path)

@@ -16,8 +16,9 @@ GROUP_LENGTH = 4
 
 def is_claims_title(title: Column | str) -> Column:
     """Whether the title contains the claims phrase in any case; null for a null title."""
-    # A case-blind pattern avoids building a lower-cased copy of every title.
-    return as_column(title).rlike(rf"(?i)\Q{CLAIMS_TITLE}\E")
+    title = as_column(title)
+    # Plain searches settle almost every title: the usual spelling, or no slash, which has no case.
+    return title.contains(CLAIMS_TITLE) | (title.contains("/") & title.rlike(rf"(?i)\Q{CLAIMS_TITLE}\E"))
 
 
 def is_leaf(account: Column | str = "conta_contabil") -> Column:

@@ -11,24 +11,29 @@ TOTAL = DecimalType(38, 2)
 
 # A sign and ASCII digits with at most one point. A bare cast would also accept exponents.
 _NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++))\s*+\z"
+# How nearly all amounts are written. These need no closer look before the cast.
+_USUAL_STAGED = r"\A-?[0-9]++[.,]?[0-9]*+\z"
+_USUAL_PTBR = r"\A-?[0-9][.0-9]*+,?[0-9]*+\z"
 
 
-def parse_number(text: Column | str) -> Column:
-    """Read a plain number, rounded half away from zero to cents; null if unreadable or too big."""
-    return null_if_empty(F.regexp_extract(text, _NUMBER, 1)).try_cast(AMOUNT)
+def _parse_number(text: Column | str, is_usual: Column) -> Column:
+    """Read a number with a decimal comma or point, rounded half away from zero to cents."""
+    number = F.replace(text, F.lit(","), F.lit("."))
+    checked = null_if_empty(F.regexp_extract(number, _NUMBER, 1))
+    return F.when(is_usual, number).otherwise(checked).try_cast(AMOUNT)
 
 
 def parse_staged_amount(text: Column | str) -> Column:
-    """Read an amount with a decimal comma or point and no grouping; null if unreadable."""
-    return parse_number(F.replace(text, F.lit(","), F.lit(".")))
+    """Read an amount with a decimal comma or point and no grouping; null if unreadable or too big."""
+    return _parse_number(text, as_column(text).rlike(_USUAL_STAGED))
 
 
 def parse_ptbr_amount(text: Column | str) -> Column:
-    """Read a Brazilian amount such as '1.234,56'; null if unreadable.
+    """Read a Brazilian amount such as '1.234,56'; null if unreadable or too big.
 
     Points only ever group digits, so '100.50' is 10050.
     """
-    return parse_staged_amount(F.replace(text, F.lit("."), F.lit("")))
+    return _parse_number(F.replace(text, F.lit("."), F.lit("")), as_column(text).rlike(_USUAL_PTBR))
 
 
 def statement_balance(text: Column | str) -> Column:

@@ -5,12 +5,8 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.text import as_column
 
-# The layouts that operators use for dates, each with the shape that its text must have.
-DATE_LAYOUTS = {
-    "yyyy-MM-dd": r"\A(?<year>[0-9]{4})-(?<month>[0-9]{2})-(?<day>[0-9]{2})\z",
-    "yyyy/MM/dd": r"\A(?<year>[0-9]{4})/(?<month>[0-9]{2})/(?<day>[0-9]{2})\z",
-    "dd/MM/yyyy": r"\A(?<day>[0-9]{2})/(?<month>[0-9]{2})/(?<year>[0-9]{4})\z",
-}
+# The layouts that operators use for dates, the usual one first.
+ISO_LAYOUT, YEAR_FIRST_LAYOUT, DAY_FIRST_LAYOUT = DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy")
 
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -22,18 +18,18 @@ def iso_date(text: Column | str) -> Column:
 
 
 def date_layout(text: Column | str) -> Column:
-    """The name of the layout whose shape the text has, or null."""
-    text = as_column(text)
-    return F.coalesce(*(F.when(text.rlike(shape), name) for name, shape in DATE_LAYOUTS.items()))
+    """The only one of the ``DATE_LAYOUTS`` that the text can have, judging by its first slash."""
+    slash = F.instr(text, "/")
+    return F.when(slash == 0, ISO_LAYOUT).when(slash == 3, DAY_FIRST_LAYOUT).otherwise(YEAR_FIRST_LAYOUT)
 
 
 def iso_text(text: Column | str, layout: Column | str) -> Column:
-    """Rewrite text of the given layout as 'yyyy-MM-dd', without checking that the day exists."""
-    return F.coalesce(
-        *(
-            F.when(as_column(layout) == name, F.regexp_replace(text, shape, "${year}-${month}-${day}"))
-            for name, shape in DATE_LAYOUTS.items()
-        )
+    """Rewrite text of the given layout for ``iso_date``, which then judges whether it is a day."""
+    layout, parts = as_column(layout), r"\A([0-9]+)/([0-9]+)/([0-9]+)\z"
+    return (
+        F.when(layout == YEAR_FIRST_LAYOUT, F.regexp_replace(text, parts, "$1-$2-$3"))
+        .when(layout == DAY_FIRST_LAYOUT, F.regexp_replace(text, parts, "$3-$2-$1"))
+        .otherwise(as_column(text))
     )
 
 

@@ -31,9 +31,7 @@ _HREF = (
     r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 )
 
-_ENTITY_CODES = ",".join(
-    f"&{name};:{code}" for name, code in {"amp": 38, "apos": 39, **name2codepoint}.items()
-)
+_ENTITY_CODES = ",".join(f"&{name};:{code}" for name, code in {"amp": 38, "apos": 39, **name2codepoint}.items())
 
 
 def decode_entities(text: Column) -> Column:

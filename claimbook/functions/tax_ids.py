@@ -20,13 +20,17 @@ def repaired_cnpj(text: Column | str) -> Column:
 
     Null if nothing is left. Punctuation stays and long values are never cut.
     """
-    return zero_padded(null_if_empty(F.regexp_replace(text, r"\.0\z", "")), CNPJ_LENGTH)
+    text = as_column(text)
+    is_intact = (F.length(text) >= CNPJ_LENGTH) & ~text.endswith(".0")
+    repaired = zero_padded(null_if_empty(F.regexp_replace(text, r"\.0\z", "")), CNPJ_LENGTH)
+    return F.when(is_intact, text).otherwise(repaired)
 
 
 def cnpj_number(text: Column | str) -> Column:
     """The text's digits as a number, or null unless there are 10 to 14 of them."""
-    digits = F.regexp_replace(text, "[^0-9]", "")
-    return F.when(F.length(digits).between(MIN_CNPJ_DIGITS, CNPJ_LENGTH), digits.cast("long"))
+    shape = rf"\A[0-9]{{{MIN_CNPJ_DIGITS},{CNPJ_LENGTH}}}\z"
+    text, unmasked = as_column(text), F.regexp_replace(text, "[^0-9]", "")
+    return F.when(text.rlike(shape), text).when(unmasked.rlike(shape), unmasked).cast("long")
 
 
 def passes_cnpj_check(number_column: str) -> Column:

@@ -19,7 +19,10 @@ def as_column(value: Column | str) -> Column:
 
 def trimmed(text: Column | str) -> Column:
     """Strip all Unicode white space from both ends; Spark's ``trim`` strips only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Nearly all values start and end in visible ASCII, and seeing that costs a quarter of a trim.
+    first, last = (F.substring(text.cast("binary"), end, 1).between(b"!", b"~") for end in (1, -1))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_empty(text: Column | str) -> Column:

@@ -15,7 +15,7 @@ from claimbook.models.seasons import coarse_median
 from claimbook.operators.columns import named
 from claimbook.operators.joins import lookup
 from claimbook.operators.validation import UNKNOWN_MODALITY
-from claimbook.sources.workspace import materialize
+from claimbook.workspace import materialize
 
 # Each signal, with the least spread assumed for it, since most filings do not move it at all.
 MIN_SPREADS = {"spend": 0.05, "account_mix": 0.02, "reversals": 0.01, "line_count": 0.1, "parent_gap": 0.02}
@@ -35,14 +35,17 @@ def _filings(facts: DataFrame) -> DataFrame:
         *named(ytd=F.sum(leaf_value), gross=F.sum(F.abs(leaf_value)), lines=F.count(leaf_value)),
         F.sum(F.when(F.length("conta_contabil") == GROUP_LENGTH, value)).alias("reported"),
     )
-    operator, gross = ["reg_ans"], F.col("gross")
-    groups = groups.repartition("reg_ans").withColumn(
-        "share", F.try_divide(gross, F.sum(gross).over(Window.partitionBy(*operator, "quarter_start")))
-    )
-    groups = groups.withColumn("usual_share", F.median("share").over(Window.partitionBy(*operator, "group")))
+    gross, share = F.col("gross"), F.col("share")
+
+    def sum_within(amount: Column, *keys: str) -> Column:
+        return F.sum(amount).over(Window.partitionBy("reg_ans", *keys))
+
+    groups = groups.repartition("reg_ans").withColumn("share", F.try_divide(gross, sum_within(gross, "quarter_start")))
+    # The mean over all of the operator's filings, so that those without the group count as 0.
+    groups = groups.withColumn("usual_share", F.try_divide(sum_within(share, "group"), sum_within(share)))
     filings = groups.groupBy("reg_ans", "quarter_start").agg(
         *named(ytd=F.sum("ytd"), gross=F.sum(gross), lines=F.sum("lines")),
-        F.sum(F.greatest(F.col("share") - F.col("usual_share"), F.lit(0.0))).alias("moved_share"),
+        F.sum(F.greatest(share - F.col("usual_share"), F.lit(0.0))).alias("moved_share"),
         F.sum(F.abs(F.col("reported") - or_zero("ytd"))).alias("unexplained"),
     )
     return filings.where(F.col("lines") > 0)

@@ -7,7 +7,7 @@ from claimbook.functions.dates import quarter_from_index
 from claimbook.models.seasons import market_level, seasonal_steps, with_log_steps
 from claimbook.operators.balances import quarter_spends
 from claimbook.operators.columns import named
-from claimbook.sources.workspace import materialize_measuring
+from claimbook.workspace import materialize_measuring
 
 # A quarter further than this from the operator's median, in logarithms, is a shock and is pulled in.
 SHOCK_LIMIT = 0.25

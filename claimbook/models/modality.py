@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimbook.errors import JobError
 from claimbook.models.profiles import expense_profiles, with_features
 from claimbook.operators.columns import named
-from claimbook.sources.workspace import materialize
+from claimbook.workspace import materialize
 
 # Operators whose id ends in one of these digits are held out, so that accuracy can be measured.
 HELD_OUT_ENDINGS = ("0", "5")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from claimbook.functions.amounts import or_zero
 from claimbook.models.profiles import expense_profiles, with_features
 from claimbook.operators.joins import lookup
-from claimbook.sources.workspace import materialize_measuring
+from claimbook.workspace import materialize_measuring
 
 PEER_GROUPS = 6
 

@@ -7,11 +7,11 @@ weighs no more in a shuffle than any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.accounts import is_leaf
-from claimbook.functions.amounts import TOTAL, total
+from claimbook.functions.amounts import total
 from claimbook.operators.columns import named
 
 QUARTERS = (1, 2, 3, 4)
@@ -33,33 +33,24 @@ def latest_balances(facts: DataFrame) -> DataFrame:
     return operator_balances(facts.where(F.col("data_trimestre") == latest))
 
 
-def by_quarter(rows: DataFrame, keys: Sequence[str], day: str, **amounts: str) -> DataFrame:
-    """Sum the named amounts per key and calendar quarter, each next to its ``previous_`` sum.
+def yearly_pivot(facts: DataFrame, keys: Sequence[str] = ("reg_ans",)) -> DataFrame:
+    """One row per key and year ``ano``, with ``q1_ytd`` to ``q4_ytd``; null for a quarter not filed."""
+    quarter = F.quarter("data_trimestre")
+    years = leaves(facts).groupBy(*keys, F.year("data_trimestre").alias("ano"))
+    return years.agg(*(total("vl_saldo_final", quarter == number).alias(f"q{number}_ytd") for number in QUARTERS))
 
-    The previous sum is 0 in a year's first quarter and null after a quarter without rows. A year's
-    four quarters are summed side by side, which takes one shuffle where a window would add a second.
+
+def quarter_spends(facts: DataFrame, keys: Sequence[str] = ("reg_ans",)) -> DataFrame:
+    """Each filed quarter's ``ytd`` and its own ``spend``, which is null after a missing quarter.
+
+    With a year's quarters side by side this takes one shuffle, where a window would add a second.
     """
-    dated = rows.withColumns({"_year": F.trunc(day, "year"), "_quarter": F.quarter(day)})
-    years = dated.groupBy(*keys, "_year").agg(
-        *(
-            total(column, F.col("_quarter") == quarter).alias(f"{name}_{quarter}")
-            for name, column in amounts.items()
-            for quarter in QUARTERS
-        )
-    )
-    years = years.withColumns({f"{name}_0": F.lit(0).cast(TOTAL) for name in amounts})
-    quarters = [
-        F.struct(
-            F.add_months("_year", 3 * (quarter - 1)).alias("quarter_start"),
-            *named(**{name: f"{name}_{quarter}" for name in amounts}),
-            *named(**{f"previous_{name}": f"{name}_{quarter - 1}" for name in amounts}),
-        )
-        for quarter in QUARTERS
-    ]
-    return years.select(*keys, F.inline(F.array(*quarters))).dropna(subset=list(amounts))
 
+    def quarter(number: int) -> Column:
+        ytd = F.col(f"q{number}_ytd")
+        start = F.make_date("ano", F.lit(3 * number - 2), F.lit(1))
+        spend = ytd - F.col(f"q{number - 1}_ytd") if number > 1 else ytd
+        return F.struct(*named(quarter_start=start, ytd=ytd, spend=spend))
 
-def quarter_spends(facts: DataFrame, keys: Sequence[str] = ("reg_ans",)) -> DataFrame:
-    """Each filed quarter's ``ytd`` and its own ``spend``, which is null after a missing quarter."""
-    quarters = by_quarter(leaves(facts), keys, "data_trimestre", ytd="vl_saldo_final")
-    return quarters.select(*keys, "quarter_start", "ytd", (F.col("ytd") - F.col("previous_ytd")).alias("spend"))
+    quarters = yearly_pivot(facts, keys).select(*keys, F.inline(F.array(*map(quarter, QUARTERS))))
+    return quarters.where(F.isnotnull("ytd"))

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DecimalType
 
+from claimbook.layouts import DATE, DOUBLE, INT, LONG, extended, layout
 from claimbook.operators.columns import named
 from claimbook.operators.joins import lookup
-from claimbook.sources.layouts import DATE, DOUBLE, INT, LONG, extended, layout
-from claimbook.sources.tables import no_rows
-from claimbook.sources.workspace import materialize, materialize_measuring
+from claimbook.workspace import materialize, materialize_measuring, no_rows
 
 # The first cells are about 1/4096 of their value wide, and a divided cell has this many parts.
 BINS_PER_UNIT = 4096

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimbook.layouts import INT, TEXT, layout
 from claimbook.operators.columns import named
 from claimbook.operators.joins import lookup
-from claimbook.sources.layouts import INT, TEXT, layout
-from claimbook.sources.workspace import materialize, materialize_measuring
+from claimbook.workspace import materialize, materialize_measuring
 
 EDGES_PER_BLOCK = 200_000
 

@@ -1,4 +1,6 @@
-"""Checks of the warehouse after a load. Each reads the fact table once."""
+"""Checks of the warehouse after a load."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +40,27 @@ def integrity_report(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.concat(F.array(*sizes, *faults), "quarters")))
 
 
+def key_report(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """For each key of the warehouse, how many of its values repeat and how many rows are surplus."""
+
+    def repeats(key_name: str, rows: DataFrame, must_be_unique: bool) -> DataFrame:
+        values = rows.dropna().groupBy(*rows.columns).agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
+        return values.agg(
+            F.lit(key_name).alias("key_name"),
+            F.count("*").alias("repeated_values"),
+            or_zero(F.sum(F.col("rows") - 1)).alias("surplus_rows"),
+            ((F.count("*") == 0) | F.lit(not must_be_unique)).alias("passed"),
+        )
+
+    reports = [
+        repeats("operator_id", dimension.select("reg_ans"), must_be_unique=True),
+        repeats("fact_id", facts.select("id"), must_be_unique=True),
+        repeats("operator_cnpj", dimension.select("cnpj"), must_be_unique=False),
+        repeats("fact_content", facts.drop("id"), must_be_unique=False),
+    ]
+    return reduce(DataFrame.union, reports)
+
+
 def scope_summary(facts: DataFrame) -> DataFrame:
     """The same figures over all accounts and over leaves; their difference is the double counting."""
     value = "vl_saldo_final"

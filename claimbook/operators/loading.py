@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from claimbook.functions.amounts import total
 from claimbook.functions.dates import iso_date
 from claimbook.functions.text import trimmed
+from claimbook.layouts import OPERATOR_DETAILS
 from claimbook.operators.columns import named, with_evaluated
 from claimbook.operators.joins import lookup, with_membership
 from claimbook.operators.register import first_listings, registered_ids
 from claimbook.operators.validation import staged_value
-from claimbook.sources.layouts import OPERATOR_DETAILS
 
 BALANCE_KEY = ("data_trimestre", "reg_ans", "conta_contabil")
 
@@ -62,6 +62,19 @@ def loadable_facts(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     return lookup(typed_balances(staged), dimension, "reg_ans", "left_semi")
 
 
+def rejected_rows(staged: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The staged rows that are not ``loadable_facts``, unchanged, each with all of its ``reasons``."""
+    faults = {
+        "unknown_operator": ~F.col("is_known"),
+        "bad_date": iso_date("data_str").isNull(),
+        "no_account": F.isnull("cd_conta_contabil"),
+        "bad_amount": staged_value(staged).isNull(),
+    }
+    reasons = F.concat_ws(", ", *(F.when(applies, fault) for fault, applies in faults.items()))
+    rows = with_evaluated(with_membership(staged, dimension, "reg_ans", "is_known"), reasons=reasons)
+    return rows.where(F.col("reasons") != "").select(*staged.columns, "reasons")
+
+
 def with_fact_ids(facts: DataFrame, after: int = 0) -> DataFrame:
     """Prepare facts for writing: give them unique ids above ``after`` and cluster them by operator.
 

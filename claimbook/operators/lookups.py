@@ -8,7 +8,7 @@ from claimbook.operators.balances import leaves
 from claimbook.operators.joins import lookup
 from claimbook.operators.market import TOP_COUNT
 from claimbook.operators.ranking import first_per_key, top, with_row_number
-from claimbook.sources.workspace import materialize_measuring
+from claimbook.workspace import materialize_measuring
 
 # A longer history is sorted by many tasks instead of one.
 MAX_ROWS_PER_WINDOW = 250_000
@@ -60,7 +60,13 @@ def histories(
 
 
 def largest_balances(facts: DataFrame, dimension: DataFrame, count: int = TOP_COUNT) -> DataFrame:
-    """The largest single leaf balances of known operators, with their names."""
-    rows = lookup(leaves(facts), dimension, "reg_ans", "inner")
-    rows = rows.select("id", "reg_ans", "razao_social", "data_trimestre", "vl_saldo_final")
-    return top(rows, count, F.desc("vl_saldo_final"), "id")
+    """The largest single leaf balances of known operators, with their names.
+
+    The peaks of the ``count`` leading operators set a floor, so only the rows that reach it are joined.
+    """
+    value, rows = F.col("vl_saldo_final"), leaves(facts)
+    peaks = rows.groupBy("reg_ans").agg(F.max(value).alias("peak")).join(dimension, "reg_ans", "left_semi")
+    floor = peaks.orderBy(F.desc("peak")).limit(count).agg(F.when(F.count("*") == count, F.min("peak")))
+    contenders = lookup(rows.where(value >= F.coalesce(floor.scalar(), value)), dimension, "reg_ans", "inner")
+    contenders = contenders.select("id", "reg_ans", "razao_social", "data_trimestre", value)
+    return top(contenders, count, value.desc(), "id")

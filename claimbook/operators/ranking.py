@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimbook.operators.columns import named
 from claimbook.operators.joins import lookup
-from claimbook.sources.workspace import materialize
+from claimbook.workspace import materialize
 
 
 def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str], last: bool = False) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.tax_ids import cnpj_digits, company_digits, repaired_cnpj
 from claimbook.functions.text import null_if_empty, trimmed
+from claimbook.layouts import OPERATOR_DETAILS
 from claimbook.operators.columns import named, with_valid_cnpj
 from claimbook.operators.graphs import connected_components
 from claimbook.operators.joins import lookup
 from claimbook.operators.ranking import first_per_key
-from claimbook.sources.layouts import OPERATOR_DETAILS
-from claimbook.sources.workspace import materialize
+from claimbook.workspace import materialize
 
 # Registry ids are written with leading zeros up to this length.
 REGISTRY_ID_LENGTH = 6

@@ -14,7 +14,7 @@ from claimbook.operators.columns import named, with_valid_cnpj
 from claimbook.operators.joins import lookup
 from claimbook.operators.loading import typed_balances
 from claimbook.operators.register import first_listings
-from claimbook.sources.workspace import materialize
+from claimbook.workspace import materialize
 
 # How sure a match is on one kind of clue alone, if all the id's clues of that kind agree.
 CLUE_STRENGTHS = {"tax_id": 0.95, "balances": 0.95, "id_digits": 0.9, "name": 0.8, "company": 0.5}

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.text import folded, substrings
+from claimbook.layouts import OPERATOR_DETAILS
 from claimbook.operators.columns import named
 from claimbook.operators.joins import lookup
 from claimbook.operators.ranking import with_row_number
-from claimbook.sources.layouts import OPERATOR_DETAILS
+from claimbook.workspace import materialize
 
 DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
@@ -60,7 +61,7 @@ def answer_requests(requests: DataFrame, dimension: DataFrame) -> DataFrame:
     fields = F.concat_ws(" ", "lower_name", F.lower("cnpj"))
     found = _candidates(operators, fields, pages.select("search_text").distinct(), longest["text"])
     found = found.where(matches(F.col("search_text"), F.col("lower_name"))).select("search_text", "reg_ans")
-    numbered = with_row_number(found, "position", ["search_text"], "reg_ans")
+    numbered = with_row_number(materialize(found), "position", ["search_text"], "reg_ans")
 
     # A page also asks for the first match, which brings it the total even when it is past the end.
     skipped = (page_no.cast("long") - 1) * page_size

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimbook.functions.text import name_key, substrings
 from claimbook.operators.columns import named, with_evaluated
 from claimbook.operators.joins import fan_out, lookup
-from claimbook.sources.workspace import materialize, materialize_measuring
+from claimbook.workspace import materialize, materialize_measuring
 
 GRAM_LENGTH = 3
 BANDS = 48

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.accounts import CLAIMS_TITLE
 from claimbook.functions.amounts import parse_ptbr_amount, total, total_or_zero
-from claimbook.functions.dates import date_layout, iso_date, iso_text, quarter_label
+from claimbook.functions.dates import date_layout, iso_date, iso_text, quarter_from_index, quarter_index, quarter_label
 from claimbook.functions.text import trimmed
-from claimbook.operators.balances import by_quarter
 from claimbook.operators.columns import named, with_evaluated
 
 
@@ -66,8 +65,21 @@ def opening_breaks(lines: DataFrame) -> DataFrame:
     }
     readable = with_evaluated(lines, **fields).select(*fields).dropna().distinct()
     keys = ["reg_ans", "cd_conta_contabil"]
-    quarters = by_quarter(readable, keys, "day", opening="opening", closing="closing")
-    difference = F.col("opening") - F.col("previous_closing")
-    return quarters.where(difference != 0).select(
-        *keys, "quarter_start", "opening", *named(expected="previous_closing", difference=difference)
+
+    # A line's closing balance is booked on the next quarter, so one sum pairs the two up.
+    quarter, nothing = quarter_index("day"), F.lit(None)
+    bookings = F.array(
+        F.struct(*named(quarter=quarter, opening="opening", carried=nothing)),
+        F.struct(*named(quarter=quarter + 1, opening=nothing, carried="closing")),
+    )
+    starts_year = F.col("quarter") % 4 == 0
+    quarters = (
+        readable.select(*keys, F.inline(bookings))
+        .where(F.isnull("carried") | ~starts_year)
+        .groupBy(*keys, "quarter")
+        .agg(*named(opening=total("opening"), expected=F.when(starts_year, 0).otherwise(total("carried"))))
+        .withColumn("difference", F.col("opening") - F.col("expected"))
+    )
+    return quarters.where(F.col("difference") != 0).select(
+        *keys, quarter_from_index("quarter").alias("quarter_start"), "opening", "expected", "difference"
     )

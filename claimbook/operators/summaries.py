@@ -11,7 +11,7 @@ from claimbook.functions.dates import iso_date, quarter_start
 from claimbook.operators.balances import leaves
 from claimbook.operators.columns import named, with_evaluated, without_merge_suffixes
 from claimbook.operators.joins import lookup
-from claimbook.sources.workspace import materialize, materialize_measuring
+from claimbook.workspace import materialize, materialize_measuring
 
 EXPORT_KEYS = ("reg_ans", "razao_social", "uf", "modalidade")
 

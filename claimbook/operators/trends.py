@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.amounts import growth_pct, ratio, total, total_or_zero
 from claimbook.functions.dates import quarter_from_index, quarter_index, quarter_start
-from claimbook.operators.balances import QUARTERS, leaves, operator_balances, quarter_spends
+from claimbook.operators.balances import QUARTERS, leaves, operator_balances, quarter_spends, yearly_pivot
 from claimbook.operators.columns import named, with_evaluated
 from claimbook.operators.market import TOP_COUNT
 from claimbook.operators.ranking import top, with_rank
@@ -30,10 +30,8 @@ def ytd_by_date(facts: DataFrame) -> DataFrame:
 
 def quarter_pivot(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """One row per known operator and year, with a column for each quarter's balance."""
-    quarter = F.quarter("data_trimestre")
-    columns = {f"q{number}_ytd": total("vl_saldo_final", quarter == number) for number in QUARTERS}
-    years = leaves(facts).groupBy("reg_ans", F.year("data_trimestre").alias("ano")).agg(*named(**columns))
-    return years.join(dimension, "reg_ans").select("reg_ans", "ano", "razao_social", *columns)
+    years = yearly_pivot(facts).join(dimension, "reg_ans")
+    return years.select("reg_ans", "ano", "razao_social", *(f"q{number}_ytd" for number in QUARTERS))
 
 
 def top_growth(facts: DataFrame, dimension: DataFrame, count: int = TOP_COUNT) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from claimbook.functions.amounts import or_zero, parse_staged_amount, total
 from claimbook.functions.tax_ids import CNPJ_LENGTH, repaired_cnpj
 from claimbook.functions.text import has_text, null_if_empty, trimmed, zero_padded
+from claimbook.layouts import OPERATOR_DETAILS
 from claimbook.operators.columns import named, with_evaluated, with_valid_cnpj
 from claimbook.operators.joins import lookup
-from claimbook.sources.layouts import OPERATOR_DETAILS
 
 # What stands for the state and the modality of an operator that the register does not know.
 UNKNOWN_STATE = "ND"

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimbook.logs import log_rows
 from claimbook.session import run_together
 from claimbook.sources import archives
 from claimbook.sources.delimited import Scan
@@ -18,6 +19,7 @@ def record_skipped(scan: Scan, outputs: Outputs) -> None:
     table = outputs.table("skipped_archives")
     if skipped := table.replace(archives.skipped_archives(scan)):
         log.warning("Skipped %d unreadable archives; %s has the reason for each", skipped, table.path)
+        log_rows(log, logging.INFO, "Skipped archive", table.read())
 
 
 def archive_members(spark: SparkSession, data_dir: Folders) -> DataFrame:

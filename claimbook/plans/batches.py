@@ -12,9 +12,8 @@ from claimbook.operators import discrepancies, resolution, summaries, validation
 from claimbook.operators.register import first_listings
 from claimbook.session import run_together
 from claimbook.sources.inputs import Folders, input_token, read_input, read_inputs
-from claimbook.sources.layouts import QUARANTINE
 from claimbook.sources.outputs import Outputs
-from claimbook.sources.workspace import cached, materialize_measuring
+from claimbook.workspace import materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -25,27 +24,29 @@ def _enriched(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def write_split(enriched: DataFrame, outputs: Outputs, token: str = "", append: bool = False) -> None:
-    """Validate the rows once, and write each to either ``clean`` or ``quarantine``."""
+    """Write each row to either ``clean`` or ``quarantine``.
 
-    def write(name: str, rows: DataFrame) -> int:
-        table = outputs.table(name)
+    Each write applies the rules for itself, which costs less than holding the batch in a cache.
+    """
+    validated = validation.validate(enriched)
+
+    def write(name: str, is_valid: bool) -> int:
+        table, rows = outputs.table(name), validated.where(F.col("is_valid") == is_valid)
         return table.append(rows, token) if append else table.replace(rows, token)
 
-    with cached(validation.validate(enriched).select(*QUARANTINE.names, "is_valid")) as validated:
-        counts = run_together(
-            outputs.spark,
-            lambda: write("clean", validated.where(F.col("is_valid"))),
-            lambda: write("quarantine", validated.where(~F.col("is_valid"))),
-        )
+    counts = run_together(outputs.spark, lambda: write("clean", True), lambda: write("quarantine", False))
     log.info("%d rows are clean and %d quarantined", *counts)
 
 
 def write_export(summary: DataFrame, outputs: Outputs, token: str = "") -> None:
     """Write the summary to ``export`` as text with two decimals, largest total first."""
     largest_first = summary.orderBy(F.desc("valor_total"), *summaries.EXPORT_KEYS)
-    if outputs.table("export").replace(largest_first, token):
-        log_rows(log, logging.INFO, "Top spender", largest_first.select("razao_social", "uf", "valor_total"), 1)
-    else:
+    written, _ = run_together(
+        outputs.spark,
+        lambda: outputs.table("export").replace(largest_first, token),
+        lambda: log_rows(log, logging.INFO, "Top spender", largest_first["razao_social", "uf", "valor_total"], 1),
+    )
+    if not written:
         log.error("No clean row has a date, so the export is empty")
 
 
@@ -107,24 +108,27 @@ def quarantine_reconciliation(spark: SparkSession, data_dir: Folders) -> DataFra
 
 
 def quarantine_replay(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Mend the batch's quarantined rows from the dimension, and move those that pass to ``clean``.
+    """Mend the quarantined rows from the dimension, and move those that now pass to ``clean``.
 
-    The outcome is stored in ``replayed`` before either table changes. A restart applies that same
+    Works on the quarantine in the output folder; without one, the input's batch is split first. The
+    outcome is stored in ``replayed`` before either table changes. A restart applies that same
     outcome, so no row is released twice or lost in between.
     """
-    token = "replay-" + input_token(spark, data_dir, "staged_expenses", "register_rows", "dim_operators")
     outputs = Outputs(spark, output_dir)
     clean, quarantine, replayed = map(outputs.table, ("clean", "quarantine", "replayed"))
-    if not replayed.holds(token):
+    finished = "replayed-" + input_token(spark, data_dir, "dim_operators")
+    if not (clean.exists() and quarantine.exists()):
         write_split(_enriched(spark, data_dir), outputs)
-        replayed.replace(validation.replay(quarantine.read(), read_input(spark, data_dir, "dim_operators")), token)
-    rows, released = replayed.read(), F.col("released")
-    run_together(
-        spark,
-        lambda: clean.append(rows.where(released), token),
-        lambda: quarantine.replace(rows.where(~released).withColumnRenamed("new_errors", "validation_errors")),
-    )
-    return rows.drop("uf", "modalidade")
+    if not quarantine.ends_with(finished):
+        token = f"replay-of-{quarantine.version()}"
+        if not replayed.holds(token):
+            dimension = read_input(spark, data_dir, "dim_operators")
+            replayed.replace(validation.replay(quarantine.read(), dimension), token)
+        rows = replayed.read().withColumnRenamed("new_errors", "validation_errors")
+        released = clean.append(rows.where(F.col("released")), token)
+        remaining = quarantine.replace(rows.where(~F.col("released")), finished)
+        log.info("Released %d rows; %d stay in quarantine", released, remaining)
+    return replayed.read().drop("uf", "modalidade")
 
 
 def ghost_operator_expenses(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -12,6 +12,15 @@ def warehouse_integrity_report(spark: SparkSession, data_dir: Folders) -> DataFr
     return integrity.integrity_report(*read_warehouse(spark, data_dir))
 
 
+def warehouse_key_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Check that operator ids and fact ids are unique, which files cannot enforce as a database does.
+
+    Shared tax ids and facts that repeat under a new id are counted too. They are allowed, but a
+    jump in their number points to a batch that was loaded twice.
+    """
+    return integrity.key_report(*read_warehouse(spark, data_dir))
+
+
 def warehouse_summary(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Summarise the facts over all accounts and over leaves only, which shows the double counting."""
     return integrity.scope_summary(read_input(spark, data_dir, "fact_expenses"))

@@ -12,6 +12,19 @@ UNION ALL SELECT 'quarter ' || data_trimestre, count(*), true FROM fact_expenses
     WHERE data_trimestre IS NOT NULL GROUP BY 1
 """
 
+WAREHOUSE_KEY_REPORT = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS key_name, count(*) AS repeated_values, coalesce(sum(n - 1), 0)::BIGINT AS surplus_rows,
+        repeated_values = 0 OR key_name NOT LIKE '%id' AS passed
+    FROM (SELECT count(*) AS n FROM {rows} GROUP BY {key} HAVING n > 1)"""
+    for name, rows, key in [
+        ("operator_id", "dim_operators", "reg_ans"),
+        ("fact_id", "fact_expenses", "id"),
+        ("operator_cnpj", "dim_operators WHERE cnpj IS NOT NULL", "cnpj"),
+        ("fact_content", "fact_expenses", "data_trimestre, reg_ans, conta_contabil, vl_saldo_final"),
+    ]
+)
+
 WAREHOUSE_SUMMARY = " UNION ALL ".join(
     f"""
     SELECT '{scope}' AS account_scope, count(DISTINCT reg_ans) AS operators,

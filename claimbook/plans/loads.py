@@ -8,6 +8,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimbook.functions.accounts import is_leaf
+from claimbook.functions.amounts import total
 from claimbook.operators import loading
 from claimbook.operators.balances import operator_balances
 from claimbook.operators.joins import lookup
@@ -15,7 +17,7 @@ from claimbook.operators.market import state_totals
 from claimbook.session import run_together
 from claimbook.sources.inputs import Folders, read_input, read_inputs, read_warehouse
 from claimbook.sources.outputs import Outputs
-from claimbook.sources.workspace import materialize_measuring
+from claimbook.workspace import materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +66,8 @@ def operator_cascade_delete(spark: SparkSession, data_dir: Folders, output_dir:
 def expense_fact_load(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Turn a staged batch into the typed table ``fact_expenses``, partitioned by date.
 
-    Rows of unknown operators, or without a readable date, account or amount, are left out.
+    Rows of unknown operators, or without a readable date, account or amount, are left out;
+    ``expense_load_rejects`` lists them.
     """
     staged, dimension = read_inputs(spark, data_dir, "staged_expenses", "dim_operators")
     table = Outputs(spark, output_dir).table("fact_expenses")
@@ -74,6 +77,11 @@ def expense_fact_load(spark: SparkSession, data_dir: Folders, output_dir: str |
     return table.read()
 
 
+def expense_load_rejects(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """List the staged rows that a fact load leaves out, as they were sent and with the reasons."""
+    return loading.rejected_rows(*read_inputs(spark, data_dir, "staged_expenses", "dim_operators"))
+
+
 def expense_quarter_reload(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Replace the dates that a new batch covers in ``fact_expenses``; other dates' files stay untouched.
 
@@ -117,6 +125,8 @@ def statistics_table_refresh(spark: SparkSession, data_dir: Folders, output_dir:
             table.replace(state_totals(operator_balances(facts), dimension))
 
     # A date whose new rows are all parent accounts has no statistics, but loses its old ones.
-    _, dates = run_together(spark, create, batch.select(F.col("data_trimestre").cast("string")).distinct().collect)
-    table.replace_partitions(state_totals(operator_balances(batch), dimension), [date for (date,) in dates])
+    filings = batch.groupBy("reg_ans", "data_trimestre").agg(total("vl_saldo_final", is_leaf()).alias("balance"))
+    dates = F.collect_set(F.col("data_trimestre").cast("string"))
+    _, (filings, found) = run_together(spark, create, lambda: materialize_measuring(filings, dates=dates))
+    table.replace_partitions(state_totals(filings.where(F.isnotnull("balance")), dimension), found["dates"])
     return table.read(mark_newest="refreshed")

@@ -1,10 +1,17 @@
 """The results of the warehouse loads in DuckDB SQL."""
 
-from claimbook.plans.common_sql import FIRST_LISTINGS, TYPED_BATCH, trim
+from claimbook.plans.common_sql import FIRST_LISTINGS, TYPED_BATCH, iso_date, staged_amount, trim
 
 # The rows of a fact load, apart from their ids, whose values are free.
 LOADABLE_FACTS = f"SELECT * FROM {TYPED_BATCH} WHERE reg_ans IN (SELECT reg_ans FROM dim_operators)"
 
+EXPENSE_LOAD_REJECTS = f"""
+SELECT s.*, concat_ws(', ', if(d.reg_ans IS NULL, 'unknown_operator', NULL),
+    if({iso_date("data_str")} IS NULL, 'bad_date', NULL), if(cd_conta_contabil IS NULL, 'no_account', NULL),
+    if({staged_amount("valor_despesas")} IS NULL, 'bad_amount', NULL)) AS reasons
+FROM staged_expenses s LEFT JOIN dim_operators d ON s.reg_ans = d.reg_ans WHERE reasons != ''
+"""
+
 OPERATOR_DIM_LOAD = """
 SELECT *, false AS inserted FROM dim_operators
 UNION ALL

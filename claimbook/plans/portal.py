@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from claimbook.logs import log_rows
 from claimbook.operators import portal
+from claimbook.operators.joins import lookup, with_membership
 from claimbook.sources.inputs import Folders, read_input, read_inputs
 from claimbook.sources.outputs import Outputs
 from claimbook.sources.tables import Table
-from claimbook.sources.workspace import materialize_measuring
+from claimbook.workspace import materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -26,20 +27,19 @@ def build_catalog(pages: DataFrame) -> DataFrame:
 
 def fetch_latest(pages: DataFrame, archives: DataFrame, downloads: Table, count: int) -> DataFrame:
     """Add each collection's newest archives to ``downloads``, and return what was picked."""
-    picked = portal.latest_files(build_catalog(pages), count)
-    wanted = picked.join(downloads.read(), "url", "left_anti")
-    if not downloads.exists() or not wanted.join(portal.fetchable(archives), "url", "left_semi").isEmpty():
-        downloads.append(portal.fetchable(archives).join(wanted, "url", "left_semi"))
-
-    outcome = picked.join(downloads.read(), "url", "left")
-    outcome, found = materialize_measuring(
-        outcome.select(*picked.columns, F.isnotnull("size_bytes").alias("fetched"), "size_bytes"),
-        fetched=F.count("size_bytes"),
+    picked, found = materialize_measuring(
+        with_membership(portal.latest_files(build_catalog(pages), count), downloads.read(), "url", "is_stored"),
         picked=F.count("*"),
+        stored=F.count_if("is_stored"),
     )
-    log.info("%(fetched)d of the %(picked)d newest archives are stored", found)
-    if found["fetched"] < found["picked"]:
-        log.warning("%d archives could not be fetched", found["picked"] - found["fetched"])
+    wanted = picked.where(~F.col("is_stored"))
+    new = downloads.append(portal.fetchable(archives).join(wanted, "url", "left_semi"))
+    log.info("Of the %d newest archives, %d were stored already and %d are new", found["picked"], found["stored"], new)
+
+    sizes = downloads.read().select("url", F.lit(True).alias("fetched"), "size_bytes")
+    outcome = lookup(picked.drop("is_stored"), sizes, "url").fillna({"fetched": False})
+    if failed := found["picked"] - found["stored"] - new:
+        log.warning("%d archives could not be fetched", failed)
         log_rows(log, logging.WARNING, "Failed fetch", outcome.where(~F.col("fetched")).select("url"))
     return outcome
 

@@ -10,7 +10,7 @@ from claimbook.operators import register, similarity
 from claimbook.sources import register_files
 from claimbook.sources.inputs import Folders, read_input
 from claimbook.sources.outputs import Outputs
-from claimbook.sources.workspace import observed
+from claimbook.workspace import observed
 
 log = logging.getLogger(__name__)
 

@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimbook import layouts
 from claimbook.errors import JobError, MissingInputError, NoDataError
 from claimbook.operators import consolidation, integrity, loading, market, summaries, trends, validation
 from claimbook.operators.balances import latest_balances
@@ -20,12 +21,12 @@ from claimbook.plans.batches import write_export, write_split
 from claimbook.plans.portal import fetch_latest
 from claimbook.plans.statements import write_consolidated
 from claimbook.session import run_together
-from claimbook.sources import layouts
 from claimbook.sources.archives import expense_lines, scan_archives
 from claimbook.sources.inputs import Folders, input_token, read_inputs, token_of
 from claimbook.sources.outputs import Outputs
 from claimbook.sources.register_files import scan_register
-from claimbook.sources.tables import Table, no_rows
+from claimbook.sources.tables import Table
+from claimbook.workspace import no_rows
 
 log = logging.getLogger(__name__)
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.dates import DATE_LAYOUTS
 from claimbook.logs import log_rows
-from claimbook.operators import consolidation, estimates, statements
+from claimbook.operators import consolidation, deliveries, estimates, statements
 from claimbook.operators.columns import named
 from claimbook.sources.inputs import Folders, read_input
 from claimbook.sources.outputs import Outputs
 from claimbook.sources.tables import Table
-from claimbook.sources.workspace import observed
+from claimbook.workspace import observed
 
 log = logging.getLogger(__name__)
 
@@ -94,6 +94,25 @@ def opening_balance_breaks(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return statements.opening_breaks(read_input(spark, data_dir, "statement_lines"))
 
 
+def statement_restatements(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """List the claims balances that an operator sent again with another amount.
+
+    Consolidation merges only equal lines, so it keeps both amounts and every total adds them up. That
+    is right for branches that file one after another, and wrong for a correction: someone has to look.
+    """
+    return deliveries.restatements(read_input(spark, data_dir, "statement_lines"))
+
+
+def filing_timeliness(
+    spark: SparkSession, data_dir: Folders, deadline_days: int = deliveries.DEADLINE_DAYS
+) -> DataFrame:
+    """Tell how many days after each quarter's end each operator first filed, and whether that was late.
+
+    Reports on the latest quarter miss whoever has not filed yet, so this says how long to wait.
+    """
+    return deliveries.timeliness(read_input(spark, data_dir, "statement_lines"), deadline_days)
+
+
 def approx_heavy_operators(spark: SparkSession, data_dir: Folders, min_share: float = 0.01) -> DataFrame:
     """Estimate, in one pass and without a shuffle by id, which operators dominate the deliveries."""
     return estimates.heavy_operators(read_input(spark, data_dir, "statement_lines"), min_share)

@@ -77,3 +77,26 @@ FROM quarters q LEFT JOIN quarters p ON p.reg_ans = q.reg_ans AND p.cd_conta_con
     AND p.quarter_start = q.quarter_start - INTERVAL 3 MONTH
 WHERE difference != 0
 """
+
+STATEMENT_RESTATEMENTS = f"""
+WITH lines AS (
+    SELECT {trim("reg_ans")} AS reg_ans, {iso_date("data_str")} AS data_ref,
+        {trim("cd_conta_contabil")} AS cd_conta_contabil, received_at, {ptbr_amount("vl_saldo_final")} AS amount
+    FROM statement_lines WHERE {IS_CLAIMS})
+SELECT reg_ans, data_ref, cd_conta_contabil, count(*) AS deliveries, max(received_at) AS last_received,
+    first(balance ORDER BY received_at) AS first_balance, last(balance ORDER BY received_at) AS last_balance,
+    last_balance - first_balance AS change
+FROM (SELECT * EXCLUDE (amount), sum(DISTINCT amount) AS balance FROM lines WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL)
+GROUP BY 1, 2, 3 HAVING change != 0
+"""
+
+FILING_TIMELINESS = f"""
+SELECT reg_ans, quarter_start, count(*) AS line_count, min(received_at) AS first_received,
+    max(received_at) AS last_received,
+    (first_received::DATE - (quarter_start + INTERVAL 3 MONTH)::DATE + 1)::INT AS days_after_quarter,
+    days_after_quarter > 45 AS is_late
+FROM (SELECT {trim("reg_ans")} AS reg_ans, date_trunc('quarter', {iso_date("data_str")})::DATE AS quarter_start,
+          received_at
+      FROM statement_lines)
+WHERE COLUMNS(*) IS NOT NULL GROUP BY 1, 2
+"""

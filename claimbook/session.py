@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # An end-to-end run compiles several hundred classes, many of them again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,6 +34,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+def allow_small_splits(spark: SparkSession) -> None:
+    """Let all cores share a small file, unless the session has its own setting for that.
+
+    Filings compress to about five bytes a row, so Spark's usual least split of 4 MB would leave
+    close to a million rows to one task. Large inputs are split as before.
+    """
+    if spark.conf.get("spark.sql.files.openCostInBytes", None) is None:
+        spark.conf.set("spark.sql.files.openCostInBytes", "512k")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once and return their results in order.
 

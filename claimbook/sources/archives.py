@@ -18,9 +18,10 @@ from claimbook.functions.accounts import is_claims_title
 from claimbook.functions.amounts import statement_balance
 from claimbook.functions.links import base_name
 from claimbook.functions.text import null_if_empty, trimmed
+from claimbook.layouts import LONG, TEXT, layout
 from claimbook.operators.joins import lookup
-from claimbook.sources.delimited import OK, Scan, TextFormat, UnreadableFile, scan_text
-from claimbook.sources.layouts import LONG, TEXT, layout
+from claimbook.sources.delimited import Scan, scan_text
+from claimbook.sources.text_blocks import OK, TextFormat, UnreadableFile
 
 log = logging.getLogger(__name__)
 

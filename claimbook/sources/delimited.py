@@ -1,80 +1,28 @@
 """Reading ';' text out of a column of files, with record numbers and a verdict per file.
 
-Spark's CSV source cannot look inside a binary column or a ZIP, number a file's records, or
-reject a file as a whole, so the splitting into fields runs in Python tasks. A file is read as
-a stream. Of a large file, its own task parses only the first block and cuts the rest at record
-borders; those blocks are then parsed all over the cluster.
+Spark's CSV source cannot look inside a binary column or a ZIP, number a file's records, or reject
+a file as a whole, so ``text_blocks`` splits the fields. A file's own task parses only its first
+block. The further blocks of a large file are spread over the cluster, and their verdicts and
+record numbers are joined up afterwards.
 """
 
-import csv
-import io
 import logging
-import re
-from codecs import BOM_UTF8
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
-from itertools import chain, islice, repeat, zip_longest
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from claimbook.functions.text import null_if_empty
+from claimbook.operators.columns import named, with_evaluated
 from claimbook.operators.joins import lookup
-from claimbook.sources.layouts import BYTES, INT, LONG, TEXT, layout, texts
-from claimbook.sources.workspace import materialize, materialize_measuring
+from claimbook.sources.text_blocks import BLOCKS, OK, TextFormat, read_blocks, read_files
+from claimbook.workspace import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
-OK = "ok"
 # What can be wrong with the text itself, gravest first. A file that cannot be opened outranks all.
 TEXT_PROBLEMS = ("bad_encoding", "missing_header", "long_record")
 
-_ROWS_PER_BATCH = 50_000
-_BYTES_PER_BATCH = 32 << 20
-
-# Matches up to the first quoted field that is still open. A quote inside a bare field is text.
-_CLOSED_FIELDS = re.compile(rb'(?:[^"]++|(?<=[^;\r\n])"|"(?:[^"]++|"")*+")*+')
-
-
-class UnreadableFile(Exception):
-    """Raised with a status when a file's bytes cannot be obtained."""
-
-
-@dataclass(frozen=True)
-class TextFormat:
-    """How to get records out of one kind of file.
-
-    ``columns`` maps each output column to a header name or a field position. ``chunks`` turns a
-    file's bytes into the bytes of its text, piece by piece.
-    """
-
-    columns: Mapping[str, str | int]
-    chunks: Callable[[bytes | None, int], Iterator[bytes]]
-    required_headers: tuple[str, ...] = ()
-    reject_long_records: bool = False
-    block_bytes: int = 1 << 20
-    first_block_bytes: int = 8 << 20
-
-    @property
-    def row_schema(self) -> StructType:
-        """One schema for the three kinds of row that a task emits: record, summary and block."""
-        return layout(
-            **texts("kind", "source", "encoding"),
-            is_split=BooleanType(),
-            block_no=INT,
-            status=TEXT,
-            header=ArrayType(TEXT),
-            record_count=LONG,
-            block=BYTES,
-            record_no=LONG,
-            width=INT,
-            **texts(*self.columns),
-        )
-
 
 class Scan(NamedTuple):
     """``files``: source, encoding, status, header and record_count of every file.
@@ -87,45 +35,62 @@ class Scan(NamedTuple):
 
 
 def scan_text(files: DataFrame, text_format: TextFormat, keep: Column | None = None) -> Scan:
-    """Read the files (source, encoding, content), keeping the records that meet ``keep``."""
-
-    def stage(rows: DataFrame, read_row: Callable) -> DataFrame:
-        schema = text_format.row_schema
-        rows = rows.mapInArrow(lambda batches: _run_task(batches, read_row, text_format), schema)
-        rows = rows.withColumns({name: null_if_empty(name) for name in text_format.columns})
-        return rows if keep is None else rows.where((F.col("kind") != "record") | keep)
-
-    def of_kind(rows: DataFrame, kind: str) -> DataFrame:
-        return rows.where(F.col("kind") == kind)
-
-    file_columns = ["source", "encoding", "status", "header", "record_count"]
-    record_columns = ["source", "encoding", "record_no", "width", *text_format.columns]
-
+    """Read the files (source, encoding, content) once, keeping the records that meet ``keep``."""
+    is_summary, is_record = F.isnotnull("status"), F.col("record_no") > 0
+    is_first_summary = is_summary & (F.col("block_no") == 0)
     # Parsing costs far more per byte than a shuffle, so the files are spread evenly first.
+    blocks = files.repartition("source").mapInArrow(lambda rows: read_files(rows, text_format), BLOCKS)
     opened, found = materialize_measuring(
-        stage(files.hint("rebalance", "source"), _read_file), splits=F.count_if("is_split")
+        _unfold(blocks, text_format, keep),
+        files=F.count_if(is_first_summary),
+        skipped=F.count_if(is_first_summary & (F.col("status") != OK)),
+        recoded=F.count_if(is_first_summary & (F.col("encoding") != "utf-8")),
+        unparsed=F.count("unparsed"),
     )
+    level = logging.WARNING if found["skipped"] or found["recoded"] else logging.INFO
+    log.log(level, "Opened %(files)d files: %(skipped)d were unreadable and %(recoded)d needed Latin-1", found)
+
     whole = opened.where(~F.col("is_split"))
-    scan = Scan(
-        of_kind(whole, "summary").select(*file_columns), of_kind(whole, "record").select(*record_columns)
-    )
-    if not found["splits"]:
-        return scan
-
-    blocks = of_kind(opened, "block").select("source", "encoding", "block_no", "header", "block")
-    parsed = materialize(stage(blocks.hint("rebalance", "source", "block_no"), _read_block))
-    parts = opened.where("is_split").unionByName(parsed)
-    split_files, offsets = _join_up_blocks(of_kind(parts, "summary"))
-    split_records = lookup(of_kind(parts, "record"), offsets, ["source", "block_no"], "inner")
-    split_records = split_records.withColumn("record_no", F.col("record_no") + F.col("offset"))
+    summaries, records = whole.where(is_summary), whole.where(is_record)
+    if found["unparsed"]:
+        waiting = opened.where(F.isnotnull("unparsed")).withColumn("records", F.array_compact(F.array("header")))
+        waiting = waiting.select(*BLOCKS.names).hint("rebalance", "source", "block_no")
+        blocks = waiting.mapInArrow(lambda rows: read_blocks(rows, text_format), BLOCKS)
+        parts = opened.where("is_split").unionByName(materialize(_unfold(blocks, text_format, keep)))
+        joined = _join_up_blocks(parts.where(is_summary), parts.where(is_record))
+        summaries, records = summaries.unionByName(joined.files), records.unionByName(joined.records)
     return Scan(
-        scan.files.unionByName(split_files.select(*file_columns)),
-        scan.records.unionByName(split_records.select(*record_columns)),
+        summaries.select("source", "encoding", "status", "header", "record_count"),
+        records.select("source", "encoding", "record_no", "width", *text_format.columns),
     )
 
 
-def _join_up_blocks(summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From block summaries, give each split file's verdict and where each good block starts."""
+def _unfold(blocks: DataFrame, text_format: TextFormat, keep: Column | None) -> DataFrame:
+    """One row per kept record, and in the place of each block's header a summary of the block."""
+    header = F.get("records", 0)
+    positions = {
+        name: F.lit(field) if isinstance(field, int) else F.array_position(header, field).cast("int") - 1
+        for name, field in text_format.columns.items()
+    }
+    blocks = with_evaluated(blocks, record_count=F.size("records").cast("long") - 1, **positions)
+    rows = blocks.select("*", F.posexplode_outer("records").alias("record_no", "fields"))
+
+    record_no = F.coalesce("record_no", F.lit(0)).cast("long")
+    summary = {"status": "status", "header": "fields", "record_count": "record_count", "unparsed": "unparsed"}
+    rows = rows.select(
+        "source",
+        "encoding",
+        "is_split",
+        "block_no",
+        *(F.when(record_no == 0, F.col(column)).alias(name) for name, column in summary.items()),
+        *named(record_no=record_no, width=F.size("fields")),
+        *(null_if_empty(F.get("fields", F.col(name))).alias(name) for name in positions),
+    )
+    return rows if keep is None else rows.where((F.col("record_no") == 0) | keep)
+
+
+def _join_up_blocks(summaries: DataFrame, records: DataFrame) -> Scan:
+    """Give each split file the gravest status of its blocks, and number its records through."""
     whole_file = Window.partitionBy("source")
     gravity = F.array_position(F.lit([*TEXT_PROBLEMS, OK]), F.col("status"))
     records_so_far = F.sum("record_count").over(whole_file.orderBy("block_no"))
@@ -137,108 +102,8 @@ def _join_up_blocks(summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
         }
     )
     offsets = blocks.where(F.col("status") == OK).select("source", "block_no", "offset")
-    return blocks.where(F.col("block_no") == 0), offsets
-
-
-class _Rows(NamedTuple):
-    """``count`` output rows, given as values that all of them share and as columns."""
-
-    count: int
-    shared: dict
-    columns: Mapping[str, Iterable] = {}
-
-
-def _run_task(
-    batches: Iterator[pa.RecordBatch], read_row: Callable, text_format: TextFormat
-) -> Iterator[pa.RecordBatch]:
-    """Apply ``read_row`` to every input row and gather its output into batches of bounded size."""
-    csv.field_size_limit(2**31 - 1)
-    schema = to_arrow_schema(text_format.row_schema)
-    inputs = (row for batch in batches for row in batch.to_pylist())
-    outputs = chain.from_iterable(read_row(text_format, **row) for row in inputs)
-    while True:
-        columns = {name: [] for name in schema.names}
-        size = 0
-        for rows in outputs:
-            for name, values in columns.items():
-                values.extend(rows.columns.get(name) or repeat(rows.shared.get(name), rows.count))
-            size += len(rows.shared.get("block", b""))
-            if len(columns["kind"]) >= _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
-                break
-        if not columns["kind"]:
-            return
-        yield pa.RecordBatch.from_pydict(columns, schema)
-
-
-def _read_file(text_format: TextFormat, source: str, encoding: str, content: bytes | None) -> Iterator[_Rows]:
-    """Parse a file's first block, and pass on any further blocks unparsed."""
-    if encoding != "utf-8":
-        log.warning("Reading %s as %s", source, encoding)
-    file = {"source": source, "encoding": encoding, "is_split": False}
-    block_no = 0
-    try:
-        blocks = _record_blocks(text_format.chunks(content, text_format.block_bytes), text_format)
-        # Looking one block ahead also reaches the checksum of a small file before its rows go out.
-        first, following = next(blocks, b""), list(islice(blocks, 1))
-        file["is_split"] = bool(following)
-        summary, records = _parse(text_format, first, file | {"block_no": 0}, header=None)
-        yield from (summary, records)
-        header = summary.shared.get("header") or []
-        for block_no, block in enumerate(chain(following, blocks), 1):
-            yield _Rows(1, file | {"kind": "block", "block_no": block_no, "header": header, "block": block})
-    except UnreadableFile as problem:
-        yield _summary(file | {"block_no": block_no}, str(problem))
-
-
-def _read_block(text_format: TextFormat, header: list[str], block: bytes, **origin) -> Iterator[_Rows]:
-    """Parse one of the later blocks of a large file."""
-    yield from _parse(text_format, block, origin | {"is_split": True}, header)
-
-
-def _record_blocks(chunks: Iterator[bytes], text_format: TextFormat) -> Iterator[bytes]:
-    """Regroup chunks into blocks that end at a line break outside quotes."""
-    pending, checked, wanted = bytearray(), 0, text_format.first_block_bytes
-    for chunk_no, chunk in enumerate(chunks):
-        pending += chunk if chunk_no else chunk.removeprefix(BOM_UTF8)
-        end = pending.rfind(b"\n") + 1
-        if end >= wanted:
-            checked = _CLOSED_FIELDS.match(pending, checked, end).end()
-            if checked == end and pending[:end].strip(b"\r\n"):
-                yield bytes(pending[:end])
-                pending, checked, wanted = pending[end:], 0, text_format.block_bytes
-    if pending:
-        yield bytes(pending)
-
-
-def _parse(text_format: TextFormat, block: bytes, origin: dict, header: list[str] | None) -> tuple[_Rows, _Rows]:
-    """Turn a block into its summary and its records. Without a ``header``, it starts with one."""
-    no_records = _Rows(0, {})
-    try:
-        text = io.StringIO(block.decode(origin["encoding"]), newline="")
-    except UnicodeDecodeError:
-        return _summary(origin, "bad_encoding"), no_records
-    records = list(filter(None, csv.reader(text, delimiter=";")))
-    if header is None:
-        header = records.pop(0) if records else []
-    widths = list(map(len, records))
-    if not set(text_format.required_headers) <= set(header):
-        return _summary(origin, "missing_header"), no_records
-    if text_format.reject_long_records and max(widths, default=0) > len(header):
-        return _summary(origin, "long_record", header=header), no_records
-
-    positions = {
-        name: field if isinstance(field, int) else header.index(field)
-        for name, field in text_format.columns.items()
-        if isinstance(field, int) or field in header
-    }
-    fields = dict(zip(range(max(positions.values(), default=0) + 1), zip_longest(*records)))
-    columns = {name: fields.get(position) for name, position in positions.items()}
-    columns |= {"record_no": range(1, len(records) + 1), "width": widths}
-    summary = _summary(origin, OK, header=header, record_count=len(records))
-    return summary, _Rows(len(records), origin | {"kind": "record"}, columns)
-
-
-def _summary(origin: dict, status: str, **details) -> _Rows:
-    if status != OK:
-        log.warning("Skipping %s: %s", origin["source"], status)
-    return _Rows(1, origin | {"kind": "summary", "status": status} | details)
+    records = lookup(records, offsets, ["source", "block_no"], "inner")
+    return Scan(
+        blocks.where(F.col("block_no") == 0).drop("offset"),
+        records.withColumn("record_no", F.col("record_no") + F.col("offset")).drop("offset"),
+    )

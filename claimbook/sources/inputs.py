@@ -4,7 +4,7 @@ A table is one of these:
 
 * ``<name>.parquet``, a Parquet file or folder;
 * ``<name>``, as another job wrote it, so that one job's output folder can be the next one's input;
-* for archives and register files, a plain folder ``<name>`` of the downloaded files themselves.
+* for archives, register files and staged expenses, a plain folder ``<name>`` of delivered files.
 """
 
 import hashlib
@@ -15,16 +15,21 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from claimbook import files
 from claimbook.errors import MissingInputError
-from claimbook.sources import files
-from claimbook.sources.layouts import INPUTS, TIME
+from claimbook.layouts import INPUTS, TIME
+from claimbook.session import allow_small_splits
 from claimbook.sources.outputs import Outputs
-from claimbook.sources.tables import Table
+from claimbook.sources.tables import TEXT_DIALECT, Table
 
 Folders = str | Sequence[str]
 
 # The inputs that may be plain folders of files, and the files that count in them.
-RAW_FILES = {"statement_archives": "*.[zZ][iI][pP]", "register_files": "*.[cC][sS][vV]"}
+RAW_FILES = {
+    "statement_archives": "*.[zZ][iI][pP]",
+    "register_files": "*.[cC][sS][vV]",
+    "staged_expenses": "*.[cC][sS][vV]{,.gz}",
+}
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -41,16 +46,21 @@ def _locate(spark: SparkSession, data_dir: Folders, name: str) -> str | Table:
 
 
 def _load(reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
+    schema = INPUTS[name]
     if not path.endswith(f"/{name}"):
-        return reader.schema(INPUTS[name]).parquet(path)
-    reader = reader.format("binaryFile").schema(_BINARY_FILE)
-    raw = reader.load(path, recursiveFileLookup=True, pathGlobFilter=RAW_FILES[name])
-    times = [F.col("modificationTime").cast(TIME)] if "fetched_at" in INPUTS[name].names else []
-    return raw.select("path", *times, "content").toDF(*INPUTS[name].names)
+        return reader.schema(schema).parquet(path)
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=RAW_FILES[name])
+    if name == "staged_expenses":
+        # Fields go by position, whatever the header calls them.
+        return reader.schema(schema).options(**TEXT_DIALECT).csv(path)
+    raw = reader.format("binaryFile").schema(_BINARY_FILE).load(path)
+    times = [F.col("modificationTime").cast(TIME)] if "fetched_at" in schema.names else []
+    return raw.select("path", *times, "content").toDF(*schema.names)
 
 
 def read_input(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
+    allow_small_splits(spark)
     source = _locate(spark, data_dir, name)
     return source.read() if isinstance(source, Table) else _load(spark.read, name, source)
 
@@ -65,10 +75,9 @@ def read_warehouse(spark: SparkSession, data_dir: Folders) -> list[DataFrame]:
     return read_inputs(spark, data_dir, "fact_expenses", "dim_operators")
 
 
-def stream_input(
-    spark: SparkSession, data_dir: Folders, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: Folders, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the files of a delivered table as a stream with its declared schema, each file once."""
+    allow_small_splits(spark)
     path = _locate(spark, data_dir, name)
     if isinstance(path, Table):
         raise MissingInputError(f"Only delivered files can be streamed, not the written table {path.path}.")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimbook.sources import layouts
+from claimbook import layouts
 from claimbook.sources.tables import Table
-from claimbook.sources.workspace import new_folder
+from claimbook.workspace import new_folder
 
 # How each table is kept. Any other name is a report: Parquet with the columns it is given.
 STORAGE = {
@@ -38,7 +38,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/") if folder else new_folder(spark)
+        self.folder = folder.rstrip("/") if folder else new_folder(spark, "output")
 
     def table(self, name: str, **storage) -> Table:
         """The table of that name, which need not exist yet."""

@@ -5,8 +5,9 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.sources.delimited import TextFormat, UnreadableFile, scan_text
-from claimbook.sources.layouts import REGISTER_FIELDS
+from claimbook.layouts import REGISTER_FIELDS
+from claimbook.sources.delimited import scan_text
+from claimbook.sources.text_blocks import TextFormat, UnreadableFile
 
 # The header of each column that enrichment takes from the register.
 ENRICHMENT_HEADERS = {

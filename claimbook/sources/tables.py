@@ -1,7 +1,8 @@
 """Output folders that change all at once or not at all.
 
 A plain overwrite deletes the old files before the new ones exist, so a stop in between leaves
-nothing. Here every write goes to a folder of its own, and counts once a marker names it::
+nothing. Here every write is an ordinary Spark write to a folder of its own, and counts once a
+marker names it::
 
     clean/load=000001-3fa85f64/part-....parquet
     clean/_commits/000001-3fa85f64.replace.<token>
@@ -19,27 +20,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimbook import files
 from claimbook.errors import MissingInputError
-from claimbook.sources import files
-from claimbook.sources.workspace import observed
+from claimbook.workspace import no_rows, observed
 
 log = logging.getLogger(__name__)
 
-# Options under which any value survives a round trip through ';' text. Naming the line separator
-# stops the reader from rewriting the line breaks inside quotes.
-TEXT_OPTIONS = {
+# The ';' text that the jobs exchange. Quoted fields may hold anything, and no value is trimmed.
+TEXT_DIALECT = {
     "sep": ";",
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "multiLine": True,
-    "quoteAll": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+}
+_OWN_TEXT = TEXT_DIALECT | {
+    # Naming the line separator stops the reader from rewriting the line breaks inside quotes.
+    "lineSep": "\n",
+    "quoteAll": True,
     "compression": "gzip",
     # A compressed file is read by a single task, so none may grow large.
-    "maxRecordsPerFile": 2_000_000,
+    "maxRecordsPerFile": 500_000,
 }
 
 
@@ -49,12 +52,6 @@ class _Commit(NamedTuple):
     token: str
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
-
-
 @dataclass(frozen=True)
 class Table:
     """A table in the folder ``path``, kept as Parquet or as compressed ';' text.
@@ -77,6 +74,10 @@ class Table:
         """Whether the write with this token is part of the current content."""
         return any(commit.token == token for commit in self._current_commits())
 
+    def ends_with(self, token: str) -> bool:
+        """Whether the write with this token is the newest."""
+        return any(commit.token == token for commit in self._commits()[-1:])
+
     def version(self) -> str:
         """A name for the current content that changes with every write."""
         commits = self._commits()
@@ -117,17 +118,20 @@ class Table:
         return self._write(rows, "partitions", "", values)
 
     def _write(self, rows: DataFrame, mode: str, token: str, partitions: Iterable[str] = ()) -> int:
-        load = f"{len(self._commits()) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        earlier_writes = len(self._commits())
+        load = f"{earlier_writes + 1:06d}-{uuid.uuid4().hex[:8]}"
         rows, observation = observed(rows.to(self.schema) if self.schema else rows, rows=F.count("*"))
         writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
         if self.as_text:
-            writer.options(**TEXT_OPTIONS).csv(self._folder(load))
+            writer.options(**_OWN_TEXT).csv(self._folder(load))
         else:
             writer.parquet(self._folder(load))
         for value in partitions:
             files.make_folder(self.spark, f"{self._folder(load)}/{self.partition_by}={value}")
-        files.touch(self.spark, f"{self.path}/_commits/{load}.{mode}.{token}")
         row_count = observation.get["rows"]
+        adds_nothing = mode == "append" and earlier_writes and not row_count
+        if not adds_nothing:
+            files.touch(self.spark, f"{self.path}/_commits/{load}.{mode}.{token}")
         log.info("Wrote %d rows to %s", row_count, self.path)
         return row_count
 
@@ -138,14 +142,13 @@ class Table:
             return no_rows(self.spark, self.schema).withColumn("load", F.lit(""))
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         reader = reader.option("basePath", self.path)
-        return reader.options(**TEXT_OPTIONS).csv(folders) if self.as_text else reader.parquet(*folders)
+        return reader.options(**_OWN_TEXT).csv(folders) if self.as_text else reader.parquet(*folders)
 
     def _folder(self, load: str) -> str:
         return f"{self.path}/load={load}"
 
     def _partitions(self, load: str) -> list[str]:
-        names = files.names_in(self.spark, self._folder(load))
-        return [name for name in names if name.startswith(f"{self.partition_by}=")]
+        return [name for name in files.names_in(self.spark, self._folder(load)) if "=" in name]
 
     def _commits(self) -> list[_Commit]:
         markers = files.names_in(self.spark, f"{self.path}/_commits")

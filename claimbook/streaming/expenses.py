@@ -13,8 +13,16 @@ from claimbook.operators.register import first_listings
 from claimbook.plans.batches import write_split
 from claimbook.sources.inputs import Folders, read_input, stream_input
 from claimbook.sources.outputs import Outputs
-from claimbook.sources.workspace import cached, materialize
 from claimbook.streaming.batches import drain
+from claimbook.workspace import materialize, materialize_measuring
+
+
+def _unseen(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines that are not stored yet. Stored lines are shuffled only for a batch too large to broadcast."""
+    quarter = F.coalesce(F.col("quarter_start").cast("string"), F.lit("undated"))
+    lines, found = materialize_measuring(lines, quarters=F.collect_set(quarter))
+    copies = lookup(stored.where(quarter.isin(found["quarters"])), lines, consolidation.COPY_KEY, "left_semi")
+    return lookup(lines, copies, consolidation.COPY_KEY, "left_anti")
 
 
 def stream_consolidate(
@@ -30,14 +38,7 @@ def stream_consolidate(
 
     def append_new(claims: DataFrame, token: str) -> None:
         lines = claims.distinct().withColumn("quarter_start", quarter_start("data_ref"))
-        if not table.exists():
-            table.append(lines, token)
-            return
-        with cached(lines):
-            quarter = F.coalesce(F.col("quarter_start").cast("string"), F.lit("undated"))
-            touched = [name for (name,) in lines.select(quarter).distinct().collect()]
-            stored = table.read().where(quarter.isin(touched))
-            table.append(lookup(lines, stored, consolidation.COPY_KEY, "left_anti"), token)
+        table.append(_unseen(lines, table.read()) if table.exists() else lines, token)
 
     claims = consolidation.claims_lines(stream_input(spark, data_dir, "statement_lines", files_per_batch))
     drain(consolidation.without_zeros(claims).select(*consolidation.COPY_KEY), outputs, "lines", append_new)

@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from claimbook import files
 from claimbook.errors import JobError
 
 
@@ -22,9 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession) -> str:
+def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. All paths of one application have a common parent."""
-    return f"{shared_folder(spark)}/claimbook-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/claimbook-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -34,14 +35,16 @@ def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observat
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
+    """Compute ``rows`` once into a new shared folder, which lasts until the application ends.
 
-    The result survives lost executors, has no lineage, and has a known size by which Spark
-    decides whether to broadcast it.
+    The result survives lost executors and has no lineage. Unlike a checkpoint, it can be read
+    column by column, and has a measured size by which Spark decides whether to broadcast it.
     """
-    path = new_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    scratch = new_folder(spark, "scratch")
+    rows.write.mode("errorifexists").parquet(scratch)
+    files.discard_at_exit(spark, scratch)
+    return spark.read.schema(rows.schema).parquet(scratch)
 
 
 def materialize_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -50,10 +53,7 @@ def materialize_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFr
     return materialize(rows), observation.get
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that several writes share. They keep their lineage, so lost blocks are rebuilt."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
+from claimbook.layouts import INPUTS
 from claimbook.session import build_session
-from claimbook.sources.layouts import INPUTS
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 

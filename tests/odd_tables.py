@@ -11,7 +11,7 @@ import zipfile
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from claimbook.sources.layouts import REGISTER_FIELDS
+from claimbook.layouts import REGISTER_FIELDS
 
 CLAIMS = "Despesas com Eventos / Sinistros"
 STATEMENT_HEADER = ["DATA", "REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", "VL_SALDO_INICIAL", "VL_SALDO_FINAL"]

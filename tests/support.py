@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from claimbook.sources.layouts import INPUTS
+from claimbook.layouts import INPUTS
 from claimbook.sources.tables import Table
 
 

@@ -121,7 +121,8 @@ def test_a_stopped_warehouse_build_resumes_and_writes_its_reports(spark, tiny_di
     assert set(writes_per_table(tmp_path).values()) == {1}
 
     outputs = Outputs(spark, str(tmp_path))
-    built = duck(tiny_dir, **{name: outputs.table(name).read().toArrow() for name in ("dim_operators", "fact_expenses")})
+    tables = {name: outputs.table(name).read().toArrow() for name in ("dim_operators", "fact_expenses")}
+    built = duck(tiny_dir, **tables)
     reports = {
         "integrity": checks_sql.WAREHOUSE_INTEGRITY_REPORT,
         "summary": checks_sql.WAREHOUSE_SUMMARY,
