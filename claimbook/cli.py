@@ -4,12 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from claimbook.errors import JobError, MissingInputError
 from claimbook.jobs import JOBS
 from claimbook.session import build_session
+from claimbook.sources.inputs import register_views
 from claimbook.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
@@ -18,17 +20,23 @@ log = logging.getLogger(__name__)
 _SUPPLIED = ("spark", "data_dir", "output_dir", "strict")
 
 
-def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
-    parser.add_argument(
-        "--input", action="append", required=True, help="folder of input tables; repeat to search several"
-    )
-    parser.add_argument("--output", help="folder for the tables that the job writes, or else for its report")
+def _add_input_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--input", action="append", required=True, help="folder of tables; repeat to search several")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print (default: 20)")
-    for name, parameter in inspect.signature(job).parameters.items():
+
+
+def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
+    _add_input_options(parser)
+    parameters = inspect.signature(job).parameters
+    if "output_dir" in parameters:
+        parser.add_argument("--output", required=True, help="folder for the tables that the job writes")
+    else:
+        parser.add_argument("--output", help="folder in which to keep the result, under reports/")
+    for name, parameter in parameters.items():
         if name in _SUPPLIED:
             continue
         flag, default = f"--{name.replace('_', '-')}", parameter.default
-        kind = getattr(parameter.annotation, "__args__", [parameter.annotation])[0]
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
         if kind is bool:
             parser.add_argument(flag, action="store_true")
         elif default is parameter.empty:
@@ -38,22 +46,31 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, described by its docstring, and ``locate``."""
+    """One subcommand per job, described by its docstring, and the two helpers ``sql`` and ``locate``."""
     parser = argparse.ArgumentParser(prog="claimbook", description="Claims expenses of health-plan operators.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        _add_options(commands.add_parser(name, help=summary, description=description), job)
+        command = commands.add_parser(name, help=summary, description=description)
+        _add_job_options(command, job)
+        command.set_defaults(run=_run_job)
+
+    sql = commands.add_parser("sql", help="Run one Spark SQL statement on the tables in the input folders.")
+    sql.add_argument("statement")
+    _add_input_options(sql)
+    sql.set_defaults(run=_run_sql)
+
     locate = commands.add_parser("locate", help="Print the folders that hold a written table's current files.")
     locate.add_argument("table", help="such as export, clean or reports/growth")
     locate.add_argument("--output", required=True, help="the output folder of the job that wrote it")
+    locate.set_defaults(run=_locate)
     return parser
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.command]
-    given = vars(arguments) | dict(zip(_SUPPLIED, (spark, arguments.input, arguments.output, True)))
+    given = dict(vars(arguments), spark=spark, data_dir=arguments.input, output_dir=arguments.output, strict=True)
     parameters = inspect.signature(job).parameters
     result = job(**{name: given[name] for name in parameters})
     if arguments.output and "output_dir" not in parameters:
@@ -62,6 +79,11 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=60)
 
 
+def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    register_views(spark, arguments.input)
+    spark.sql(arguments.statement).show(arguments.show, truncate=60)
+
+
 def _locate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table = Outputs(spark, arguments.output).table(arguments.table)
     if not table.exists():
@@ -74,9 +96,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimbook").setLevel(logging.INFO)
-    command = _locate if arguments.command == "locate" else _run_job
     try:
-        command(SparkSession.getActiveSession() or build_session(), arguments)
+        arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
     except JobError as error:
         log.error("%s", error)
         return 1

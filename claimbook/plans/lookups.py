@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from claimbook.errors import JobError, NotFoundError
 from claimbook.functions.display import currency, masked_cnpj
+from claimbook.layouts import SEARCH_REQUESTS
 from claimbook.operators import lookups, search
-from claimbook.operators.columns import named
 from claimbook.operators.search import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE
 from claimbook.sources.inputs import Folders, read_input, read_inputs
 
@@ -49,9 +49,7 @@ def list_operators(
 ) -> DataFrame:
     """Answer one request for a numbered page of the operator list, as a record with paging totals."""
     _check_page(page_no, page_size)
-    request = spark.range(1, numPartitions=1).select(
-        *named(request_id="id", search_text=F.lit(text), page_no=F.lit(page_no), page_size=F.lit(page_size))
-    )
+    request = spark.createDataFrame([(1, text, page_no, page_size)], SEARCH_REQUESTS)
     answer = search.answer_requests(request, read_input(spark, data_dir, "dim_operators"))
     return answer.drop("request_id", "is_valid")
 

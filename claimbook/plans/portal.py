@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimbook.logs import log_rows
 from claimbook.operators import portal
-from claimbook.operators.joins import lookup, with_membership
+from claimbook.operators.joins import with_membership
 from claimbook.sources.inputs import Folders, read_input, read_inputs
 from claimbook.sources.outputs import Outputs
 from claimbook.sources.tables import Table
@@ -32,16 +32,13 @@ def fetch_latest(pages: DataFrame, archives: DataFrame, downloads: Table, count:
         picked=F.count("*"),
         stored=F.count_if("is_stored"),
     )
-    wanted = picked.where(~F.col("is_stored"))
+    wanted = picked.where(~F.col("is_stored")).select("url")
     new = downloads.append(portal.fetchable(archives).join(wanted, "url", "left_semi"))
     log.info("Of the %d newest archives, %d were stored already and %d are new", found["picked"], found["stored"], new)
-
-    sizes = downloads.read().select("url", F.lit(True).alias("fetched"), "size_bytes")
-    outcome = lookup(picked.drop("is_stored"), sizes, "url").fillna({"fetched": False})
     if failed := found["picked"] - found["stored"] - new:
         log.warning("%d archives could not be fetched", failed)
-        log_rows(log, logging.WARNING, "Failed fetch", outcome.where(~F.col("fetched")).select("url"))
-    return outcome
+        log_rows(log, logging.WARNING, "Failed fetch", wanted.join(downloads.read(), "url", "left_anti"))
+    return picked.drop("is_stored")
 
 
 def portal_links(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -67,7 +64,10 @@ def archive_fetch_latest(
     takes its place.
     """
     pages, archives = read_inputs(spark, data_dir, "portal_pages", "statement_archives")
-    return fetch_latest(pages, archives, Outputs(spark, output_dir).table("downloads"), count)
+    downloads = Outputs(spark, output_dir).table("downloads")
+    picked = fetch_latest(pages, archives, downloads, count)
+    outcome = picked.join(downloads.read(), "url", "left")
+    return outcome.select(*picked.columns, F.isnotnull("size_bytes").alias("fetched"), "size_bytes")
 
 
 def archive_latest_quarters(

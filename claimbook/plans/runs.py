@@ -22,7 +22,7 @@ from claimbook.plans.portal import fetch_latest
 from claimbook.plans.statements import write_consolidated
 from claimbook.session import run_together
 from claimbook.sources.archives import expense_lines, scan_archives
-from claimbook.sources.inputs import Folders, input_token, read_inputs, token_of
+from claimbook.sources.inputs import Folders, input_token, read_input, read_inputs, token_of
 from claimbook.sources.outputs import Outputs
 from claimbook.sources.register_files import scan_register
 from claimbook.sources.tables import Table
@@ -44,104 +44,27 @@ WAREHOUSE_REPORTS = {
 }
 
 
-def _is_done(table: Table, token: str) -> bool:
-    if done := table.holds(token):
-        log.info("%s is up to date", table.path)
-    return done
-
-
-def _update(table: Table, token: str, build: Callable[[], DataFrame]) -> Table:
-    if not _is_done(table, token):
-        table.replace(build(), token)
-    return table
-
-
-def _consolidate_latest(pages: DataFrame, archives: DataFrame, outputs: Outputs, count: int, token: str) -> None:
-    consolidated, downloads = outputs.table("consolidated"), outputs.table("downloads")
-    if _is_done(consolidated, token):
-        return
-    fetched = fetch_latest(pages, archives, downloads, count).where("fetched")
-    scan = scan_archives(downloads.read().join(fetched, "url", "left_semi"))
-    lines = expense_lines(scan)
-    _, has_no_lines = run_together(
-        outputs.spark,
-        lambda: record_skipped(scan, outputs),
-        consolidation.without_zeros(consolidation.claims_lines(lines)).isEmpty,
-    )
-    if has_no_lines:
-        raise NoDataError(
-            "No archive could be fetched." if fetched.isEmpty() else "No archive holds any claims expenses."
-        )
-    write_consolidated(lines, consolidated, token)
-
-
-def _extract(spark: SparkSession, data_dir: Folders, outputs: Outputs, count: int) -> DataFrame:
-    pages, archives, files = read_inputs(spark, data_dir, "portal_pages", "statement_archives", "register_files")
-    portal_token = token_of(input_token(spark, data_dir, "portal_pages", "statement_archives"), count)
-    consolidated, register = outputs.table("consolidated"), outputs.table("register_records")
-    run_together(
-        spark,
-        lambda: _consolidate_latest(pages, archives, outputs, count, portal_token),
-        lambda: _update(register, input_token(spark, data_dir, "register_files"), lambda: scan_register(files)),
-    )
-
-    token = token_of(consolidated.version(), register.version())
-    enriched = _update(
-        outputs.table("enriched"),
-        token,
-        lambda: validation.enrich(validation.as_staged(consolidated.read()), first_listings(register.read())),
-    )
-    clean = outputs.table("clean")
-    if not (_is_done(clean, token) and _is_done(outputs.table("quarantine"), token)):
-        write_split(enriched.read(), outputs, token)
-    summary = _update(outputs.table("operator_summary"), token, lambda: summaries.export_summary(clean.read()))
-    if not _is_done(outputs.table("export"), token):
-        write_export(summary.read(), outputs, token)
-    return summary.read()
-
-
-def _load_warehouse(
-    outputs: Outputs, register: DataFrame, staged: DataFrame, token: str, reports: Mapping[str, Callable]
-) -> tuple[DataFrame, DataFrame]:
-    dimension = _update(outputs.table("dim_operators"), token, lambda: loading.new_dimension(register)).read()
-    facts = _update(
-        outputs.table("fact_expenses"),
-        token,
-        lambda: loading.with_fact_ids(loading.loadable_facts(staged, dimension)),
-    ).read()
-    run_together(
-        outputs.spark,
-        *(
-            partial(_update, outputs.table(f"reports/{name}"), token, partial(report, facts, dimension))
-            for name, report in reports.items()
-        ),
-    )
-    return facts, dimension
-
-
-def _stop(error: NoDataError, strict: bool) -> None:
-    log.error("Stopped, leaving earlier outputs as they were: %s", error)
-    if strict:
-        raise error
-
-
 def etl_full_run(
     spark: SparkSession,
     data_dir: Folders,
     output_dir: str | None = None,
     count: int = LATEST_ARCHIVES,
+    all_archives: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Run the quarterly extraction: fetch, ingest, consolidate, enrich, validate and export.
 
-    Takes each collection's ``count`` newest archives and returns the export's summary, unrounded.
-    If a stage yields no data, the run says so and stops with no rows, or fails if ``strict``.
+    Takes each collection's ``count`` newest archives, or with ``all_archives`` every archive in the
+    input, which needs no portal pages. Returns the export's summary, unrounded. If a stage yields no
+    data, the run says so and stops with no rows, or fails if ``strict``.
     """
+    outputs = Outputs(spark, output_dir)
     try:
-        return _extract(spark, data_dir, Outputs(spark, output_dir), count)
+        _extract(data_dir, outputs, None if all_archives else count)
     except NoDataError as error:
         _stop(error, strict)
         return no_rows(spark, layouts.OPERATOR_SUMMARY)
+    return outputs.table("operator_summary").read()
 
 
 def warehouse_build(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
@@ -151,8 +74,10 @@ def warehouse_build(spark: SparkSession, data_dir: Folders, output_dir: str | No
     """
     register, staged = read_inputs(spark, data_dir, "register_rows", "staged_expenses")
     token = input_token(spark, data_dir, "register_rows", "staged_expenses")
-    warehouse = _load_warehouse(Outputs(spark, output_dir), register, staged, token, WAREHOUSE_REPORTS)
-    return integrity.load_summary(*warehouse)
+    outputs = Outputs(spark, output_dir)
+    _load_warehouse(outputs, register, staged, token)
+    _write_reports(outputs, WAREHOUSE_REPORTS)
+    return integrity.load_summary(*(table.read() for table in _warehouse(outputs)))
 
 
 def full_refresh(
@@ -161,12 +86,13 @@ def full_refresh(
     output_dir: str | None = None,
     phase: str = "both",
     count: int = LATEST_ARCHIVES,
+    all_archives: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Run the 'extraction' phase, the 'warehouse' phase or 'both', and give the latest expenses by state.
 
-    The warehouse takes the consolidated lines rather than the clean ones, so that reversals and
-    operators with a bad tax id still count in the market's totals.
+    The extraction is that of ``etl_full_run``. The warehouse takes its consolidated lines rather than
+    the clean ones, so that reversals and operators with a bad tax id still count in the market's totals.
     """
     if phase not in PHASES:
         raise JobError(f"The phase must be one of {', '.join(PHASES)}, not {phase!r}.")
@@ -174,7 +100,7 @@ def full_refresh(
     columns = ["uf", "data_trimestre", "total_expenses", "operators"]
     if phase != "warehouse":
         try:
-            _extract(spark, data_dir, outputs, count)
+            _extract(data_dir, outputs, None if all_archives else count)
         except NoDataError as error:
             _stop(error, strict)
             return no_rows(spark, layouts.STATE_STATISTICS).select(*columns)
@@ -182,8 +108,94 @@ def full_refresh(
         consolidated, register = outputs.table("consolidated"), outputs.table("register_records")
         if not (consolidated.exists() and register.exists()):
             raise MissingInputError(f"{outputs.folder} has no consolidated lines and register; extract first.")
-        token = token_of(consolidated.version(), register.version())
-        reports = WAREHOUSE_REPORTS | {"market_statistics": market.statistics}
-        _load_warehouse(outputs, register.read(), validation.as_staged(consolidated.read()), token, reports)
-    facts, dimension = outputs.table("fact_expenses").read(), outputs.table("dim_operators").read()
+        staged = validation.as_staged(consolidated.read())
+        _load_warehouse(outputs, register.read(), staged, _state_of(consolidated, register))
+        _write_reports(outputs, WAREHOUSE_REPORTS | {"market_statistics": market.statistics})
+    facts, dimension = (table.read() for table in _warehouse(outputs))
     return market.state_totals(latest_balances(facts), dimension).select(*columns)
+
+
+def _extract(data_dir: Folders, outputs: Outputs, count: int | None) -> None:
+    """Bring every table from ``downloads`` to ``export`` up to date. No ``count`` means all archives."""
+    spark = outputs.spark
+    sources = ["statement_archives"] if count is None else ["portal_pages", "statement_archives"]
+    archives_token = token_of(input_token(spark, data_dir, *sources), count)
+    register_token = input_token(spark, data_dir, "register_files")
+    consolidated, register = outputs.table("consolidated"), outputs.table("register_records")
+    run_together(
+        spark,
+        lambda: _consolidate_archives(data_dir, outputs, count, archives_token),
+        lambda: _update(register, register_token, lambda: scan_register(read_input(spark, data_dir, "register_files"))),
+    )
+
+    token = _state_of(consolidated, register)
+    enriched, clean, summary = map(outputs.table, ("enriched", "clean", "operator_summary"))
+    staged = validation.as_staged(consolidated.read())
+    _update(enriched, token, lambda: validation.enrich(staged, first_listings(register.read())))
+    if not (_is_done(clean, token) and _is_done(outputs.table("quarantine"), token)):
+        write_split(enriched.read(), outputs, token)
+    _update(summary, token, lambda: summaries.export_summary(clean.read()))
+    if not _is_done(outputs.table("export"), token):
+        write_export(summary.read(), outputs, token)
+
+
+def _consolidate_archives(data_dir: Folders, outputs: Outputs, count: int | None, token: str) -> None:
+    spark, consolidated = outputs.spark, outputs.table("consolidated")
+    if _is_done(consolidated, token):
+        return
+    archives = read_input(spark, data_dir, "statement_archives")
+    if count is not None:
+        downloads = outputs.table("downloads")
+        picked = fetch_latest(read_input(spark, data_dir, "portal_pages"), archives, downloads, count)
+        archives = downloads.read().join(picked, "url", "left_semi")
+    scan = scan_archives(archives)
+    lines = expense_lines(scan)
+    _, has_no_lines = run_together(
+        spark,
+        lambda: record_skipped(scan, outputs),
+        consolidation.without_zeros(consolidation.claims_lines(lines)).isEmpty,
+    )
+    if has_no_lines:
+        raise NoDataError("No archive could be fetched." if archives.isEmpty() else "No archive holds claims expenses.")
+    write_consolidated(lines, consolidated, token)
+
+
+def _load_warehouse(outputs: Outputs, register: DataFrame, staged: DataFrame, token: str) -> None:
+    facts, dimension = _warehouse(outputs)
+    _update(dimension, token, lambda: loading.new_dimension(register))
+    _update(facts, token, lambda: loading.with_fact_ids(loading.loadable_facts(staged, dimension.read())))
+
+
+def _write_reports(outputs: Outputs, reports: Mapping[str, Callable]) -> None:
+    tables = _warehouse(outputs)
+    token, (facts, dimension) = _state_of(*tables), (table.read() for table in tables)
+    writes = [
+        partial(_update, outputs.table(f"reports/{name}"), token, partial(report, facts, dimension))
+        for name, report in reports.items()
+    ]
+    run_together(outputs.spark, *writes)
+
+
+def _warehouse(outputs: Outputs) -> tuple[Table, Table]:
+    return outputs.table("fact_expenses"), outputs.table("dim_operators")
+
+
+def _state_of(*tables: Table) -> str:
+    return token_of(*(table.version() for table in tables))
+
+
+def _is_done(table: Table, token: str) -> bool:
+    if done := table.holds(token):
+        log.info("%s is up to date", table.path)
+    return done
+
+
+def _update(table: Table, token: str, build: Callable[[], DataFrame]) -> None:
+    if not _is_done(table, token):
+        table.replace(build(), token)
+
+
+def _stop(error: NoDataError, strict: bool) -> None:
+    log.error("Stopped, leaving earlier outputs as they were: %s", error)
+    if strict:
+        raise error

@@ -9,6 +9,7 @@ from claimbook.functions.dates import DATE_LAYOUTS
 from claimbook.logs import log_rows
 from claimbook.operators import consolidation, deliveries, estimates, statements
 from claimbook.operators.columns import named
+from claimbook.operators.validation import as_staged
 from claimbook.sources.inputs import Folders, read_input
 from claimbook.sources.outputs import Outputs
 from claimbook.sources.tables import Table
@@ -35,12 +36,12 @@ def expense_consolidate(spark: SparkSession, data_dir: Folders, output_dir: str
     """Reduce statement lines to distinct non-zero claims expenses, in the table ``consolidated``.
 
     Negative balances are reversals and stay. A date that is not an ISO date becomes null. The same
-    rows go to ``consolidated_text`` as compressed ';' text, for handing on.
+    rows go to ``staged_expenses`` as compressed ';' text, which enrichment and the loads take in.
     """
     outputs = Outputs(spark, output_dir)
     table = outputs.table("consolidated")
     write_consolidated(read_input(spark, data_dir, "statement_lines"), table)
-    outputs.table("consolidated_text").replace(table.read())
+    outputs.table("staged_expenses").replace(as_staged(table.read()))
     return table.read()
 
 

@@ -9,6 +9,7 @@ A table is one of these:
 
 import hashlib
 from collections.abc import Sequence
+from contextlib import suppress
 from os import PathLike
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -19,7 +20,7 @@ from claimbook import files
 from claimbook.errors import MissingInputError
 from claimbook.layouts import INPUTS, TIME
 from claimbook.session import allow_small_splits
-from claimbook.sources.outputs import Outputs
+from claimbook.sources.outputs import STORAGE, Outputs
 from claimbook.sources.tables import TEXT_DIALECT, Table
 
 Folders = str | Sequence[str]
@@ -31,13 +32,14 @@ RAW_FILES = {
     "staged_expenses": "*.[cC][sS][vV]{,.gz}",
 }
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_SCHEMAS = {name: storage["schema"] for name, storage in STORAGE.items()} | INPUTS
 
 
 def _locate(spark: SparkSession, data_dir: Folders, name: str) -> str | Table:
     for folder in map(str, [data_dir] if isinstance(data_dir, str | PathLike) else data_dir):
         if files.exists(spark, f"{folder}/{name}.parquet"):
             return f"{folder}/{name}.parquet"
-        written = Outputs(spark, folder).table(name, schema=INPUTS[name])
+        written = Outputs(spark, folder).table(name, schema=_SCHEMAS[name])
         if written.exists():
             return written
         if name in RAW_FILES and files.exists(spark, written.path):
@@ -46,7 +48,7 @@ def _locate(spark: SparkSession, data_dir: Folders, name: str) -> str | Table:
 
 
 def _load(reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
-    schema = INPUTS[name]
+    schema = _SCHEMAS[name]
     if not path.endswith(f"/{name}"):
         return reader.schema(schema).parquet(path)
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=RAW_FILES[name])
@@ -75,6 +77,13 @@ def read_warehouse(spark: SparkSession, data_dir: Folders) -> list[DataFrame]:
     return read_inputs(spark, data_dir, "fact_expenses", "dim_operators")
 
 
+def register_views(spark: SparkSession, data_dir: Folders) -> None:
+    """Make every delivered or written table in the folders available to ``spark.sql`` by its name."""
+    for name in _SCHEMAS:
+        with suppress(MissingInputError):
+            read_input(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def stream_input(spark: SparkSession, data_dir: Folders, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the files of a delivered table as a stream with its declared schema, each file once."""
     allow_small_splits(spark)

@@ -18,7 +18,6 @@ STORAGE = {
     "register_staging": {"schema": layouts.REGISTER_STAGING},
     "staged_expenses": {"schema": layouts.STAGED_EXPENSES, "as_text": True},
     "consolidated": {"schema": layouts.CONSOLIDATED},
-    "consolidated_text": {"schema": layouts.CONSOLIDATED, "as_text": True},
     "enriched": {"schema": layouts.ENRICHED},
     "clean": {"schema": layouts.CLEAN},
     "quarantine": {"schema": layouts.QUARANTINE},

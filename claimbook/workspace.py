@@ -56,4 +56,4 @@ def materialize_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFr
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(1).select(*nulls).where(F.lit(False))

@@ -18,13 +18,13 @@ STATEMENT_HEADER = ["DATA", "REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", "VL_SAL
 REGISTER_HEADER = [
     name.upper() if name in ("registro_operadora", "cnpj", "uf") else name.title() for name in REGISTER_FIELDS
 ]
-VALID_CNPJS = ["11222333000181", "11222333000262", "00123456000149", "00001234000157", "98765432000198"]
+VALID_CNPJS = ["11222333000181", "11222333000262", "00123456000149", "00001234000153", "98765432000198"]
 
 PLAIN_IDS = [f"{number * 37:06d}" for number in range(1, 31)]
 ODD_IDS = [" 000037", "000074\t", "\xa0000111", "37", "0000037", "", " ", "ÿ", "😀", "Ａ"]
 CNPJS = [
     *VALID_CNPJS * 3,
-    *("11.222.333/0001-81", "123456000149", "123456000149.0", "123456000149.0.0", "1234000157", "191"),
+    *("11.222.333/0001-81", "123456000149", "123456000149.0", "123456000149.0.0", "1234000153", "191"),
     *("11222333000182", "00000000000000", "77777777777777", "112223330001810", "11222333000181x"),
     *(" 11222333000181", "１１222333000181", ".0", "", " ", None, None),
 ]

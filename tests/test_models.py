@@ -70,12 +70,13 @@ def test_classifier_answers_for_every_filing_operator(spark, data_dir):
     assert all(row.predicted in trained and 0 <= row.confidence <= 1 for row in result)
 
 
-def test_classifier_beats_the_commonest_modality(spark, large_dir):
-    result = models.modality_classifier(spark, large_dir).collect()
+@pytest.mark.parametrize(("tables", "least_gain"), [("sample_dir", 0.1), ("large_dir", 0.25)])
+def test_classifier_beats_the_commonest_modality(spark, request, tables, least_gain):
+    result = models.modality_classifier(spark, request.getfixturevalue(tables)).collect()
     ((commonest, _),) = Counter(row.modalidade for row in result if row.data_split == "train").most_common(1)
     held_out = [row for row in result if row.data_split == "test"]
     gain = sum((row.predicted == row.modalidade) - (commonest == row.modalidade) for row in held_out)
-    assert gain / len(held_out) >= 0.25
+    assert gain / len(held_out) >= least_gain
 
 
 def test_classifier_does_not_look_at_held_out_labels(spark, sample_dir):
