@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.text import folded, substrings
 from claimbook.layouts import OPERATOR_DETAILS
-from claimbook.operators.columns import named
+from claimbook.operators.columns import named, with_evaluated
 from claimbook.operators.joins import lookup
 from claimbook.operators.ranking import with_row_number
 from claimbook.workspace import materialize
@@ -13,6 +13,7 @@ from claimbook.workspace import materialize
 DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
 ANCHOR_LENGTH = 3
+MAX_LISTED_ANCHORS = 1000
 
 
 def _occurs_in(field: Column, text: Column) -> Column:
@@ -34,12 +35,17 @@ def matches(text: Column, lower_name: Column | None = None) -> Column:
 def _candidates(operators: DataFrame, fields: Column, searches: DataFrame, literal: Column) -> DataFrame:
     """Pair each search with the operators whose ``fields`` hold the start of its ``literal`` part.
 
-    Joining on that anchor spares comparing every search with every operator.
+    Joining on that anchor spares comparing every search with every operator. An operator offers the
+    anchors that it holds, or, if there are too many anchors to list, all of its short substrings.
     """
-    pieces = [substrings("_fields", length) for length in range(1, ANCHOR_LENGTH + 1)]
-    anchors = F.array_distinct(F.concat(F.array(F.lit("")), *pieces))
-    indexed = operators.withColumn("_fields", fields).withColumn("_anchor", F.explode(anchors))
     anchored = searches.withColumn("_anchor", F.substring(literal, 1, ANCHOR_LENGTH))
+    anchors = [anchor for (anchor,) in anchored.select("_anchor").distinct().take(MAX_LISTED_ANCHORS + 1)]
+    if len(anchors) <= MAX_LISTED_ANCHORS:
+        offered = F.filter(F.lit(anchors).cast("array<string>"), lambda anchor: F.contains("_fields", anchor))
+    else:
+        pieces = [substrings("_fields", length) for length in range(1, ANCHOR_LENGTH + 1)]
+        offered = F.array_distinct(F.concat(F.array(F.lit("")), *pieces))
+    indexed = with_evaluated(operators, _fields=fields).withColumn("_anchor", F.explode(offered))
     return lookup(indexed, anchored, "_anchor", "inner").drop("_fields", "_anchor")
 
 

@@ -20,15 +20,52 @@ GRAM_LENGTH = 3
 BANDS = 48
 # The chance that a pair right at the threshold shares no bucket. It falls fast above the threshold.
 MAX_MISS_RATE = 0.005
+# A bucket with more names than this is divided.
 MAX_BUCKET_NAMES = 32
 
 
+def similar_operators(
+    dimension: DataFrame, threshold: float = 0.8, max_bucket_names: int = MAX_BUCKET_NAMES
+) -> DataFrame:
+    """Pairs of operators whose names are at least ``threshold`` alike; equal names are never missed."""
+    operators = with_evaluated(dimension, name=name_key("razao_social")).select("reg_ans", "name")
+    operators = materialize(operators.where(F.length("name") >= GRAM_LENGTH))
+    names = materialize(_with_sketches(operators.groupBy("name").agg(F.count("*").alias("holders")), threshold))
+
+    repeated = names.where(F.col("holders") > 1).select(F.col("name").alias("name_b"), "holders")
+    equal = repeated.select(*named(name_a="name_b", name_b="name_b", similarity=F.lit(1.0)))
+    pairs = _similar_names(_bucket_members(names, threshold, max_bucket_names), threshold).union(equal)
+
+    def with_holders(rows: DataFrame) -> DataFrame:
+        return lookup(rows, repeated, "name_b").fillna({"holders": 1})
+
+    seeking = with_holders(lookup(operators.toDF("a", "name_a"), pairs, "name_a", "inner"))
+    matched = fan_out(seeking, with_holders(operators.toDF("b", "name_b")), "name_b", "a", "holders")
+    return matched.where((F.col("name_a") != F.col("name_b")) | (F.col("a") < F.col("b"))).select(
+        *named(reg_ans_a=F.least("a", "b"), reg_ans_b=F.greatest("a", "b")), "similarity"
+    )
+
+
 def _trigrams(name: str) -> Column:
     return F.array_distinct(substrings(name, GRAM_LENGTH))
 
 
-def _buckets(name: str, threshold: float) -> Column:
-    """The name's bucket in each band. A band has as many hashes as ``MAX_MISS_RATE`` allows."""
+def _with_sketches(names: DataFrame, threshold: float) -> DataFrame:
+    """Add each name's number of trigrams as ``size``, its ``buckets``, and its ``bits``.
+
+    Every trigram flips one of the 64 bits, so two names differ in at least as many trigrams as bits.
+    """
+
+    def flip(bits: Column, gram_hash: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(gram_hash, 64).cast("int")))
+
+    hashed = names.withColumn("hashes", F.transform(_trigrams("name"), lambda gram: F.xxhash64(gram)))
+    bits = F.aggregate("hashes", F.lit(0).cast("long"), flip)
+    return hashed.withColumns({"size": F.size("hashes"), "bits": bits, "buckets": _buckets(threshold)}).drop("hashes")
+
+
+def _buckets(threshold: float) -> Column:
+    """The bucket of ``hashes`` in each band. A band is as selective as ``MAX_MISS_RATE`` allows."""
     hashes_per_band = max(1, int(math.log(1 - MAX_MISS_RATE ** (1 / BANDS), min(threshold, 0.95))))
     multipliers = np.random.default_rng(0).integers(-(2**63), 2**63, (BANDS, hashes_per_band)) | 1
 
@@ -36,59 +73,70 @@ def _buckets(name: str, threshold: float) -> Column:
         signatures = (np.multiply.outer(grams.values.to_numpy(), multipliers).min(axis=0) for grams in names)
         return pa.array([signature.sum(axis=1) for signature in signatures], pa.list_(pa.int64()))
 
-    return F.arrow_udf(min_hashes, "array<long>")(F.transform(_trigrams(name), lambda gram: F.xxhash64(gram)))
+    return F.arrow_udf(min_hashes, "array<long>")("hashes")
 
 
-def _divide(crowded: DataFrame, threshold: float) -> DataFrame:
-    """Regroup each bucket's names by their rarest trigrams, of which similar names must share one.
+def _reaches(reach: Column, needed: Column) -> Column:
+    """Whether a count of trigrams is enough, allowing for rounding in what is ``needed``."""
+    return reach >= needed - 1e-9
 
-    Buckets get crowded through common endings such as 'assistencia medica ltda', which are never rare.
-    """
-    grams = crowded.select("bucket", "name", F.explode(_trigrams("name")).alias("gram"))
-    counts = grams.groupBy("bucket", "gram").agg(F.count("*").alias("names"))
-    own_grams = Window.partitionBy("bucket", "name")
-    may_differ = F.count("*").over(own_grams) * (1 - threshold) + 1e-9
-    is_rare = F.row_number().over(own_grams.orderBy("names", "gram")) <= may_differ + 1
-    rare = lookup(grams, counts, ["bucket", "gram"], "inner").withColumn("is_rare", is_rare)
-    rare = rare.where(F.col("is_rare") & (F.col("names") > 1))
-    return rare.select(F.xxhash64("bucket", "gram").alias("bucket"), "name", "names")
 
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries of all buckets with two or more, each with the bucket's number of ``names``."""
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("names"))
+    return lookup(entries, sizes.where(F.col("names") > 1), "bucket", "inner")
 
-def _similar_names(names: DataFrame, threshold: float, max_bucket_names: int) -> DataFrame:
-    """The pairs of different names (name_a, name_b, similarity) that reach the threshold."""
-    entries = names.select(F.explode("buckets").alias("bucket"), "name")
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("names")).where(F.col("names") > 1)
+
+def _bucket_members(names: DataFrame, threshold: float, max_bucket_names: int) -> DataFrame:
+    """The names that meet in each bucket, after dividing the crowded buckets.
+
+    ``reach`` is the most trigrams that a name can share with a partner that it meets first in this bucket.
+    """
+    entries = names.select(F.explode("buckets").alias("bucket"), "name", "size", "bits", F.col("size").alias("reach"))
     is_crowded = F.col("names") > max_bucket_names
-    members, found = materialize_measuring(
-        lookup(entries, shared, "bucket", "inner"), crowded=F.count_if(is_crowded)
-    )
-    if found["crowded"]:
-        members = members.where(~is_crowded).union(materialize(_divide(members.where(is_crowded), threshold)))
+    members, found = materialize_measuring(_in_shared_buckets(entries), crowded=F.count_if(is_crowded))
+    if not found["crowded"]:
+        return members
+    crowded = members.where(is_crowded).drop("reach", "names")
+    rare = materialize(_rarest_trigrams(crowded.select("name", "size").distinct(), threshold))
+    divided = crowded.join(rare, "name").withColumn("bucket", F.xxhash64("bucket", "gram")).drop("gram")
+    return members.where(~is_crowded).unionByName(materialize(_in_shared_buckets(divided)))
 
-    left, right = (members.withColumnRenamed("name", side) for side in ("name_a", "name_b"))
-    pairs = fan_out(left, right, "bucket", "name_a", "names").where(F.col("name_a") < F.col("name_b"))
-    pairs = pairs.drop("bucket").distinct().withColumns({"a": _trigrams("name_a"), "b": _trigrams("name_b")})
-    pairs = with_evaluated(pairs, similarity=F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b")))
-    return pairs.where(F.col("similarity") >= threshold).select("name_a", "name_b", "similarity")
 
+def _rarest_trigrams(names: DataFrame, threshold: float) -> DataFrame:
+    """Enough of each name's rarest trigrams that similar names must share one, each with its ``reach``.
 
-def similar_operators(
-    dimension: DataFrame, threshold: float = 0.8, max_bucket_names: int = MAX_BUCKET_NAMES
-) -> DataFrame:
-    """Pairs of operators whose names are at least ``threshold`` alike; equal names are never missed."""
-    operators = with_evaluated(dimension, name=name_key("razao_social")).select("reg_ans", "name")
-    operators = materialize(operators.where(F.length("name") >= GRAM_LENGTH))
-    names = operators.groupBy("name").agg(F.count("*").alias("holders"))
-    names = materialize(names.withColumn("buckets", _buckets("name", threshold)))
-
-    repeated = names.where(F.col("holders") > 1).select("name", "holders")
-    equal = repeated.select(*named(name_a="name", name_b="name", similarity=F.lit(1.0)))
-    pairs = _similar_names(names, threshold, max_bucket_names).union(equal)
-    left, right = (
-        lookup(side, repeated.toDF("name_b", "holders"), "name_b").fillna({"holders": 1})
-        for side in (lookup(operators.toDF("a", "name_a"), pairs, "name_a", "inner"), operators.toDF("b", "name_b"))
+    Buckets get crowded through common endings such as 'assistencia medica ltda', which are never rare.
+    These are the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
+    Duplicate Detection" (2008).
+    """
+    grams = names.withColumn("gram", F.explode(_trigrams("name")))
+    commonest_first = Window.partitionBy("name").orderBy(F.desc("count"), "gram")
+    return (
+        lookup(grams, grams.groupBy("gram").count(), "gram", "inner")
+        .withColumn("reach", F.row_number().over(commonest_first))
+        .where(_reaches(F.col("reach"), F.col("size") * threshold))
+        .select("name", "gram", "reach")
     )
-    matched = fan_out(left, right, "name_b", "a", "holders")
-    return matched.where((F.col("name_a") != F.col("name_b")) | (F.col("a") < F.col("b"))).select(
-        *named(reg_ans_a=F.least("a", "b"), reg_ans_b=F.greatest("a", "b")), "similarity"
+
+
+def _similar_names(members: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of different names (name_a, name_b, similarity) that reach the threshold."""
+    smaller, larger = (
+        members.withColumnsRenamed({column: f"{column}_{side}" for column in ("name", "size", "bits", "reach")})
+        for side in "ab"
+    )
+    # Similar names share at least this part of their two sizes together.
+    least_share, sizes = threshold / (1 + threshold), F.col("size_a") + F.col("size_b")
+    smaller = smaller.where(_reaches(F.col("reach_a"), 2 * F.col("size_a") * least_share))
+    most_shared = (sizes - F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))) / 2
+    candidates = (
+        fan_out(larger, smaller, "bucket", "name_b", "names")
+        .where(F.struct("size_a", "name_a") < F.struct("size_b", "name_b"))
+        .where(_reaches(F.least("reach_a", "reach_b", most_shared), sizes * least_share))
+        .select("name_a", "name_b", sizes.alias("sizes"))
+        .distinct()
     )
+    measured = with_evaluated(candidates, shared=F.size(F.array_intersect(_trigrams("name_a"), _trigrams("name_b"))))
+    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
+    return measured.where(similarity >= threshold).select("name_a", "name_b", similarity.alias("similarity"))

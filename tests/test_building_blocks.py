@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from claimbook.operators import search
 from claimbook.operators.clipping import clipped_averages
 from claimbook.operators.graphs import connected_components, shortest_depths
 from claimbook.operators.joins import lookup
@@ -55,6 +56,13 @@ def test_long_histories_are_numbered_like_short_ones(spark, odd_dir):
         assert_matches_sql(histories(*tables, max_window_rows=25), lookups_sql.OPERATOR_EXPENSE_HISTORY, odd_dir)
 
 
+def test_many_searches_are_answered_like_few(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(search, "MAX_LISTED_ANCHORS", 2)
+    tables = read_inputs(spark, odd_dir, "search_requests", "dim_operators")
+    assert_matches_sql(search.answer_requests(*tables), lookups_sql.OPERATOR_SEARCH_PAGE, odd_dir)
+    assert_matches_sql(search.search_folded(*tables), lookups_sql.OPERATOR_SEARCH_FOLDED, odd_dir)
+
+
 @pytest.fixture(scope="module")
 def edges():
     """A long chain, a hub, a cycle and loose ties, over nodes in no particular order."""
