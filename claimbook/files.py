@@ -1,6 +1,7 @@
 """The few file operations the jobs need, on whatever file system Spark is configured for."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -49,6 +50,9 @@ def discard_at_exit(spark: SparkSession, scratch: str) -> None:
 def stamp(spark: SparkSession, path: str) -> str:
     """A text that changes when files under ``path`` are added, removed or written again."""
     file_system, location = _locate(spark, path)
-    status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
-    parts = (status.getPath().toString(), status.getModificationTime())
-    return repr((*parts, content.getFileCount(), content.getLength()))
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        return repr((status.getPath().toString(), status.getModificationTime(), status.getLen()))
+    # A folder's own time misses rewritten files, and object stores keep none. No content is read here.
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return repr(listing.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0])

@@ -1,6 +1,6 @@
 """Forecasting an operator's spend as the market's season times the operator's own level and trend."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions.dates import quarter_from_index
@@ -21,32 +21,45 @@ def forecast_latest(facts: DataFrame) -> DataFrame:
     """Predict the latest quarter from earlier ones, for operators with a spend just before it."""
     spends, found = materialize_measuring(with_log_steps(quarter_spends(facts)), latest=F.max("quarter"))
     latest = F.lit(found["latest"]).cast("int")
-    age = latest - F.col("quarter")
-    steps = seasonal_steps(spends.where(age > 0))
+    steps = seasonal_steps(spends.where(F.col("quarter") < latest))
 
     # What each earlier quarter alone suggests for the latest, had the operator moved with the market.
+    age = latest - F.col("quarter")
     carried = F.col("log_spend") + (market_level(latest, steps) - market_level(F.col("quarter"), steps))
-    spends = spends.withColumn("carried", F.when(age > 0, carried))
-    spends = spends.withColumn("usual", F.median("carried").over(Window.partitionBy("reg_ans")))
     offset = F.greatest(F.least(F.col("carried") - F.col("usual"), F.lit(SHOCK_LIMIT)), F.lit(-SHOCK_LIMIT))
     weight = F.when(F.isnotnull("carried"), F.pow(DECAY, age))
-    operators = spends.groupBy("reg_ans").agg(
-        F.max(F.when(age == 1, F.col("spend"))).alias("baseline_spend"),
-        F.max(F.when(age == 0, F.col("spend"))).alias("actual_spend"),
-        F.max("usual").alias("usual"),
-        *named(w=F.sum(weight), wx=F.sum(weight * age), wy=F.sum(weight * offset)),
-        *named(wxx=F.sum(weight * age * age), wxy=F.sum(weight * age * offset)),
+    operators = (
+        spends.withColumn("carried", F.when(age > 0, carried))
+        .withColumn("usual", F.median("carried").over(Window.partitionBy("reg_ans")))
+        .groupBy("reg_ans")
+        .agg(
+            F.max(F.when(age == 1, F.col("spend"))).alias("baseline_spend"),
+            F.max(F.when(age == 0, F.col("spend"))).alias("actual_spend"),
+            F.exp(F.max("usual") + _ridge_intercept(age, offset, weight)).alias("fitted"),
+        )
     )
-
-    # The weighted ridge regression of offset on age, read at age 0.
-    w, wx, wy, wxy = map(F.col, ("w", "wx", "wy", "wxy"))
-    wxx = F.col("wxx") + TREND_PENALTY
-    fitted = F.exp(F.col("usual") + F.try_divide(wy * wxx - wx * wxy, w * wxx - wx * wx))
-    predicted = F.when(fitted < float("inf"), F.round(fitted, 2)).otherwise(F.col("baseline_spend").cast("double"))
-    return operators.where(F.isnotnull("baseline_spend")).select(
+    # Without a positive spend in its history, an operator has nothing to fit and keeps its baseline.
+    fitted, baseline = F.col("fitted"), F.col("baseline_spend")
+    predicted = F.when(fitted < float("inf"), F.round(fitted, 2)).otherwise(baseline.cast("double"))
+    return operators.where(baseline.isNotNull()).select(
         "reg_ans",
         quarter_from_index(latest).alias("quarter_start"),
-        "baseline_spend",
+        baseline,
         "actual_spend",
         predicted.alias("predicted_spend"),
     )
+
+
+def _ridge_intercept(x: Column, y: Column, weight: Column) -> Column:
+    """Aggregate: the value at x = 0 of a weighted straight line whose slope is penalised."""
+    sum_w, sum_x, sum_y = F.sum(weight), F.sum(weight * x), F.sum(weight * y)
+    sum_xx, sum_xy = F.sum(weight * x * x) + TREND_PENALTY, F.sum(weight * x * y)
+    return F.try_divide(sum_y * sum_xx - sum_x * sum_xy, sum_w * sum_xx - sum_x * sum_x)
+
+
+def median_errors(forecasts: DataFrame) -> DataFrame:
+    """One row: how far the forecast and the baseline typically miss a positive actual spend."""
+    actual = F.col("actual_spend").cast("double")
+    errors = {name: F.abs(F.col(f"{name}_spend") / actual - 1) for name in ("predicted", "baseline")}
+    medians = {name: F.round(F.approx_percentile(error, 0.5), 3) for name, error in errors.items()}
+    return forecasts.where(actual > 0).agg(*named(**medians))

@@ -39,3 +39,10 @@ def classify(facts: DataFrame, dimension: DataFrame) -> DataFrame:
         F.get(modalities, F.col("prediction").cast("int")).alias("predicted"),
         F.round(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence"),
     )
+
+
+def held_out_accuracy(predictions: DataFrame) -> DataFrame:
+    """One row: the size of the 'test' split and the share of it that was predicted right."""
+    is_right = (F.col("predicted") == F.col("modalidade")).cast("int")
+    held_out = predictions.where(F.col("data_split") == "test")
+    return held_out.agg(*named(operators=F.count("*"), accuracy=F.round(F.avg(is_right), 3)))

@@ -9,7 +9,9 @@ cells depends on the range of the values and hardly at all on how many there are
 
 import math
 from bisect import bisect_left
+from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -77,40 +79,70 @@ def _cells(values: DataFrame, divided: DataFrame) -> DataFrame:
     return cells.drop("parts")
 
 
-def _clip(cells: pa.Table, deviations: int) -> pa.Table:
-    """Replay the removals on one date's cells in whole numbers, noting the cells that need dividing."""
-    cells = cells.sort_by("low")
-    bins, sizes, lows, highs, totals, uppers, mixed, lowers = (
-        list(map(int, cells[name].to_pylist()))
-        for name in ("bin", "size", "low", "high", "total", "uppers", "mixed", "lowers")
-    )
-    squares = [(a * _HALF + 2 * b) * _HALF + c for a, b, c in zip(uppers, mixed, lowers)]
-    running = [list(accumulate(moment, initial=0)) for moment in (sizes, totals, squares)]
+class _Moments(NamedTuple):
+    """The count, sum and sum of squares of balances in cents. Whole numbers keep every cut exact."""
+
+    count: int
+    total: int
+    squares: int
+
+    @property
+    def spread(self) -> int:
+        """The variance times the squared count."""
+        return self.count * self.squares - self.total**2
+
+    def cuts(self, deviations: int) -> tuple[int, int]:
+        """The lowest amount that is kept, and the lowest one above it that is removed."""
+        reach = math.isqrt(deviations**2 * self.spread)
+        return math.ceil(Fraction(self.total - reach, self.count)), (self.total + reach) // self.count + 1
+
+
+class _Cells:
+    """One date's cells in ascending order, with running sums of their moments."""
 
-    start, end, removals, unsettled = 0, len(sizes), 0, set()
+    def __init__(self, cells: pa.Table):
+        in_order = cells.drop_columns("data_trimestre").sort_by("low").to_pydict()
+        column = {name: list(map(int, values)) for name, values in in_order.items()}
+        halves = zip(column["uppers"], column["mixed"], column["lowers"])
+        squares = [uppers * _HALF**2 + 2 * mixed * _HALF + lowers for uppers, mixed, lowers in halves]
+        self.bins, self.lows, self.highs = column["bin"], column["low"], column["high"]
+        self.running = [list(accumulate(moment, initial=0)) for moment in (column["size"], column["total"], squares)]
+        self.all = range(cells.num_rows)
+
+    def moments(self, kept: range) -> _Moments:
+        """The moments of a run of cells."""
+        return _Moments(*(running[kept.stop] - running[kept.start] for running in self.running))
+
+    def divisible_around(self, at: int) -> set[tuple[int, int, int]]:
+        """The (bin, low, high) of the cells near a position that hold more than one amount."""
+        nearby = self.all[max(at - NEIGHBOURS, 0) : at + NEIGHBOURS + 1]
+        return {(self.bins[n], self.lows[n], self.highs[n]) for n in nearby if self.lows[n] < self.highs[n]}
+
+
+def _clip(table: pa.Table, deviations: int) -> pa.Table:
+    """Replay the removals on one date's cells. The outcome is exact unless it names ``unsettled`` cells."""
+    cells = _Cells(table)
+    kept, removals, unsettled = cells.all, 0, set()
     while True:
-        count, total, square = (moment[end] - moment[start] for moment in running)
-        spread = count * square - total**2
-        reach = math.isqrt(deviations**2 * spread)
-        first_kept, first_beyond = -((reach - total) // count), (total + reach) // count + 1
-        borders = []
-        for cut in (first_kept, first_beyond):
-            at = bisect_left(highs, cut, start, end)
-            if unsettled or (at < end and lows[at] < cut):
-                nearby = range(max(at - NEIGHBOURS, 0), min(at + NEIGHBOURS + 1, len(sizes)))
-                unsettled.update(cell for cell in nearby if lows[cell] < highs[cell])
+        moments, borders = cells.moments(kept), []
+        for cut in moments.cuts(deviations):
+            at = bisect_left(cells.highs, cut, kept.start, kept.stop)
+            cuts_a_cell = at in kept and cells.lows[at] < cut
+            if cuts_a_cell or unsettled:
+                unsettled |= cells.divisible_around(at)
             borders.append(at)
-        if borders == [start, end] or borders[0] == borders[1]:
+        remaining = range(*borders)
+        if remaining == kept or not remaining:
             break
-        (start, end), removals = borders, removals + 1
-
-    outcome = (
-        cells["data_trimestre"][0].as_py(),
-        sum(sizes),
-        count,
-        removals,
-        total / (100 * count),
-        math.sqrt(spread) / (100 * count),
-        [(bins[cell], lows[cell], highs[cell]) for cell in unsettled],
-    )
-    return pa.Table.from_pylist([dict(zip(_OUTCOME.names, outcome))], to_arrow_schema(_OUTCOME))
+        kept, removals = remaining, removals + 1
+
+    outcome = {
+        "data_trimestre": table["data_trimestre"][0].as_py(),
+        "operators": cells.moments(cells.all).count,
+        "operators_kept": moments.count,
+        "rounds": removals,
+        "clipped_average": moments.total / (100 * moments.count),
+        "clipped_stddev": math.sqrt(moments.spread) / (100 * moments.count),
+        "unsettled": sorted(unsettled),
+    }
+    return pa.Table.from_pylist([outcome], to_arrow_schema(_OUTCOME))

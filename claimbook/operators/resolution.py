@@ -18,10 +18,30 @@ from claimbook.workspace import materialize
 
 # How sure a match is on one kind of clue alone, if all the id's clues of that kind agree.
 CLUE_STRENGTHS = {"tax_id": 0.95, "balances": 0.95, "id_digits": 0.9, "name": 0.8, "company": 0.5}
+# Below this lie coincidences, such as one equal balance among dozens.
+MIN_CONFIDENCE = 0.2
+
+_CLUE = ["kind", "clue"]
+
+
+def resolve_ghosts(staged: DataFrame, register: DataFrame, facts: DataFrame) -> DataFrame:
+    """One row per unregistered id in the batch, with the best candidate and its evidence, if any."""
+    operators = materialize(first_listings(register, "cnpj", "razao_social"))
+    filed = staged.where(F.isnotnull("reg_ans")).withColumn("reg_ans", trimmed("reg_ans"))
+    unmatched = materialize(lookup(filed, operators.select("reg_ans"), "reg_ans", "left_anti"))
+
+    identities = unmatched.select(*operators.columns).distinct()
+    clues = materialize(_identity_clues(identities).union(_balance_clues(typed_balances(unmatched))).distinct())
+    candidates = _weigh_candidates(clues, _sole_holders(clues, operators, facts))
+
+    ghosts = unmatched.groupBy("reg_ans").agg(
+        *named(row_count=F.count("*"), total=total_or_zero(parse_staged_amount("valor_despesas")))
+    )
+    return ghosts.join(_proposals(candidates, operators), "reg_ans", "left").fillna({"candidates": 0})
 
 
 def _identity_clues(operators: DataFrame) -> DataFrame:
-    """The distinct clues (reg_ans, kind, clue) in ids, tax ids and names."""
+    """The clues (reg_ans, kind, clue) in ids, tax ids and names."""
     clues = {
         "tax_id": cnpj_digits("number"),
         "company": company_digits("number"),
@@ -30,7 +50,7 @@ def _identity_clues(operators: DataFrame) -> DataFrame:
         "id_digits": F.regexp_replace("reg_ans", r"\A[^1-9]+|\.0\z|[^0-9]", ""),
     }
     wide = with_valid_cnpj(operators, number=repaired_cnpj("cnpj")).select("reg_ans", *named(**clues))
-    return wide.unpivot("reg_ans", None, "kind", "clue").where(F.col("clue") != "").distinct()
+    return wide.unpivot("reg_ans", None, *_CLUE).where(F.col("clue") != "")
 
 
 def _balance_clues(balances: DataFrame) -> DataFrame:
@@ -39,42 +59,37 @@ def _balance_clues(balances: DataFrame) -> DataFrame:
     return balances.where(F.col("vl_saldo_final") != 0).select("reg_ans", *named(kind=F.lit("balances"), clue=clue))
 
 
-def resolve_ghosts(staged: DataFrame, register: DataFrame, facts: DataFrame) -> DataFrame:
-    """One row per unregistered id in the batch, with the best candidate and its evidence, if any."""
-    operators = materialize(first_listings(register, "cnpj", "razao_social"))
-    rows = staged.where(F.isnotnull("reg_ans")).withColumn("reg_ans", trimmed("reg_ans"))
-    rows = materialize(lookup(rows, operators.select("reg_ans"), "reg_ans", "left_anti"))
-
-    keys = ["kind", "clue"]
-    left = _identity_clues(rows.select(*operators.columns).distinct())
-    left = materialize(left.union(_balance_clues(typed_balances(rows)).distinct()))
-    stored = lookup(_balance_clues(facts), left.select(*keys).distinct(), keys, "left_semi")
+def _sole_holders(clues: DataFrame, operators: DataFrame, facts: DataFrame) -> DataFrame:
+    """The clues that exactly one registered operator has, with that operator as ``candidate``."""
+    stored = lookup(_balance_clues(facts), clues.select(*_CLUE).distinct(), _CLUE, "left_semi")
     held = _identity_clues(operators).union(lookup(stored, operators, "reg_ans", "left_semi"))
-    holders = held.groupBy(*keys).agg(*named(candidate=F.min("reg_ans"), other=F.max("reg_ans")))
-    telling = holders.where(F.col("candidate") == F.col("other"))
+    holders = held.groupBy(*_CLUE).agg(*named(candidate=F.min("reg_ans"), last_holder=F.max("reg_ans")))
+    return holders.where(F.col("candidate") == F.col("last_holder")).drop("last_holder")
+
 
-    hits = lookup(left, telling, keys, "inner").groupBy("reg_ans", "kind", "candidate").agg(F.count("*").alias("hits"))
-    offered = left.groupBy("reg_ans", "kind").agg(F.count("*").alias("offered"))
+def _weigh_candidates(clues: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each id's candidates with a ``confidence``, treating the kinds of clue as independent evidence."""
+    offered = clues.groupBy("reg_ans", "kind").agg(F.count("*").alias("offered"))
+    matching = lookup(clues, holders, _CLUE, "inner")
+    hits = matching.groupBy("reg_ans", "kind", "candidate").agg(F.count("*").alias("hits"))
     strengths = F.map_from_arrays(F.lit(list(CLUE_STRENGTHS)), F.lit(list(CLUE_STRENGTHS.values())))
     doubt = 1 - strengths[F.col("kind")] * F.col("hits") / F.col("offered")
-    candidates = lookup(hits, offered, ["reg_ans", "kind"], "inner").groupBy("reg_ans", "candidate")
-    candidates = candidates.agg(
-        *named(doubt=F.round(F.product(doubt), 6), evidence=F.array_join(F.sort_array(F.collect_list("kind")), ", "))
-    )
-    proposals = candidates.groupBy("reg_ans").agg(
-        *named(best=F.min(F.struct("doubt", "candidate", "evidence")), candidates=F.count("*"))
-    )
-    proposals = proposals.select("reg_ans", "best.*", "candidates").join(
-        operators.select(*named(candidate="reg_ans", proposed_razao_social="razao_social")), "candidate"
+    return (
+        lookup(hits, offered, ["reg_ans", "kind"], "inner")
+        .groupBy("reg_ans", "candidate")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list("kind")), ", ").alias("evidence"),
+            F.round(1 - F.product(doubt), 6).alias("confidence"),
+        )
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
 
-    ghosts = rows.groupBy("reg_ans").agg(
-        *named(row_count=F.count("*"), total=total_or_zero(parse_staged_amount("valor_despesas")))
-    )
-    return ghosts.join(proposals, "reg_ans", "left").select(
-        *ghosts.columns,
-        F.col("candidate").alias("proposed_reg_ans"),
-        "proposed_razao_social",
-        "evidence",
-        *named(confidence=1 - F.col("doubt"), candidates=F.coalesce("candidates", F.lit(0))),
+
+def _proposals(candidates: DataFrame, operators: DataFrame) -> DataFrame:
+    """Each id's most likely candidate with its registered name, and how many candidates it has."""
+    most_likely = F.min_by(F.struct("candidate", "evidence", "confidence"), F.struct(-F.col("confidence"), "candidate"))
+    best = candidates.groupBy("reg_ans").agg(*named(best=most_likely, candidates=F.count("*")))
+    names = operators.select(*named(proposed_reg_ans="reg_ans", proposed_razao_social="razao_social"))
+    return lookup(best.withColumn("proposed_reg_ans", F.col("best.candidate")), names, "proposed_reg_ans").select(
+        "reg_ans", *names.columns, "best.evidence", "best.confidence", "candidates"
     )

@@ -53,38 +53,45 @@ def _page_count(rows: Column | str, page_size: Column | int) -> Column:
     return F.ceil(F.try_divide(rows, F.lit(page_size)))
 
 
-def answer_requests(requests: DataFrame, dimension: DataFrame) -> DataFrame:
-    """One page of matches and the paging totals for each request; equal requests are answered once."""
-    page_no, page_size = F.col("page_no"), F.col("page_size")
-    requests = requests.fillna({"search_text": "", "page_no": 1, "page_size": DEFAULT_PAGE_SIZE})
-    requests = requests.withColumn("is_valid", (page_no >= 1) & page_size.between(1, MAX_PAGE_SIZE))
-    page_key = ["search_text", "page_no", "page_size"]
-    pages = requests.where("is_valid").select(*page_key).distinct()
-
+def _numbered_matches(searches: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The operators that match each ``search_text``, with their ``position`` among ``group_size`` matches."""
     literals = F.split(F.lower("search_text"), "[%_]")
     longest = F.array_max(F.transform(literals, lambda run: F.struct(*named(size=F.length(run), text=run))))
     operators = dimension.withColumn("lower_name", F.lower("razao_social"))
-    fields = F.concat_ws(" ", "lower_name", F.lower("cnpj"))
-    found = _candidates(operators, fields, pages.select("search_text").distinct(), longest["text"])
+    found = _candidates(operators, F.concat_ws(" ", "lower_name", F.lower("cnpj")), searches, longest["text"])
     found = found.where(matches(F.col("search_text"), F.col("lower_name"))).select("search_text", "reg_ans")
-    numbered = with_row_number(materialize(found), "position", ["search_text"], "reg_ans")
+    return with_row_number(materialize(found), "position", ["search_text"], "reg_ans")
 
+
+def _fill_pages(pages: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The ``total`` and the ``operators`` of each distinct page that has any match."""
+    numbered = _numbered_matches(pages.select("search_text").distinct(), dimension)
+    skipped = (F.col("page_no").cast("long") - 1) * F.col("page_size")
     # A page also asks for the first match, which brings it the total even when it is past the end.
-    skipped = (page_no.cast("long") - 1) * page_size
-    positions = F.array_union(F.sequence(skipped + 1, skipped + page_size), F.array(F.lit(1).cast("long")))
-    picked = pages.withColumn("position", F.explode(positions)).join(numbered, ["search_text", "position"])
-    entry = F.when(F.col("position") > skipped, F.struct("reg_ans", *OPERATOR_DETAILS))
-    answers = picked.join(dimension, "reg_ans").groupBy(*page_key)
-    answers = answers.agg(*named(total=F.max("group_size"), operators=F.sort_array(F.collect_list(entry))))
-
-    total = F.when(F.col("is_valid"), F.coalesce("total", F.lit(0)))
-    return lookup(requests, answers, page_key).select(
+    positions = F.array_union(F.sequence(skipped + 1, skipped + F.col("page_size")), F.array(F.lit(1).cast("long")))
+    on_page = F.when(F.col("position") > skipped, F.struct("reg_ans", *OPERATOR_DETAILS))
+    return (
+        pages.withColumn("position", F.explode(positions))
+        .join(numbered, ["search_text", "position"])
+        .join(dimension, "reg_ans")
+        .groupBy(*pages.columns)
+        .agg(*named(total=F.max("group_size"), operators=F.sort_array(F.collect_list(on_page))))
+    )
+
+
+def answer_requests(requests: DataFrame, dimension: DataFrame) -> DataFrame:
+    """One page of matches and the paging totals for each request; equal requests are answered once."""
+    defaults = {"search_text": "", "page_no": 1, "page_size": DEFAULT_PAGE_SIZE}
+    is_valid = (F.col("page_no") >= 1) & F.col("page_size").between(1, MAX_PAGE_SIZE)
+    requests = requests.fillna(defaults)
+    pages = _fill_pages(requests.where(is_valid).select(*defaults).distinct(), dimension)
+    total = F.when(is_valid, F.coalesce("total", F.lit(0)))
+    return lookup(requests, pages, list(defaults)).select(
         "request_id",
         "page_no",
         "page_size",
-        "is_valid",
-        *named(total=total, total_pages=_page_count(total, page_size)),
-        F.when(F.col("is_valid"), F.coalesce("operators", F.array())).alias("operators"),
+        *named(is_valid=is_valid, total=total, total_pages=_page_count(total, F.col("page_size"))),
+        F.when(is_valid, F.coalesce("operators", F.array())).alias("operators"),
     )
 
 

@@ -1,22 +1,34 @@
 """Jobs that fit a model to the warehouse and apply it to every operator."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from claimbook.logs import log_rows
 from claimbook.models import anomalies, forecast, modality, peers
 from claimbook.sources.inputs import Folders, read_input, read_warehouse
 
+log = logging.getLogger(__name__)
+
 
 def expense_forecast(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Forecast each operator's spend in the latest quarter from earlier ones, next to what it filed.
 
     The spend of the quarter before is given too, as the baseline that the forecast has to beat.
     """
-    return forecast.forecast_latest(read_input(spark, data_dir, "fact_expenses"))
+    forecasts = forecast.forecast_latest(read_input(spark, data_dir, "fact_expenses"))
+    log_rows(log, logging.INFO, "Median relative error", forecast.median_errors(forecasts))
+    return forecasts
 
 
 def modality_classifier(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Predict each operator's modality from its mix of accounts, to fill it in where it is unknown."""
-    return modality.classify(*read_warehouse(spark, data_dir))
+    """Predict each operator's modality from its mix of accounts, to fill it in where it is unknown.
+
+    Operators whose id ends in 0 or 5 form the 'test' split, whose labels the model never sees.
+    """
+    predictions = modality.classify(*read_warehouse(spark, data_dir))
+    log_rows(log, logging.INFO, "Held-out accuracy", modality.held_out_accuracy(predictions))
+    return predictions
 
 
 def operator_peer_clusters(spark: SparkSession, data_dir: Folders, groups: int = peers.PEER_GROUPS) -> DataFrame:

@@ -19,6 +19,7 @@ STORAGE = {
     "staged_expenses": {"schema": layouts.STAGED_EXPENSES, "as_text": True},
     "consolidated": {"schema": layouts.CONSOLIDATED},
     "enriched": {"schema": layouts.ENRICHED},
+    "gate_register": {"schema": layouts.DIM_OPERATORS},
     "clean": {"schema": layouts.CLEAN},
     "quarantine": {"schema": layouts.QUARANTINE},
     "replayed": {"schema": layouts.REPLAYED},

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimbook import files
 from claimbook.functions.accounts import is_claims_title
 from claimbook.functions.amounts import parse_ptbr_amount, total
 from claimbook.functions.dates import iso_date, quarter_start
@@ -14,7 +15,7 @@ from claimbook.plans.batches import write_split
 from claimbook.sources.inputs import Folders, read_input, stream_input
 from claimbook.sources.outputs import Outputs
 from claimbook.streaming.batches import drain
-from claimbook.workspace import materialize, materialize_measuring
+from claimbook.workspace import materialize_measuring
 
 
 def _unseen(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -50,16 +51,24 @@ def stream_quality_gate(
 ) -> DataFrame:
     """Enrich and validate staged rows as they arrive, appending each to ``clean`` or ``quarantine``.
 
-    Returns the rows and money in both tables by state and errors.
+    Returns the rows and money in both tables by state and errors. A restart keeps the register of the
+    stopped run, so that a batch that reached only one of the tables is split the same way again.
     """
     staged = stream_input(spark, data_dir, "staged_expenses", files_per_batch)
-    operators = materialize(first_listings(read_input(spark, data_dir, "register_rows")))
     outputs = Outputs(spark, output_dir)
+    register = outputs.table("gate_register")
+
+    def finished_marker() -> str:
+        return f"{register.path}/_finished/{register.version()}"
 
     def route(rows: DataFrame, token: str) -> None:
-        write_split(validation.enrich(rows, operators), outputs, token, append=True)
+        write_split(validation.enrich(rows, register.read()), outputs, token, append=True)
 
+    if not register.exists() or files.exists(spark, finished_marker()):
+        register.replace(first_listings(read_input(spark, data_dir, "register_rows")))
     drain(staged, outputs, "quality-gate", route)
+    files.touch(spark, finished_marker())
+
     clean, quarantine = (
         outputs.table(name).read().withColumn("destination", F.lit(name)) for name in ("clean", "quarantine")
     )

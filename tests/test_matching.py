@@ -5,9 +5,12 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimbook.operators.resolution import resolve_ghosts
 from claimbook.operators.similarity import similar_operators
 from claimbook.plans import batches, batches_sql, register
+from claimbook.sources.inputs import read_inputs
 from tests import brute_force
 from tests.odd_tables import VALID_CNPJS
 from tests.support import assert_matches_sql, assert_same_rows, frame, read_table, write_tables
@@ -84,3 +87,13 @@ def test_each_kind_of_clue_leads_to_its_operator(spark, tmp_path):
             ("900006", None, None, 0),
         ],
     )
+
+
+def test_operators_that_file_under_a_scrambled_id_are_recognised(spark, sample_dir):
+    staged, listings, facts = read_inputs(spark, sample_dir, "staged_expenses", "register_rows", "fact_expenses")
+    registered = staged.join(listings, staged.reg_ans == listings.registro_operadora, "left_semi")
+    scrambled = registered.withColumn("reg_ans", F.translate("reg_ans", "0123456789", "abcdefghij"))
+    true_id = F.translate("reg_ans", "abcdefghij", "0123456789")
+    result = resolve_ghosts(scrambled, listings, facts).select(true_id, "proposed_reg_ans").collect()
+    verdicts = [proposed == actual for actual, proposed in result if proposed]
+    assert sum(verdicts) >= 0.98 * len(verdicts) and len(verdicts) >= 0.9 * len(result)

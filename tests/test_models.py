@@ -1,5 +1,6 @@
 """The models are accurate on what they have not seen, and cope with odd and empty tables."""
 
+import logging
 import math
 import random
 from collections import Counter, defaultdict
@@ -146,3 +147,10 @@ def test_planted_errors_are_the_filings_flagged_for_review(spark):
     flagged = anomalies.score_filings(facts, frame(spark, "dim_operators", [])).where("needs_review")
     expected = [(operator, bad_day, signal) for operator, (signal, _) in errors.items()]
     assert_same_rows(flagged.select("reg_ans", "quarter_start", "main_signal"), expected)
+
+
+def test_the_models_log_their_accuracy(spark, tiny_dir, caplog):
+    with caplog.at_level(logging.INFO, "claimbook"):
+        models.expense_forecast(spark, tiny_dir)
+        models.modality_classifier(spark, tiny_dir)
+    assert "Median relative error: predicted=0." in caplog.text and "Held-out accuracy: operators=" in caplog.text

@@ -135,3 +135,11 @@ def test_a_stopped_warehouse_build_resumes_and_writes_its_reports(spark, tiny_di
     for name, sql in reports.items():
         assert_same_rows(outputs.table(f"reports/{name}").read(), built.execute(sql).fetchall())
     assert outputs.table("reports/integrity").read().where("NOT passed").isEmpty()
+
+
+def test_a_file_rewritten_inside_an_input_folder_starts_a_new_build(spark, tmp_path):
+    data_dir, landing = write_tables(tmp_path, register_rows=[(1, "7")]), tmp_path / "staged_expenses"
+    landing.mkdir()
+    for amount in (1, 2):
+        (landing / "batch.csv").write_text(f"{';' * 7}\n2025-01-01;7;41;;;1;2025;{amount}\n")
+        assert runs.warehouse_build(spark, data_dir, str(tmp_path / "out")).first().total == amount

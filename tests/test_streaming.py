@@ -12,8 +12,8 @@ from claimbook.sources.outputs import Outputs
 from claimbook.streaming import drained_sql
 from claimbook.streaming.archives import stream_archive_ingest
 from tests import brute_force
-from tests.odd_tables import CLAIMS, STATEMENT_HEADER, delimited, zipped
-from tests.support import as_arrow, assert_matches_sql, assert_same_rows, read_table, stop_before_writing
+from tests.odd_tables import CLAIMS, STATEMENT_HEADER, VALID_CNPJS, delimited, zipped
+from tests.support import as_arrow, assert_matches_sql, assert_same_rows, read_table, stop_before_writing, write_tables
 
 
 def drain_with_a_stop(spark, job, source: str, last_table: str, odd_dir: str, folder: Path, resent: int = 0):
@@ -57,6 +57,26 @@ def test_a_stop_loses_and_doubles_nothing(spark, odd_dir, tmp_path, job, source,
     assert_matches_sql(result, getattr(drained_sql, job.upper()), odd_dir)
 
 
+def test_a_register_that_changes_during_a_stop_applies_only_to_later_runs(spark, tmp_path):
+    landing = tmp_path / "staged_expenses.parquet"
+    landing.mkdir()
+
+    def deliver(amount: str) -> None:
+        row = {"reg_ans": "1", "razao_social": "ALFA", "valor_despesas": amount}
+        pq.write_table(as_arrow("staged_expenses", [row]), landing / f"{amount}.parquet")
+
+    def run_with(cnpj: str | None):
+        data_dir = write_tables(tmp_path, register_rows=[(1, "1", cnpj)])
+        return JOBS["stream_quality_gate"](spark, data_dir, str(tmp_path / "out")).select("destination", "total")
+
+    deliver("5")
+    with stop_before_writing("quarantine"):
+        run_with(VALID_CNPJS[0])
+    assert_same_rows(run_with(None), [("clean", Decimal("5.00"))])
+    deliver("7")
+    assert_same_rows(run_with(None), [("clean", Decimal("5.00")), ("quarantine", Decimal("7.00"))])
+
+
 def expected_yields(data_dir: str) -> list[tuple]:
     rows = []
     for archive in read_table(data_dir, "statement_archives"):
