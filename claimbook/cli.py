@@ -64,6 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     locate = commands.add_parser("locate", help="Print the folders that hold a written table's current files.")
     locate.add_argument("table", help="such as export, clean or reports/growth")
     locate.add_argument("--output", required=True, help="the output folder of the job that wrote it")
+    locate.add_argument("--superseded", action="store_true", help="print the folders no longer in use instead")
     locate.set_defaults(run=_locate)
     return parser
 
@@ -88,7 +89,8 @@ def _locate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table = Outputs(spark, arguments.output).table(arguments.table)
     if not table.exists():
         raise MissingInputError(f"Nothing has been written to {table.path}.")
-    print(*table.folders(), sep="\n")
+    for folder in table.superseded_folders() if arguments.superseded else table.folders():
+        print(folder)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -31,6 +31,6 @@ def account_group(account: Column | str = "conta_contabil") -> Column:
     return F.substring(account, 1, GROUP_LENGTH)
 
 
-def account_prefixes(account: Column | str = "conta_contabil", levels: int = LEAF_LENGTH) -> Column:
-    """A leaf's code cut to each level of the hierarchy, from 1 character up to ``levels``."""
-    return F.array(*(F.substring(account, 1, level) for level in range(1, levels + 1)))
+def account_prefixes(account: Column | str = "conta_contabil") -> Column:
+    """A leaf's code cut to each level of the hierarchy, from its first character to all of it."""
+    return F.array(*(F.substring(account, 1, level) for level in range(1, LEAF_LENGTH + 1)))

@@ -1,6 +1,6 @@
 """Links of a directory index page, and what an archive's file name says about its quarter."""
 
-from html.entities import name2codepoint
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,26 +13,36 @@ PARENT_LABEL = "Parent"
 # The ways a file name spells a quarter: 1T2025, 2t, 3-trimestre, 4º, 1st. A year is none of them.
 QUARTER_PATTERN = r"(?iU)(?<![0-9])([1-4])[\s_-]?(?:t(?=[0-9]|\b)|tri|º|st|nd|rd|th)"
 
-# All repetition is possessive or lazy, so a page is scanned once, however long it is.
+# Pieces of a tag. All repetition is possessive or lazy, so a page is scanned once, however long it is.
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
 _NAME_END = r"(?=[\s/>])"
+
+# A comment, a script or style with its content, an anchor's opening or closing tag (group 2), or any other tag.
 _MARKUP = (
     r"(?is)<!--.*?(?:-->|\z)"
     rf"|<(script|style){_NAME_END}{_ATTRIBUTES}>.*?(?:</\1\s*+>|\z)"
     rf"|(</?a{_NAME_END}{_ATTRIBUTES}>)"
     rf"|<[/!]?[a-z]{_ATTRIBUTES}(?:>|\z)"
 )
+
+# An anchor's opening tag, and that tag with the text up to the next anchor tag.
 _ANCHOR_TAG = rf"<a{_NAME_END}{_ATTRIBUTES}>"
 _ANCHOR = rf"(?i){_ANCHOR_TAG}(?:[^<]++|<(?!/?a{_NAME_END}))*+"
+
+# The value of an anchor's first href (group 1), whether in double quotes, single quotes or none.
 _HREF_NAME = r"href(?=[\s/>=])"
-_HREF = (
-    rf"(?i)\A<a(?:[\s/]++|(?!{_HREF_NAME})[^\s/>=]++(?:\s*+=\s*+{_VALUE})?)*+{_HREF_NAME}\s*+=\s*+"
-    r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+_OTHER_ATTRIBUTES = rf"(?:[\s/]++|(?!{_HREF_NAME})[^\s/>=]++(?:\s*+=\s*+{_VALUE})?)*+"
+_UNQUOTED_VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+_HREF = rf"(?i)\A<a{_OTHER_ATTRIBUTES}{_HREF_NAME}\s*+=\s*+{_UNQUOTED_VALUE}"
+
+# The named references of HTML 4, and the later names for ASCII punctuation, with their code points.
+_ENTITY_CODES = ",".join(
+    f"&{name}:{ord(text)}"
+    for name, text in html5.items()
+    if name.endswith(";") and len(text) == 1 and (text.isascii() or name[:-1] in name2codepoint)
 )
 
-_ENTITY_CODES = ",".join(f"&{name};:{code}" for name, code in {"amp": 38, "apos": 39, **name2codepoint}.items())
-
 
 def decode_entities(text: Column) -> Column:
     """Replace named and numeric character references; unknown ones stay as written."""

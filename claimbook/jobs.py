@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,18 +24,20 @@ from claimbook.streaming import archives as archive_streams
 from claimbook.streaming import expenses as expense_streams
 from claimbook.streaming import warehouse as warehouse_streams
 
-JOB_MODULES = (
-    *(runs, portal, archives, statements, register, batches, loads, checks, market, trends, lookups, models),
-    *(archive_streams, expense_streams, warehouse_streams),
-)
+_BATCH = (runs, portal, archives, statements, register, batches, loads, checks, market, trends, lookups, models)
+_STREAMING = (archive_streams, expense_streams, warehouse_streams)
+
+
+def _jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The module's own public functions of a session and an input folder."""
+    return {
+        name: function
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
 
-# A job is a public function of a session and an input folder.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in JOB_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+JOBS = {name: job for module in (*_BATCH, *_STREAMING) for name, job in _jobs_of(module).items()}

@@ -7,6 +7,7 @@ from claimbook.functions.accounts import LEAF_LENGTH, account_prefixes, is_leaf
 from claimbook.functions.amounts import or_zero, ratio, total, total_or_zero
 from claimbook.operators.balances import leaves
 from claimbook.operators.columns import named
+from claimbook.operators.joins import lookup
 from claimbook.operators.loading import BALANCE_KEY
 
 
@@ -38,18 +39,24 @@ def roll_up(facts: DataFrame) -> DataFrame:
 
 
 def unbalanced_parents(facts: DataFrame) -> DataFrame:
-    """The reported parent accounts that differ from the sum of their leaves."""
-    rows = facts.where(F.length("conta_contabil").between(1, LEAF_LENGTH)).withColumn("is_leaf", is_leaf())
-    is_leaf_row = F.col("is_leaf")
-    parents = F.when(is_leaf_row, account_prefixes(levels=LEAF_LENGTH - 1)).otherwise(F.array("conta_contabil"))
+    """The reported parent accounts that differ from the sum of their leaves.
+
+    A leaf is added to its prefixes only on the levels on which its own filing reports a parent.
+    """
+    filing, value = ["reg_ans", "data_trimestre"], F.col("vl_saldo_final")
+    parents = facts.where(F.length("conta_contabil").between(1, LEAF_LENGTH - 1))
+    levels = parents.groupBy(*filing).agg(F.expr("bit_or(1 << length(conta_contabil))").alias("level_bits"))
+    contributions = (
+        lookup(leaves(facts), levels, filing, "inner")
+        .withColumn("level", F.explode(F.lit(list(range(1, LEAF_LENGTH)))))
+        .where(F.bit_get("level_bits", "level") == 1)
+        .select(*filing, *named(conta_contabil=F.left("conta_contabil", "level"), leaf=value))
+    )
     sums = (
-        rows.withColumn("conta_contabil", F.explode(parents))
-        .groupBy("reg_ans", "data_trimestre", "conta_contabil")
-        .agg(
-            total("vl_saldo_final", ~is_leaf_row).alias("reported"),
-            total_or_zero("vl_saldo_final", is_leaf_row).alias("leaf_total"),
-            F.count_if(is_leaf_row).alias("leaf_rows"),
-        )
+        parents.select(*filing, "conta_contabil", value.alias("parent"))
+        .unionByName(contributions, allowMissingColumns=True)
+        .groupBy(*filing, "conta_contabil")
+        .agg(*named(reported=total("parent"), leaf_total=total_or_zero("leaf"), leaf_rows=F.count("leaf")))
     )
     return sums.withColumn("difference", F.col("reported") - F.col("leaf_total")).where("difference != 0")
 

@@ -40,5 +40,6 @@ def fan_out(rows: DataFrame, partners: DataFrame, key: str, row_id: str, partner
     tiles = F.ceil(F.col(partner_count) / ROWS_PER_TILE)
     salted = rows.withColumn("_tile", F.pmod(F.xxhash64(row_id), tiles)).drop(partner_count)
     copied = partners.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop(partner_count)
-    spread = salted.repartition(rows.sparkSession.sparkContext.defaultParallelism, key, "_tile")
+    # A stated number of partitions keeps adaptive execution from merging the tiles again.
+    spread = salted.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key, "_tile")
     return spread.join(copied, [key, "_tile"]).drop("_tile")

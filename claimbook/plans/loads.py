@@ -67,7 +67,8 @@ def expense_fact_load(spark: SparkSession, data_dir: Folders, output_dir: str |
     """Turn a staged batch into the typed table ``fact_expenses``, partitioned by date.
 
     Rows of unknown operators, or without a readable date, account or amount, are left out;
-    ``expense_load_rejects`` lists them.
+    ``expense_load_rejects`` lists them. The batch becomes the whole table. To add a batch to existing
+    facts, use ``expense_quarter_reload``.
     """
     staged, dimension = read_inputs(spark, data_dir, "staged_expenses", "dim_operators")
     table = Outputs(spark, output_dir).table("fact_expenses")

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook.functions.amounts import or_zero
@@ -38,7 +38,7 @@ def register_dedup(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def tax_id_check(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Check every registered CNPJ before and after restoring its zeros, into ``tax_id_checks``."""
 
-    def pass_rate(flag: str):
+    def pass_rate(flag: str) -> Column:
         return or_zero(F.avg(F.col(flag).cast("int")) * 100)
 
     checks = register.check_tax_ids(read_input(spark, data_dir, "register_rows"))

@@ -1,7 +1,8 @@
 """Spark session defaults, and running independent actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,12 +27,25 @@ SESSION_DEFAULTS = {
 MAX_PARALLEL_ACTIONS = 8
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. Under spark-submit, leave ``master`` unset."""
     builder = SparkSession.builder.appName("claimbook")
     if master:
         builder = builder.master(master)
-    return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
+    return builder.config(map=SESSION_DEFAULTS | (overrides or {})).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def allow_small_splits(spark: SparkSession) -> None:

@@ -84,7 +84,7 @@ class Table:
         return commits[-1].load if commits else "empty"
 
     def folders(self) -> list[str]:
-        """The folders that hold the current content. All others may be retired."""
+        """The folders that hold the current content."""
         commits = self._current_commits()
         if all(commit.mode != "partitions" for commit in commits):
             return [self._folder(commit.load) for commit in commits]
@@ -95,6 +95,12 @@ class Table:
                 folders[partition] = [*kept, f"{self._folder(commit.load)}/{partition}"]
         return [folder for partition in folders.values() for folder in partition]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced and unfinished writes, which may be deleted while no job is running."""
+        in_use = {folder.removeprefix(f"{self.path}/").partition("/")[0] for folder in self.folders()}
+        loads = [name for name in files.names_in(self.spark, self.path) if name.startswith("load=")]
+        return [f"{self.path}/{name}" for name in loads if name not in in_use]
+
     def read(self, mark_newest: str | None = None) -> DataFrame:
         """The current content, which later writes do not disturb. An absent table has no rows.
 

@@ -105,5 +105,5 @@ def stream_arrival_monitor(
 
     lines = stream_input(spark, data_dir, "statement_lines", files_per_batch)
     days = lines.groupBy(F.to_date("received_at").alias("day")).agg(*named(**counts))
-    drain(days, outputs, "arrivals", publish, output_mode="complete")
+    drain(days, outputs, "arrivals", publish, output_mode="complete", state_partitions=2)
     return table.read()

@@ -17,9 +17,10 @@ from claimbook.operators.lookups import histories
 from claimbook.operators.ranking import with_rank, with_row_number
 from claimbook.plans import lookups_sql, market
 from claimbook.plans.common_sql import BALANCES
+from claimbook.session import settings
 from claimbook.sources.inputs import read_inputs
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, duck, settings
+from tests.support import assert_matches_sql, assert_same_rows, duck
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

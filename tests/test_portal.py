@@ -28,6 +28,7 @@ def test_links_of_awkward_markup(spark):
     expected = {
         "<A HREF=a>x</A><a href='b'>x<a href=\" c \">x": ["a", "b", " c "],
         '<a href="?a=1&amp;b=&#50;&#x33;&eacute;&nosuch;&amp;amp;">x</a>': ["?a=1&b=23é&nosuch;&amp;"],
+        "<a href='it&apos;s&sol;'>x</a>": ["it's/"],
         '<a href="a>b">x</a><a href="it\'s">x</a><a href="a%20b">x</a>': ["a>b", "it's", "a%20b"],
         '<p title="<a href=no>">x</p><!-- <a href=no>x</a>': [],
         '<a href="up">&#80;arent</a><a href="kept">PARENT</a>': ["kept"],

@@ -1,6 +1,7 @@
 """Properties of the plans that small tables would never show to be missing."""
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from claimbook.jobs import JOBS
 from claimbook.plans import batches, loads, market
-from tests.support import settings
+from claimbook.session import run_together, settings
 
 SINGLE_REQUESTS = {"show_operator", "show_expenses"}
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -31,11 +32,12 @@ def written_plans(monkeypatch):
     return plans
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if name not in SINGLE_REQUESTS])
-def test_no_job_forces_a_broadcast_or_pairs_all_rows(spark, tiny_dir, written_plans, job):
+def test_no_job_forces_a_broadcast_or_pairs_all_rows(spark, tiny_dir, written_plans):
+    runs = [partial(job, spark, tiny_dir) for name, job in JOBS.items() if name not in SINGLE_REQUESTS]
     with settings(spark, NOTHING_IS_SMALL):
-        result = plan_of(JOBS[job](spark, tiny_dir))
-    assert not re.findall("Broadcast|CartesianProduct|BatchEvalPython", "".join([result, *written_plans]))
+        result_plans = [plan_of(result) for result in run_together(spark, *runs)]
+    for plan in result_plans + written_plans:
+        assert not re.search("Broadcast|CartesianProduct|BatchEvalPython", plan), plan
 
 
 def test_a_latest_quarter_report_reads_only_its_partition_and_columns(spark, tiny_dir, tmp_path):

@@ -53,6 +53,15 @@ def test_replacing_a_partition_drops_all_its_earlier_writes(spark, table):
     assert_same_rows(table.read(), numbers(spark, 1, 2, 13))
 
 
+def test_a_write_is_superseded_only_once_none_of_its_partitions_is_in_use(spark, table):
+    table.replace(numbers(spark, 1, 11))
+    first = table.folders()
+    table.replace_partitions(numbers(spark, 2))
+    assert table.superseded_folders() == []
+    table.replace_partitions(numbers(spark, 12))
+    assert table.superseded_folders() == first
+
+
 def test_a_batch_may_come_as_plain_text_files_with_any_header(spark, tmp_path):
     header, record = [f"COLUMN_{at}" for at in range(8)], ["2025-01-01", "000515", "41", "", 'A;\n"B"', "1", "2025"]
     folder = tmp_path / "staged_expenses"
