@@ -1,5 +1,7 @@
 """The few file operations the jobs need, on whatever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +43,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def discard_at_exit(spark: SparkSession, scratch: str) -> None:
-    """Have a scratch folder that this application has just written removed when the application ends."""
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new random name in ``parent``. It alone is removed when the application ends."""
+    scratch = f"{parent}/scratch-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, scratch)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return scratch
 
 
 def stamp(spark: SparkSession, path: str) -> str:

@@ -43,6 +43,16 @@ def merge_operators(dimension: DataFrame, register: DataFrame) -> DataFrame:
     return merged.select("reg_ans", *OPERATOR_DETAILS, outcome.alias("outcome"))
 
 
+def changed_fields(dimension: DataFrame, register: DataFrame) -> DataFrame:
+    """One row for each value of a known operator that ``merge_operators`` would overwrite."""
+    listed = first_listings(register).select("reg_ans", F.struct(*OPERATOR_DETAILS).alias("listed"))
+    fields = [
+        F.struct(*named(field=F.lit(name), old_value=name, new_value=f"listed.{name}")) for name in OPERATOR_DETAILS
+    ]
+    values = dimension.join(listed, "reg_ans").select("reg_ans", F.inline(F.array(*fields)))
+    return values.where(F.isnotnull("new_value") & ~F.equal_null("old_value", "new_value"))
+
+
 def with_registration(dimension: DataFrame, register: DataFrame) -> DataFrame:
     """Add ``is_registered``: whether the operator is still in the register, white space aside."""
     operators = dimension.withColumn("trimmed_id", trimmed("reg_ans"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.functions.accounts import CLAIMS_TITLE
+from claimbook.functions.accounts import CLAIMS_TITLE, is_claims_title
 from claimbook.functions.amounts import parse_ptbr_amount, total, total_or_zero
 from claimbook.functions.dates import date_layout, iso_date, iso_text, quarter_from_index, quarter_index, quarter_label
 from claimbook.functions.text import trimmed
@@ -54,6 +54,22 @@ def title_profile(lines: DataFrame) -> DataFrame:
     return titles.withColumns({"is_kept": is_kept, "near_miss": ~is_kept & matches_unspaced})
 
 
+def title_conflicts(lines: DataFrame) -> DataFrame:
+    """The account codes that the claims filter keeps under some titles and misses under others."""
+    is_claims = F.col("is_claims")
+    flagged = with_evaluated(lines, is_claims=F.coalesce(is_claims_title("descricao"), F.lit(False)))
+    return (
+        flagged.where(F.isnotnull("cd_conta_contabil"))
+        .groupBy(trimmed("cd_conta_contabil").alias("cd_conta_contabil"))
+        .agg(
+            F.count_if(is_claims).alias("kept_lines"),
+            F.count_if(~is_claims).alias("missed_lines"),
+            total_or_zero(parse_ptbr_amount("vl_saldo_final"), ~is_claims).alias("missed_total"),
+        )
+        .where((F.col("kept_lines") > 0) & (F.col("missed_lines") > 0))
+    )
+
+
 def opening_breaks(lines: DataFrame) -> DataFrame:
     """Accounts whose opening balance is not the closing balance of the quarter before."""
     fields = {

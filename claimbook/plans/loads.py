@@ -44,6 +44,14 @@ def operator_dim_update(spark: SparkSession, data_dir: Folders, output_dir: str
     return _publish_dimension(Outputs(spark, output_dir), loading.merge_operators(dimension, register))
 
 
+def operator_dim_changes(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """List the old and new value of every field that ``operator_dim_update`` would overwrite.
+
+    The dimension keeps no history, so a new state moves all of an operator's past expenses with it.
+    """
+    return loading.changed_fields(*read_inputs(spark, data_dir, "dim_operators", "register_rows"))
+
+
 def operator_cascade_delete(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Delete the operators that left the register and all their facts; return the remaining facts.
 

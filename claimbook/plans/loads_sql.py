@@ -30,6 +30,13 @@ SELECT reg_ans, coalesce(r.cnpj, d.cnpj) AS cnpj, coalesce(r.razao_social, d.raz
 FROM dim_operators d FULL JOIN {FIRST_LISTINGS} r USING (reg_ans)
 """
 
+OPERATOR_DIM_CHANGES = f"WITH merged AS ({OPERATOR_DIM_UPDATE})" + " UNION ALL ".join(
+    f"""
+    SELECT reg_ans, '{field}' AS field, d.{field} AS old_value, m.{field} AS new_value
+    FROM dim_operators d JOIN merged m USING (reg_ans) WHERE old_value IS DISTINCT FROM new_value"""
+    for field in ("cnpj", "razao_social", "uf", "modalidade")
+)
+
 OPERATOR_CASCADE_DELETE = f"""
 SELECT * FROM fact_expenses WHERE reg_ans NOT IN (
     SELECT reg_ans FROM dim_operators WHERE {trim("reg_ans")} NOT IN (SELECT reg_ans FROM {FIRST_LISTINGS}))

@@ -8,3 +8,14 @@ SELECT data_trimestre, count(*) AS fact_rows, count(DISTINCT reg_ans) AS operato
     (SELECT count(DISTINCT registro_operadora) FROM register_rows) AS dim_rows
 FROM {TYPED_BATCH} WHERE reg_ans IN (SELECT registro_operadora FROM register_rows) GROUP BY 1
 """
+
+# What a full refresh returns, once its consolidated lines and its register stand in the two tables read here.
+REFRESHED_STATE_TOTALS = f"""
+WITH facts AS (
+    SELECT * FROM {TYPED_BATCH} JOIN (
+        SELECT registro_operadora AS reg_ans, first(uf ORDER BY line_no) AS uf
+        FROM register_rows GROUP BY 1) USING (reg_ans))
+SELECT uf, data_trimestre, sum(vl_saldo_final) AS total_expenses, count(DISTINCT reg_ans) AS operators FROM facts
+WHERE length(conta_contabil) = 9 AND data_trimestre = (SELECT max(data_trimestre) FROM facts)
+GROUP BY ALL
+"""

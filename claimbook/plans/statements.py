@@ -74,6 +74,14 @@ def description_filter_profile(spark: SparkSession, data_dir: Folders) -> DataFr
     return statements.title_profile(read_input(spark, data_dir, "statement_lines"))
 
 
+def account_title_conflicts(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Find the accounts that count as claims under one title but not under another, and the money missed.
+
+    The claims filter goes by the title alone, so a misspelt or missing title drops a line silently.
+    """
+    return statements.title_conflicts(read_input(spark, data_dir, "statement_lines"))
+
+
 def consolidation_metrics(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Account, per source file, for every claims line: kept, or dropped as unreadable, zero or a copy."""
     return consolidation.metrics_per_file(read_input(spark, data_dir, "statement_lines"))

@@ -42,6 +42,13 @@ FROM (SELECT lower({trim("descricao")}) AS title, count(*) AS line_count,
       FROM statement_lines GROUP BY 1)
 """
 
+ACCOUNT_TITLE_CONFLICTS = f"""
+SELECT {trim("cd_conta_contabil")} AS cd_conta_contabil, count(*) FILTER ({IS_CLAIMS}) AS kept_lines,
+    count(*) - kept_lines AS missed_lines,
+    coalesce(sum({ptbr_amount("vl_saldo_final")}) FILTER (NOT {IS_CLAIMS}), 0) AS missed_total
+FROM statement_lines WHERE cd_conta_contabil IS NOT NULL GROUP BY 1 HAVING kept_lines > 0 AND missed_lines > 0
+"""
+
 CONSOLIDATION_METRICS = f"""
 WITH originals AS (SELECT *, line_id = min(line_id) OVER ({_COPIES}) AS is_first FROM {NONZERO_CLAIMS}),
 lines AS (SELECT *, {IS_CLAIMS} AS is_claims, {ptbr_amount("vl_saldo_final")} AS parsed FROM statement_lines)

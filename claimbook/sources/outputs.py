@@ -1,10 +1,12 @@
 """The tables that jobs write, found by name in one folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook import layouts
 from claimbook.sources.tables import Table
-from claimbook.workspace import new_folder
+from claimbook.workspace import application_folder
 
 # How each table is kept. Any other name is a report: Parquet with the columns it is given.
 STORAGE = {
@@ -38,7 +40,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/") if folder else new_folder(spark, "output")
+        self.folder = folder.rstrip("/") if folder else f"{application_folder(spark)}/output-{uuid.uuid4().hex}"
 
     def table(self, name: str, **storage) -> Table:
         """The table of that name, which need not exist yet."""

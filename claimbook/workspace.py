@@ -1,7 +1,6 @@
 """Working space in the folder that the cluster shares through ``spark.checkpoint.dir``."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. All paths of one application have a common parent."""
-    return f"{shared_folder(spark)}/claimbook-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder."""
+    return f"{shared_folder(spark)}/claimbook-{spark.sparkContext.applicationId}"
 
 
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -41,10 +40,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     column by column, and has a measured size by which Spark decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    scratch = new_folder(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(scratch)
-    files.discard_at_exit(spark, scratch)
-    return spark.read.schema(rows.schema).parquet(scratch)
+    path = f"{files.make_scratch_folder(spark, application_folder(spark))}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:

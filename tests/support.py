@@ -3,6 +3,8 @@
 import math
 from collections.abc import Iterable
 from contextlib import contextmanager
+from functools import partial
+from inspect import signature
 from itertools import count
 from pathlib import Path
 
@@ -13,7 +15,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from claimbook.jobs import JOBS
 from claimbook.layouts import INPUTS
+from claimbook.session import run_together
 from claimbook.sources.tables import Table
 
 
@@ -42,6 +46,16 @@ def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def run_all_jobs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The result of every job, by name. Those that ask for a tax id get one from the dimension."""
+    cnpj = next(row["cnpj"] for row in read_table(data_dir, "dim_operators") if row["cnpj"])
+    runs = [
+        partial(job, spark, data_dir, **({"cnpj": cnpj} if "cnpj" in signature(job).parameters else {}))
+        for job in JOBS.values()
+    ]
+    return dict(zip(JOBS, run_together(spark, *runs)))
+
+
 def duck(data_dir: str, **replacements: pa.Table) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with the folder's input tables as views."""
     connection = duckdb.connect()

@@ -11,8 +11,7 @@ from pathlib import Path
 import pytest
 
 from claimbook.errors import JobError, MissingInputError, NoDataError
-from claimbook.plans import batches_sql, checks_sql, market_sql, runs, trends_sql
-from claimbook.plans.common_sql import TYPED_BATCH
+from claimbook.plans import batches_sql, checks_sql, market_sql, runs, runs_sql, trends_sql
 from claimbook.sources.outputs import Outputs
 from tests import brute_force
 from tests.support import as_arrow, assert_same_rows, duck, read_table, stop_before_writing, write_tables
@@ -39,14 +38,7 @@ def extracted(data_dir: str):
 
 
 def expected_states(data_dir: str) -> list[tuple]:
-    return extracted(data_dir).execute(f"""
-        WITH facts AS (
-            SELECT * FROM {TYPED_BATCH} JOIN (
-                SELECT registro_operadora AS reg_ans, first(uf ORDER BY line_no) AS uf
-                FROM register_rows GROUP BY 1) USING (reg_ans))
-        SELECT uf, data_trimestre, sum(vl_saldo_final), count(DISTINCT reg_ans) FROM facts
-        WHERE length(conta_contabil) = 9 AND data_trimestre = (SELECT max(data_trimestre) FROM facts)
-        GROUP BY ALL""").fetchall()
+    return extracted(data_dir).execute(runs_sql.REFRESHED_STATE_TOTALS).fetchall()
 
 
 def writes_per_table(folder: Path) -> dict[str, int]:

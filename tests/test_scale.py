@@ -1,7 +1,6 @@
 """Properties of the plans that small tables would never show to be missing."""
 
 import re
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,9 +8,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from claimbook.jobs import JOBS
 from claimbook.plans import batches, loads, market
-from claimbook.session import run_together, settings
+from claimbook.session import settings
+from tests.support import run_all_jobs
 
-SINGLE_REQUESTS = {"show_operator", "show_expenses"}
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -33,9 +32,8 @@ def written_plans(monkeypatch):
 
 
 def test_no_job_forces_a_broadcast_or_pairs_all_rows(spark, tiny_dir, written_plans):
-    runs = [partial(job, spark, tiny_dir) for name, job in JOBS.items() if name not in SINGLE_REQUESTS]
     with settings(spark, NOTHING_IS_SMALL):
-        result_plans = [plan_of(result) for result in run_together(spark, *runs)]
+        result_plans = [plan_of(result) for result in run_all_jobs(spark, tiny_dir).values()]
     for plan in result_plans + written_plans:
         assert not re.search("Broadcast|CartesianProduct|BatchEvalPython", plan), plan
 
