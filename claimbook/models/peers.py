@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.amounts import or_zero
 from claimbook.models.profiles import expense_profiles, with_features
+from claimbook.operators.columns import named
 from claimbook.operators.joins import lookup
 from claimbook.workspace import materialize_measuring
 
@@ -14,29 +15,36 @@ PEER_GROUPS = 6
 
 def cluster(facts: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
     """Give each operator with a positive balance a cluster and its distance from that cluster's mean."""
+    fingerprint = F.xxhash64(F.map_entries("shares"))
     profiles, found = materialize_measuring(
-        expense_profiles(facts.where(F.col("vl_saldo_final") > 0)), operators=F.count("*")
+        expense_profiles(facts.where(F.col("vl_saldo_final") > 0)), differ=F.min(fingerprint) != F.max(fingerprint)
     )
-    if found["operators"]:
+    # Spark's k-means fails unless there are at least two different points.
+    if found["differ"]:
         profiles = with_features(profiles)
         k_means = KMeans(k=groups, maxIter=100, tol=1e-4, seed=1, predictionCol="peer_cluster")
         members = k_means.fit(profiles).transform(profiles)
     else:
         members = profiles.withColumn("peer_cluster", F.lit(0))
 
-    # The model's centres are from before the last assignment, so the means are taken afresh.
-    sizes = members.groupBy("peer_cluster").agg(F.count("*").alias("cluster_size"))
-    sums = (
-        members.select("peer_cluster", F.explode("shares").alias("group", "share"))
-        .groupBy("peer_cluster", "group")
-        .agg(F.sum("share").alias("share"))
-        .groupBy("peer_cluster")
-        .agg(F.map_from_entries(F.collect_list(F.struct("group", "share"))).alias("share_sums"))
-    )
     offsets = F.map_zip_with(
         "shares", "share_sums", lambda _, share, summed: or_zero(share) - summed / F.col("cluster_size")
     )
     distance = F.aggregate(F.map_values(offsets), F.lit(0.0), lambda so_far, offset: F.hypot(so_far, offset))
-    return lookup(members, sizes.join(sums, "peer_cluster"), "peer_cluster", "inner").select(
+    return lookup(members, _cluster_sums(members), "peer_cluster", "inner").select(
         "reg_ans", "main_group", "peer_cluster", "cluster_size", distance.alias("distance")
     )
+
+
+def _cluster_sums(members: DataFrame) -> DataFrame:
+    """Each cluster's size and summed shares. The model's own centres date from before the last assignment."""
+    return (
+        members.select("peer_cluster", F.posexplode("shares").alias("position", "group", "share"))
+        .groupBy("peer_cluster", "group")
+        .agg(*named(share=F.sum("share"), operators=F.count_if(F.col("position") == 0)))
+        .groupBy("peer_cluster")
+        .agg(
+            F.sum("operators").alias("cluster_size"),
+            F.map_from_entries(F.collect_list(F.struct("group", "share"))).alias("share_sums"),
+        )
+    )

@@ -57,20 +57,24 @@ def _walk(block: list[tuple[str, str, int | None]]) -> dict[str, int]:
 
 def shortest_depths(edges: DataFrame, roots: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
     """The fewest directed edges from any root (node) to each reachable node, as (node, depth)."""
-    edges = materialize(edges.select("source", "target"))
+    edges = open_edges = materialize(edges.select("source", "target"))
     known = roots.select("node", F.lit(0).alias("depth"))
     while True:
-        seeded = lookup(edges, known.withColumnRenamed("node", "source"), "source")
+        seeded = lookup(open_edges, known.withColumnRenamed("node", "source"), "source")
         reached = _per_block(seeded, _walk, layout(node=TEXT, found=INT), block_size)
-        merged = (
+        merged, found = materialize_measuring(
             known.unionByName(reached, allowMissingColumns=True)
             .groupBy("node")
-            .agg(*named(before=F.min("depth"), after=F.least(F.min("depth"), F.min("found"))))
+            .agg(*named(before=F.min("depth"), after=F.least(F.min("depth"), F.min("found")))),
+            least_new_depth=F.min(F.when(~F.equal_null("before", "after"), F.col("after"))),
         )
-        merged, counts = materialize_measuring(merged, changed=F.count_if(~F.equal_null("before", "after")))
         known = merged.select("node", F.col("after").alias("depth"))
-        if not counts["changed"]:
+        if found["least_new_depth"] is None:
             return known
+        # Any further gain starts from a node that just changed, so nodes up to one step deeper are
+        # final. Without the edges into them, what is left of the graph fits fewer and fewer blocks.
+        final = known.where(F.col("depth") <= found["least_new_depth"] + 1).select(F.col("node").alias("target"))
+        open_edges = lookup(edges, final, "target", "left_anti")
 
 
 def _contract(block: list[tuple[str, str]]) -> dict[str, str]:

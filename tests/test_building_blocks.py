@@ -102,6 +102,18 @@ def test_a_shortcut_through_another_block_corrects_a_depth(spark):
     assert_same_rows(result, brute_force.depths(edges, {"a"}).items())
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_shortest_depths_in_a_random_graph_of_many_blocks(spark, seed):
+    draw = random.Random(seed)
+    edges = [(str(draw.randrange(400)), str(draw.randrange(400))) for _ in range(1200)]
+    result = shortest_depths(
+        spark.createDataFrame(edges, "source string, target string"),
+        spark.createDataFrame([("1",), ("2",)], "node string"),
+        block_size=300,
+    )
+    assert_same_rows(result, brute_force.depths(edges, {"1", "2"}).items())
+
+
 def test_clipped_market_average(spark, data_dir):
     balances = defaultdict(list)
     for _, day, balance in duck(data_dir).execute(f"FROM {BALANCES}").fetchall():

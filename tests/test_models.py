@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimbook.models import anomalies, forecast, modality
+from claimbook.models import anomalies, forecast, modality, peers
 from claimbook.plans import models
 from claimbook.sources.inputs import read_warehouse
 from tests.support import assert_same_rows, frame, read_table
@@ -93,6 +93,13 @@ def test_classifier_with_fewer_than_two_modalities_to_learn(spark, labelled, ans
     assert_same_rows(modality.classify(facts, dimension).select("predicted", "confidence"), [answer] * 2)
 
 
+def test_classifier_without_a_positive_balance_answers_the_commonest_modality(spark):
+    labels = {"1": "Dental", "2": "Seguro", "3": "Seguro"}
+    facts = frame(spark, "fact_expenses", [(int(n), date(2025, 1, 1), n, "411111011", Decimal(0)) for n in labels])
+    dimension = frame(spark, "dim_operators", [{"reg_ans": n, "modalidade": label} for n, label in labels.items()])
+    assert_same_rows(modality.classify(facts, dimension).select("predicted"), [("Seguro",)] * 3)
+
+
 def test_peer_clusters(spark, data_dir):
     sums = defaultdict(Counter)
     for fact in leaf_facts(data_dir):
@@ -119,6 +126,13 @@ def test_peer_clusters(spark, data_dir):
         assert (own**2).sum() <= ((profiles - profiles.mean(axis=0)) ** 2).sum() / 2
 
 
+@pytest.mark.parametrize(("accounts", "sizes"), [("44", [2, 2]), ("445", [2, 2, 1])])
+def test_fewer_different_profiles_than_clusters(spark, accounts, sizes):
+    rows = [(at, date(2025, 1, 1), str(at), digit * 9, Decimal(at + 1)) for at, digit in enumerate(accounts)]
+    result = peers.cluster(frame(spark, "fact_expenses", rows)).select("cluster_size", "distance")
+    assert_same_rows(result, [(size, 0.0) for size in sizes])
+
+
 def test_every_filing_gets_a_finite_anomaly_score(spark, data_dir):
     days = [(fact["reg_ans"], fact["data_trimestre"]) for fact in leaf_facts(data_dir)]
     expected = {(operator, date(day.year, day.month - (day.month - 1) % 3, 1)) for operator, day in days}
