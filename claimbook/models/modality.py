@@ -1,6 +1,6 @@
 """Telling an operator's modality from its expense profile, by multinomial logistic regression."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimbook.errors import JobError
 from claimbook.models.profiles import expense_profiles, with_features
 from claimbook.operators.columns import named
-from claimbook.workspace import materialize
+from claimbook.workspace import materialize, scratch_path
 
 # Operators whose id ends in one of these digits are held out, so that accuracy can be measured.
 HELD_OUT_ENDINGS = ("0", "5")
@@ -33,14 +33,24 @@ def classify(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
     operators = with_features(operators)
     train = operators.where(is_train).withColumn("label", F.array_position(modalities, F.col("modalidade")) - 1)
-    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=50, tol=1e-4).fit(train)
-    return model.transform(operators).select(
+    scored = _fit(train).transform(operators)
+    return scored.select(
         *columns,
         F.get(modalities, F.col("prediction").cast("int")).alias("predicted"),
         F.round(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence"),
     )
 
 
+def _fit(train: DataFrame) -> LogisticRegressionModel:
+    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=50, tol=1e-4).fit(train)
+    if model.numClasses > 2:
+        return model
+    # A two-class model's training summary holds the session, which cannot be sent to tasks. Saving drops it.
+    path = scratch_path(train.sparkSession)
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: the size of the 'test' split and the share of it that was predicted right."""
     is_right = (F.col("predicted") == F.col("modalidade")).cast("int")

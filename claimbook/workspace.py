@@ -27,6 +27,11 @@ def application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/claimbook-{spark.sparkContext.applicationId}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    return f"{files.make_scratch_folder(spark, application_folder(spark))}/data"
+
+
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned rows evaluate the named aggregates along the way."""
     observation = Observation()
@@ -34,15 +39,14 @@ def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observat
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a new shared folder, which lasts until the application ends.
+    """Compute ``rows`` once into a ``scratch_path`` and read them back.
 
     The result survives lost executors and has no lineage. Unlike a checkpoint, it can be read
     column by column, and has a measured size by which Spark decides whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = f"{files.make_scratch_folder(spark, application_folder(spark))}/rows"
+    path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
