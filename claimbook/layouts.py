@@ -136,6 +136,16 @@ DIM_OPERATORS = layout(**texts("reg_ans", *OPERATOR_DETAILS))
 FACT_EXPENSES = layout(
     id=LONG, data_trimestre=DATE, reg_ans=TEXT, conta_contabil=TEXT, vl_saldo_final=AMOUNT
 )
+LEVEL_TOTALS = layout(
+    reg_ans=TEXT,
+    data_trimestre=DATE,
+    account_level=INT,
+    balance=TOTAL,
+    lowest=AMOUNT,
+    highest=AMOUNT,
+    rows=LONG,
+    null_values=LONG,
+)
 MERGED_BALANCES = layout(
     data_trimestre=DATE,
     reg_ans=TEXT,

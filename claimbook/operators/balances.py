@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.functions.accounts import is_leaf
+from claimbook.functions.accounts import LEAF_LENGTH, is_leaf
 from claimbook.functions.amounts import total
 from claimbook.operators.columns import named
 
@@ -22,9 +22,24 @@ def leaves(facts: DataFrame) -> DataFrame:
     return facts.where(is_leaf())
 
 
+def level_totals(facts: DataFrame) -> DataFrame:
+    """The facts reduced to one row per operator, date and ``account_level``.
+
+    Totals pass through unchanged, so reports that start here can share one stored copy in place of the facts.
+    """
+    if "balance" in facts.columns:
+        return facts
+    value = F.col("vl_saldo_final")
+    return facts.groupBy("reg_ans", "data_trimestre", F.length("conta_contabil").alias("account_level")).agg(
+        *named(balance=total(value), lowest=F.min(value), highest=F.max(value)),
+        *named(rows=F.count("*"), null_values=F.count_if(value.isNull())),
+    )
+
+
 def operator_balances(facts: DataFrame) -> DataFrame:
-    """Each operator's year-to-date ``balance`` on each date."""
-    return leaves(facts).groupBy("reg_ans", "data_trimestre").agg(total("vl_saldo_final").alias("balance"))
+    """Each operator's year-to-date ``balance`` on each date, over its leaf accounts."""
+    leaf_totals = level_totals(facts).where(F.col("account_level") == LEAF_LENGTH)
+    return leaf_totals.select("reg_ans", "data_trimestre", "balance")
 
 
 def latest_balances(facts: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.functions.accounts import is_leaf
+from claimbook.functions.accounts import LEAF_LENGTH
 from claimbook.functions.amounts import or_zero, total, total_or_zero
+from claimbook.operators.balances import level_totals
 from claimbook.operators.columns import named
 from claimbook.operators.joins import with_membership
 
@@ -17,10 +18,7 @@ def integrity_report(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     def check(name: Column, count: Column, must_be_zero: bool = False) -> Column:
         return F.struct(*named(check_name=name, total=count, passed=count == 0 if must_be_zero else F.lit(True)))
 
-    filings = facts.groupBy("reg_ans", "data_trimestre").agg(
-        *named(rows=F.count("*"), null_values=F.count_if(F.isnull("vl_saldo_final")))
-    )
-    filings = with_membership(filings, dimension, "reg_ans", "is_known")
+    filings = with_membership(level_totals(facts), dimension, "reg_ans", "is_known")
     rows, is_dated = F.col("rows"), F.isnotnull("data_trimestre")
     days = filings.groupBy("data_trimestre").agg(
         F.sum(rows).alias("rows"),
@@ -63,10 +61,6 @@ def key_report(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def scope_summary(facts: DataFrame) -> DataFrame:
     """The same figures over all accounts and over leaves; their difference is the double counting."""
-    value = "vl_saldo_final"
-    filings = facts.groupBy("reg_ans", "data_trimestre", is_leaf().alias("is_leaf")).agg(
-        *named(total=total(value), lowest=F.min(value), highest=F.max(value))
-    )
 
     def figures(scope: str, in_scope: Column) -> Column:
         def scoped(name: str) -> Column:
@@ -77,12 +71,12 @@ def scope_summary(facts: DataFrame) -> DataFrame:
             F.count_distinct(scoped("reg_ans")).alias("operators"),
             F.count_distinct(scoped("data_trimestre")).alias("quarters"),
             *named(first_date=F.min(scoped("data_trimestre")), last_date=F.max(scoped("data_trimestre"))),
-            total(scoped("total")).alias("total"),
+            total(scoped("balance")).alias("total"),
             *named(min_value=F.min(scoped("lowest")), max_value=F.max(scoped("highest"))),
         )
 
-    scopes = F.array(figures("all", F.lit(True)), figures("leaf", F.col("is_leaf")))
-    return filings.agg(scopes.alias("scopes")).select(F.inline("scopes"))
+    scopes = F.array(figures("all", F.lit(True)), figures("leaf", F.col("account_level") == LEAF_LENGTH))
+    return level_totals(facts).agg(scopes.alias("scopes")).select(F.inline("scopes"))
 
 
 def level_distribution(facts: DataFrame) -> DataFrame:
@@ -93,8 +87,10 @@ def level_distribution(facts: DataFrame) -> DataFrame:
 
 def load_summary(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Rows, operators and money on each date, next to the size of the dimension."""
-    days = facts.groupBy("data_trimestre").agg(
-        *named(fact_rows=F.count("*"), operators=F.count_distinct("reg_ans")),
-        *named(total=total("vl_saldo_final"), leaf_total=total_or_zero("vl_saldo_final", is_leaf())),
+    is_leaf_level = F.col("account_level") == LEAF_LENGTH
+    by_date = level_totals(facts).groupBy("data_trimestre")
+    days = by_date.agg(
+        *named(fact_rows=F.sum("rows"), operators=F.count_distinct("reg_ans")),
+        *named(total=total("balance"), leaf_total=total_or_zero("balance", is_leaf_level)),
     )
     return days.withColumn("dim_rows", dimension.agg(F.count("*")).scalar())

@@ -36,7 +36,7 @@ def quarter_pivot(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def top_growth(facts: DataFrame, dimension: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The known operators whose spending grew most from the first to the last of the latest three dates."""
-    latest = leaves(facts).select("data_trimestre").distinct().orderBy(F.desc("data_trimestre")).limit(3)
+    latest = operator_balances(facts).select("data_trimestre").distinct().orderBy(F.desc("data_trimestre")).limit(3)
     recent = facts.where(F.col("data_trimestre") >= latest.agg(F.min("data_trimestre")).scalar())
     in_order = F.sort_array(F.collect_list(F.struct("data_trimestre", "balance")))["balance"]
     operators = operator_balances(recent).groupBy("reg_ans").agg(in_order.alias("ytd"))

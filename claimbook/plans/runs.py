@@ -5,7 +5,7 @@ folder, a run skips the stages that are up to date and so resumes where it stopp
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimbook import layouts
 from claimbook.errors import JobError, MissingInputError, NoDataError
 from claimbook.operators import consolidation, integrity, loading, market, summaries, trends, validation
-from claimbook.operators.balances import latest_balances
+from claimbook.operators.balances import latest_balances, level_totals
 from claimbook.operators.portal import LATEST_ARCHIVES
 from claimbook.operators.register import first_listings
 from claimbook.plans.archives import record_skipped
@@ -32,17 +32,6 @@ log = logging.getLogger(__name__)
 
 PHASES = ("extraction", "warehouse", "both")
 
-# The reports written after every load, each a function of the facts and the dimension.
-WAREHOUSE_REPORTS = {
-    "integrity": integrity.integrity_report,
-    "summary": lambda facts, _: integrity.scope_summary(facts),
-    "account_levels": lambda facts, _: integrity.level_distribution(facts),
-    "growth": trends.top_growth,
-    "state_totals": market.top_states,
-    "state_averages": market.state_averages,
-    "above_market": market.above_market,
-}
-
 
 def etl_full_run(
     spark: SparkSession,
@@ -76,8 +65,8 @@ def warehouse_build(spark: SparkSession, data_dir: Folders, output_dir: str | No
     token = input_token(spark, data_dir, "register_rows", "staged_expenses")
     outputs = Outputs(spark, output_dir)
     _load_warehouse(outputs, register, staged, token)
-    _write_reports(outputs, WAREHOUSE_REPORTS)
-    return integrity.load_summary(*(table.read() for table in _warehouse(outputs)))
+    _write_reports(outputs)
+    return integrity.load_summary(outputs.table("level_totals").read(), outputs.table("dim_operators").read())
 
 
 def full_refresh(
@@ -110,9 +99,9 @@ def full_refresh(
             raise MissingInputError(f"{outputs.folder} has no consolidated lines and register; extract first.")
         staged = validation.as_staged(consolidated.read())
         _load_warehouse(outputs, register.read(), staged, _state_of(consolidated, register))
-        _write_reports(outputs, WAREHOUSE_REPORTS | {"market_statistics": market.statistics})
-    facts, dimension = (table.read() for table in _warehouse(outputs))
-    return market.state_totals(latest_balances(facts), dimension).select(*columns)
+        _write_reports(outputs)
+    totals, dimension = outputs.table("level_totals").read(), outputs.table("dim_operators").read()
+    return market.state_totals(latest_balances(totals), dimension).select(*columns)
 
 
 def _extract(data_dir: Folders, outputs: Outputs, count: int | None) -> None:
@@ -166,13 +155,24 @@ def _load_warehouse(outputs: Outputs, register: DataFrame, staged: DataFrame, to
     _update(facts, token, lambda: loading.with_fact_ids(loading.loadable_facts(staged, dimension.read())))
 
 
-def _write_reports(outputs: Outputs, reports: Mapping[str, Callable]) -> None:
-    tables = _warehouse(outputs)
-    token, (facts, dimension) = _state_of(*tables), (table.read() for table in tables)
-    writes = [
-        partial(_update, outputs.table(f"reports/{name}"), token, partial(report, facts, dimension))
-        for name, report in reports.items()
-    ]
+def _write_reports(outputs: Outputs) -> None:
+    """Write the checks and reports side by side, from totals that are summed once for all of them."""
+    fact_table, dimension_table = _warehouse(outputs)
+    facts, dimension, token = fact_table.read(), dimension_table.read(), _state_of(fact_table, dimension_table)
+    totals_table = outputs.table("level_totals")
+    _update(totals_table, token, lambda: level_totals(facts))
+    totals = totals_table.read()
+    reports = {
+        "integrity": lambda: integrity.integrity_report(totals, dimension),
+        "summary": lambda: integrity.scope_summary(totals),
+        "account_levels": lambda: integrity.level_distribution(facts),
+        "growth": lambda: trends.top_growth(totals, dimension),
+        "state_totals": lambda: market.top_states(totals, dimension),
+        "state_averages": lambda: market.state_averages(totals, dimension),
+        "above_market": lambda: market.above_market(totals, dimension),
+        "market_statistics": lambda: market.statistics(totals, dimension),
+    }
+    writes = [partial(_update, outputs.table(f"reports/{name}"), token, report) for name, report in reports.items()]
     run_together(outputs.spark, *writes)
 
 

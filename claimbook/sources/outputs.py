@@ -10,7 +10,7 @@ from claimbook.workspace import application_folder
 
 # How each table is kept. Any other name is a report: Parquet with the columns it is given.
 STORAGE = {
-    "downloads": {"schema": layouts.DOWNLOADS},
+    "downloads": {"schema": layouts.DOWNLOADS, "large_rows": True},
     "archive_ledger": {"schema": layouts.ARCHIVE_LEDGER},
     "skipped_archives": {"schema": layouts.SKIPPED_ARCHIVES},
     "ingested_lines": {"schema": layouts.INGESTED_LINES},
@@ -29,6 +29,7 @@ STORAGE = {
     "export": {"schema": layouts.EXPORT, "as_text": True},
     "dim_operators": {"schema": layouts.DIM_OPERATORS},
     "fact_expenses": {"schema": layouts.FACT_EXPENSES, "partition_by": "data_trimestre"},
+    "level_totals": {"schema": layouts.LEVEL_TOTALS},
     "merged_balances": {"schema": layouts.MERGED_BALANCES},
     "state_statistics": {"schema": layouts.STATE_STATISTICS, "partition_by": "data_trimestre"},
     "operator_snapshot": {"schema": layouts.OPERATOR_SNAPSHOT},

@@ -44,6 +44,8 @@ _OWN_TEXT = TEXT_DIALECT | {
     # A compressed file is read by a single task, so none may grow large.
     "maxRecordsPerFile": 500_000,
 }
+# Parquet buffers at least 100 rows before it looks at their size, too many if each holds a whole file.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 
 class _Commit(NamedTuple):
@@ -65,6 +67,7 @@ class Table:
     schema: StructType | None = None
     partition_by: str | None = None
     as_text: bool = False
+    large_rows: bool = False
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -131,7 +134,7 @@ class Table:
         if self.as_text:
             writer.options(**_OWN_TEXT).csv(self._folder(load))
         else:
-            writer.parquet(self._folder(load))
+            writer.options(**_LARGE_ROWS if self.large_rows else {}).parquet(self._folder(load))
         for value in partitions:
             files.make_folder(self.spark, f"{self._folder(load)}/{self.partition_by}={value}")
         row_count = observation.get["rows"]
