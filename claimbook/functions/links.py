@@ -23,7 +23,7 @@ _MARKUP = (
     r"(?is)<!--.*?(?:-->|\z)"
     rf"|<(script|style){_NAME_END}{_ATTRIBUTES}>.*?(?:</\1\s*+>|\z)"
     rf"|(</?a{_NAME_END}{_ATTRIBUTES}>)"
-    rf"|<[/!]?[a-z]{_ATTRIBUTES}(?:>|\z)"
+    rf"|<[/!?]?[a-z]{_ATTRIBUTES}(?:>|\z)"
 )
 
 # An anchor's opening tag, and that tag with the text up to the next anchor tag.

@@ -77,7 +77,7 @@ def shortest_depths(edges: DataFrame, roots: DataFrame, block_size: int = EDGES_
         open_edges = lookup(edges, final, "target", "left_anti")
 
 
-def _contract(block: list[tuple[str, str]]) -> dict[str, str]:
+def _link_to_lowest(block: list[tuple[str, str]]) -> dict[str, str]:
     """Map every node of the block to the lowest one that the block connects it with."""
     parents = {}
 
@@ -123,7 +123,7 @@ def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) ->
     """Every connected node but the lowest of its component, with that lowest one: (node, component)."""
     edges = edges.select("source", "target")
     while True:
-        stars = materialize(_per_block(edges, _contract, layout(source=TEXT, target=TEXT), block_size))
+        stars = materialize(_per_block(edges, _link_to_lowest, layout(source=TEXT, target=TEXT), block_size))
         if _are_stars(stars):
             return stars.toDF("node", "component")
         edges = _rewire(materialize(_rewire(stars, higher=True)), higher=False)

@@ -32,6 +32,8 @@ TEXT_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left at its default, this makes the reader drop a NUL next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

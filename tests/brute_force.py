@@ -31,7 +31,8 @@ class _Anchors(HTMLParser):
         self.is_open &= tag != "a"
 
     def handle_data(self, data):
-        if self.is_open:
+        is_script = self.cdata_elem is not None
+        if self.is_open and not is_script:
             self.found[-1]["text"] += data
 
 
