@@ -114,6 +114,7 @@ def _with_market_total(balances: DataFrame) -> DataFrame:
 
 def above_market(facts: DataFrame, dimension: DataFrame, min_quarters: int = 2) -> DataFrame:
     """The known operators that were above the market's mean on at least ``min_quarters`` dates."""
+    # The final join implies this filter for one branch. With it in both, they share one scan of the facts.
     compared = _with_market_total(operator_balances(facts).where(F.isnotnull("reg_ans")))
     counts = compared.groupBy("reg_ans").agg(F.count_if("is_above").cast("int").alias("quarters_above_avg"))
     frequent = counts.where(F.col("quarters_above_avg") >= min_quarters)

@@ -38,6 +38,12 @@ def write_split(enriched: DataFrame, outputs: Outputs, token: str = "", append:
     log.info("%d rows are clean and %d quarantined", *counts)
 
 
+def read_split(outputs: Outputs) -> DataFrame:
+    """The rows of ``clean`` and ``quarantine`` together; ``is_valid`` marks those of the first."""
+    clean = outputs.table("clean").read().withColumns({"validation_errors": F.lit(""), "is_valid": F.lit(True)})
+    return clean.unionByName(outputs.table("quarantine").read().withColumn("is_valid", F.lit(False)))
+
+
 def write_export(summary: DataFrame, outputs: Outputs, token: str = "") -> None:
     """Write the summary to ``export`` as text with two decimals, largest total first."""
     largest_first = summary.orderBy(F.desc("valor_total"), *summaries.EXPORT_KEYS)
@@ -73,9 +79,7 @@ def expense_validate_split(spark: SparkSession, data_dir: Folders, output_dir: s
     """
     outputs = Outputs(spark, output_dir)
     write_split(_enriched(spark, data_dir), outputs)
-    clean = outputs.table("clean").read().withColumn("validation_errors", F.lit(""))
-    rows = clean.unionByName(outputs.table("quarantine").read())
-    return rows.withColumn("is_valid", F.col("validation_errors") == "")
+    return read_split(outputs)
 
 
 def expense_export_summary(
@@ -111,23 +115,26 @@ def quarantine_replay(spark: SparkSession, data_dir: Folders, output_dir: str |
     """Mend the quarantined rows from the dimension, and move those that now pass to ``clean``.
 
     Works on the quarantine in the output folder; without one, the input's batch is split first. The
-    outcome is stored in ``replayed`` before either table changes. A restart applies that same
-    outcome, so no row is released twice or lost in between.
+    outcome is stored in ``replayed`` before either table changes, so a restart can complete a move
+    that stopped halfway, and no row is lost or released twice.
     """
+    dimension = read_input(spark, data_dir, "dim_operators")
+    dimension_token = input_token(spark, data_dir, "dim_operators")
     outputs = Outputs(spark, output_dir)
     clean, quarantine, replayed = map(outputs.table, ("clean", "quarantine", "replayed"))
-    finished = "replayed-" + input_token(spark, data_dir, "dim_operators")
+
+    def complete_move() -> None:
+        if quarantine.holds(replayed.version()):
+            clean.append(replayed.read().where(F.col("released")), replayed.version())
+
     if not (clean.exists() and quarantine.exists()):
         write_split(_enriched(spark, data_dir), outputs)
-    if not quarantine.ends_with(finished):
-        token = f"replay-of-{quarantine.version()}"
-        if not replayed.holds(token):
-            dimension = read_input(spark, data_dir, "dim_operators")
-            replayed.replace(validation.replay(quarantine.read(), dimension), token)
-        rows = replayed.read().withColumnRenamed("new_errors", "validation_errors")
-        released = clean.append(rows.where(F.col("released")), token)
-        remaining = quarantine.replace(rows.where(~F.col("released")), finished)
-        log.info("Released %d rows; %d stay in quarantine", released, remaining)
+    complete_move()
+    if not (replayed.holds(dimension_token) and quarantine.ends_with(replayed.version())):
+        replayed.replace(validation.replay(quarantine.read(), dimension), dimension_token)
+        failing = replayed.read().where(~F.col("released")).withColumnRenamed("new_errors", "validation_errors")
+        quarantine.replace(failing, replayed.version())
+        complete_move()
     return replayed.read().drop("uf", "modalidade")
 
 

@@ -121,8 +121,12 @@ def _extract(data_dir: Folders, outputs: Outputs, count: int | None) -> None:
     enriched, clean, summary = map(outputs.table, ("enriched", "clean", "operator_summary"))
     staged = validation.as_staged(consolidated.read())
     _update(enriched, token, lambda: validation.enrich(staged, first_listings(register.read())))
-    if not (_is_done(clean, token) and _is_done(outputs.table("quarantine"), token)):
+    if not (outputs.has_finished(f"split-{token}") and _is_done(clean, token)):
         write_split(enriched.read(), outputs, token)
+        outputs.finish(f"split-{token}")
+
+    # The export follows the clean table itself, which a replay of the quarantine may have added to.
+    token = _state_of(clean)
     _update(summary, token, lambda: summaries.export_summary(clean.read()))
     if not _is_done(outputs.table("export"), token):
         write_export(summary.read(), outputs, token)

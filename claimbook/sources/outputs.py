@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimbook import layouts
+from claimbook import files, layouts
 from claimbook.sources.tables import Table
 from claimbook.workspace import application_folder
 
@@ -52,3 +52,11 @@ class Outputs:
         table = self.table(name) if name in STORAGE else self.table(name, schema=rows.schema)
         table.replace(rows)
         return table.read()
+
+    def finish(self, step: str) -> None:
+        """Note that a step which writes several tables has written them all."""
+        files.touch(self.spark, f"{self.folder}/_finished/{step}")
+
+    def has_finished(self, step: str) -> bool:
+        """Whether ``finish`` was called for this step, in this run or an earlier one."""
+        return files.exists(self.spark, f"{self.folder}/_finished/{step}")

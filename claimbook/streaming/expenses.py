@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimbook import files
 from claimbook.functions.accounts import is_claims_title
 from claimbook.functions.amounts import parse_ptbr_amount, total
 from claimbook.functions.dates import iso_date, quarter_start
@@ -11,7 +10,7 @@ from claimbook.operators import consolidation, validation
 from claimbook.operators.columns import named
 from claimbook.operators.joins import lookup
 from claimbook.operators.register import first_listings
-from claimbook.plans.batches import write_split
+from claimbook.plans.batches import read_split, write_split
 from claimbook.sources.inputs import Folders, read_input, stream_input
 from claimbook.sources.outputs import Outputs
 from claimbook.streaming.batches import drain
@@ -58,22 +57,16 @@ def stream_quality_gate(
     outputs = Outputs(spark, output_dir)
     register = outputs.table("gate_register")
 
-    def finished_marker() -> str:
-        return f"{register.path}/_finished/{register.version()}"
-
     def route(rows: DataFrame, token: str) -> None:
         write_split(validation.enrich(rows, register.read()), outputs, token, append=True)
 
-    if not register.exists() or files.exists(spark, finished_marker()):
+    if not register.exists() or outputs.has_finished(f"gate-{register.version()}"):
         register.replace(first_listings(read_input(spark, data_dir, "register_rows")))
     drain(staged, outputs, "quality-gate", route)
-    files.touch(spark, finished_marker())
+    outputs.finish(f"gate-{register.version()}")
 
-    clean, quarantine = (
-        outputs.table(name).read().withColumn("destination", F.lit(name)) for name in ("clean", "quarantine")
-    )
-    written = clean.withColumn("validation_errors", F.lit("")).unionByName(quarantine)
-    routes = written.groupBy("uf", "validation_errors", "destination")
+    destination = F.when(F.col("is_valid"), "clean").otherwise("quarantine").alias("destination")
+    routes = read_split(outputs).groupBy("uf", "validation_errors", destination)
     return routes.agg(*named(row_count=F.count("*"), total=total("valor")))
 
 

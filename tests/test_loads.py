@@ -84,8 +84,9 @@ def test_restated_balances_are_written_apart(spark, tiny_dir, tmp_path):
     assert_same_rows(restated, merged.where("old_value != new_value").drop("outcome"))
 
 
-def test_a_replay_releases_each_row_once_despite_a_stop(spark, odd_dir, tmp_path):
-    with stop_before_writing("quarantine", writes_allowed=1):
+@pytest.mark.parametrize("unwritten", ["quarantine", "clean"])
+def test_a_replay_releases_each_row_once_despite_a_stop(spark, odd_dir, tmp_path, unwritten):
+    with stop_before_writing(unwritten, writes_allowed=1):
         batches.quarantine_replay(spark, odd_dir, str(tmp_path))
     for _ in range(2):
         replayed = batches.quarantine_replay(spark, odd_dir, str(tmp_path))

@@ -5,15 +5,17 @@ import gzip
 import logging
 import re
 from collections import defaultdict
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from claimbook.errors import JobError, MissingInputError, NoDataError
-from claimbook.plans import batches_sql, checks_sql, market_sql, runs, runs_sql, trends_sql
+from claimbook.plans import batches, batches_sql, checks_sql, market_sql, runs, runs_sql, trends_sql
 from claimbook.sources.outputs import Outputs
 from tests import brute_force
+from tests.odd_tables import CLAIMS, STATEMENT_HEADER, VALID_CNPJS, delimited, zipped
 from tests.support import as_arrow, assert_same_rows, duck, read_table, stop_before_writing, write_tables
 
 
@@ -83,6 +85,23 @@ def test_a_stopped_extraction_resumes_and_writes_each_table_once(spark, tiny_dir
     assert figures and all(re.fullmatch(r"\d+\.\d\d", figure) for figure in figures)
 
 
+def test_rows_released_from_quarantine_reach_the_next_export(spark, tmp_path):
+    # The company and its tax id are made up.
+    statement = delimited([STATEMENT_HEADER, ["2025-01-01", "7", "41", CLAIMS, "0", "5,00"]])
+    data_dir = write_tables(
+        tmp_path,
+        statement_archives=[("1T.zip", datetime(2025, 5, 1), zipped({"data.csv": statement}))],
+        register_files=[],
+        dim_operators=[("7", VALID_CNPJS[0], "ALFA")],
+    )
+    output_dir = str(tmp_path / "out")
+    assert runs.etl_full_run(spark, data_dir, output_dir, all_archives=True).isEmpty()
+    batches.quarantine_replay(spark, data_dir, output_dir)
+    summary = runs.etl_full_run(spark, data_dir, output_dir, all_archives=True)
+    assert_same_rows(summary.select("razao_social", "valor_total"), [("ALFA", Decimal("5.00"))])
+    assert Outputs(spark, output_dir).table("quarantine").read().isEmpty()
+
+
 def test_a_strict_extraction_fails_without_data(spark, empty_dir):
     with pytest.raises(NoDataError, match="No archive could be fetched"):
         runs.etl_full_run(spark, empty_dir, strict=True)
