@@ -42,7 +42,7 @@ def _locate(spark: SparkSession, data_dir: Folders, name: str) -> str | Table:
         written = Outputs(spark, folder).table(name, schema=_SCHEMAS[name])
         if written.exists():
             return written
-        if name in RAW_FILES and files.exists(spark, written.path):
+        if name in RAW_FILES and files.exists(spark, written.path) and not written.was_begun():
             return written.path
     raise MissingInputError(f"The input table {name} is missing from {data_dir}.")
 

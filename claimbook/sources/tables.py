@@ -75,6 +75,10 @@ class Table:
         """Whether any write has completed."""
         return bool(self._commits())
 
+    def was_begun(self) -> bool:
+        """Whether any write has started, which tells the folder from one of delivered files."""
+        return files.exists(self.spark, f"{self.path}/_commits")
+
     def holds(self, token: str) -> bool:
         """Whether the write with this token is part of the current content."""
         return any(commit.token == token for commit in self._current_commits())
@@ -130,6 +134,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, token: str, partitions: Iterable[str] = ()) -> int:
         earlier_writes = len(self._commits())
+        files.make_folder(self.spark, f"{self.path}/_commits")
         load = f"{earlier_writes + 1:06d}-{uuid.uuid4().hex[:8]}"
         rows, observation = observed(rows.to(self.schema) if self.schema else rows, rows=F.count("*"))
         writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write

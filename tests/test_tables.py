@@ -7,9 +7,12 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
-from claimbook.errors import JobError
+from claimbook import files
+from claimbook.errors import JobError, MissingInputError
 from claimbook.layouts import LONG, layout
+from claimbook.plans.batches import staged_text_roundtrip
 from claimbook.plans.loads import expense_fact_load
+from claimbook.sources.inputs import read_input
 from claimbook.sources.tables import Table
 from claimbook.workspace import materialize, shared_folder
 from tests.odd_tables import delimited
@@ -72,6 +75,14 @@ def test_a_batch_may_come_as_plain_text_files_with_any_header(spark, tmp_path):
     assert sorted(row.vl_saldo_final for row in facts.collect()) == [Decimal("1.50"), Decimal("2.50")]
 
 
+def test_an_unfinished_write_is_not_mistaken_for_delivered_files(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "touch", Mock(side_effect=OSError("no marker")))
+    with pytest.raises(OSError, match="no marker"):
+        staged_text_roundtrip(spark, tiny_dir, str(tmp_path))
+    with pytest.raises(MissingInputError):
+        read_input(spark, str(tmp_path), "staged_expenses")
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     paths = materialize(spark.range(3)).inputFiles()
     assert paths and all(spark.conf.get("spark.checkpoint.dir") in path for path in paths)
