@@ -43,6 +43,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name in the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}.")
+
+
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new random name in ``parent``. It alone is removed when the application ends."""
     scratch = f"{parent}/scratch-{uuid.uuid4().hex}"

@@ -25,8 +25,13 @@ from claimbook.workspace import materialize, materialize_measuring
 EDGES_PER_BLOCK = 200_000
 
 
+def _by_source(edges: DataFrame) -> DataFrame:
+    """Bring the edges of neighbouring sources together. A hub's edges are spread over several tasks."""
+    return edges.repartitionByRange("source", "target").sortWithinPartitions("source")
+
+
 def _per_block(edges: DataFrame, solve: Callable, schema: StructType, block_size: int) -> DataFrame:
-    """Cut the edges into blocks by source and emit the key-value pairs that ``solve`` finds in each."""
+    """Cut each task's edges into blocks and emit the key-value pairs that ``solve`` finds in each."""
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,8 +40,7 @@ def _per_block(edges: DataFrame, solve: Callable, schema: StructType, block_size
             found = solve(block)
             yield pa.record_batch([list(found), list(found.values())], schema=arrow_schema)
 
-    in_order = edges.repartitionByRange("source", "target").sortWithinPartitions("source")
-    return in_order.mapInArrow(run, schema)
+    return edges.mapInArrow(run, schema)
 
 
 def _walk(block: list[tuple[str, str, int | None]]) -> dict[str, int]:
@@ -61,7 +65,7 @@ def shortest_depths(edges: DataFrame, roots: DataFrame, block_size: int = EDGES_
     known = roots.select("node", F.lit(0).alias("depth"))
     while True:
         seeded = lookup(open_edges, known.withColumnRenamed("node", "source"), "source")
-        reached = _per_block(seeded, _walk, layout(node=TEXT, found=INT), block_size)
+        reached = _per_block(_by_source(seeded), _walk, layout(node=TEXT, found=INT), block_size)
         merged, found = materialize_measuring(
             known.unionByName(reached, allowMissingColumns=True)
             .groupBy("node")
@@ -121,9 +125,12 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
     """Every connected node but the lowest of its component, with that lowest one: (node, component)."""
-    edges = edges.select("source", "target")
+    node = edges.schema["source"].dataType
     while True:
-        stars = materialize(_per_block(edges, _link_to_lowest, layout(source=TEXT, target=TEXT), block_size))
-        if _are_stars(stars):
+        edges, found = materialize_measuring(edges.select("source", "target"), edges=F.count("*"))
+        is_one_block = found["edges"] <= block_size
+        blocks = edges.coalesce(1) if is_one_block else _by_source(edges)
+        stars = materialize(_per_block(blocks, _link_to_lowest, layout(source=node, target=node), block_size))
+        if is_one_block or _are_stars(stars):
             return stars.toDF("node", "component")
         edges = _rewire(materialize(_rewire(stars, higher=True)), higher=False)

@@ -35,6 +35,15 @@ def build_session(master: str | None = None, overrides: dict[str, str] | None =
     return builder.config(map=SESSION_DEFAULTS | (overrides or {})).getOrCreate()
 
 
+def own_session(spark: SparkSession, overrides: dict[str, str]) -> SparkSession:
+    """A second session with the caller's settings and ``overrides`` on top, which the caller never sees."""
+    session = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (changed_since_start | overrides).items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,6 +1,7 @@
 """Working space in the folder that the cluster shares through ``spark.checkpoint.dir``."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from claimbook import files
 from claimbook.errors import JobError
+from claimbook.session import own_session
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +57,23 @@ def materialize_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFr
     return materialize(rows), observation.get
 
 
+def materialize_releasing(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and have Spark free this step's shuffle files as soon as it is written.
+
+    They would otherwise wait for a garbage collection, so that a job of several large steps needs
+    the executor disk of all of them at once.
+    """
+    spark, view = rows.sparkSession, f"step_{uuid.uuid4().hex}"
+    session = own_session(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    path = scratch_path(spark)
+    rows.createGlobalTempView(view)
+    try:
+        session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").write.parquet(path)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
