@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +13,14 @@ from claimbook import files
 from claimbook.errors import JobError
 from claimbook.session import own_session
 
+LARGE_STEP_SETTINGS = {
+    # Shuffle files otherwise wait for a garbage collection, so that all steps need their disk at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join skips sorting if every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session gets a temporary one if it has none."""
@@ -57,21 +67,38 @@ def materialize_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFr
     return materialize(rows), observation.get
 
 
-def materialize_releasing(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, and have Spark free this step's shuffle files as soon as it is written.
-
-    They would otherwise wait for a garbage collection, so that a job of several large steps needs
-    the executor disk of all of them at once.
-    """
+@contextmanager
+def _large_step(rows: DataFrame) -> Iterator[DataFrameWriter]:
+    """A writer for the rows under the ``LARGE_STEP_SETTINGS``, which the caller's session never sees."""
     spark, view = rows.sparkSession, f"step_{uuid.uuid4().hex}"
-    session = own_session(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
-    path = scratch_path(spark)
+    session = own_session(spark, LARGE_STEP_SETTINGS)
     rows.createGlobalTempView(view)
     try:
-        session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").write.parquet(path)
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").write
     finally:
         spark.catalog.dropGlobalTempView(view)
-    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_releasing(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for a large step: Spark frees its shuffle files as soon as it is written."""
+    path = scratch_path(rows.sparkSession)
+    with _large_step(rows) as writer:
+        writer.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize_releasing``, for rows just grouped by ``key``: joins on it will not shuffle them again.
+
+    Spark knows buckets only through its catalog, so the files are an external table for a moment.
+    """
+    spark, table = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    with _large_step(rows) as writer:
+        writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+        writer.saveAsTable(table, format="parquet", path=scratch_path(spark))
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
