@@ -9,7 +9,7 @@ crowded bucket is joined again with cuts through the part that varies. What is s
 that is tiled. Pairs exist only inside a task, which returns one partner per line.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
@@ -33,14 +33,18 @@ _RECUTS = 2
 _ROWS_PER_BATCH = 10_000
 
 
-def earliest_similar(lines: DataFrame, max_edits: int, lines_per_tile: int = LINES_PER_TILE) -> DataFrame:
+def earliest_similar(
+    lines: DataFrame, max_edits: int, min_length: int = 0, lines_per_tile: int = LINES_PER_TILE
+) -> DataFrame:
     """For each line with an earlier one within ``max_edits``, the earliest such: (line_id, source, distance).
 
-    ``lines`` (line_id, line, place) is a stored table of distinct lines with unique long ids, in
-    the order of ``place``. ``source`` is the place of the earlier line.
+    ``lines`` (line_id, digest, line, place) is a stored table of distinct lines, best bucketed by their
+    digest, with unique long ids. They go by ``place``, and ``source`` is the place of the earlier line.
+    Lines under ``min_length`` characters are similar to none.
     """
-    shared = materialize_releasing(_shared_segments(lines, max_edits))
-    entries = materialize_releasing(shared.join(lines.select("line_id", "line", "place"), "line_id"))
+    shared = materialize_releasing(_shared_segments(lines.where(F.length("line") >= min_length), max_edits))
+    located = shared.join(lines.select("line_id", "digest"), "line_id")
+    entries = materialize_releasing(located.join(lines.select("digest", "line", "place"), "digest").drop("digest"))
     is_crowded = F.col("members") * F.col("indexed_members") > lines_per_tile**2
     buckets = []
     while True:
@@ -58,44 +62,41 @@ def earliest_similar(lines: DataFrame, max_edits: int, lines_per_tile: int = LIN
     return earliest.select("line_id", "link.*")
 
 
-def _even_cuts(length: Column, max_edits: int) -> list[Column]:
-    return [(length * (segment / (max_edits + 1))).cast("int") for segment in range(max_edits + 2)]
+def _probes(max_edits: int) -> Column:
+    """The (surplus, segment, shift) by which a line looks for those that are ``surplus`` characters shorter.
 
-
-def _key(index: Column, cuts: Sequence[Column], segment: int, shift: int = 0) -> Column:
-    text = F.substring("line", cuts[segment] + shift + 1, cuts[segment + 1] - cuts[segment])
-    return F.xxhash64(index, F.lit(segment), text)
-
-
-def _probes(index: Column, cuts: Sequence[Column], surplus: int, max_edits: int) -> list[Column]:
-    """The (key, surplus, indexed) under which a line meets those that are ``surplus`` characters shorter.
-
-    Some whole segment number i has at most i edits before it and the rest after it, which bounds its shift.
+    Some whole segment number i has at most i edits before it and the rest after it, which bounds its
+    shift. Without surplus and shift, a probe is one of the line's own segments and so ``indexed``.
     """
-    return [
-        F.struct(
-            _key(index, cuts, segment, shift).alias("key"),
-            *named(surplus=F.lit(surplus), indexed=F.lit(surplus == shift == 0)),
-        )
+    probes = [
+        {"surplus": surplus, "segment": segment, "shift": shift, "indexed": surplus == shift == 0}
+        for surplus in range(max_edits + 1)
         for segment in range(max_edits + 1)
         for shift in range(-segment, segment + 1)
         if abs(surplus - shift) <= max_edits - segment
     ]
+    return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in probe.items())) for probe in probes))
+
+
+def _even_cut(length: Column, max_edits: int, segment: Column | int) -> Column:
+    return (length.cast("long") * segment / (max_edits + 1)).cast("int")
+
+
+def _key(index: Column, cut: Callable[[Column], Column]) -> Column:
+    """The bucket of the row's ``probe`` in an index whose segments start where ``cut`` says."""
+    probe = F.col("probe")
+    start, stop = cut(probe.segment), cut(probe.segment + 1)
+    return F.xxhash64(index, probe.segment, F.substring("line", start + probe.shift + 1, stop - start))
 
 
 def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
     """The entries (key, line_id, surplus, indexed) of the buckets in which a probe meets another line."""
-    length = F.col("length")
-    lines = with_evaluated(lines.select("line_id", "line"), length=F.length("line"))
-    segments = [_key(length, _even_cuts(length, max_edits), segment) for segment in range(max_edits + 1)]
-    index = lines.select("line_id", F.explode(F.array(*segments)).alias("key"))
-    owners = index.groupBy("key").agg(F.min("line_id").alias("owner"))
-    probes = [
-        probe
-        for surplus in range(max_edits + 1)
-        for probe in _probes(length - surplus, _even_cuts(length - surplus, max_edits), surplus, max_edits)
-    ]
-    hits = lookup(lines.select("line_id", F.inline(F.array(*probes))), owners, "key", "inner")
+    probes = lines.withColumn("length", F.length("line")).withColumn("probe", F.explode(_probes(max_edits)))
+    indexed_length = F.col("length") - F.col("probe.surplus")
+    key = _key(indexed_length, partial(_even_cut, indexed_length, max_edits))
+    probes = probes.select("line_id", "probe.surplus", "probe.indexed", key.alias("key"))
+    owners = probes.where("indexed").groupBy("key").agg(F.min("line_id").alias("owner"))
+    hits = lookup(probes, owners, "key", "inner")
     # A line's own segments are among its probes, so the hits name every member of a bucket but its owner.
     prober = F.struct("line_id", "surplus", "indexed")
     owner = F.struct(*named(line_id="owner", surplus=F.lit(0), indexed=F.lit(True)))
@@ -115,18 +116,16 @@ def _recut(entries: DataFrame, max_edits: int) -> DataFrame:
     compared = lookup(indexed, indexed.groupBy("key").agg(F.min("line").alias("model")), "key", "inner")
     differs = F.zip_with(F.split("line", ""), F.split("model", ""), lambda own, model: own != model)
     compared = with_evaluated(compared, varying=F.array_compact(F.transform(differs, F.when)))
-    inner_cuts = [F.get("varying", cut) for cut in _even_cuts(F.size("varying"), max_edits)[1:-1]]
-    usual = [F.coalesce(F.median(cut).cast("int"), F.lit(0)) for cut in inner_cuts]
+    starts = (_even_cut(F.size("varying"), max_edits, segment) for segment in range(1, max_edits + 1))
+    usual = [F.coalesce(F.median(F.get("varying", start)).cast("int"), F.lit(0)) for start in starts]
     layouts = compared.groupBy("key").agg(F.array(F.lit(0), *usual, F.min(F.length("line"))).alias("cuts"))
 
-    cuts = [F.col("cuts")[segment] for segment in range(max_edits + 2)]
-    probes = [
-        F.when(F.col("surplus") == surplus, F.array(*_probes(F.col("key"), cuts, surplus, max_edits)))
-        for surplus in range(max_edits + 1)
-    ]
-    probing = lookup(entries, layouts, "key", "inner").withColumn("probe", F.explode(F.coalesce(*probes)))
-    moved = {"key": F.col("probe.key"), "indexed": F.col("indexed") & F.col("probe.indexed")}
-    return probing.withColumns(moved).select("key", "line_id", "surplus", "indexed", "line", "place")
+    probes = lookup(entries, layouts, "key", "inner").withColumn("probe", F.explode(_probes(max_edits)))
+    return probes.where(F.col("probe.surplus") == F.col("surplus")).select(
+        *("line_id", "surplus", "line", "place"),
+        _key(F.col("key"), lambda segment: F.get("cuts", segment)).alias("key"),
+        (F.col("indexed") & F.col("probe.indexed")).alias("indexed"),
+    )
 
 
 def _tiled(entries: DataFrame, lines_per_tile: int) -> DataFrame:

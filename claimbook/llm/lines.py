@@ -7,7 +7,7 @@ from claimbook.llm.edit_join import LINES_PER_TILE, earliest_similar
 from claimbook.llm.frames import document_key, unused_name, whole_text, with_derived, with_looked_up
 from claimbook.operators.columns import named
 from claimbook.operators.joins import lookup
-from claimbook.workspace import materialize_releasing
+from claimbook.workspace import materialize_bucketed
 
 MAX_EDITS = 2
 MIN_NEAR_LENGTH = 20
@@ -30,24 +30,23 @@ def repeated_lines(
         "doc_id", "variant", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     occurrences = numbered.where(F.col("line").rlike(r"\S")).select(
-        "line", F.struct("doc_id", "variant", "line_no").alias("place")
+        "line", *named(digest=F.unhex(F.sha2("line", 256)), place=F.struct("doc_id", "variant", "line_no"))
     )
-    distinct = materialize_releasing(
-        occurrences.groupBy("line")
-        .agg(*named(place=F.min("place"), copies=F.count("*")))
-        .withColumn("line_id", F.monotonically_increasing_id())
+    distinct = materialize_bucketed(
+        occurrences.groupBy("digest")
+        .agg(*named(line=F.first("line"), place=F.min("place"), copies=F.count("*")))
+        .withColumn("line_id", F.monotonically_increasing_id()),
+        "digest",
     )
-    near = earliest_similar(distinct.where(F.length("line") >= min_near_length), max_edits, lines_per_tile)
+    near = earliest_similar(distinct, max_edits, min_near_length, lines_per_tile)
 
     # Only digests go back to the occurrences, so the lines are not shuffled again.
-    digest = F.unhex(F.sha2("line", 256)).alias("digest")
     sources = (
-        distinct.select("line_id", "place", "copies", digest)
-        .join(near, "line_id", "left")
+        distinct.join(near, "line_id", "left")
         .where((F.col("copies") > 1) | F.isnotnull("source"))
         .select("digest", *named(source=F.coalesce("source", "place"), distance=F.coalesce("distance", F.lit(0))))
     )
-    repeats = lookup(occurrences.select(digest, "place"), sources, "digest", "inner").where("place > source")
+    repeats = lookup(occurrences, sources, "digest", "inner").where("place > source")
     return repeats.select("place.*", *named(source_id="source.doc_id", source_line_no="source.line_no"), "distance")
 
 
