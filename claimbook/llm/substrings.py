@@ -75,7 +75,7 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, probe_passes
 
 
 def _rolling_hashes(weights: np.ndarray, stride: int, text: bytes) -> np.ndarray:
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
+    words = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, text.split())), np.uint64)
     hashes = np.correlate(words, weights) if len(words) >= len(weights) else words[:0]
     return hashes.view(np.int64)[::stride].copy()
 
@@ -108,8 +108,9 @@ def _chained(matches: DataFrame) -> DataFrame:
     return chains.groupBy(*alignment, "chain").agg(*named(start=F.min("start"), end=F.max("end"))).drop("chain")
 
 
-def _window_digests(window_words: int, text: bytes, starts: list[int]) -> list[tuple[int, bytes]]:
+def _window_digests(window_words: int, text: bytes, wanted: list[dict]) -> list[tuple[int, bytes]]:
     words = text.split()
+    starts = (part["first"] + bit for part in wanted for bit in range(64) if part["bits"] >> bit & 1)
     return [
         (start, xxhash.xxh3_128_digest(b" ".join(words[start : start + window_words])))
         for start in starts
@@ -123,16 +124,19 @@ def _windows_over_ends(texts: DataFrame, chains: DataFrame, block_words: int, wi
     That misses no repeated window. Its first occurrence holds a block within its first
     ``block_words`` words. That block is either an anchor, and so the source of a hit, or a hit itself.
     """
-    start, end = F.col("start"), F.col("end")
-    before = F.sequence(start - block_words + 1, start)
-    after = F.sequence(F.greatest(end - window_words + 1, start), end - block_words)
-    own = F.struct("doc_id", "variant", F.lit(0).alias("offset"))
-    source = F.struct(*named(doc_id="source_id", variant="source_variant"), "offset")
-    ends = chains.select(F.concat(before, after).alias("starts"), F.inline(F.array(own, source)))
+    own = F.struct("doc_id", "variant", F.lit(0).alias("shift"))
+    source = F.struct(*named(doc_id="source_id", variant="source_variant", shift="offset"))
+    # How far from a chain's start, or from its end, the windows begin that reach beyond it.
+    steps = [*range(1 - block_words, 1), *range(1 - window_words, 1 - block_words)]
+    step, start = F.col("step"), F.col("start")
+    begin = F.when(step > -block_words, start + step).otherwise(F.greatest(F.col("end") + step, start)) + F.col("shift")
     wanted = (
-        ends.withColumn("start", F.explode("starts"))
+        chains.select("start", "end", F.inline(F.array(own, source)))
+        .withColumn("step", F.explode(F.lit(steps)))
+        .groupBy(*_DOCUMENT, begin.bitwiseAND(-64).alias("first"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), begin.bitwiseAND(63))).alias("bits"))
         .groupBy(*_DOCUMENT)
-        .agg(F.collect_set(start + F.col("offset")).alias("starts"))
+        .agg(F.collect_list(F.struct("first", "bits")).alias("starts"))
     )
     digests = per_row(partial(_window_digests, window_words), _WINDOWS, F.col("text"), F.col("starts"))
     return lookup(texts, wanted, _DOCUMENT, "inner").withColumn("found", digests).select(*_DOCUMENT, F.inline("found"))
