@@ -35,12 +35,19 @@ def ngrams(words: Sequence, size: int) -> Iterator[tuple]:
     return zip(*(words[offset:] for offset in range(size)))
 
 
+def _argument(value: pa.Scalar):
+    return value.values.to_numpy() if isinstance(value, pa.ListScalar) else value.as_py()
+
+
 def per_row(function: Callable, returns: DataType, *arguments: Column) -> Column:
-    """Call a small Python function on each row of Arrow batches, holding few of them as Python objects."""
+    """Call a small Python function on each row of Arrow batches, holding few of them as Python objects.
+
+    Arrays must hold numbers and not be null. They arrive as numpy arrays.
+    """
     arrow_type = to_arrow_type(returns)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        results = (function(*(value.as_py() for value in row)) for row in zip(*columns))
+        results = (function(*map(_argument, row)) for row in zip(*columns))
         parts = range(len(columns[0]) // _ROWS_AS_OBJECTS + 1)
         return pa.concat_arrays([pa.array(list(islice(results, _ROWS_AS_OBJECTS)), arrow_type) for _ in parts])
 

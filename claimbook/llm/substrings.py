@@ -14,9 +14,7 @@ Only hashes and positions are shuffled in these steps. Blocks are compared by 64
 accidental match cannot make a repeat, and extensions by 128.
 """
 
-import re
 from functools import partial, reduce
-from itertools import compress
 
 import numpy as np
 import xxhash
@@ -35,8 +33,8 @@ PROBE_PASSES = 3
 
 _DOCUMENT = ["doc_id", "variant"]
 _PLACE = [*_DOCUMENT, "start"]
-_WORD_AND_SPACE = re.compile(rb"\S+\s*")
-_WINDOWS = ArrayType(layout(start=INT, hash=BYTES))
+_IS_WORD_BYTE = bytes(not bytes([byte]).isspace() for byte in range(256))
+_WINDOWS = layout(start=ArrayType(INT), hash=ArrayType(LONG), second_hash=ArrayType(LONG))
 _CUT = layout(n_words=LONG, n_removed=LONG, text=BYTES)
 
 
@@ -66,7 +64,7 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, probe_passes
 
     chains = materialize_releasing(_chained(reduce(DataFrame.union, hits)))
     windows = materialize_releasing(_windows_over_ends(texts, chains, block_words, window_words))
-    firsts = windows.groupBy("hash").agg(*named(source=F.min(F.struct(*_PLACE)), copies=F.count("*")))
+    firsts = windows.groupBy("hash", "second_hash").agg(*named(source=F.min(F.struct(*_PLACE)), copies=F.count("*")))
     extensions = _later_copies(windows, firsts.where("copies > 1").drop("copies"), window_words)
     repeats = _chained(chains.where(F.col("end") - F.col("start") >= window_words).unionByName(extensions))
     return materialize_releasing(
@@ -74,23 +72,31 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, probe_passes
     )
 
 
+def _word_hashes(text: bytes) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, text.split())), np.uint64)
+
+
+def _weights(count: int) -> np.ndarray:
+    """Fixed odd random numbers. The hash of a run of words is the weighted sum of the words' hashes."""
+    return np.array([xxhash.xxh3_64_intdigest(b"", seed) | 1 for seed in range(count)], np.uint64)
+
+
 def _rolling_hashes(weights: np.ndarray, stride: int, text: bytes) -> np.ndarray:
-    words = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, text.split())), np.uint64)
+    words = _word_hashes(text)
     hashes = np.correlate(words, weights) if len(words) >= len(weights) else words[:0]
-    return hashes.view(np.int64)[::stride].copy()
+    return np.ascontiguousarray(hashes.view(np.int64)[::stride])
 
 
 def _hashed_blocks(texts: DataFrame, block_words: int, stride: int) -> DataFrame:
     """The place and ``hash`` of the block that starts at every ``stride``-th word."""
-    weights = np.array([xxhash.xxh3_64_intdigest(b"", seed) | 1 for seed in range(block_words)], np.uint64)
-    hashes = per_row(partial(_rolling_hashes, weights, stride), ArrayType(LONG), F.col("text"))
+    hashes = per_row(partial(_rolling_hashes, _weights(block_words), stride), ArrayType(LONG), F.col("text"))
     blocks = texts.withColumn("hashes", hashes).select(*_DOCUMENT, F.posexplode("hashes").alias("start", "hash"))
     return blocks.withColumn("start", F.col("start") * stride)
 
 
 def _later_copies(pieces: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
     """Match hashed pieces with the earlier ``source`` of their hash, which starts ``offset`` words further on."""
-    found = lookup(pieces, firsts, "hash", "inner").where(F.struct(*_PLACE) > F.col("source"))
+    found = lookup(pieces, firsts, firsts.drop("source").columns, "inner").where(F.struct(*_PLACE) > F.col("source"))
     return found.select(
         *_PLACE,
         *named(end=F.col("start") + length, offset=F.col("source.start") - F.col("start")),
@@ -108,18 +114,18 @@ def _chained(matches: DataFrame) -> DataFrame:
     return chains.groupBy(*alignment, "chain").agg(*named(start=F.min("start"), end=F.max("end"))).drop("chain")
 
 
-def _window_digests(window_words: int, text: bytes, wanted: list[dict]) -> list[tuple[int, bytes]]:
-    words = text.split()
-    starts = (part["first"] + bit for part in wanted for bit in range(64) if part["bits"] >> bit & 1)
-    return [
-        (start, xxhash.xxh3_128_digest(b" ".join(words[start : start + window_words])))
-        for start in starts
-        if 0 <= start <= len(words) - window_words
-    ]
+def _window_hashes(weights: np.ndarray, text: bytes, firsts: np.ndarray, bitmaps: np.ndarray) -> tuple:
+    """The starts that the bitmaps mark, and two independent hashes of the window at each."""
+    words, window_words = _word_hashes(text), len(weights)
+    bitmap_no, bit = np.nonzero(bitmaps[:, None] >> np.arange(64) & 1)
+    starts = firsts[bitmap_no] + bit.astype(np.int32)
+    starts = starts[(starts >= 0) & (starts <= len(words) - window_words)]
+    hashes = words[starts[:, None] + np.arange(window_words)] @ weights
+    return starts, *np.ascontiguousarray(hashes.view(np.int64).T)
 
 
 def _windows_over_ends(texts: DataFrame, chains: DataFrame, block_words: int, window_words: int) -> DataFrame:
-    """The place and ``hash`` of every window that extends a hit beyond its chain, in both texts.
+    """The place and hashes of every window that extends a hit beyond its chain, in both texts.
 
     That misses no repeated window. Its first occurrence holds a block within its first
     ``block_words`` words. That block is either an anchor, and so the source of a hit, or a hit itself.
@@ -136,21 +142,24 @@ def _windows_over_ends(texts: DataFrame, chains: DataFrame, block_words: int, wi
         .groupBy(*_DOCUMENT, begin.bitwiseAND(-64).alias("first"))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), begin.bitwiseAND(63))).alias("bits"))
         .groupBy(*_DOCUMENT)
-        .agg(F.collect_list(F.struct("first", "bits")).alias("starts"))
+        .agg(F.collect_list(F.struct("first", "bits")).alias("marks"))
     )
-    digests = per_row(partial(_window_digests, window_words), _WINDOWS, F.col("text"), F.col("starts"))
-    return lookup(texts, wanted, _DOCUMENT, "inner").withColumn("found", digests).select(*_DOCUMENT, F.inline("found"))
+    hash_windows = partial(_window_hashes, _weights(2 * window_words).reshape(-1, 2))
+    found = per_row(hash_windows, _WINDOWS, *map(F.col, ("text", "marks.first", "marks.bits")))
+    hashed = lookup(texts, wanted, _DOCUMENT, "inner").withColumn("found", found).select(*_DOCUMENT, "found.*")
+    return hashed.select(*_DOCUMENT, F.inline(F.arrays_zip(*_WINDOWS.names)))
 
 
-def _cut(text: bytes, repeats: list[dict] | None) -> tuple[int, int, bytes | None]:
-    if not repeats:
+def _cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, bytes | None]:
+    if not starts.size:
         return len(text.split()), 0, None
-    words = _WORD_AND_SPACE.findall(text)
-    is_kept = np.ones(len(words), bool)
-    for repeat in repeats:
-        is_kept[repeat["start"] : repeat["end"]] = False
-    indent = text[: len(text) - len(text.lstrip())]
-    return len(words), len(words) - is_kept.sum(), indent + b"".join(compress(words, is_kept.tolist()))
+    in_word = np.frombuffer(b"\0" + text.translate(_IS_WORD_BYTE), np.uint8)
+    offsets = np.append(np.flatnonzero(in_word[1:] > in_word[:-1]), len(text))
+    ends = np.maximum.accumulate(ends)
+    gaps = np.flatnonzero(starts[1:] > ends[:-1])
+    starts, ends = starts[np.append(0, gaps + 1)], ends[np.append(gaps, -1)]
+    kept = map(slice, [0, *offsets[ends]], [*offsets[starts], len(text)])
+    return len(offsets) - 1, (ends - starts).sum(), b"".join(text[part] for part in kept)
 
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -165,4 +174,4 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     def result(cut: Column) -> dict[str, Column]:
         return {"text": F.coalesce(cut.text.cast("string"), "text"), "n_words": cut.n_words, "n_removed": cut.n_removed}
 
-    return with_derived(marked, per_row(_cut, _CUT, text_bytes(), F.col("repeats")), result)
+    return with_derived(marked, per_row(_cut, _CUT, text_bytes(), F.col("repeats.start"), F.col("repeats.end")), result)
