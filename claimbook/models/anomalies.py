@@ -19,8 +19,8 @@ from claimbook.workspace import materialize
 
 # Each signal, with the least spread assumed for it, since most filings do not move it at all.
 MIN_SPREADS = {"spend": 0.05, "account_mix": 0.02, "reversals": 0.01, "line_count": 0.1, "parent_gap": 0.02}
-# A modality with fewer filings in a quarter is compared with the whole market instead.
-MIN_PEERS = 20
+# In a modality's norm, the whole market weighs as much as this many of the modality's own filings.
+MARKET_WEIGHT = 20
 REVIEW_SCORE = 6.0
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
@@ -78,14 +78,20 @@ def _norms(signals: DataFrame) -> DataFrame:
     centres = rows.groupBy(*keys).agg(
         F.count("*").alias("filings"), *(coarse_median(name).alias(f"{name}_centre") for name in MIN_SPREADS)
     )
-    centres = centres.where(F.isnull("peers") | (F.col("filings") >= MIN_PEERS))
 
     def norm(name: str) -> Column:
         centre = F.col(f"{name}_centre")
         spread = F.greatest(coarse_median(F.abs(F.col(name) - centre)) * MAD_TO_SIGMA, F.lit(MIN_SPREADS[name]))
         return F.struct(*named(centre=F.first(centre), spread=spread)).alias(name)
 
-    return lookup(rows, centres, keys, "inner").groupBy(*keys).agg(F.struct(*map(norm, MIN_SPREADS)).alias("norm"))
+    groups = lookup(rows, centres, keys, "inner").groupBy(*keys)
+    return groups.agg(F.struct(F.first("filings").alias("filings"), *map(norm, MIN_SPREADS)).alias("norm"))
+
+
+def _blended(signal: str, figure: str) -> Column:
+    """A figure of the peers' norm, drawn towards the market's the more, the fewer peers there are."""
+    own, market = F.col(f"norm.{signal}.{figure}"), F.col(f"market_norm.{signal}.{figure}")
+    return market + (own - market) * F.col("norm.filings") / (F.col("norm.filings") + MARKET_WEIGHT)
 
 
 def score_filings(facts: DataFrame, dimension: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
@@ -95,11 +101,10 @@ def score_filings(facts: DataFrame, dimension: DataFrame, review_score: float =
     norms = materialize(_norms(signals))
     market = norms.where(F.isnull("peers")).select("quarter_start", F.col("norm").alias("market_norm"))
     rows = lookup(signals, norms.withColumnRenamed("peers", "modalidade"), ["quarter_start", "modalidade"])
-    rows = lookup(rows, market, "quarter_start").withColumn("norm", F.coalesce("norm", "market_norm"))
+    rows = lookup(rows, market, "quarter_start")
 
     deviations = {
-        f"{name}_z": (F.col(name) - F.col(f"norm.{name}.centre")) / F.col(f"norm.{name}.spread")
-        for name in MIN_SPREADS
+        f"{name}_z": (F.col(name) - _blended(name, "centre")) / _blended(name, "spread") for name in MIN_SPREADS
     }
     sizes = {name: or_zero(F.abs(f"{name}_z")) for name in MIN_SPREADS}
     score = F.sqrt(sum(size * size for size in sizes.values()))

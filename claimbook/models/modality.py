@@ -5,14 +5,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.errors import JobError
-from claimbook.models.profiles import expense_profiles, with_features
+from claimbook.models.profiles import expense_profiles, index_of, with_features
 from claimbook.operators.columns import named
+from claimbook.operators.joins import lookup
 from claimbook.workspace import materialize, scratch_path
 
 # Operators whose id ends in one of these digits are held out, so that accuracy can be measured.
 HELD_OUT_ENDINGS = ("0", "5")
-MAX_MODALITIES = 1000
 
 
 def classify(facts: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -23,22 +22,17 @@ def classify(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     operators = materialize(operators.withColumn("data_split", split))
     is_train, columns = F.col("data_split") == "train", ["reg_ans", "modalidade", "data_split"]
 
-    labels = operators.where(is_train).select("modalidade").distinct().take(MAX_MODALITIES + 1)
-    if len(labels) > MAX_MODALITIES:
-        raise JobError(f"The dimension has over {MAX_MODALITIES} modalities; is that column misplaced?")
-    modalities = F.lit(sorted(row["modalidade"] for row in labels)).cast("array<string>")
-    if len(labels) < 2:
-        only = F.get(modalities, 0)
-        return operators.select(*columns, *named(predicted=only, confidence=F.when(only.isNotNull(), 1.0)))
-
-    operators = with_features(operators)
-    train = operators.where(is_train).withColumn("label", F.array_position(modalities, F.col("modalidade")) - 1)
-    scored = _fit(train).transform(operators)
-    return scored.select(
-        *columns,
-        F.get(modalities, F.col("prediction").cast("int")).alias("predicted"),
-        F.round(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence"),
-    )
+    labels, count = index_of(operators.where(is_train).select("modalidade"))
+    if count < 2:
+        certainty = F.lit(1.0 if count else None).cast("double")
+        scored = operators.select(*columns, *named(index=F.lit(0), confidence=certainty))
+    else:
+        operators = with_features(operators)
+        train = lookup(operators.where(is_train), labels, "modalidade", "inner").withColumnRenamed("index", "label")
+        certainty = F.round(F.array_max(vector_to_array(F.col("probability"))), 6)
+        scored = _fit(train).transform(operators)
+        scored = scored.select(*columns, *named(index=F.col("prediction").cast("int"), confidence=certainty))
+    return lookup(scored, labels.toDF("predicted", "index"), "index").select(*columns, "predicted", "confidence")
 
 
 def _fit(train: DataFrame) -> LogisticRegressionModel:

@@ -1,16 +1,17 @@
 """An operator's expense profile: how its positive leaf balances divide among account groups."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.accounts import account_group
 from claimbook.functions.amounts import ratio, total
+from claimbook.layouts import layout
 from claimbook.operators.balances import leaves
 from claimbook.operators.columns import named
-
-# The most widely used groups get a feature each; any others share one more.
-MAX_GROUP_FEATURES = 256
+from claimbook.operators.joins import lookup
+from claimbook.operators.ranking import with_row_number
+from claimbook.workspace import materialize, materialize_measuring
 
 
 def expense_profiles(facts: DataFrame) -> DataFrame:
@@ -26,12 +27,28 @@ def expense_profiles(facts: DataFrame) -> DataFrame:
     )
 
 
+def index_of(values: DataFrame) -> tuple[DataFrame, int]:
+    """Number the distinct values of a single column from 0 in the column ``index``, and count them."""
+    numbered = with_row_number(values.distinct(), "index", [], *values.columns)
+    indexed, found = materialize_measuring(
+        numbered.select(*values.columns, (F.col("index") - 1).cast("int").alias("index")), count=F.count("*")
+    )
+    return indexed, found["count"]
+
+
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but reads one from its stored form."""
+    stored = F.struct(*named(type=F.lit(0), size=F.lit(size), indices=entries["index"], values=entries["share"]))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), layout(vector=VectorUDT()))["vector"]
+
+
 def with_features(profiles: DataFrame) -> DataFrame:
-    """Add the profiles' shares as the vector ``features``."""
-    usage = profiles.select(F.explode(F.map_keys("shares")).alias("group")).groupBy("group").count()
-    common = [row["group"] for row in usage.orderBy(F.desc("count"), "group").take(MAX_GROUP_FEATURES)]
-    groups, zero = F.lit(common).cast("array<string>"), F.lit(0.0)
-    shares = F.transform(groups, lambda group: F.coalesce(F.try_element_at("shares", group), zero))
-    others = F.map_values(F.map_filter("shares", lambda group, _: ~F.array_contains(groups, group)))
-    rest = F.aggregate(others, zero, lambda so_far, share: so_far + share)
-    return profiles.withColumn("features", array_to_vector(F.array_append(shares, rest)))
+    """Add the stored profiles' shares as the sparse vector ``features``, with a place for every account group."""
+    shares = profiles.select("reg_ans", F.explode("shares").alias("group", "share"))
+    groups, count = index_of(shares.select("group"))
+    indexed = lookup(shares, groups, "group", "inner").groupBy("reg_ans")
+    entries = indexed.agg(F.sort_array(F.collect_list(F.struct("index", "share"))).alias("entries"))
+    features = _sparse_vector(max(count, 1), F.coalesce("entries", F.array()))
+    # A fixed order makes the models' random starts, and so their results, repeatable.
+    featured = profiles.join(entries, "reg_ans", "left").withColumn("features", features).drop("entries")
+    return materialize(featured.sortWithinPartitions("reg_ans"))

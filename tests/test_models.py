@@ -133,6 +133,40 @@ def test_fewer_different_profiles_than_clusters(spark, accounts, sizes):
     assert_same_rows(result, [(size, 0.0) for size in sizes])
 
 
+def warehouse_of(spark, spending: dict[str, dict[int, int]], modality_of):
+    """Facts with each operator's amount by account group, and a dimension that labels them all."""
+    rows = [(key, f"{group:04d}11011", Decimal(value)) for key, own in spending.items() for group, value in own.items()]
+    return (
+        frame(spark, "fact_expenses", [(number, date(2025, 1, 1), *row) for number, row in enumerate(rows)]),
+        frame(spark, "dim_operators", [{"reg_ans": key, "modalidade": modality_of(int(key))} for key in spending]),
+    )
+
+
+def test_rare_account_groups_among_hundreds_still_tell_operators_apart(spark):
+    spending = {str(key): dict.fromkeys(range(300), 1) | {900 + key % 6: 1000} for key in range(120)}
+    facts, dimension = warehouse_of(spark, spending, lambda key: f"kind {key % 6}")
+    assert modality.held_out_accuracy(modality.classify(facts, dimension)).first().accuracy == 1
+    assert_same_rows(peers.cluster(facts).select("cluster_size", "distance"), [(20, 0.0)] * 120)
+
+
+def test_over_a_thousand_modalities_can_be_learned(spark):
+    facts, dimension = warehouse_of(spark, {f"{key}1": {key % 3: 1} for key in range(1100)}, str)
+    result = modality.classify(facts, dimension).collect()
+    assert len(result) == 1100 and all(int(row.predicted) % 3 == int(row.reg_ans) % 3 for row in result)
+
+
+def test_one_more_peer_moves_an_anomaly_score_only_a_little(spark):
+    sizes, rows = {"market": 100, "nineteen": 19, "twenty": 20}, []
+    for kind, size in sizes.items():
+        for number in range(size):
+            for year, value in ((2024, 100), (2025, 100 if kind == "market" else 300)):
+                rows.append((len(rows), date(year, 1, 1), f"{kind} {number}", "411111011", Decimal(value)))
+    operators = [{"reg_ans": key, "modalidade": key.split()[0]} for key in {row[2] for row in rows}]
+    scored = anomalies.score_filings(frame(spark, "fact_expenses", rows), frame(spark, "dim_operators", operators))
+    scores = dict(scored.groupBy("modalidade").agg(F.max("score")).collect())
+    assert 0.9 * scores["nineteen"] < scores["twenty"] < scores["nineteen"]
+
+
 def test_every_filing_gets_a_finite_anomaly_score(spark, data_dir):
     days = [(fact["reg_ans"], fact["data_trimestre"]) for fact in leaf_facts(data_dir)]
     expected = {(operator, date(day.year, day.month - (day.month - 1) % 3, 1)) for operator, day in days}
