@@ -1,6 +1,6 @@
 """Links of a directory index page, and what an archive's file name says about its quarter."""
 
-from html.entities import html5, name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,27 +36,33 @@ _OTHER_ATTRIBUTES = rf"(?:[\s/]++|(?!{_HREF_NAME})[^\s/>=]++(?:\s*+=\s*+{_VALUE}
 _UNQUOTED_VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 _HREF = rf"(?i)\A<a{_OTHER_ATTRIBUTES}{_HREF_NAME}\s*+=\s*+{_UNQUOTED_VALUE}"
 
-# The named references of HTML 4, and the later names for ASCII punctuation, with their code points.
-_ENTITY_CODES = ",".join(
-    f"&{name}:{ord(text)}"
-    for name, text in html5.items()
-    if name.endswith(";") and len(text) == 1 and (text.isascii() or name[:-1] in name2codepoint)
-)
+# Every named reference of HTML, with its text as the hex of UTF-8. Some old names need no semicolon.
+_NAMED_REFERENCES = ",".join(f"&{name}:{text.encode().hex()}" for name, text in html5.items())
+# HTML reads the numbers of the C1 controls, 128 to 159, as Windows-1252 wherever that defines them.
+_C1_CHARACTERS = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(0x80, 0xA0))
+# A reference, or other text. A name without a semicolon before '=' is a query parameter.
+_PIECE = r"&#[0-9]++;?|&#[xX]\p{XDigit}++;?|&\p{Alnum}++[;=]?|&|[^&]++"
 
 
 def decode_entities(text: Column) -> Column:
-    """Replace named and numeric character references; unknown ones stay as written."""
+    """Replace character references as HTML does in an attribute; unknown names stay as written."""
 
     def decode(piece: Column) -> Column:
-        decimal = null_if_empty(F.regexp_extract(piece, r"\A&#0*([0-9]{1,7});", 1))
-        hexadecimal = null_if_empty(F.regexp_extract(piece, r"(?i)\A&#x0*([0-9a-f]{1,6});", 1))
-        named = F.try_element_at(F.str_to_map(F.lit(_ENTITY_CODES)), piece)
-        code = F.coalesce(named, decimal, F.conv(hexadecimal, 16, 10)).cast("int")
+        decimal = null_if_empty(F.regexp_extract(piece, r"\A&#0*([0-9]{1,7});?\z", 1))
+        hexadecimal = null_if_empty(F.regexp_extract(piece, r"(?i)\A&#x0*([0-9a-f]{1,6});?\z", 1))
+        code = F.coalesce(decimal, F.conv(hexadecimal, 16, 10)).cast("int")
         is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-        return F.when(piece.startswith("&") & is_character, character).otherwise(piece)
-
-    pieces = F.regexp_extract_all(text, F.lit(r"&#?\w++;|&|[^&]++"), 0)
+        numbered = (
+            F.when(code.between(0x80, 0x9F), F.substr(F.lit(_C1_CHARACTERS), code - 0x7F, F.lit(1)))
+            .when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+            .otherwise("\N{REPLACEMENT CHARACTER}")
+        )
+        entry = F.split_part(F.lit(_NAMED_REFERENCES), F.concat(piece, F.lit(":")), F.lit(2))
+        named = F.unhex(null_if_empty(F.substring_index(entry, ",", 1))).cast("string")
+        is_number = piece.rlike(r"\A&#.")
+        return F.when(~piece.startswith("&"), piece).when(is_number, numbered).otherwise(F.coalesce(named, piece))
+
+    pieces = F.regexp_extract_all(text, F.lit(_PIECE), 0)
     return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
 
 
