@@ -1,9 +1,9 @@
 """Reading ';' text out of a column of files, with record numbers and a verdict per file.
 
 Spark's CSV source cannot look inside a binary column or a ZIP, number a file's records, or reject
-a file as a whole, so ``text_blocks`` splits the fields. A file's own task parses only its first
-block. The further blocks of a large file are spread over the cluster, and their verdicts and
-record numbers are joined up afterwards.
+a file as a whole, so ``text_blocks`` splits the fields. A file's own task only unpacks it and cuts
+it into blocks. Those are shuffled straight into the parse, and the verdicts and record numbers of a
+large file's blocks are joined up afterwards.
 """
 
 import logging
@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions.text import null_if_empty
-from claimbook.operators.columns import named, with_evaluated
 from claimbook.operators.joins import lookup
-from claimbook.sources.text_blocks import BLOCKS, OK, TextFormat, read_blocks, read_files
-from claimbook.workspace import materialize, materialize_measuring
+from claimbook.sources.text_blocks import BLOCKS, OK, PARSED_BLOCKS, TextFormat, cut_files, parse_blocks
+from claimbook.workspace import materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -38,25 +37,23 @@ def scan_text(files: DataFrame, text_format: TextFormat, keep: Column | None = N
     """Read the files (source, encoding, content) once, keeping the records that meet ``keep``."""
     is_summary, is_record = F.isnotnull("status"), F.col("record_no") > 0
     is_first_summary = is_summary & (F.col("block_no") == 0)
-    # Parsing costs far more per byte than a shuffle, so the files are spread evenly first.
-    blocks = files.repartition("source").mapInArrow(lambda rows: read_files(rows, text_format), BLOCKS)
-    opened, found = materialize_measuring(
-        _unfold(blocks, text_format, keep),
+    blocks = files.mapInArrow(lambda rows: cut_files(rows, text_format), BLOCKS)
+    # Parsing costs far more per byte than a shuffle, so the blocks are spread evenly first.
+    parsed = blocks.hint("rebalance", "source", "block_no")
+    parsed = parsed.mapInArrow(lambda rows: parse_blocks(rows, text_format), PARSED_BLOCKS)
+    rows, found = materialize_measuring(
+        _unfold(parsed, text_format, keep),
         files=F.count_if(is_first_summary),
         skipped=F.count_if(is_first_summary & (F.col("status") != OK)),
         recoded=F.count_if(is_first_summary & (F.col("encoding") != "utf-8")),
-        unparsed=F.count("unparsed"),
+        split=F.bool_or("is_split"),
     )
     level = logging.WARNING if found["skipped"] or found["recoded"] else logging.INFO
     log.log(level, "Opened %(files)d files: %(skipped)d were unreadable and %(recoded)d needed Latin-1", found)
 
-    whole = opened.where(~F.col("is_split"))
+    whole, parts = rows.where(~F.col("is_split")), rows.where("is_split")
     summaries, records = whole.where(is_summary), whole.where(is_record)
-    if found["unparsed"]:
-        waiting = opened.where(F.isnotnull("unparsed")).withColumn("records", F.array_compact(F.array("header")))
-        waiting = waiting.select(*BLOCKS.names).hint("rebalance", "source", "block_no")
-        blocks = waiting.mapInArrow(lambda rows: read_blocks(rows, text_format), BLOCKS)
-        parts = opened.where("is_split").unionByName(materialize(_unfold(blocks, text_format, keep)))
+    if found["split"]:
         joined = _join_up_blocks(parts.where(is_summary), parts.where(is_record))
         summaries, records = summaries.unionByName(joined.files), records.unionByName(joined.records)
     return Scan(
@@ -66,25 +63,17 @@ def scan_text(files: DataFrame, text_format: TextFormat, keep: Column | None = N
 
 
 def _unfold(blocks: DataFrame, text_format: TextFormat, keep: Column | None) -> DataFrame:
-    """One row per kept record, and in the place of each block's header a summary of the block."""
-    header = F.get("records", 0)
-    positions = {
-        name: F.lit(field) if isinstance(field, int) else F.array_position(header, field).cast("int") - 1
-        for name, field in text_format.columns.items()
-    }
-    blocks = with_evaluated(blocks, record_count=F.size("records").cast("long") - 1, **positions)
-    rows = blocks.select("*", F.posexplode_outer("records").alias("record_no", "fields"))
-
-    record_no = F.coalesce("record_no", F.lit(0)).cast("long")
-    summary = {"status": "status", "header": "fields", "record_count": "record_count", "unparsed": "unparsed"}
+    """One row per kept record, after a summary of its block as record 0."""
+    widths = F.array_prepend("widths", F.lit(None).cast("int"))
+    rows = blocks.select("*", F.posexplode_outer(widths).alias("position", "width"))
+    record_no = F.coalesce("position", F.lit(0))
+    summary = {"status": F.col("status"), "header": F.col("header"), "record_count": F.size("widths").cast("long")}
+    values = (F.get(F.get("columns", at), record_no - 1) for at in range(len(text_format.columns)))
     rows = rows.select(
-        "source",
-        "encoding",
-        "is_split",
-        "block_no",
-        *(F.when(record_no == 0, F.col(column)).alias(name) for name, column in summary.items()),
-        *named(record_no=record_no, width=F.size("fields")),
-        *(null_if_empty(F.get("fields", F.col(name))).alias(name) for name in positions),
+        *("source", "encoding", "is_split", "block_no", "width"),
+        *(F.when(record_no == 0, column).alias(name) for name, column in summary.items()),
+        record_no.cast("long").alias("record_no"),
+        *(null_if_empty(value).alias(name) for name, value in zip(text_format.columns, values)),
     )
     return rows if keep is None else rows.where((F.col("record_no") == 0) | keep)
 

@@ -7,34 +7,31 @@ import re
 from codecs import BOM_UTF8
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain, islice, zip_longest
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from claimbook.layouts import BYTES, FLAG, INT, TEXT, layout
+from claimbook.layouts import BYTES, FLAG, INT, TEXT, extended, layout
 
 log = logging.getLogger(__name__)
 
 OK = "ok"
 
-# One row per block. ``records`` starts with the file's header. A block that is passed on to
-# another task has its bytes in ``unparsed`` and no status yet.
-BLOCKS = layout(
-    source=TEXT,
-    encoding=TEXT,
-    is_split=FLAG,
-    block_no=INT,
-    status=TEXT,
-    records=ArrayType(ArrayType(TEXT)),
-    unparsed=BYTES,
-)
-_ARROW_BLOCKS = to_arrow_schema(BLOCKS)
-_RECORDS_PER_BATCH = 20_000
+_ORIGIN = layout(source=TEXT, encoding=TEXT, is_split=FLAG, block_no=INT, status=TEXT, header=ArrayType(TEXT))
+# One row per block. Only a file that cannot be opened has a status yet, and only later blocks a header.
+BLOCKS = extended(_ORIGIN, text=BYTES)
+# ``widths`` counts the fields of each record. ``columns`` has one list of values per wanted column.
+PARSED_BLOCKS = extended(_ORIGIN, widths=ArrayType(INT), columns=ArrayType(ArrayType(TEXT)))
 
+_BYTES_PER_BATCH = 2 << 20
 # Matches up to the first quoted field that is still open. A quote inside a bare field is text.
-_CLOSED_FIELDS = re.compile(rb'(?:[^"]++|(?<=[^;\r\n])"|"(?:[^"]++|"")*+")*+')
+_CLOSED_FIELDS = re.compile(rb'(?:[^"]++|(?<=[^;\n])"|"(?:[^"]++|"")*+")*+')
+_REST_OF_QUOTED_FIELD = re.compile(rb'(?:[^"]++|"")*+"')
+_EMPTY_LINES = re.compile(rb"(?:\r?\n)*+")
+# The csv module ends a record at any CR. A lone one is hidden behind a character that no decoded text has.
+_LONE_CR, _HIDDEN_CR = re.compile("\r(?!\n)"), "\ud800"
 
 
 class UnreadableFile(Exception):
@@ -53,82 +50,114 @@ class TextFormat:
     chunks: Callable[[bytes | None, int], Iterator[bytes]]
     required_headers: tuple[str, ...] = ()
     reject_long_records: bool = False
-    block_bytes: int = 64 << 10
+    block_bytes: int = 1 << 20
     first_block_bytes: int = 8 << 20
 
 
-def read_files(batches: Iterator[pa.RecordBatch], text_format: TextFormat) -> Iterator[pa.RecordBatch]:
-    """Parse the first block of each file (source, encoding, content), and pass on the others unparsed."""
-    files = (file for batch in batches for file in batch.to_pylist())
-    return _in_batches(chain.from_iterable(_read_file(text_format, **file) for file in files))
+def cut_files(batches: Iterator[pa.RecordBatch], text_format: TextFormat) -> Iterator[pa.RecordBatch]:
+    """Turn files (source, encoding, content) into ``BLOCKS`` of whole records."""
+    blocks = chain.from_iterable(_cut_file(text_format, **file) for file in _rows(batches))
+    return _in_batches(((block, len(block.get("text", b""))) for block in blocks), BLOCKS)
 
 
-def read_blocks(batches: Iterator[pa.RecordBatch], text_format: TextFormat) -> Iterator[pa.RecordBatch]:
-    """Parse the blocks that ``read_files`` passed on."""
-    blocks = (block for batch in batches for block in batch.to_pylist())
-    return _in_batches(_parse(text_format, **block) for block in blocks)
+def parse_blocks(batches: Iterator[pa.RecordBatch], text_format: TextFormat) -> Iterator[pa.RecordBatch]:
+    """Turn ``BLOCKS`` into ``PARSED_BLOCKS``."""
+    parsed = (
+        (block, 0) if block["status"] else (_parse(text_format, **block), len(block["text"]))
+        for block in _rows(batches)
+    )
+    return _in_batches(parsed, PARSED_BLOCKS)
 
 
-def _in_batches(blocks: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _in_batches(sized_blocks: Iterator[tuple[dict, int]], schema: StructType) -> Iterator[pa.RecordBatch]:
     """Gather the blocks of small files into batches of bounded size."""
-    pending, record_count = [], 0
-    for block in blocks:
+    pending, pending_bytes, arrow_schema = [], 0, to_arrow_schema(schema)
+    for block, size in sized_blocks:
         pending.append(block)
-        record_count += 1 + len(block.get("records", ()))
-        if block["is_split"] or record_count >= _RECORDS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(pending, _ARROW_BLOCKS)
-            pending, record_count = [], 0
+        pending_bytes += size + len(block["source"]) + 1
+        if pending_bytes >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+            pending, pending_bytes = [], 0
     if pending:
-        yield pa.RecordBatch.from_pylist(pending, _ARROW_BLOCKS)
+        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
 
-def _read_file(text_format: TextFormat, source: str, encoding: str, content: bytes | None) -> Iterator[dict]:
+def _cut_file(text_format: TextFormat, source: str, encoding: str, content: bytes | None) -> Iterator[dict]:
     if encoding != "utf-8":
         log.warning("Reading %s as %s", source, encoding)
     origin = {"source": source, "encoding": encoding, "is_split": False, "block_no": 0}
     try:
-        texts = _cut_at_record_ends(text_format.chunks(content, text_format.block_bytes), text_format)
+        texts = cut_at_record_ends(text_format.chunks(content, text_format.block_bytes), text_format)
         # Looking one block ahead also reaches the checksum of a small file before its records go out.
-        first_text, following = next(texts, b""), list(islice(texts, 1))
+        first, following = next(texts, b""), list(islice(texts, 1))
         origin["is_split"] = bool(following)
-        first = _parse(text_format, first_text, records=[], **origin)
-        yield first
+        yield origin | {"text": first}
+        if following:
+            origin["header"] = next(_records(first.decode(encoding, "replace")))
         for text in chain(following, texts):
             origin["block_no"] += 1
-            yield origin | {"records": first.get("records", [])[:1], "unparsed": text}
+            yield origin | {"text": text}
     except UnreadableFile as problem:
         yield _skipped(origin, str(problem))
 
 
-def _cut_at_record_ends(chunks: Iterator[bytes], text_format: TextFormat) -> Iterator[bytes]:
-    """Regroup chunks into blocks that end at a line break outside quotes."""
-    pending, checked, wanted = bytearray(), 0, text_format.first_block_bytes
+def cut_at_record_ends(chunks: Iterator[bytes], text_format: TextFormat) -> Iterator[bytes]:
+    """Regroup chunks into blocks that end at a line break outside quotes, in linear time."""
+    pending, checked, in_quotes, wanted = bytearray(), 0, False, text_format.first_block_bytes
     for chunk_no, chunk in enumerate(chunks):
+        chunk_start = len(pending)
         pending += chunk if chunk_no else chunk.removeprefix(BOM_UTF8)
-        end = pending.rfind(b"\n") + 1
-        if end >= wanted:
-            checked = _CLOSED_FIELDS.match(pending, checked, end).end()
-            if checked == end and pending[:end].strip(b"\r\n"):
+        end = pending.rfind(b"\n", chunk_start) + 1
+        if end < wanted:
+            continue
+        checked, in_quotes = end, _ends_in_quotes(pending, checked, end, in_quotes)
+        if not in_quotes:
+            if not _EMPTY_LINES.fullmatch(pending, 0, end):
                 yield bytes(pending[:end])
-                pending, checked, wanted = pending[end:], 0, text_format.block_bytes
+                wanted = text_format.block_bytes
+            pending, checked = pending[end:], 0
     if pending:
         yield bytes(pending)
 
 
-def _parse(text_format: TextFormat, unparsed: bytes, records: list[list[str]], **origin) -> dict:
-    """Add a block's records to ``records``, which holds the header unless the block starts with it."""
+def _ends_in_quotes(text: bytearray, start: int, end: int, starts_in_quotes: bool) -> bool:
+    if starts_in_quotes:
+        closing = _REST_OF_QUOTED_FIELD.match(text, start, end)
+        if not closing:
+            return True
+        start = closing.end()
+    return _CLOSED_FIELDS.match(text, start, end).end() < end
+
+
+def _records(text: str) -> Iterator[list[str]]:
+    csv.field_size_limit(2**31 - 1)
+    text, hidden = _LONE_CR.subn(_HIDDEN_CR, text)
+    records = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";"))
+    return ([field.replace(_HIDDEN_CR, "\r") for field in record] for record in records) if hidden else records
+
+
+def _parse(text_format: TextFormat, text: bytes, header: list[str] | None, **origin) -> dict:
+    """Split a block into the wanted columns. Without a ``header``, the block starts with it."""
     try:
-        text = io.StringIO(unparsed.decode(origin["encoding"]), newline="")
+        records = _records(text.decode(origin["encoding"]))
     except UnicodeDecodeError:
         return _skipped(origin, "bad_encoding")
-    csv.field_size_limit(2**31 - 1)
-    records = [*records, *filter(None, csv.reader(text, delimiter=";"))] or [[]]
-    header = records[0]
+    header = header or next(records, [])
     if not set(text_format.required_headers) <= set(header):
         return _skipped(origin, "missing_header")
-    if text_format.reject_long_records and max(map(len, records)) > len(header):
-        return _skipped(origin, "long_record") | {"records": [header]}
-    return origin | {"status": OK, "records": records}
+    records = list(records)
+    widths = list(map(len, records))
+    if text_format.reject_long_records and max(widths, default=0) > len(header):
+        return _skipped(origin, "long_record")
+
+    positions = [header.index(field) if field in header else field for field in text_format.columns.values()]
+    needed = max((position + 1 for position in positions if isinstance(position, int)), default=0)
+    values = dict(enumerate(islice(zip_longest(*records), needed)))
+    return origin | {"status": OK, "header": header, "widths": widths, "columns": list(map(values.get, positions))}
 
 
 def _skipped(origin: dict, status: str) -> dict:

@@ -1,6 +1,5 @@
 """Plain, single-process versions of the jobs that SQL cannot state, over lists of rows."""
 
-import csv
 import io
 import math
 import re
@@ -68,8 +67,19 @@ def depths(edges: list[tuple], roots: set) -> dict:
 
 
 def records(text: str) -> list[list[str | None]]:
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=";")
-    return [[field or None for field in record] for record in reader if record]
+    """Field by field: an optional quoted start, bare text, and what ends it. Only LF and CRLF end a record."""
+    field = re.compile(r'("(?:[^"]|"")*+(?:"|\Z))?(.*?)(;|\r?\n|\Z)', re.DOTALL)
+    rows, row, at = [], [], 0
+    while at < len(text) or row:
+        quoted, bare, end = (match := field.match(text, at)).groups("")
+        inside = re.match(r'"?((?:[^"]|"")*)', quoted)[1].replace('""', '"')
+        if row or quoted or bare or end == ";":
+            row.append(inside + bare or None)
+        if row and end != ";":
+            rows.append(row)
+            row = []
+        at = match.end()
+    return rows
 
 
 def open_zip(content: bytes | None) -> zipfile.ZipFile | None:

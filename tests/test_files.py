@@ -1,6 +1,7 @@
 """Reading archives and register files. The broken files here are made up for the tests."""
 
 import logging
+import time
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -10,6 +11,7 @@ from claimbook.sources.archives import STATEMENT_FORMAT, audit, expense_lines, s
 from claimbook.sources.inputs import read_input
 from claimbook.sources.outputs import Outputs
 from claimbook.sources.register_files import ENRICHMENT_FORMAT, scan_register
+from claimbook.sources.text_blocks import cut_at_record_ends
 from tests import brute_force
 from tests.odd_tables import CLAIMS, REGISTER_HEADER, STATEMENT_HEADER, delimited, zipped
 from tests.support import assert_same_rows, read_table, write_tables
@@ -103,3 +105,23 @@ def test_plain_folders_of_downloads_are_inputs_too(spark, tmp_path):
     assert_same_rows(lines, [("1T2025.ZIP", "000515", Decimal("1100.50"))])
     listings = register.register_file_scan(spark, str(tmp_path)).select("file_encoding", "razao_social")
     assert_same_rows(listings, [("latin-1", "SAÚDE")])
+
+
+def test_a_lone_carriage_return_stays_in_its_field(spark, tmp_path):
+    listing = b'REGISTRO_OPERADORA;Razao_Social;CNPJ;Modalidade;UF\r\n1;AL\rFA;x\r"y;;SP\r\n\r\n2;"B\r\nC";;;RJ\r'
+    statement = f"DESCRICAO;VL_SALDO_FINAL\n{CLAIMS}\rExames;7,00\n"
+    data_dir = write_tables(
+        tmp_path,
+        register_files=[("a.csv", listing)],
+        statement_archives=[("1T.zip", datetime(2025, 1, 1), zipped({"data.csv": statement}))],
+    )
+    listings = register.register_file_scan(spark, data_dir).select("registro_operadora", "razao_social", "cnpj", "uf")
+    assert_same_rows(listings, [("1", "AL\rFA", 'x\r"y', "SP"), ("2", "B\r\nC", None, "RJ\r")])
+    lines = archives.archive_ingest(spark, data_dir).select("descricao", "vl_saldo_final")
+    assert_same_rows(lines, [(f"{CLAIMS}\rExames", Decimal("7.00"))])
+
+
+def test_a_quote_that_never_closes_is_scanned_once():
+    chunks, started = [b'a;b\n1;"open', *[b"1;2\n" * 4096] * 4096], time.process_time()
+    (block,) = cut_at_record_ends(iter(chunks), STATEMENT_FORMAT)
+    assert len(block) > 64 << 20 and time.process_time() - started < 3
