@@ -1,8 +1,9 @@
 """Searching and paging the operator list, for one request or for a whole table of them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimbook.functions.amounts import or_zero
 from claimbook.functions.text import folded, substrings
 from claimbook.layouts import OPERATOR_DETAILS
 from claimbook.operators.columns import named, with_evaluated
@@ -14,6 +15,7 @@ DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
 ANCHOR_LENGTH = 3
 MAX_LISTED_ANCHORS = 1000
+OPERATORS_PER_SLICE = 256
 
 
 def _occurs_in(field: Column, text: Column) -> Column:
@@ -26,14 +28,13 @@ def _occurs_in(field: Column, text: Column) -> Column:
     return F.when(has_wildcards, F.rlike(field, pattern)).otherwise(field.contains(text))
 
 
-def matches(text: Column, lower_name: Column | None = None) -> Column:
+def matches(text: Column, lower_name: Column, cnpj: Column) -> Column:
     """Whether an operator's name, in any case, or its CNPJ holds the text. Empty text matches all."""
-    lower_name = F.lower("razao_social") if lower_name is None else lower_name
-    return (text == "") | _occurs_in(lower_name, F.lower(text)) | _occurs_in(F.col("cnpj"), text)
+    return (text == "") | _occurs_in(lower_name, F.lower(text)) | _occurs_in(cnpj, text)
 
 
 def _candidates(operators: DataFrame, fields: Column, searches: DataFrame, literal: Column) -> DataFrame:
-    """Pair each search with the operators whose ``fields`` hold the start of its ``literal`` part.
+    """Pair each search with the operators whose ``fields`` hold the start of its non-empty ``literal`` part.
 
     Joining on that anchor spares comparing every search with every operator. An operator offers the
     anchors that it holds, or, if there are too many anchors to list, all of its short substrings.
@@ -44,7 +45,7 @@ def _candidates(operators: DataFrame, fields: Column, searches: DataFrame, liter
         offered = F.filter(F.lit(anchors).cast("array<string>"), lambda anchor: F.contains("_fields", anchor))
     else:
         pieces = [substrings("_fields", length) for length in range(1, ANCHOR_LENGTH + 1)]
-        offered = F.array_distinct(F.concat(F.array(F.lit("")), *pieces))
+        offered = F.array_distinct(F.concat(*pieces))
     indexed = with_evaluated(operators, _fields=fields).withColumn("_anchor", F.explode(offered))
     return lookup(indexed, anchored, "_anchor", "inner").drop("_fields", "_anchor")
 
@@ -53,38 +54,78 @@ def _page_count(rows: Column | str, page_size: Column | int) -> Column:
     return F.ceil(F.try_divide(rows, F.lit(page_size)))
 
 
-def _numbered_matches(searches: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The operators that match each ``search_text``, with their ``position`` among ``group_size`` matches."""
+def _sliced(dimension: DataFrame, fold: bool) -> DataFrame:
+    """The operators with the fields to search, stored in slices whose numbers rise with ``reg_ans``."""
+    in_order = dimension.repartitionByRange("reg_ans").sortWithinPartitions("reg_ans")
+    return materialize(
+        in_order.select(
+            F.struct("reg_ans", *OPERATOR_DETAILS).alias("operator"),
+            *named(name=(folded if fold else F.lower)("razao_social"), digits=folded("cnpj") if fold else "cnpj"),
+            F.floor(F.monotonically_increasing_id() / OPERATORS_PER_SLICE).alias("slice"),
+        )
+    )
+
+
+def _is_match() -> Column:
+    return matches(F.col("search_text"), F.col("name"), F.col("digits"))
+
+
+def _matches_per_slice(searches: DataFrame, operators: DataFrame) -> DataFrame:
+    """The ``count`` of each text's matches in each slice that has any. No match leaves its task."""
     literals = F.split(F.lower("search_text"), "[%_]")
-    longest = F.array_max(F.transform(literals, lambda run: F.struct(*named(size=F.length(run), text=run))))
-    operators = dimension.withColumn("lower_name", F.lower("razao_social"))
-    found = _candidates(operators, F.concat_ws(" ", "lower_name", F.lower("cnpj")), searches, longest["text"])
-    found = found.where(matches(F.col("search_text"), F.col("lower_name"))).select("search_text", "reg_ans")
-    return with_row_number(materialize(found), "position", ["search_text"], "reg_ans")
-
-
-def _fill_pages(pages: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The ``total`` and the ``operators`` of each distinct page that has any match."""
-    numbered = _numbered_matches(pages.select("search_text").distinct(), dimension)
-    skipped = (F.col("page_no").cast("long") - 1) * F.col("page_size")
-    # A page also asks for the first match, which brings it the total even when it is past the end.
-    positions = F.array_union(F.sequence(skipped + 1, skipped + F.col("page_size")), F.array(F.lit(1).cast("long")))
-    on_page = F.when(F.col("position") > skipped, F.struct("reg_ans", *OPERATOR_DETAILS))
-    return (
-        pages.withColumn("position", F.explode(positions))
-        .join(numbered, ["search_text", "position"])
-        .join(dimension, "reg_ans")
-        .groupBy(*pages.columns)
-        .agg(*named(total=F.max("group_size"), operators=F.sort_array(F.collect_list(on_page))))
+    longest = F.array_max(F.transform(literals, lambda run: F.struct(*named(size=F.length(run), text=run))))["text"]
+    found = _candidates(operators, F.concat_ws(" ", "name", F.lower("digits")), searches.where(longest != ""), longest)
+    by_content = found.where(_is_match()).groupBy("search_text", "slice").count()
+
+    # Wildcards alone only ask for a field of some length, and the empty text not even for a field.
+    least_length = F.when(F.col("search_text") == "", -1).otherwise(F.regexp_count("search_text", F.lit("_")))
+    blank = searches.where(longest == "").withColumn("length", least_length)
+    reach = F.greatest(F.length("name"), F.length("digits"), F.lit(-1)).alias("reach")
+    lengths = operators.groupBy("slice", reach).count().withColumn("asked", blank.agg(F.max("length")).scalar())
+    reached = lengths.withColumn("length", F.explode(F.sequence(F.lit(-1), F.least("reach", or_zero("asked")))))
+    by_length = lookup(reached, blank, "length", "inner").groupBy("search_text", "slice").agg(F.sum("count"))
+    return by_content.union(by_length)
+
+
+def _fill_pages(pages: DataFrame, operators: DataFrame) -> DataFrame:
+    """The ``total`` and the ``operators`` of each distinct page, searching again only the slices that it touches."""
+    text, count = Window.partitionBy("search_text"), F.col("count")
+    slices = materialize(
+        _matches_per_slice(pages.select("search_text").distinct(), operators).withColumns(
+            {"before": F.sum(count).over(text.orderBy("slice")) - count, "total": F.sum(count).over(text)}
+        )
+    )
+    before, skipped = F.col("before"), (F.col("page_no").cast("long") - 1) * F.col("page_size")
+    page_end = skipped + F.col("page_size")
+
+    def stretches(start: Column, end: Column) -> Column:
+        return F.explode(F.sequence(*(F.floor(rank / OPERATORS_PER_SLICE) for rank in (start, end - 1))))
+
+    # Pages and slices meet on stretches of a text's matches, so that not every page meets every slice.
+    touched = (
+        pages.withColumn("stretch", stretches(skipped, page_end))
+        .join(slices.withColumn("stretch", stretches(before, before + count)), ["search_text", "stretch"])
+        .where((before < page_end) & (before + count > skipped))
+        .where(F.col("stretch") == F.floor(F.greatest(before, skipped) / OPERATORS_PER_SLICE))
     )
+    found = lookup(touched, operators, "slice", "inner").where(_is_match()).groupBy(*pages.columns)
+    in_order, first = F.sort_array(F.collect_list("operator")), (skipped - F.min(before) + 1).cast("int")
+    filled = found.agg(F.slice(in_order, first, "page_size").alias("operators"))
+    totals = slices.where(before == 0).select("search_text", "total")
+    return lookup(pages.join(filled, pages.columns, "left"), totals, "search_text")
 
 
-def answer_requests(requests: DataFrame, dimension: DataFrame) -> DataFrame:
-    """One page of matches and the paging totals for each request; equal requests are answered once."""
+def answer_requests(requests: DataFrame, dimension: DataFrame, fold: bool = False) -> DataFrame:
+    """One page of matches and the paging totals for each request; equal requests are answered once.
+
+    With ``fold``, texts and fields are compared without their accents.
+    """
     defaults = {"search_text": "", "page_no": 1, "page_size": DEFAULT_PAGE_SIZE}
     is_valid = (F.col("page_no") >= 1) & F.col("page_size").between(1, MAX_PAGE_SIZE)
     requests = requests.fillna(defaults)
-    pages = _fill_pages(requests.where(is_valid).select(*defaults).distinct(), dimension)
+    if fold:
+        requests = materialize(requests.withColumn("search_text", folded("search_text")))
+    pages = _fill_pages(requests.where(is_valid).select(*defaults).distinct(), _sliced(dimension, fold))
     total = F.when(is_valid, F.coalesce("total", F.lit(0)))
     return lookup(requests, pages, list(defaults)).select(
         "request_id",
@@ -129,4 +170,5 @@ def page_after(
     """The matching operators that follow ``cursor``. A deep page costs no more than the first."""
     if cursor is not None:
         dimension = dimension.where(F.col("reg_ans") > cursor)
-    return dimension.where(matches(F.lit(search_text))).orderBy("reg_ans").limit(page_size)
+    is_match = matches(F.lit(search_text), F.lower("razao_social"), F.col("cnpj"))
+    return dimension.where(is_match).orderBy("reg_ans").limit(page_size)

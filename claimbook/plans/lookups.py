@@ -19,6 +19,14 @@ def operator_search_page(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return search.answer_requests(*read_inputs(spark, data_dir, "search_requests", "dim_operators"))
 
 
+def operator_search_page_folded(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Answer every saved request for the operator list regardless of case and accents, page by page.
+
+    'saude' and 'SAÚDE' give the same pages; '%' and '_' are wildcards.
+    """
+    return search.answer_requests(*read_inputs(spark, data_dir, "search_requests", "dim_operators"), fold=True)
+
+
 def operator_search_folded(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find all operators for each saved search text, regardless of case and accents."""
     return search.search_folded(*read_inputs(spark, data_dir, "search_requests", "dim_operators"))
@@ -45,12 +53,17 @@ def _check_page(page_no: int, page_size: int) -> None:
 
 
 def list_operators(
-    spark: SparkSession, data_dir: Folders, page_no: int = 1, page_size: int = DEFAULT_PAGE_SIZE, text: str = ""
+    spark: SparkSession,
+    data_dir: Folders,
+    page_no: int = 1,
+    page_size: int = DEFAULT_PAGE_SIZE,
+    text: str = "",
+    ignore_accents: bool = False,
 ) -> DataFrame:
     """Answer one request for a numbered page of the operator list, as a record with paging totals."""
     _check_page(page_no, page_size)
     request = spark.createDataFrame([(1, text, page_no, page_size)], SEARCH_REQUESTS)
-    answer = search.answer_requests(request, read_input(spark, data_dir, "dim_operators"))
+    answer = search.answer_requests(request, read_input(spark, data_dir, "dim_operators"), ignore_accents)
     return answer.drop("request_id", "is_valid")
 
 

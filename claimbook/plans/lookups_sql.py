@@ -3,7 +3,7 @@
 _OWNERS = """(
     SELECT * FROM dim_operators QUALIFY row_number() OVER (PARTITION BY cnpj ORDER BY reg_ans) = 1)"""
 
-OPERATOR_SEARCH_PAGE = """
+_PAGES = """
 WITH requests AS (
     SELECT request_id, coalesce(search_text, '') AS text, coalesce(page_no, 1) AS page,
         coalesce(page_size, 10) AS size, page >= 1 AND size BETWEEN 1 AND 100 AS is_valid
@@ -11,7 +11,7 @@ WITH requests AS (
 found AS (
     SELECT request_id, count(*) AS hits, list(d ORDER BY reg_ans) AS everyone
     FROM requests JOIN dim_operators d
-        ON text = '' OR lower(razao_social) LIKE '%' || lower(text) || '%' OR cnpj LIKE '%' || text || '%'
+        ON {is_match}
     GROUP BY 1)
 SELECT request_id, page AS page_no, size AS page_size, is_valid, if(is_valid, coalesce(hits, 0), NULL) AS total,
     ceil(total / size)::BIGINT AS total_pages,
@@ -19,6 +19,16 @@ SELECT request_id, page AS page_no, size AS page_size, is_valid, if(is_valid, co
 FROM requests LEFT JOIN found USING (request_id)
 """
 
+OPERATOR_SEARCH_PAGE = _PAGES.format(
+    is_match="text = '' OR lower(razao_social) LIKE '%' || lower(text) || '%' OR cnpj LIKE '%' || text || '%'"
+)
+
+OPERATOR_SEARCH_PAGE_FOLDED = _PAGES.format(
+    is_match="""strip_accents(text) = ''
+        OR lower(strip_accents(razao_social)) LIKE '%' || lower(strip_accents(text)) || '%'
+        OR lower(strip_accents(cnpj)) LIKE '%' || lower(strip_accents(text)) || '%' """
+)
+
 OPERATOR_SEARCH_FOLDED = """
 SELECT search_text, reg_ans, razao_social, if(contains(name, text), 'name', 'cnpj') AS matched_on
 FROM (SELECT DISTINCT search_text, lower(strip_accents(search_text)) AS text FROM search_requests WHERE text != '')

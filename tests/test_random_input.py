@@ -81,4 +81,6 @@ def test_searches_full_of_pattern_characters_match_sql(spark, draw, tmp_path):
         search_requests=[(number, text(4), draw.randrange(1, 4), 3) for number in range(500)],
     )
     assert_matches_sql(lookups.operator_search_page(spark, data_dir), lookups_sql.OPERATOR_SEARCH_PAGE, data_dir)
+    folded_pages = lookups.operator_search_page_folded(spark, data_dir)
+    assert_matches_sql(folded_pages, lookups_sql.OPERATOR_SEARCH_PAGE_FOLDED, data_dir)
     assert_matches_sql(lookups.operator_search_folded(spark, data_dir), lookups_sql.OPERATOR_SEARCH_FOLDED, data_dir)
