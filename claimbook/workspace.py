@@ -20,6 +20,7 @@ LARGE_STEP_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_DENSE_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -95,7 +96,7 @@ def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     spark, table = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
     with _large_step(rows) as writer:
         writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
-        writer.saveAsTable(table, format="parquet", path=scratch_path(spark))
+        writer.saveAsTable(table, format="parquet", path=scratch_path(spark), **_DENSE_PARQUET)
     stored = spark.table(table)
     spark.sql(f"DROP TABLE {table}")
     return stored
