@@ -1,6 +1,7 @@
 """The few file operations the jobs need, on whatever file system Spark is configured for."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, as Spark reports it for the files that it reads."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the existing ``path`` is a folder."""
     file_system, location = _locate(spark, path)
@@ -50,6 +57,22 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Cannot rename {path} to {new_path}.")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears only once it is whole."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, path)
+
+
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new random name in ``parent``. It alone is removed when the application ends."""
     scratch = f"{parent}/scratch-{uuid.uuid4().hex}"

@@ -72,6 +72,7 @@ STATEMENT_LINES = layout(
     **texts("data_str", "reg_ans", "cd_conta_contabil", "descricao"),
     **texts("vl_saldo_inicial", "vl_saldo_final"),
 )
+LINE_FILINGS = layout(line_id=LONG, filing_id=LONG, branch_id=LONG)
 REGISTER_ROWS = layout(line_no=LONG, **texts(*REGISTER_FIELDS))
 REGISTER_FILES = layout(file_name=TEXT, csv_bytes=BYTES)
 STAGED_EXPENSES = layout(
@@ -121,6 +122,7 @@ CLEAN = layout(
     **texts("data_str", "reg_ans", "cd_conta_contabil"), valor=AMOUNT, **texts(*OPERATOR_DETAILS)
 )
 QUARANTINE = extended(CLEAN, validation_errors=TEXT)
+VALIDATED = extended(QUARANTINE, destination=TEXT)
 REPLAYED = extended(CLEAN, old_errors=TEXT, new_errors=TEXT, released=FLAG)
 OPERATOR_SUMMARY = layout(
     **texts("reg_ans", "razao_social", "uf", "modalidade"),
@@ -131,8 +133,31 @@ OPERATOR_SUMMARY = layout(
 )
 EXPORT = extended(OPERATOR_SUMMARY, desvio_padrao=TOTAL, media_por_trimestre=TOTAL)
 
+# The headers under which staged batches are exchanged, and under which the export is published.
+STAGED_HEADERS = {
+    "data_str": "DATA",
+    "reg_ans": "REG_ANS",
+    "cd_conta_contabil": "CD_CONTA_CONTABIL",
+    "cnpj": "CNPJ",
+    "razao_social": "RazaoSocial",
+    "trimestre": "Trimestre",
+    "ano": "Ano",
+    "valor_despesas": "ValorDespesas",
+}
+EXPORT_HEADERS = {
+    "reg_ans": "Registro_ANS",
+    "razao_social": "Razao_Social",
+    "uf": "UF",
+    "modalidade": "Modalidade",
+    "valor_total": "Valor_total_Despesas",
+    "desvio_padrao": "Desvio_padrao_Despesas",
+    "trimestres_ativos": "Qtd_Trimestres_Ativos",
+    "media_por_trimestre": "Media_Despesas_Por_Trimestre",
+}
+
 # The warehouse.
 DIM_OPERATORS = layout(**texts("reg_ans", *OPERATOR_DETAILS))
+LISTED_OPERATORS = extended(DIM_OPERATORS, line_no=LONG)
 FACT_EXPENSES = layout(
     id=LONG, data_trimestre=DATE, reg_ans=TEXT, conta_contabil=TEXT, vl_saldo_final=AMOUNT
 )
@@ -164,6 +189,7 @@ INPUTS = {
     "portal_pages": PORTAL_PAGES,
     "statement_archives": STATEMENT_ARCHIVES,
     "statement_lines": STATEMENT_LINES,
+    "line_filings": LINE_FILINGS,
     "register_rows": REGISTER_ROWS,
     "register_files": REGISTER_FILES,
     "staged_expenses": STAGED_EXPENSES,

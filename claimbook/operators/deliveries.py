@@ -1,4 +1,4 @@
-"""When operators send their filings, and what changes when they send one again.
+"""When operators send their filings.
 
 A delivery is the lines of one operator and date that were received at the same moment.
 """
@@ -6,8 +6,6 @@ A delivery is the lines of one operator and date that were received at the same
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.functions.accounts import is_claims_title
-from claimbook.functions.amounts import parse_ptbr_amount, total
 from claimbook.functions.dates import iso_date, quarter_start
 from claimbook.functions.text import trimmed
 from claimbook.operators.columns import with_evaluated
@@ -32,28 +30,3 @@ def timeliness(lines: DataFrame, deadline_days: int = DEADLINE_DAYS) -> DataFram
     quarter_end = F.last_day(F.add_months("quarter_start", 2))
     days_taken = F.datediff(F.to_date("first_received"), quarter_end)
     return filings.withColumns({"days_after_quarter": days_taken, "is_late": days_taken > deadline_days})
-
-
-def restatements(lines: DataFrame) -> DataFrame:
-    """The claims balances whose last delivery states another amount than their first."""
-    keys = {
-        "reg_ans": trimmed("reg_ans"),
-        "data_ref": iso_date("data_str"),
-        "cd_conta_contabil": trimmed("cd_conta_contabil"),
-    }
-    claims = lines.where(is_claims_title("descricao"))
-    stated = (
-        with_evaluated(claims, **keys, amount=parse_ptbr_amount("vl_saldo_final"))
-        .select(*keys, "received_at", "amount")
-        .dropna()
-        .distinct()
-        .groupBy(*keys, "received_at")
-        .agg(total("amount").alias("balance"))
-    )
-    balances = stated.groupBy(*keys).agg(
-        F.count("*").alias("deliveries"),
-        F.max("received_at").alias("last_received"),
-        F.min_by("balance", "received_at").alias("first_balance"),
-        F.max_by("balance", "received_at").alias("last_balance"),
-    )
-    return balances.withColumn("change", F.col("last_balance") - F.col("first_balance")).where("change != 0")

@@ -80,7 +80,9 @@ def scope_summary(facts: DataFrame) -> DataFrame:
 
 
 def level_distribution(facts: DataFrame) -> DataFrame:
-    """Rows and money per length of the account code."""
+    """Rows and money per length of the account code, from facts or from their ``level_totals``."""
+    if "balance" in facts.columns:
+        return facts.groupBy("account_level").agg(*named(row_count=F.sum("rows"), total_value=total("balance")))
     levels = facts.groupBy(F.length("conta_contabil").alias("account_level"))
     return levels.agg(*named(row_count=F.count("*"), total_value=total("vl_saldo_final")))
 

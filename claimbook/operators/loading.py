@@ -95,12 +95,17 @@ def with_fact_ids(facts: DataFrame, after: int = 0) -> DataFrame:
     return clustered.select((F.monotonically_increasing_id() + (after + 1)).alias("id"), *facts.columns)
 
 
-def merge_balances(facts: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert the sums of a batch of ``loadable_facts`` into the stored sums, in a single shuffle."""
+def merge_balances(facts: DataFrame, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Upsert the sums of a batch of ``loadable_facts`` into the stored sums, in a single shuffle.
+
+    What an ``earlier`` result took from its batches still counts as sent, unless the facts' sum has changed since.
+    """
     stored = facts.select(*BALANCE_KEY, F.col("vl_saldo_final").alias("stored"))
     staged = batch.select(*BALANCE_KEY, F.col("vl_saldo_final").alias("staged"))
-    both = stored.unionByName(staged, allowMissingColumns=True)
-    sums = both.groupBy(*BALANCE_KEY).agg(*named(stored=total("stored"), staged=total("staged")))
+    sent_before = earlier.where(F.col("outcome") != "kept").drop("outcome")
+    rows = stored.unionByName(staged, allowMissingColumns=True).unionByName(sent_before, allowMissingColumns=True)
+    standing = F.when(F.max("old_value").eqNullSafe(total("stored")), F.max("new_value"))
+    sums = rows.groupBy(*BALANCE_KEY).agg(*named(stored=total("stored"), staged=F.coalesce(total("staged"), standing)))
     outcome = (
         F.when(F.isnull("stored"), "inserted")
         .when(F.isnull("staged"), "kept")

@@ -8,7 +8,7 @@ from claimbook.functions.display import compact_currency
 from claimbook.functions.text import null_if_empty
 from claimbook.operators.balances import latest_balances, operator_balances
 from claimbook.operators.columns import named
-from claimbook.operators.joins import lookup
+from claimbook.operators.joins import lookup, with_membership
 from claimbook.operators.ranking import top, top_per_group, with_place, with_row_number
 from claimbook.operators.validation import UNKNOWN_MODALITY, UNKNOWN_STATE
 
@@ -25,6 +25,17 @@ def state_totals(balances: DataFrame, dimension: DataFrame) -> DataFrame:
     return states.agg(*named(total_expenses=total("balance"), operators=F.count("*")))
 
 
+def state_changes(before: DataFrame, after: DataFrame, reloaded: DataFrame) -> DataFrame:
+    """Lay two ``state_totals`` side by side, and mark the dates that occur in ``reloaded``."""
+    both = before.withColumn("side", F.lit("old")).unionByName(after.withColumn("side", F.lit("new")))
+    sides = {side: F.col("side") == side for side in ("old", "new")}
+    changes = both.groupBy("data_trimestre", "uf").agg(
+        *(total("total_expenses", own).alias(f"{side}_total") for side, own in sides.items()),
+        *(or_zero(F.sum(F.when(own, F.col("operators")))).alias(f"{side}_operators") for side, own in sides.items()),
+    )
+    return with_membership(changes, reloaded.select("data_trimestre").distinct(), "data_trimestre", "reloaded")
+
+
 def top_states(facts: DataFrame, dimension: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The states with the highest expenses in the latest quarter."""
     states = state_totals(latest_balances(facts), dimension)

@@ -24,7 +24,9 @@ MIN_CONFIDENCE = 0.2
 _CLUE = ["kind", "clue"]
 
 
-def resolve_ghosts(staged: DataFrame, register: DataFrame, facts: DataFrame) -> DataFrame:
+def resolve_ghosts(
+    staged: DataFrame, register: DataFrame, facts: DataFrame, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """One row per unregistered id in the batch, with the best candidate and its evidence, if any."""
     operators = materialize(first_listings(register, "cnpj", "razao_social"))
     filed = staged.where(F.isnotnull("reg_ans")).withColumn("reg_ans", trimmed("reg_ans"))
@@ -33,6 +35,7 @@ def resolve_ghosts(staged: DataFrame, register: DataFrame, facts: DataFrame) ->
     identities = unmatched.select(*operators.columns).distinct()
     clues = materialize(_identity_clues(identities).union(_balance_clues(typed_balances(unmatched))).distinct())
     candidates = _weigh_candidates(clues, _sole_holders(clues, operators, facts))
+    candidates = candidates.where(F.col("confidence") >= min_confidence)
 
     ghosts = unmatched.groupBy("reg_ans").agg(
         *named(row_count=F.count("*"), total=total_or_zero(parse_staged_amount("valor_despesas")))
@@ -81,7 +84,6 @@ def _weigh_candidates(clues: DataFrame, holders: DataFrame) -> DataFrame:
             F.array_join(F.sort_array(F.collect_list("kind")), ", ").alias("evidence"),
             F.round(1 - F.product(doubt), 6).alias("confidence"),
         )
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
 
 

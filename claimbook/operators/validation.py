@@ -31,9 +31,13 @@ def staged_value(expenses: DataFrame) -> Column:
     return parse_staged_amount("valor_despesas") if is_text else F.col("valor_despesas")
 
 
-def enrich(expenses: DataFrame, operators: DataFrame) -> DataFrame:
-    """Fill in each row's operator from the register's ``first_listings``; no row is lost or doubled."""
-    listed = operators.select("reg_ans", *(F.col(name).alias(f"listed_{name}") for name in OPERATOR_DETAILS))
+def enrich(expenses: DataFrame, operators: DataFrame, mark_match: str | None = None) -> DataFrame:
+    """Fill in each row's operator from the register's ``first_listings``; no row is lost or doubled.
+
+    ``mark_match`` names an extra column that says whether the register knows the operator.
+    """
+    listing = (F.col(name).alias(f"listed_{name}") for name in ("reg_ans", *OPERATOR_DETAILS))
+    listed = operators.select("reg_ans", *listing)
     matched = lookup(with_evaluated(expenses, reg_ans=trimmed("reg_ans")), listed, "reg_ans")
     details = {
         "cnpj": repaired_cnpj(F.coalesce("listed_cnpj", "cnpj")),
@@ -41,7 +45,8 @@ def enrich(expenses: DataFrame, operators: DataFrame) -> DataFrame:
         "uf": F.coalesce("listed_uf", F.lit(UNKNOWN_STATE)),
         "modalidade": F.coalesce("listed_modalidade", F.lit(UNKNOWN_MODALITY)),
     }
-    return matched.withColumns(details).drop(*listed.columns[1:])
+    mark = {mark_match: F.isnotnull("listed_reg_ans")} if mark_match else {}
+    return matched.withColumns(details | mark).drop(*listed.columns[1:])
 
 
 def _errors(has_valid_cnpj: Column) -> Column:
@@ -68,6 +73,22 @@ def totals_by_errors(validated: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_delivery(validated: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows and money of each delivery, given its ``files`` (delivery, source, readable) and their rows."""
+    is_valid = F.col("is_valid")
+    counts = {
+        "row_count": F.count("*"),
+        "unmatched_rows": F.count_if(~F.col("is_registered")),
+        "clean_rows": F.count_if(is_valid),
+        "quarantined_rows": F.count_if(~is_valid),
+    }
+    money = {"clean_total": total("valor", is_valid), "quarantined_total": total("valor", ~is_valid)}
+    per_file = files.join(validated.groupBy("source").agg(*named(**counts, **money)), "source", "left")
+    return per_file.groupBy("delivery").agg(
+        F.bool_and("readable").alias("readable"), *(or_zero(F.sum(name)).alias(name) for name in counts | money)
+    )
+
+
 def replay(quarantined: DataFrame, dimension: DataFrame) -> DataFrame:
     """Check quarantined rows again after mending tax ids and names from the dimension."""
     known = dimension.select(

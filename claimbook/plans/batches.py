@@ -5,15 +5,27 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimbook import files
 from claimbook.errors import ReconciliationError
 from claimbook.functions.amounts import or_zero, parse_staged_amount, total_or_zero
+from claimbook.layouts import ENRICHED, EXPORT, EXPORT_HEADERS, FLAG, TEXT, extended
 from claimbook.logs import log_rows
 from claimbook.operators import discrepancies, resolution, summaries, validation
 from claimbook.operators.register import first_listings
 from claimbook.session import run_together
-from claimbook.sources.inputs import Folders, input_token, read_input, read_inputs
+from claimbook.sources.archives import scan_batches
+from claimbook.sources.inputs import (
+    Folders,
+    input_token,
+    read_input,
+    read_inputs,
+    read_stage_file,
+    read_zip_folder,
+    token_of,
+)
 from claimbook.sources.outputs import Outputs
-from claimbook.workspace import materialize_measuring
+from claimbook.sources.text_blocks import OK
+from claimbook.workspace import materialize_measuring, observed
 
 log = logging.getLogger(__name__)
 
@@ -23,37 +35,35 @@ def _enriched(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return validation.enrich(staged, first_listings(register))
 
 
-def write_split(enriched: DataFrame, outputs: Outputs, token: str = "", append: bool = False) -> None:
-    """Write each row to either ``clean`` or ``quarantine``.
-
-    Each write applies the rules for itself, which costs less than holding the batch in a cache.
-    """
-    validated = validation.validate(enriched)
+def _routed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("destination", F.when(F.col("validation_errors") == "", "clean").otherwise("quarantine"))
 
-    def write(name: str, is_valid: bool) -> int:
-        table, rows = outputs.table(name), validated.where(F.col("is_valid") == is_valid)
-        return table.append(rows, token) if append else table.replace(rows, token)
 
-    counts = run_together(outputs.spark, lambda: write("clean", True), lambda: write("quarantine", False))
-    log.info("%d rows are clean and %d quarantined", *counts)
+def write_split(enriched: DataFrame, outputs: Outputs, token: str = "", append: bool = False) -> None:
+    """Write each row to either ``clean`` or ``quarantine``, in one pass and one commit."""
+    table = outputs.table("validated")
+    rows, observation = observed(_routed(validation.validate(enriched)), clean=F.count_if("is_valid"))
+    written = table.append(rows, token) if append else table.replace(rows, token)
+    clean = observation.get["clean"] if written else 0
+    log.info("%d rows are clean and %d quarantined", clean, written - clean)
 
 
 def read_split(outputs: Outputs) -> DataFrame:
     """The rows of ``clean`` and ``quarantine`` together; ``is_valid`` marks those of the first."""
-    clean = outputs.table("clean").read().withColumns({"validation_errors": F.lit(""), "is_valid": F.lit(True)})
-    return clean.unionByName(outputs.table("quarantine").read().withColumn("is_valid", F.lit(False)))
+    return outputs.table("validated").read().withColumn("is_valid", F.col("destination") == "clean").drop("destination")
 
 
-def write_export(summary: DataFrame, outputs: Outputs, token: str = "") -> None:
-    """Write the summary to ``export`` as text with two decimals, largest total first."""
+def write_export(summary: DataFrame, outputs: Outputs, token: str = "", published_headers: bool = False) -> None:
+    """Write the summary to ``export`` as text with two decimals, largest total first, unless it is empty."""
     largest_first = summary.orderBy(F.desc("valor_total"), *summaries.EXPORT_KEYS)
+    rows = largest_first.to(EXPORT).withColumnsRenamed(EXPORT_HEADERS if published_headers else {})
     written, _ = run_together(
         outputs.spark,
-        lambda: outputs.table("export").replace(largest_first, token),
+        lambda: outputs.table("export", schema=rows.schema).replace(rows, token, unless_empty=True),
         lambda: log_rows(log, logging.INFO, "Top spender", largest_first["razao_social", "uf", "valor_total"], 1),
     )
     if not written:
-        log.error("No clean row has a date, so the export is empty")
+        log.error("No clean row has a date, so there is nothing to export; an earlier export stays as it was")
 
 
 def staged_text_roundtrip(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
@@ -72,29 +82,87 @@ def expense_enrich(spark: SparkSession, data_dir: Folders, output_dir: str | Non
     return Outputs(spark, output_dir).publish("enriched", _enriched(spark, data_dir))
 
 
-def expense_validate_split(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
+def expense_validate_split(
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, from_stored: bool = False
+) -> DataFrame:
     """Split the enriched batch into ``clean`` and ``quarantine``, and return the rows of both.
 
-    A clean row has a valid CNPJ, a name and a positive amount.
+    A clean row has a valid CNPJ, a name and a positive amount. With ``from_stored``, the job starts
+    from the input's ``enriched`` table instead of enriching its staged batch.
     """
     outputs = Outputs(spark, output_dir)
-    write_split(_enriched(spark, data_dir), outputs)
+    write_split(read_input(spark, data_dir, "enriched") if from_stored else _enriched(spark, data_dir), outputs)
     return read_split(outputs)
 
 
 def expense_export_summary(
-    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, leaf_only: bool = False
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None = None,
+    leaf_only: bool = False,
+    from_stored: bool = False,
+    clean_file: str | None = None,
+    published_headers: bool = False,
 ) -> DataFrame:
     """Export each operator's latest total, spread, active quarters and mean per quarter.
 
-    Only clean rows count, on all account levels unless ``leaf_only`` is set.
+    Only clean rows count, on all account levels unless ``leaf_only`` is set. They are those of the
+    staged batch, or with ``from_stored`` the input's ``clean`` table, or those of a Parquet or ';' text
+    ``clean_file``. ``published_headers`` heads the export as its existing readers expect.
     """
-    clean = validation.validate(_enriched(spark, data_dir)).where("is_valid")
+    if clean_file:
+        clean = read_stage_file(spark, clean_file, "clean")
+    elif from_stored:
+        clean = read_input(spark, data_dir, "clean")
+    else:
+        clean = validation.validate(_enriched(spark, data_dir)).where("is_valid")
     summary = summaries.export_summary(clean, leaf_only)
-    write_export(summary, Outputs(spark, output_dir))
+    write_export(summary, Outputs(spark, output_dir), published_headers=published_headers)
     return summary
 
 
+def export_after_replay(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
+    """Enrich, validate, repair the quarantine and export, each from the stored output of the one before.
+
+    Released rows so reach the export, which is written under its published headers.
+    """
+    read_inputs(spark, data_dir, "staged_expenses", "register_rows", "dim_operators")
+    work = Outputs(spark, output_dir).folder
+    expense_enrich(spark, data_dir, work)
+    expense_validate_split(spark, work, work, from_stored=True)
+    quarantine_replay(spark, data_dir, work)
+    return expense_export_summary(spark, work, work, from_stored=True, published_headers=True)
+
+
+def take_in_deliveries(archives: DataFrame, register: DataFrame, outputs: Outputs) -> DataFrame:
+    """Enrich and split the batches in ``archives`` (delivery, url, zip_bytes), and account for each delivery."""
+    scan, deliveries = scan_batches(archives), archives.select("delivery", F.col("url").alias("source"))
+    unreadable = outputs.table("unreadable_files")
+    if count := unreadable.replace(scan.files.where(F.col("status") != OK).select("source", "status")):
+        log.warning("%d files are unreadable; %s has the reason for each", count, unreadable.path)
+        log_rows(log, logging.WARNING, "Unreadable file", unreadable.read())
+
+    enriched = outputs.table("enriched", schema=extended(ENRICHED, source=TEXT, is_registered=FLAG))
+    enriched.replace(validation.enrich(scan.records, first_listings(register), mark_match="is_registered"))
+    write_split(enriched.read(), outputs)
+    verdicts = scan.files.join(deliveries, "source").withColumn("readable", F.col("status") == OK)
+    return validation.totals_by_delivery(validation.validate(enriched.read()), verdicts)
+
+
+def zipped_batch_intake(
+    spark: SparkSession, data_dir: Folders, zip_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Take in the zipped staged batches under ``zip_dir``, and account for each delivery's rows and money.
+
+    A delivery is a subfolder, or a file that lies in ``zip_dir`` itself. The rows go to ``enriched``,
+    ``clean`` and ``quarantine``. A file is taken whole or listed in ``unreadable_files`` with its reason.
+    """
+    archives, register = read_zip_folder(spark, zip_dir), read_input(spark, data_dir, "register_rows")
+    below = F.substr("url", F.lit(len(files.qualified(spark, zip_dir)) + 2))
+    delivery = F.regexp_replace(below, r"(?is)/.*|\.zip\z", "")
+    return take_in_deliveries(archives.withColumn("delivery", delivery), register, Outputs(spark, output_dir))
+
+
 def quarantine_reconciliation(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Divide the batch's rows and money among the kinds of error, and fail if any went missing."""
     staged = read_input(spark, data_dir, "staged_expenses")
@@ -115,26 +183,23 @@ def quarantine_replay(spark: SparkSession, data_dir: Folders, output_dir: str |
     """Mend the quarantined rows from the dimension, and move those that now pass to ``clean``.
 
     Works on the quarantine in the output folder; without one, the input's batch is split first. The
-    outcome is stored in ``replayed`` before either table changes, so a restart can complete a move
-    that stopped halfway, and no row is lost or released twice.
+    outcome is stored in ``replayed``. Both tables then change in one commit, so that no stop can lose a
+    row or release it twice.
     """
     dimension = read_input(spark, data_dir, "dim_operators")
     dimension_token = input_token(spark, data_dir, "dim_operators")
     outputs = Outputs(spark, output_dir)
-    clean, quarantine, replayed = map(outputs.table, ("clean", "quarantine", "replayed"))
+    validated, replayed = outputs.table("validated"), outputs.table("replayed")
 
-    def complete_move() -> None:
-        if quarantine.holds(replayed.version()):
-            clean.append(replayed.read().where(F.col("released")), replayed.version())
+    def move_token() -> str:
+        return f"replay-{token_of(replayed.version())}"
 
-    if not (clean.exists() and quarantine.exists()):
+    if not validated.exists():
         write_split(_enriched(spark, data_dir), outputs)
-    complete_move()
-    if not (replayed.holds(dimension_token) and quarantine.ends_with(replayed.version())):
-        replayed.replace(validation.replay(quarantine.read(), dimension), dimension_token)
-        failing = replayed.read().where(~F.col("released")).withColumnRenamed("new_errors", "validation_errors")
-        quarantine.replace(failing, replayed.version())
-        complete_move()
+    if not (replayed.holds(dimension_token) and validated.ends_with(move_token())):
+        replayed.replace(validation.replay(outputs.table("quarantine").read(), dimension), dimension_token)
+        judged = replayed.read().withColumnRenamed("new_errors", "validation_errors")
+        validated.append(_routed(judged), move_token(), replacing="quarantine")
     return replayed.read().drop("uf", "modalidade")
 
 
@@ -144,14 +209,17 @@ def ghost_operator_expenses(spark: SparkSession, data_dir: Folders) -> DataFrame
     return discrepancies.ghost_expenses(*tables)
 
 
-def ghost_operator_resolution(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def ghost_operator_resolution(
+    spark: SparkSession, data_dir: Folders, min_confidence: float = resolution.MIN_CONFIDENCE
+) -> DataFrame:
     """Propose the registered operator behind each unregistered id, for someone to confirm.
 
     The evidence is the id's digits, the tax id and name on its rows, and balances that the warehouse
-    already holds under another id. An id without any gets no proposal.
+    already holds under another id. Candidates under ``min_confidence`` count as coincidences, and an
+    id without any other gets no proposal.
     """
     tables = read_inputs(spark, data_dir, "staged_expenses", "register_rows", "fact_expenses")
-    return resolution.resolve_ghosts(*tables)
+    return resolution.resolve_ghosts(*tables, min_confidence)
 
 
 def export_warehouse_gap(spark: SparkSession, data_dir: Folders) -> DataFrame:

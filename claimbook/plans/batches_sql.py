@@ -18,8 +18,10 @@ EXPENSE_ENRICH = f"SELECT * EXCLUDE (raw_id) FROM {ENRICHED}"
 
 EXPENSE_VALIDATE_SPLIT = f"SELECT * EXCLUDE (raw_id) FROM {VALIDATED}"
 
-EXPENSE_EXPORT_SUMMARY = f"""
-WITH clean AS (SELECT *, {iso_date("data_str")} AS day FROM {VALIDATED} WHERE is_valid),
+
+def _export_of(clean: str) -> str:
+    return f"""
+WITH clean AS (SELECT *, {iso_date("data_str")} AS day FROM ({clean})),
 marked AS (SELECT *, day = max(day) OVER () AS is_latest FROM clean)
 SELECT reg_ans, razao_social, uf, modalidade, sum(valor) FILTER (is_latest) AS valor_total,
     coalesce(stddev_samp(valor) FILTER (is_latest), 0) AS desvio_padrao,
@@ -28,23 +30,30 @@ SELECT reg_ans, razao_social, uf, modalidade, sum(valor) FILTER (is_latest) AS v
 FROM marked WHERE reg_ans IS NOT NULL GROUP BY 1, 2, 3, 4 HAVING bool_or(is_latest)
 """
 
+
+EXPENSE_EXPORT_SUMMARY = _export_of(f"FROM {VALIDATED} WHERE is_valid")
+
 QUARANTINE_RECONCILIATION = f"""
 SELECT validation_errors, count(*) AS row_count, count(DISTINCT reg_ans) AS operators, sum(valor) AS total,
     count(*) / (SELECT count(*) FROM staged_expenses) AS row_share
 FROM {VALIDATED} GROUP BY 1
 """
 
-QUARANTINE_REPLAY = f"""
+_REPLAYED = f"""
 WITH known AS (SELECT reg_ans, {padded("cnpj", 14)} AS known_cnpj, razao_social AS known_name FROM dim_operators),
 mended AS (
     SELECT data_str, reg_ans, cd_conta_contabil, valor,
         if({valid_cnpj("cnpj")} IS NULL AND {valid_cnpj("known_cnpj")} IS NOT NULL, known_cnpj, cnpj) AS cnpj,
         if(coalesce(razao_social, '') = '' AND known_name != '', known_name, razao_social) AS razao_social,
-        validation_errors AS old_errors
+        validation_errors AS old_errors, uf, modalidade
     FROM {VALIDATED} LEFT JOIN known USING (reg_ans) WHERE NOT is_valid)
 SELECT *, {validation_errors()} AS new_errors, new_errors = '' AS released FROM mended
 """
 
+QUARANTINE_REPLAY = f"SELECT * EXCLUDE (uf, modalidade) FROM ({_REPLAYED})"
+
+EXPORT_AFTER_REPLAY = _export_of(f"FROM {VALIDATED} WHERE is_valid UNION ALL BY NAME FROM ({_REPLAYED}) WHERE released")
+
 GHOST_OPERATOR_EXPENSES = f"""
 WITH registered AS (SELECT reg_ans FROM {FIRST_LISTINGS}),
 filers AS (

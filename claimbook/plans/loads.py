@@ -15,8 +15,9 @@ from claimbook.operators.balances import operator_balances
 from claimbook.operators.joins import lookup
 from claimbook.operators.market import state_totals
 from claimbook.session import run_together
-from claimbook.sources.inputs import Folders, read_input, read_inputs, read_warehouse
+from claimbook.sources.inputs import Folders, input_token, read_input, read_inputs, read_warehouse, token_of
 from claimbook.sources.outputs import Outputs
+from claimbook.sources.tables import Table
 from claimbook.workspace import materialize_measuring
 
 log = logging.getLogger(__name__)
@@ -91,6 +92,12 @@ def expense_load_rejects(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return loading.rejected_rows(*read_inputs(spark, data_dir, "staged_expenses", "dim_operators"))
 
 
+def reload_dates(table: Table, batch: DataFrame) -> None:
+    """Replace the dates of a batch of ``loadable_facts`` in a fact table, under ids that are new to it."""
+    (highest_id,) = table.read().agg(F.greatest(F.max("id"), F.lit(0))).first()
+    table.replace_partitions(loading.with_fact_ids(batch, after=highest_id))
+
+
 def expense_quarter_reload(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Replace the dates that a new batch covers in ``fact_expenses``; other dates' files stay untouched.
 
@@ -101,8 +108,7 @@ def expense_quarter_reload(spark: SparkSession, data_dir: Folders, output_dir: s
     table = Outputs(spark, output_dir).table("fact_expenses")
     if not table.exists():
         table.replace(facts)
-    (highest_id,) = table.read().agg(F.greatest(F.max("id"), F.lit(0))).first()
-    table.replace_partitions(loading.with_fact_ids(batch, after=highest_id))
+    reload_dates(table, batch)
     rows = table.read(mark_newest="is_loaded")
     return rows.withColumn("origin", F.when(F.col("is_loaded"), "loaded").otherwise("kept")).drop("id", "is_loaded")
 
@@ -110,12 +116,14 @@ def expense_quarter_reload(spark: SparkSession, data_dir: Folders, output_dir: s
 def expense_balance_merge(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Upsert a batch's balances into the stored ones, as ``merged_balances``.
 
-    Balances that changed are also listed in ``restated_balances``. Nothing is deleted.
+    Balances that changed are also listed in ``restated_balances``. Nothing is deleted: what earlier
+    batches sent into the same output folder stands until a later batch or the facts restate it.
     """
     facts, dimension = read_warehouse(spark, data_dir)
     batch = loading.loadable_facts(read_input(spark, data_dir, "staged_expenses"), dimension)
     outputs = Outputs(spark, output_dir)
-    merged = outputs.publish("merged_balances", loading.merge_balances(facts, batch))
+    earlier = outputs.table("merged_balances").read()
+    merged = outputs.publish("merged_balances", loading.merge_balances(facts, batch, earlier))
     outputs.table("restated_balances").replace(merged.where(F.col("outcome") == "restated").drop("outcome"))
     return merged
 
@@ -123,15 +131,20 @@ def expense_balance_merge(spark: SparkSession, data_dir: Folders, output_dir: st
 def statistics_table_refresh(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Keep ``state_statistics`` by date and state, recomputing only the dates that a batch replaces.
 
-    The fact table is read only once, to create the statistics.
+    The statistics of the facts alone are kept in ``fact_statistics``. The facts are read again only
+    after they or the dimension have changed, so the table always equals one computed from scratch.
     """
     facts, dimension = read_warehouse(spark, data_dir)
     batch = loading.loadable_facts(read_input(spark, data_dir, "staged_expenses"), dimension)
-    table = Outputs(spark, output_dir).table("state_statistics")
+    warehouse_token = input_token(spark, data_dir, "fact_expenses", "dim_operators")
+    batch_token = token_of(warehouse_token, input_token(spark, data_dir, "staged_expenses"))
+    base, table = map(Outputs(spark, output_dir).table, ("fact_statistics", "state_statistics"))
 
     def create() -> None:
-        if not table.exists():
-            table.replace(state_totals(operator_balances(facts), dimension))
+        if not base.holds(warehouse_token):
+            base.replace(state_totals(operator_balances(facts), dimension), warehouse_token)
+        if not table.holds(batch_token):
+            table.replace(base.read(), batch_token)
 
     # A date whose new rows are all parent accounts has no statistics, but loses its old ones.
     filings = batch.groupBy("reg_ans", "data_trimestre").agg(total("vl_saldo_final", is_leaf()).alias("balance"))

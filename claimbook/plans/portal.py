@@ -16,28 +16,35 @@ from claimbook.workspace import materialize_measuring
 log = logging.getLogger(__name__)
 
 
-def build_catalog(pages: DataFrame) -> DataFrame:
-    """Parse the pages once into the catalogue, logging those that are missing or failed."""
+def _record(table: Table, rows: DataFrame, count: int, label: str) -> None:
+    """Keep all ``count`` problems of this run in the table, and log the first few."""
+    if count or table.exists():
+        table.replace(rows)
+    if count:
+        log.warning("%s, %d in all; %s names each", label, count, table.path)
+        log_rows(log, logging.WARNING, label, table.read())
+
+
+def build_catalog(pages: DataFrame, outputs: Outputs) -> DataFrame:
+    """Parse the pages once into the catalogue. Those that are missing or failed go to ``unread_pages``."""
     folders, found = materialize_measuring(portal.year_folders(pages), problems=F.count("problem"))
-    if found["problems"]:
-        log.warning("%d index pages are missing or failed; going on without them", found["problems"])
-        log_rows(log, logging.WARNING, "Unread page", folders.select("url", "problem").dropna())
+    _record(outputs.table("unread_pages"), folders.select("url", "problem").dropna(), found["problems"], "Unread page")
     return portal.catalog(folders)
 
 
-def fetch_latest(pages: DataFrame, archives: DataFrame, downloads: Table, count: int) -> DataFrame:
+def fetch_latest(pages: DataFrame, archives: DataFrame, outputs: Outputs, count: int) -> DataFrame:
     """Add each collection's newest archives to ``downloads``, and return what was picked."""
+    downloads, latest = outputs.table("downloads"), portal.latest_files(build_catalog(pages, outputs), count)
     picked, found = materialize_measuring(
-        with_membership(portal.latest_files(build_catalog(pages), count), downloads.read(), "url", "is_stored"),
+        with_membership(latest, downloads.read(), "url", "is_stored"),
         picked=F.count("*"),
         stored=F.count_if("is_stored"),
     )
     wanted = picked.where(~F.col("is_stored")).select("url")
     new = downloads.append(portal.fetchable(archives).join(wanted, "url", "left_semi"))
     log.info("Of the %d newest archives, %d were stored already and %d are new", found["picked"], found["stored"], new)
-    if failed := found["picked"] - found["stored"] - new:
-        log.warning("%d archives could not be fetched", failed)
-        log_rows(log, logging.WARNING, "Failed fetch", wanted.join(downloads.read(), "url", "left_anti"))
+    failed = wanted.join(downloads.read(), "url", "left_anti")
+    _record(outputs.table("failed_fetches"), failed, found["picked"] - found["stored"] - new, "Failed fetch")
     return picked.drop("is_stored")
 
 
@@ -46,13 +53,15 @@ def portal_links(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return portal.links(read_input(spark, data_dir, "portal_pages"))
 
 
-def archive_catalog(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def archive_catalog(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Catalogue the quarterly archives that the portal lists, numbered from each collection's newest.
 
     The year comes from the folder and the quarter from the file name. Archives of one quarter keep
-    the order of their page.
+    the order of their page. An output folder gets the ``catalog``, and all ``unread_pages`` if there are any.
     """
-    return build_catalog(read_input(spark, data_dir, "portal_pages"))
+    outputs = Outputs(spark, output_dir)
+    catalog = build_catalog(read_input(spark, data_dir, "portal_pages"), outputs)
+    return outputs.publish("catalog", catalog) if output_dir else catalog
 
 
 def archive_fetch_latest(
@@ -60,13 +69,13 @@ def archive_fetch_latest(
 ) -> DataFrame:
     """Store each collection's newest archives in ``downloads``, skipping those it has already.
 
-    A failed fetch is logged and stores nothing, so the next run tries it again. No older archive
-    takes its place.
+    A failed fetch is listed in ``failed_fetches`` and stores nothing, so the next run tries it again.
+    No older archive takes its place.
     """
     pages, archives = read_inputs(spark, data_dir, "portal_pages", "statement_archives")
-    downloads = Outputs(spark, output_dir).table("downloads")
-    picked = fetch_latest(pages, archives, downloads, count)
-    outcome = picked.join(downloads.read(), "url", "left")
+    outputs = Outputs(spark, output_dir)
+    picked = fetch_latest(pages, archives, outputs, count)
+    outcome = picked.join(outputs.table("downloads").read(), "url", "left")
     return outcome.select(*picked.columns, F.isnotnull("size_bytes").alias("fetched"), "size_bytes")
 
 
@@ -83,7 +92,7 @@ def archive_latest_quarters(
 def archive_coverage_gaps(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the quarters for which a collection lists no archive, or none that was downloaded."""
     pages, archives = read_inputs(spark, data_dir, "portal_pages", "statement_archives")
-    return portal.coverage_gaps(build_catalog(pages), archives)
+    return portal.coverage_gaps(build_catalog(pages, Outputs(spark)), archives)
 
 
 def portal_crawl_depth(spark: SparkSession, data_dir: Folders) -> DataFrame:

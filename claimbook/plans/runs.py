@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from claimbook import layouts
 from claimbook.errors import JobError, MissingInputError, NoDataError
 from claimbook.operators import consolidation, integrity, loading, market, summaries, trends, validation
-from claimbook.operators.balances import latest_balances, level_totals
+from claimbook.operators.balances import latest_balances, level_totals, operator_balances
 from claimbook.operators.portal import LATEST_ARCHIVES
 from claimbook.operators.register import first_listings
 from claimbook.plans.archives import record_skipped
 from claimbook.plans.batches import write_export, write_split
+from claimbook.plans.loads import reload_dates
 from claimbook.plans.portal import fetch_latest
 from claimbook.plans.statements import write_consolidated
 from claimbook.session import run_together
 from claimbook.sources.archives import expense_lines, scan_archives
-from claimbook.sources.inputs import Folders, input_token, read_input, read_inputs, token_of
+from claimbook.sources.inputs import Folders, input_token, read_input, read_inputs, read_warehouse, token_of
 from claimbook.sources.outputs import Outputs
 from claimbook.sources.register_files import scan_register
 from claimbook.sources.tables import Table
@@ -82,28 +83,50 @@ def full_refresh(
 
     The extraction is that of ``etl_full_run``. The warehouse takes its consolidated lines rather than
     the clean ones, so that reversals and operators with a bad tax id still count in the market's totals.
+    A phase that yields no data stops the run like a stage of ``etl_full_run``, and the warehouse stays.
     """
     if phase not in PHASES:
         raise JobError(f"The phase must be one of {', '.join(PHASES)}, not {phase!r}.")
     outputs = Outputs(spark, output_dir)
     columns = ["uf", "data_trimestre", "total_expenses", "operators"]
-    if phase != "warehouse":
-        try:
+    try:
+        if phase != "warehouse":
             _extract(data_dir, outputs, None if all_archives else count)
-        except NoDataError as error:
-            _stop(error, strict)
-            return no_rows(spark, layouts.STATE_STATISTICS).select(*columns)
-    if phase != "extraction":
-        consolidated, register = outputs.table("consolidated"), outputs.table("register_records")
-        if not (consolidated.exists() and register.exists()):
-            raise MissingInputError(f"{outputs.folder} has no consolidated lines and register; extract first.")
-        staged = validation.as_staged(consolidated.read())
-        _load_warehouse(outputs, register.read(), staged, _state_of(consolidated, register))
-        _write_reports(outputs)
+        if phase != "extraction":
+            _rebuild_warehouse(outputs)
+    except NoDataError as error:
+        _stop(error, strict)
+        return no_rows(spark, layouts.STATE_STATISTICS).select(*columns)
     totals, dimension = outputs.table("level_totals").read(), outputs.table("dim_operators").read()
     return market.state_totals(latest_balances(totals), dimension).select(*columns)
 
 
+def warehouse_quarter_close(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
+    """Import a quarter into a filled warehouse, and show what moved for each date and state.
+
+    The register is merged first, so that new operators' rows load. The batch then replaces its dates,
+    and the rows it cannot load go to ``rejected_expenses``. The new dimension, facts and ``reports``
+    appear together or not at all, and the output folder can be the next quarter's input.
+    """
+    old_facts, old_dimension = read_warehouse(spark, data_dir)
+    register, staged = read_inputs(spark, data_dir, "register_rows", "staged_expenses")
+    with Outputs(spark, output_dir).all_at_once() as outputs:
+        dimension = outputs.publish("dim_operators", loading.merge_operators(old_dimension, register))
+        facts = outputs.table("fact_expenses")
+        if _state_of(facts) != input_token(spark, data_dir, "fact_expenses"):
+            facts.replace(old_facts)
+        run_together(
+            spark,
+            lambda: reload_dates(facts, loading.loadable_facts(staged, dimension)),
+            lambda: outputs.table("rejected_expenses").replace(loading.rejected_rows(staged, dimension)),
+        )
+        _write_reports(outputs)
+        before = market.state_totals(operator_balances(old_facts), old_dimension)
+        after = market.state_totals(operator_balances(outputs.table("level_totals").read()), dimension)
+        reloaded = facts.read(mark_newest="is_loaded").where("is_loaded")
+        return outputs.publish("reports/quarter_close", market.state_changes(before, after, reloaded))
+
+
 def _extract(data_dir: Folders, outputs: Outputs, count: int | None) -> None:
     """Bring every table from ``downloads`` to ``export`` up to date. No ``count`` means all archives."""
     spark = outputs.spark
@@ -111,23 +134,27 @@ def _extract(data_dir: Folders, outputs: Outputs, count: int | None) -> None:
     archives_token = token_of(input_token(spark, data_dir, *sources), count)
     register_token = input_token(spark, data_dir, "register_files")
     consolidated, register = outputs.table("consolidated"), outputs.table("register_records")
+
+    def read_register() -> DataFrame:
+        return scan_register(read_input(spark, data_dir, "register_files"))
+
     run_together(
         spark,
         lambda: _consolidate_archives(data_dir, outputs, count, archives_token),
-        lambda: _update(register, register_token, lambda: scan_register(read_input(spark, data_dir, "register_files"))),
+        lambda: _update(register, register_token, read_register, if_empty="No register file holds a readable record."),
     )
 
     token = _state_of(consolidated, register)
     enriched, clean, summary = map(outputs.table, ("enriched", "clean", "operator_summary"))
     staged = validation.as_staged(consolidated.read())
     _update(enriched, token, lambda: validation.enrich(staged, first_listings(register.read())))
-    if not (outputs.has_finished(f"split-{token}") and _is_done(clean, token)):
+    if not _is_done(clean, token):
         write_split(enriched.read(), outputs, token)
-        outputs.finish(f"split-{token}")
 
     # The export follows the clean table itself, which a replay of the quarantine may have added to.
     token = _state_of(clean)
-    _update(summary, token, lambda: summaries.export_summary(clean.read()))
+    no_export = "No row with a date is clean; the quarantine says why."
+    _update(summary, token, lambda: summaries.export_summary(clean.read()), if_empty=no_export)
     if not _is_done(outputs.table("export"), token):
         write_export(summary.read(), outputs, token)
 
@@ -138,9 +165,8 @@ def _consolidate_archives(data_dir: Folders, outputs: Outputs, count: int | None
         return
     archives = read_input(spark, data_dir, "statement_archives")
     if count is not None:
-        downloads = outputs.table("downloads")
-        picked = fetch_latest(read_input(spark, data_dir, "portal_pages"), archives, downloads, count)
-        archives = downloads.read().join(picked, "url", "left_semi")
+        picked = fetch_latest(read_input(spark, data_dir, "portal_pages"), archives, outputs, count)
+        archives = outputs.table("downloads").read().join(picked, "url", "left_semi")
     scan = scan_archives(archives)
     lines = expense_lines(scan)
     _, has_no_lines = run_together(
@@ -153,6 +179,18 @@ def _consolidate_archives(data_dir: Folders, outputs: Outputs, count: int | None
     write_consolidated(lines, consolidated, token)
 
 
+def _rebuild_warehouse(outputs: Outputs) -> None:
+    consolidated, register = outputs.table("consolidated"), outputs.table("register_records")
+    if not (consolidated.exists() and register.exists()):
+        raise MissingInputError(f"{outputs.folder} has no consolidated lines and register; extract first.")
+    staged = validation.as_staged(consolidated.read())
+    filers = loading.typed_balances(staged).select("reg_ans").distinct()
+    if filers.join(loading.new_dimension(register.read()), "reg_ans").isEmpty():
+        raise NoDataError("No consolidated line of a registered operator can be loaded.")
+    _load_warehouse(outputs, register.read(), staged, _state_of(consolidated, register))
+    _write_reports(outputs)
+
+
 def _load_warehouse(outputs: Outputs, register: DataFrame, staged: DataFrame, token: str) -> None:
     facts, dimension = _warehouse(outputs)
     _update(dimension, token, lambda: loading.new_dimension(register))
@@ -169,7 +207,7 @@ def _write_reports(outputs: Outputs) -> None:
     reports = {
         "integrity": lambda: integrity.integrity_report(totals, dimension),
         "summary": lambda: integrity.scope_summary(totals),
-        "account_levels": lambda: integrity.level_distribution(facts),
+        "account_levels": lambda: integrity.level_distribution(totals),
         "growth": lambda: trends.top_growth(totals, dimension),
         "state_totals": lambda: market.top_states(totals, dimension),
         "state_averages": lambda: market.state_averages(totals, dimension),
@@ -194,12 +232,13 @@ def _is_done(table: Table, token: str) -> bool:
     return done
 
 
-def _update(table: Table, token: str, build: Callable[[], DataFrame]) -> None:
-    if not _is_done(table, token):
-        table.replace(build(), token)
+def _update(table: Table, token: str, build: Callable[[], DataFrame], if_empty: str | None = None) -> None:
+    """Bring the table up to date. Given the complaint ``if_empty``, no rows stop the run and change nothing."""
+    if not _is_done(table, token) and not table.replace(build(), token, unless_empty=bool(if_empty)) and if_empty:
+        raise NoDataError(if_empty)
 
 
 def _stop(error: NoDataError, strict: bool) -> None:
-    log.error("Stopped, leaving earlier outputs as they were: %s", error)
+    log.error("Stopped, leaving the later stages' tables as they were: %s", error)
     if strict:
         raise error

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.dates import DATE_LAYOUTS
 from claimbook.logs import log_rows
-from claimbook.operators import consolidation, deliveries, estimates, statements
+from claimbook.operators import consolidation, corrections, deliveries, estimates, statements
 from claimbook.operators.columns import named
 from claimbook.operators.validation import as_staged
-from claimbook.sources.inputs import Folders, read_input
+from claimbook.session import run_together
+from claimbook.sources.inputs import Folders, read_input, read_inputs
 from claimbook.sources.outputs import Outputs
 from claimbook.sources.tables import Table
-from claimbook.workspace import observed
+from claimbook.workspace import materialize, observed
 
 log = logging.getLogger(__name__)
 
@@ -103,13 +104,40 @@ def opening_balance_breaks(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return statements.opening_breaks(read_input(spark, data_dir, "statement_lines"))
 
 
+def _filed_claims(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    return corrections.filed_claims(*read_inputs(spark, data_dir, "statement_lines", "line_filings"))
+
+
 def statement_restatements(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """List the claims balances that an operator sent again with another amount.
+    """List the claims balances that a branch sent again with another amount, one row per correction.
+
+    Consolidation merges only equal lines, so it keeps both amounts and every total adds them up.
+    """
+    return corrections.restatements(corrections.versions(_filed_claims(spark, data_dir)))
+
+
+def statement_corrections_apply(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
+    """Build ``current_balances``, in which corrections replace what they correct and branches add up.
+
+    Claims lines without an operator, date, account, amount or filing go to ``unusable_lines`` with that
+    reason. A later filing that omits a balance leaves it standing.
+    """
+    claims = materialize(_filed_claims(spark, data_dir))
+    with Outputs(spark, output_dir).all_at_once() as outputs:
+        balances, _ = run_together(
+            spark,
+            lambda: outputs.publish("current_balances", corrections.current_balances(corrections.versions(claims))),
+            lambda: outputs.table("unusable_lines").replace(claims.where(F.isnotnull("reason"))),
+        )
+    return balances
+
+
+def market_total_as_known(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Give each quarter's market total as it was known at every month end, and what moved it.
 
-    Consolidation merges only equal lines, so it keeps both amounts and every total adds them up. That
-    is right for branches that file one after another, and wrong for a correction: someone has to look.
+    Late filings and corrections keep changing a published figure; ``share_of_final`` says by how much.
     """
-    return deliveries.restatements(read_input(spark, data_dir, "statement_lines"))
+    return corrections.totals_as_known(corrections.versions(_filed_claims(spark, data_dir)))
 
 
 def filing_timeliness(

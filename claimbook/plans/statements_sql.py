@@ -85,16 +85,49 @@ FROM quarters q LEFT JOIN quarters p ON p.reg_ans = q.reg_ans AND p.cd_conta_con
 WHERE difference != 0
 """
 
+_VERSIONS = f"""(
+    WITH lines AS (
+        SELECT {trim("reg_ans")} AS reg_ans, {iso_date("data_str")} AS data_ref,
+            {trim("cd_conta_contabil")} AS cd_conta_contabil, branch_id, filing_id, received_at,
+            {ptbr_amount("vl_saldo_final")} AS amount
+        FROM statement_lines JOIN line_filings USING (line_id) WHERE {IS_CLAIMS})
+    SELECT * EXCLUDE (received_at, amount), min(received_at) AS received_at, sum(DISTINCT amount) AS value
+    FROM lines WHERE COLUMNS(* EXCLUDE (branch_id)) IS NOT NULL GROUP BY ALL)"""
+
 STATEMENT_RESTATEMENTS = f"""
-WITH lines AS (
-    SELECT {trim("reg_ans")} AS reg_ans, {iso_date("data_str")} AS data_ref,
-        {trim("cd_conta_contabil")} AS cd_conta_contabil, received_at, {ptbr_amount("vl_saldo_final")} AS amount
-    FROM statement_lines WHERE {IS_CLAIMS})
-SELECT reg_ans, data_ref, cd_conta_contabil, count(*) AS deliveries, max(received_at) AS last_received,
-    first(balance ORDER BY received_at) AS first_balance, last(balance ORDER BY received_at) AS last_balance,
-    last_balance - first_balance AS change
-FROM (SELECT * EXCLUDE (amount), sum(DISTINCT amount) AS balance FROM lines WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL)
-GROUP BY 1, 2, 3 HAVING change != 0
+SELECT * EXCLUDE (value), lag(value) OVER balance AS old_value, value AS new_value, new_value - old_value AS difference
+FROM {_VERSIONS}
+WINDOW balance AS (PARTITION BY reg_ans, data_ref, cd_conta_contabil, branch_id ORDER BY received_at, filing_id)
+QUALIFY difference != 0
+"""
+
+STATEMENT_CORRECTIONS_APPLY = f"""
+WITH balances AS (
+    SELECT reg_ans, data_ref, cd_conta_contabil, branch_id, list(value ORDER BY received_at, filing_id) AS stated
+    FROM {_VERSIONS} GROUP BY ALL)
+SELECT reg_ans, data_ref, cd_conta_contabil, count(*) AS branches, sum(stated[-1]) AS valor_despesas,
+    sum(stated[1]) AS first_reported,
+    sum(len([i FOR i IN range(1, len(stated)) IF stated[i] != stated[i + 1]]))::BIGINT AS corrections
+FROM balances GROUP BY 1, 2, 3
+"""
+
+MARKET_TOTAL_AS_KNOWN = f"""
+WITH stated AS (FROM {_VERSIONS} WHERE length(cd_conta_contabil) = 9),
+months AS (
+    SELECT data_ref, last_day(unnest(generate_series(
+        date_trunc('month', min(received_at)), (SELECT max(received_at) FROM stated), INTERVAL 1 MONTH))) AS as_of
+    FROM stated GROUP BY 1),
+known AS (
+    SELECT data_ref, as_of, reg_ans, last(value ORDER BY received_at, filing_id) AS latest,
+        if(last_day(min(received_at)) = as_of, first(value ORDER BY received_at, filing_id), 0) AS fresh
+    FROM months JOIN stated USING (data_ref) WHERE received_at::DATE <= as_of
+    GROUP BY data_ref, as_of, reg_ans, cd_conta_contabil, branch_id),
+totals AS (
+    SELECT data_ref, as_of, count(DISTINCT reg_ans) AS operators, sum(latest) AS known_total, sum(fresh) AS newly_filed
+    FROM known GROUP BY 1, 2)
+SELECT *, known_total - newly_filed - lag(known_total, 1, 0) OVER (PARTITION BY data_ref ORDER BY as_of) AS revised,
+    known_total::DOUBLE / nullif(arg_max(known_total, as_of) OVER (PARTITION BY data_ref), 0) AS share_of_final
+FROM totals
 """
 
 FILING_TIMELINESS = f"""

@@ -1,8 +1,7 @@
 """Spark session defaults, and running independent actions side by side."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,7 +13,10 @@ SESSION_DEFAULTS = {
     # Adaptive execution sizes shuffles, checks broadcasts and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streaming state grows with the number of operators, so it is kept off the heap.
+    # Filings compress to about five bytes a row, so the usual least split of 4 MB is too much for one task.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Streaming state grows with the data, so it is kept off the heap and only its changes are saved.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -44,29 +46,6 @@ def own_session(spark: SparkSession, overrides: dict[str, str]) -> SparkSession:
     return session
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
-def allow_small_splits(spark: SparkSession) -> None:
-    """Let all cores share a small file, unless the session has its own setting for that.
-
-    Filings compress to about five bytes a row, so Spark's usual least split of 4 MB would leave
-    close to a million rows to one task. Large inputs are split as before.
-    """
-    if spark.conf.get("spark.sql.files.openCostInBytes", None) is None:
-        spark.conf.set("spark.sql.files.openCostInBytes", "512k")
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once and return their results in order.
 

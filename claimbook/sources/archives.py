@@ -18,7 +18,7 @@ from claimbook.functions.accounts import is_claims_title
 from claimbook.functions.amounts import statement_balance
 from claimbook.functions.links import base_name
 from claimbook.functions.text import null_if_empty, trimmed
-from claimbook.layouts import LONG, TEXT, layout
+from claimbook.layouts import LONG, STAGED_HEADERS, TEXT, layout
 from claimbook.operators.joins import lookup
 from claimbook.sources.delimited import Scan, scan_text
 from claimbook.sources.text_blocks import OK, TextFormat, UnreadableFile
@@ -84,14 +84,28 @@ STATEMENT_FORMAT = TextFormat(
     required_headers=(STATEMENT_HEADERS["descricao"],),
     reject_long_records=True,
 )
+BATCH_FORMAT = TextFormat(
+    columns=STAGED_HEADERS,
+    chunks=_unpack,
+    required_headers=(STAGED_HEADERS["reg_ans"], STAGED_HEADERS["valor_despesas"]),
+    reject_long_records=True,
+)
 
 
-def scan_archives(archives: DataFrame, text_format: TextFormat = STATEMENT_FORMAT) -> Scan:
-    """Unpack each archive (url, zip_bytes) once, keeping its verdict and its claims records."""
-    files = archives.select(
+def _as_files(archives: DataFrame) -> DataFrame:
+    return archives.select(
         F.col("url").alias("source"), F.lit("utf-8").alias("encoding"), F.col("zip_bytes").alias("content")
     )
-    return scan_text(files, text_format, keep=is_claims_title("descricao"))
+
+
+def scan_batches(archives: DataFrame) -> Scan:
+    """Unpack staged batches from archives (url, zip_bytes), reading every field as text by its header."""
+    return scan_text(_as_files(archives), BATCH_FORMAT)
+
+
+def scan_archives(archives: DataFrame, text_format: TextFormat = STATEMENT_FORMAT) -> Scan:
+    """Unpack each archive (url, zip_bytes) once, keeping its verdict and its claims records."""
+    return scan_text(_as_files(archives), text_format, keep=is_claims_title("descricao"))
 
 
 def expense_lines(scan: Scan) -> DataFrame:

@@ -4,7 +4,7 @@ A table is one of these:
 
 * ``<name>.parquet``, a Parquet file or folder;
 * ``<name>``, as another job wrote it, so that one job's output folder can be the next one's input;
-* for archives, register files and staged expenses, a plain folder ``<name>`` of delivered files.
+* for archives, register files, and staged, enriched or clean expenses, a plain folder ``<name>`` of delivered files.
 """
 
 import hashlib
@@ -12,14 +12,18 @@ from collections.abc import Sequence
 from contextlib import suppress
 from os import PathLike
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from claimbook import files
-from claimbook.errors import MissingInputError
-from claimbook.layouts import INPUTS, TIME
-from claimbook.session import allow_small_splits
+from claimbook.errors import JobError, MissingInputError
+from claimbook.functions.amounts import parse_staged_amount
+from claimbook.layouts import INPUTS, STAGED_HEADERS, TIME
+from claimbook.operators.columns import without_merge_suffixes
+from claimbook.sources.archives import scan_batches
 from claimbook.sources.outputs import STORAGE, Outputs
 from claimbook.sources.tables import TEXT_DIALECT, Table
 
@@ -29,7 +33,7 @@ Folders = str | Sequence[str]
 RAW_FILES = {
     "statement_archives": "*.[zZ][iI][pP]",
     "register_files": "*.[cC][sS][vV]",
-    "staged_expenses": "*.[cC][sS][vV]{,.gz}",
+    **dict.fromkeys(("staged_expenses", "enriched", "clean"), "*.[cC][sS][vV]{,.gz}"),
 }
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _SCHEMAS = {name: storage["schema"] for name, storage in STORAGE.items()} | INPUTS
@@ -42,8 +46,9 @@ def _locate(spark: SparkSession, data_dir: Folders, name: str) -> str | Table:
         written = Outputs(spark, folder).table(name, schema=_SCHEMAS[name])
         if written.exists():
             return written
-        if name in RAW_FILES and files.exists(spark, written.path) and not written.was_begun():
-            return written.path
+        plain = Table(spark, f"{folder.rstrip('/')}/{name}")
+        if name in RAW_FILES and files.exists(spark, plain.path) and not plain.was_begun():
+            return plain.path
     raise MissingInputError(f"The input table {name} is missing from {data_dir}.")
 
 
@@ -62,9 +67,46 @@ def _load(reader: DataFrameReader | DataStreamReader, name: str, path: str) -> D
 
 def read_input(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    allow_small_splits(spark)
     source = _locate(spark, data_dir, name)
-    return source.read() if isinstance(source, Table) else _load(spark.read, name, source)
+    if isinstance(source, Table):
+        return source.read()
+    if name in ("enriched", "clean"):
+        return read_stage_file(spark, source, name)
+    rows = _load(spark.read, name, source)
+    if source.endswith("/staged_expenses") and (zipped := read_zip_folder(spark, source)).inputFiles():
+        return rows.union(scan_batches(zipped).records.select(*rows.columns))
+    return rows
+
+
+def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ZIP files anywhere under a folder, as (url, zip_bytes)."""
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"The folder {folder} does not exist.")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=RAW_FILES["statement_archives"])
+    return reader.format("binaryFile").load(folder).select("path", "content").toDF("url", "zip_bytes")
+
+
+def read_stage_file(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read 'enriched' or 'clean' rows that another tool wrote, as Parquet or as ';' text.
+
+    Columns go by their own names or by the exchange headers, in any case. Leftovers of a merge are
+    undone: ``_y`` columns are dropped and ``_x`` is stripped.
+    """
+    if not files.exists(spark, path):
+        raise MissingInputError(f"The {name} rows are missing from {path}.")
+    try:
+        text = spark.read.options(**TEXT_DIALECT, pathGlobFilter=RAW_FILES[name])
+        rows = without_merge_suffixes(spark.read.parquet(path) if path.endswith(".parquet") else text.csv(path))
+    except (PySparkException, Py4JJavaError) as error:
+        raise JobError(f"The {name} rows in {path} are unreadable.") from error
+    own_names = {header.lower(): column for column, header in STAGED_HEADERS.items()}
+    rows = rows.toDF(*(own_names.get(column.lower(), column.lower()) for column in rows.columns))
+    if name == "clean" and (amounts := [column for column in ("valor", "valor_despesas") if column in rows.columns]):
+        is_text = dict(rows.dtypes)[amounts[0]] == "string"
+        rows = rows.withColumn("valor", parse_staged_amount(amounts[0]) if is_text else F.col(amounts[0]))
+    if missing := [column for column in _SCHEMAS[name].names if column not in rows.columns]:
+        raise JobError(f"The {name} rows in {path} are unreadable: they lack {', '.join(missing)}.")
+    return rows.select(*(F.col(field.name).try_cast(field.dataType) for field in _SCHEMAS[name]))
 
 
 def read_inputs(spark: SparkSession, data_dir: Folders, *names: str) -> list[DataFrame]:
@@ -86,7 +128,6 @@ def register_views(spark: SparkSession, data_dir: Folders) -> None:
 
 def stream_input(spark: SparkSession, data_dir: Folders, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the files of a delivered table as a stream with its declared schema, each file once."""
-    allow_small_splits(spark)
     path = _locate(spark, data_dir, name)
     if isinstance(path, Table):
         raise MissingInputError(f"Only delivered files can be streamed, not the written table {path.path}.")

@@ -1,11 +1,14 @@
 """The tables that jobs write, found by name in one folder."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook import files, layouts
-from claimbook.sources.tables import Table
+from claimbook.operators.upserts import latest_listings, latest_snapshots
+from claimbook.sources.tables import Merge, Table
 from claimbook.workspace import application_folder
 
 # How each table is kept. Any other name is a report: Parquet with the columns it is given.
@@ -22,30 +25,47 @@ STORAGE = {
     "consolidated": {"schema": layouts.CONSOLIDATED},
     "enriched": {"schema": layouts.ENRICHED},
     "gate_register": {"schema": layouts.DIM_OPERATORS},
-    "clean": {"schema": layouts.CLEAN},
-    "quarantine": {"schema": layouts.QUARANTINE},
+    "validated": {"schema": layouts.VALIDATED, "partition_by": "destination"},
+    "clean": {"schema": layouts.CLEAN, "only_partition": "destination=clean"},
+    "quarantine": {"schema": layouts.QUARANTINE, "only_partition": "destination=quarantine"},
     "replayed": {"schema": layouts.REPLAYED},
     "operator_summary": {"schema": layouts.OPERATOR_SUMMARY},
     "export": {"schema": layouts.EXPORT, "as_text": True},
-    "dim_operators": {"schema": layouts.DIM_OPERATORS},
+    "dim_operators": {
+        "schema": layouts.DIM_OPERATORS,
+        "merge": Merge("reg_ans", layouts.LISTED_OPERATORS, latest_listings),
+    },
     "fact_expenses": {"schema": layouts.FACT_EXPENSES, "partition_by": "data_trimestre"},
     "level_totals": {"schema": layouts.LEVEL_TOTALS},
     "merged_balances": {"schema": layouts.MERGED_BALANCES},
     "state_statistics": {"schema": layouts.STATE_STATISTICS, "partition_by": "data_trimestre"},
-    "operator_snapshot": {"schema": layouts.OPERATOR_SNAPSHOT},
+    "operator_snapshot": {
+        "schema": layouts.OPERATOR_SNAPSHOT,
+        "merge": Merge("reg_ans", layouts.OPERATOR_SNAPSHOT, latest_snapshots),
+    },
 }
+# Tables that are partitions of another, so that one write changes them together.
+PARTS_OF = {"clean": "validated", "quarantine": "validated"}
 
 
 class Outputs:
     """The output folder of a job: the one that was asked for, or else a new one."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str | None = None, step: str | None = None):
+        self.spark, self.step = spark, step
         self.folder = folder.rstrip("/") if folder else f"{application_folder(spark)}/output-{uuid.uuid4().hex}"
 
     def table(self, name: str, **storage) -> Table:
         """The table of that name, which need not exist yet."""
-        return Table(self.spark, f"{self.folder}/{name}", **STORAGE.get(name, {}) | storage)
+        path, storage = f"{self.folder}/{PARTS_OF.get(name, name)}", STORAGE.get(name, {}) | storage
+        return Table(self.spark, path, step=self.step, has_finished=self.has_finished, **storage)
+
+    @contextmanager
+    def all_at_once(self) -> Iterator["Outputs"]:
+        """The same folder, for writes to several tables that others see only if the block ends well."""
+        pending = Outputs(self.spark, self.folder, step=uuid.uuid4().hex)
+        yield pending
+        self.finish(pending.step)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table's content and return what was written."""

@@ -2,17 +2,19 @@
 
 A plain overwrite deletes the old files before the new ones exist, so a stop in between leaves
 nothing. Here every write is an ordinary Spark write to a folder of its own, and counts once a
-marker names it::
+numbered marker names it. The newest marker names all the folders in use::
 
-    clean/load=000001-3fa85f64/part-....parquet
-    clean/_commits/000001-3fa85f64.replace.<token>
+    enriched/load=000001-3fa85f64/part-....parquet
+    enriched/_commits/000001
 
 Nothing is ever deleted or changed in place. A table has one writer at a time.
 """
 
+import json
 import logging
 import uuid
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -50,10 +52,21 @@ _OWN_TEXT = TEXT_DIALECT | {
 _LARGE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 
-class _Commit(NamedTuple):
-    load: str
-    mode: str
-    token: str
+class _Marker(NamedTuple):
+    """``folders`` maps those in use, oldest first, to the rows of the write that made them."""
+
+    load: str = "empty"
+    folders: dict[str, int] = {}
+    tokens: list[str] = []
+    step: str | None = None
+
+
+class Merge(NamedTuple):
+    """How a table that takes appended changes is read: ``reduce`` leaves one row of ``schema`` per ``key``."""
+
+    key: str
+    schema: StructType
+    reduce: Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -61,19 +74,27 @@ class Table:
     """A table in the folder ``path``, kept as Parquet or as compressed ';' text.
 
     A write may carry a ``token`` that names its source, such as a run or a micro-batch. ``holds``
-    then tells a restarted job that this write is already done. Writes return their row count.
+    then tells a restarted job that this write is already done. Of tokens that differ only after
+    their last hyphen, the newest is remembered. Writes return their row count.
+
+    With ``only_partition``, this is that part of the table, for reading. Writes made within a
+    ``step`` stay hidden from everyone else until ``has_finished`` says that the step is over.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
     partition_by: str | None = None
+    only_partition: str | None = None
+    merge: Merge | None = None
     as_text: bool = False
     large_rows: bool = False
+    step: str | None = None
+    has_finished: Callable[[str], bool] = bool
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._commits())
+        return self._current() != _Marker()
 
     def was_begun(self) -> bool:
         """Whether any write has started, which tells the folder from one of delivered files."""
@@ -81,32 +102,23 @@ class Table:
 
     def holds(self, token: str) -> bool:
         """Whether the write with this token is part of the current content."""
-        return any(commit.token == token for commit in self._current_commits())
+        return token in self._current().tokens
 
     def ends_with(self, token: str) -> bool:
         """Whether the write with this token is the newest."""
-        return any(commit.token == token for commit in self._commits()[-1:])
+        return self._current().tokens[-1:] == [token]
 
     def version(self) -> str:
         """A name for the current content that changes with every write."""
-        commits = self._commits()
-        return commits[-1].load if commits else "empty"
+        return self._current().load
 
     def folders(self) -> list[str]:
-        """The folders that hold the current content."""
-        commits = self._current_commits()
-        if all(commit.mode != "partitions" for commit in commits):
-            return [self._folder(commit.load) for commit in commits]
-        folders: dict[str, list[str]] = {}
-        for commit in commits:
-            for partition in self._partitions(commit.load):
-                kept = [] if commit.mode == "partitions" else folders.get(partition, [])
-                folders[partition] = [*kept, f"{self._folder(commit.load)}/{partition}"]
-        return [folder for partition in folders.values() for folder in partition]
+        """The folders that hold the current content, oldest first."""
+        return [f"{self.path}/{name}" for name in self._current().folders if name.endswith(self.only_partition or "")]
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced and unfinished writes, which may be deleted while no job is running."""
-        in_use = {folder.removeprefix(f"{self.path}/").partition("/")[0] for folder in self.folders()}
+        in_use = {name.partition("/")[0] for name in self._current().folders}
         loads = [name for name in files.names_in(self.spark, self.path) if name.startswith("load=")]
         return [f"{self.path}/{name}" for name in loads if name not in in_use]
 
@@ -115,62 +127,103 @@ class Table:
 
         ``mark_newest`` names an extra column that is true on the rows of the newest write.
         """
-        rows = self._scan(self.folders())
+        folders = self.folders()
+        rows = self._merged(folders) if self.merge and len(folders) > 1 else self._scan(folders, self.schema)
         columns = self.schema.names if self.schema else [name for name in rows.columns if name != "load"]
         mark = [(F.col("load") == self.version()).alias(mark_newest)] if mark_newest else []
         return rows.select(*columns, *mark)
 
-    def replace(self, rows: DataFrame, token: str = "") -> int:
+    def replace(self, rows: DataFrame, token: str = "", unless_empty: bool = False) -> int:
         """Make ``rows`` the whole content."""
-        return self._write(rows, "replace", token)
+        return self._write(rows, token, _Marker(), lambda *_: False, unless_empty)
 
-    def append(self, rows: DataFrame, token: str = "") -> int:
-        """Add ``rows`` to the content, unless the table already holds that token."""
-        return 0 if token and self.holds(token) else self._write(rows, "append", token)
+    def append(self, rows: DataFrame, token: str = "", replacing: str | None = None) -> int:
+        """Add ``rows``, unless the table already holds that token. The partition ``replacing`` is emptied first."""
+        current, emptied = self._current(), f"/{self.partition_by}={replacing}"
+        if token and token in current.tokens:
+            return 0
+        adds_only = current != _Marker() and not replacing
+        return self._write(rows, token, current, lambda folder, _: folder.endswith(emptied), adds_only)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[str] = ()) -> int:
         """Replace the partitions that occur in ``rows`` or in ``values``; all others keep their files."""
-        return self._write(rows, "partitions", "", values)
+        named = tuple(f"/{self.partition_by}={value}" for value in values)
+        return self._write(rows, "", self._current(), lambda folder, new: folder.endswith(named + new), False)
 
-    def _write(self, rows: DataFrame, mode: str, token: str, partitions: Iterable[str] = ()) -> int:
-        earlier_writes = len(self._commits())
+    def fold(self) -> int:
+        """Merge the newest appended changes with the folders before them that are not much larger.
+
+        Folder sizes so grow geometrically: there are few folders, and a row is seldom written again.
+        """
+        current, folded, rows = self._current(), [], 0
+        for folder, size in reversed(current.folders.items()):
+            if folded and size > 2 * rows:
+                break
+            folded, rows = [folder, *folded], rows + size
+        if len(folded) < 2:
+            return 0
+        merged = self._merged([f"{self.path}/{folder}" for folder in folded])
+        return self._write(merged, "", current, lambda folder, _: folder in folded, False)
+
+    def _write(self, rows: DataFrame, token: str, base: _Marker, supersedes: Callable, unless_empty: bool) -> int:
+        """Add a folder to those of ``base``, without those that it ``supersedes`` given its partitions."""
+        number = self._marker_count() + 1
+        load = f"{number:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/load={load}"
         files.make_folder(self.spark, f"{self.path}/_commits")
-        load = f"{earlier_writes + 1:06d}-{uuid.uuid4().hex[:8]}"
         rows, observation = observed(rows.to(self.schema) if self.schema else rows, rows=F.count("*"))
         writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
         if self.as_text:
-            writer.options(**_OWN_TEXT).csv(self._folder(load))
+            writer.options(**_OWN_TEXT).csv(folder)
         else:
-            writer.options(**_LARGE_ROWS if self.large_rows else {}).parquet(self._folder(load))
-        for value in partitions:
-            files.make_folder(self.spark, f"{self._folder(load)}/{self.partition_by}={value}")
+            writer.options(**_LARGE_ROWS if self.large_rows else {}).parquet(folder)
         row_count = observation.get["rows"]
-        adds_nothing = mode == "append" and earlier_writes and not row_count
-        if not adds_nothing:
-            files.touch(self.spark, f"{self.path}/_commits/{load}.{mode}.{token}")
+        if row_count or not unless_empty:
+            parts = self._partitions(folder) if self.partition_by else ("",)
+            folders = {name: size for name, size in base.folders.items() if not supersedes(name, parts)}
+            folders |= {f"load={load}{part}": row_count for part in parts}
+            tokens = [other for other in base.tokens if other.rsplit("-", 1)[0] != token.rsplit("-", 1)[0]]
+            marker = _Marker(load, folders, [*tokens, token], self.step)
+            files.write_text(self.spark, self._marker_path(number), json.dumps(marker._asdict()))
         log.info("Wrote %d rows to %s", row_count, self.path)
         return row_count
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders and not self.schema:
+    def _scan(self, folders: list[str], schema: StructType | None) -> DataFrame:
+        if not folders and not schema:
             raise MissingInputError(f"Nothing has been written to {self.path}.")
         if not folders:
-            return no_rows(self.spark, self.schema).withColumn("load", F.lit(""))
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            return no_rows(self.spark, schema).withColumn("load", F.lit(""))
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
         reader = reader.option("basePath", self.path)
         return reader.options(**_OWN_TEXT).csv(folders) if self.as_text else reader.parquet(*folders)
 
-    def _folder(self, load: str) -> str:
-        return f"{self.path}/load={load}"
+    def _merged(self, folders: list[str]) -> DataFrame:
+        """Apply the later folders to the first, of which only the changed keys are reduced."""
+        key, schema, reduce = self.merge
+        first, changes = (self._scan(part, schema).drop("load") for part in (folders[:1], folders[1:]))
+        changed = reduce(first.join(changes, key, "left_semi").unionByName(changes))
+        return first.join(changes, key, "left_anti").unionByName(changed)
+
+    def _partitions(self, folder: str) -> tuple[str, ...]:
+        return tuple(f"/{name}" for name in files.names_in(self.spark, folder) if "=" in name)
+
+    def _marker_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:06d}"
+
+    def _marker_count(self) -> int:
+        """Found by doubling and halving, because a listing would grow with the table's history."""
 
-    def _partitions(self, load: str) -> list[str]:
-        return [name for name in files.names_in(self.spark, self._folder(load)) if "=" in name]
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._marker_path(number))
 
-    def _commits(self) -> list[_Commit]:
-        markers = files.names_in(self.spark, f"{self.path}/_commits")
-        return [_Commit(*marker.split(".", 2)) for marker in markers]
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
-    def _current_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        replacements = [at for at, commit in enumerate(commits) if commit.mode == "replace"]
-        return commits[max(replacements, default=0) :]
+    def _current(self) -> _Marker:
+        for number in range(self._marker_count(), 0, -1):
+            marker = _Marker(**json.loads(files.read_text(self.spark, self._marker_path(number))))
+            if marker.step in (None, self.step) or self.has_finished(marker.step):
+                return marker
+        return _Marker()

@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from claimbook.session import settings
 from claimbook.sources.outputs import Outputs
 
 
@@ -14,13 +13,11 @@ def drain(
     name: str,
     write_batch: Callable[[DataFrame, str], object],
     output_mode: str = "append",
-    state_partitions: int | None = None,
 ) -> None:
     """Call ``write_batch`` with the rows and a token of every micro-batch that is available now.
 
     After a stop, Spark offers the unfinished batch again under the same token, so each table can
-    tell whether it already has its part. Every batch commits one state store per shuffle partition,
-    so a stream whose state stays small should ask for few ``state_partitions``.
+    tell whether it already has its part.
     """
     writer = (
         stream.writeStream.foreachBatch(lambda rows, batch_id: write_batch(rows, f"{name}-{batch_id}"))
@@ -28,7 +25,4 @@ def drain(
         .option("checkpointLocation", f"{outputs.folder}/_checkpoints/{name}")
         .trigger(availableNow=True)
     )
-    # A stream copies the session's settings as it starts.
-    with settings(outputs.spark, {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}):
-        query = writer.start()
-    query.awaitTermination()
+    writer.start().awaitTermination()

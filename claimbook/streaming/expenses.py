@@ -8,21 +8,12 @@ from claimbook.functions.amounts import parse_ptbr_amount, total
 from claimbook.functions.dates import iso_date, quarter_start
 from claimbook.operators import consolidation, validation
 from claimbook.operators.columns import named
-from claimbook.operators.joins import lookup
 from claimbook.operators.register import first_listings
 from claimbook.plans.batches import read_split, write_split
+from claimbook.session import own_session
 from claimbook.sources.inputs import Folders, read_input, stream_input
 from claimbook.sources.outputs import Outputs
 from claimbook.streaming.batches import drain
-from claimbook.workspace import materialize_measuring
-
-
-def _unseen(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The lines that are not stored yet. Stored lines are shuffled only for a batch too large to broadcast."""
-    quarter = F.coalesce(F.col("quarter_start").cast("string"), F.lit("undated"))
-    lines, found = materialize_measuring(lines, quarters=F.collect_set(quarter))
-    copies = lookup(stored.where(quarter.isin(found["quarters"])), lines, consolidation.COPY_KEY, "left_semi")
-    return lookup(lines, copies, consolidation.COPY_KEY, "left_anti")
 
 
 def stream_consolidate(
@@ -30,18 +21,22 @@ def stream_consolidate(
 ) -> DataFrame:
     """Append each distinct non-zero claims line to ``distinct_lines`` once, however late its copies come.
 
-    Streaming state would have to hold every line forever. The table does that already, so a batch is
-    compared with it instead, and only with the quarters that the batch touches.
+    The stream's state remembers a digest of every line, so a batch costs one lookup per line that it
+    brings, however long the table has grown.
     """
     outputs = Outputs(spark, output_dir)
     table = outputs.table("distinct_lines")
 
-    def append_new(claims: DataFrame, token: str) -> None:
-        lines = claims.distinct().withColumn("quarter_start", quarter_start("data_ref"))
-        table.append(_unseen(lines, table.read()) if table.exists() else lines, token)
+    def append(lines: DataFrame, token: str) -> None:
+        if table.holds(token):
+            # The rows were written before a stop, but the state is saved only by running the batch.
+            lines.write.format("noop").mode("overwrite").save()
+        table.append(lines.withColumn("quarter_start", quarter_start("data_ref")), token)
 
     claims = consolidation.claims_lines(stream_input(spark, data_dir, "statement_lines", files_per_batch))
-    drain(consolidation.without_zeros(claims).select(*consolidation.COPY_KEY), outputs, "lines", append_new)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*consolidation.COPY_KEY)), 256)).alias("digest")
+    unseen = consolidation.without_zeros(claims).select(*consolidation.COPY_KEY, digest).dropDuplicates(["digest"])
+    drain(unseen, outputs, "lines", append)
     return table.read().drop("quarter_start")
 
 
@@ -51,7 +46,7 @@ def stream_quality_gate(
     """Enrich and validate staged rows as they arrive, appending each to ``clean`` or ``quarantine``.
 
     Returns the rows and money in both tables by state and errors. A restart keeps the register of the
-    stopped run, so that a batch that reached only one of the tables is split the same way again.
+    stopped run, so that a stop changes no verdict.
     """
     staged = stream_input(spark, data_dir, "staged_expenses", files_per_batch)
     outputs = Outputs(spark, output_dir)
@@ -96,7 +91,9 @@ def stream_arrival_monitor(
         periods = days.withColumn("period_start", starts).groupBy("period_start")
         table.replace(periods.agg(*(F.sum(name).alias(name) for name in counts)), token)
 
-    lines = stream_input(spark, data_dir, "statement_lines", files_per_batch)
+    # Every batch commits one state store per shuffle partition, and this state stays small.
+    session = own_session(spark, {"spark.sql.shuffle.partitions": "2"})
+    lines = stream_input(session, data_dir, "statement_lines", files_per_batch)
     days = lines.groupBy(F.to_date("received_at").alias("day")).agg(*named(**counts))
-    drain(days, outputs, "arrivals", publish, output_mode="complete", state_partitions=2)
+    drain(days, outputs, "arrivals", publish, output_mode="complete")
     return table.read()

@@ -1,78 +1,30 @@
 """Keeping per-operator tables current as facts and register listings arrive.
 
-The tables are kept in buckets of operators, and a micro-batch rewrites only the buckets that it
-changes. Both upserts keep the greater of the stored and the new row. That ignores order and
-repetition, so a late row overwrites nothing newer and a batch offered twice does no harm.
+A micro-batch appends only the operators that it changes. Readers merge those changes in, and the
+table folds them together from time to time.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from claimbook.functions.amounts import total
 from claimbook.functions.text import trimmed
-from claimbook.layouts import DIM_OPERATORS, INT, LONG, OPERATOR_DETAILS, OPERATOR_SNAPSHOT, extended
+from claimbook.layouts import LISTED_OPERATORS, OPERATOR_DETAILS
 from claimbook.operators.balances import leaves
 from claimbook.operators.columns import named
-from claimbook.operators.ranking import first_per_key
 from claimbook.sources.inputs import Folders, read_input, stream_input
 from claimbook.sources.outputs import Outputs
+from claimbook.sources.tables import Table
 from claimbook.streaming.batches import drain
-from claimbook.workspace import materialize_measuring
-
-# Enough for some ten million operators. A run with another number divides the table afresh.
-DEFAULT_BUCKETS = 8
-
-
-class _OperatorTable:
-    """A table with one row per operator, partitioned by a hash of the id."""
-
-    def __init__(self, outputs: Outputs, name: str, schema: StructType, buckets: int):
-        self.table = outputs.table(name, schema=extended(schema, bucket=INT), partition_by="bucket")
-        self.bucket = F.pmod(F.hash("reg_ans"), F.lit(buckets))
-        self.division = f"{buckets}-buckets"
-
-    def prepare(self, first_rows: Callable[[], DataFrame]) -> None:
-        """Create the table with the given rows, or divide it afresh if its buckets are other ones."""
-        if not self.table.holds(self.division):
-            rows = self.read() if self.table.exists() else first_rows()
-            self.table.replace(self._in_buckets(rows), self.division)
-
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply ``merge``, which leaves one row per operator, to the changes and their buckets."""
-        changes, found = materialize_measuring(changes, touched=F.collect_set(self.bucket))
-        stored = self.table.read().where(F.col("bucket").isin(found["touched"])).drop("bucket")
-        self.table.replace_partitions(self._in_buckets(merge(stored.unionByName(changes))))
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.table.read().drop("bucket")
-
-    def _in_buckets(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
-
-
-def _latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Of an operator's snapshots, the one with the latest date and on it the most rows."""
-    operators = snapshots.groupBy("reg_ans").agg(
-        F.max(F.struct("latest_date", "row_count", "ytd_total")).alias("latest"),
-        F.array_distinct(F.flatten(F.collect_list("active_dates"))).alias("active_dates"),
-    )
-    return operators.select("reg_ans", "latest.*", "active_dates")
 
 
-def _latest_listings(listings: DataFrame) -> DataFrame:
-    return first_per_key(listings, "reg_ans", ["line_no"], last=True)
+def _upsert(table: Table, changes: DataFrame) -> None:
+    table.append(table.merge.reduce(changes))
+    table.fold()
 
 
 def stream_operator_snapshot(
-    spark: SparkSession,
-    data_dir: Folders,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each operator's latest year-to-date total in ``operator_snapshot`` as fact rows arrive.
 
@@ -86,18 +38,13 @@ def stream_operator_snapshot(
         .withColumn("active_dates", F.array("latest_date"))
     )
     outputs = Outputs(spark, output_dir)
-    snapshot = _OperatorTable(outputs, "operator_snapshot", OPERATOR_SNAPSHOT, buckets)
-    snapshot.prepare(first_rows=snapshot.read)
-    drain(filings, outputs, "snapshot", lambda rows, _: snapshot.upsert(rows, _latest_snapshots), "update")
+    snapshot = outputs.table("operator_snapshot")
+    drain(filings, outputs, "snapshot", lambda rows, _: _upsert(snapshot, rows), "update")
     return snapshot.read().withColumn("active_quarters", F.size("active_dates")).drop("active_dates")
 
 
 def stream_register_upsert(
-    spark: SparkSession,
-    data_dir: Folders,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Apply register listings to ``dim_operators`` as they arrive; an operator's highest line wins whole.
 
@@ -106,7 +53,8 @@ def stream_register_upsert(
     listings = stream_input(spark, data_dir, "register_rows", files_per_batch)
     updates = listings.select(trimmed("registro_operadora").alias("reg_ans"), *OPERATOR_DETAILS, "line_no")
     outputs = Outputs(spark, output_dir)
-    dimension = _OperatorTable(outputs, "dim_operators", extended(DIM_OPERATORS, line_no=LONG), buckets)
-    dimension.prepare(lambda: read_input(spark, data_dir, "dim_operators").withColumn("line_no", F.lit(None)))
-    drain(updates, outputs, "register", lambda rows, _: dimension.upsert(rows, _latest_listings))
+    dimension = outputs.table("dim_operators", schema=LISTED_OPERATORS)
+    if not dimension.exists():
+        dimension.replace(read_input(spark, data_dir, "dim_operators").withColumn("line_no", F.lit(None)))
+    drain(updates, outputs, "register", lambda rows, _: _upsert(dimension, rows))
     return dimension.read()

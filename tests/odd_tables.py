@@ -222,4 +222,7 @@ def odd_tables(seed: int) -> dict[str, list]:
             for number, text in enumerate(SEARCHES * 4)
         ],
         "cnpj_lookups": [(number, draw.choice([*CNPJS, "unknown"])) for number in range(200)],
+        "line_filings": [
+            (line_id, draw.randrange(4), draw.choice([None, 1, 2])) for line_id in range(-100, 10_000) if line_id % 50
+        ],
     }

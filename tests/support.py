@@ -49,8 +49,9 @@ def read_table(data_dir: str, name: str) -> list[dict]:
 def run_all_jobs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The result of every job, by name. Those that ask for a tax id get one from the dimension."""
     cnpj = next(row["cnpj"] for row in read_table(data_dir, "dim_operators") if row["cnpj"])
+    required = {"cnpj": cnpj, "zip_dir": data_dir}
     runs = [
-        partial(job, spark, data_dir, **({"cnpj": cnpj} if "cnpj" in signature(job).parameters else {}))
+        partial(job, spark, data_dir, **{name: required[name] for name in required.keys() & signature(job).parameters})
         for job in JOBS.values()
     ]
     return dict(zip(JOBS, run_together(spark, *runs)))
@@ -101,6 +102,19 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected.fetchall())
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def stop_before_writing(table_name: str, writes_allowed: int = 0):
     """Expect the job in the block to die when it comes to write this table."""

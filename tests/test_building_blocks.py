@@ -17,10 +17,9 @@ from claimbook.operators.lookups import histories
 from claimbook.operators.ranking import with_rank, with_row_number
 from claimbook.plans import lookups_sql, market
 from claimbook.plans.common_sql import BALANCES
-from claimbook.session import settings
 from claimbook.sources.inputs import read_inputs
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, duck
+from tests.support import assert_matches_sql, assert_same_rows, duck, settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -59,6 +58,7 @@ def test_long_histories_are_numbered_like_short_ones(spark, odd_dir):
 
 def test_many_searches_are_answered_like_few(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(search, "MAX_LISTED_ANCHORS", 2)
+    monkeypatch.setattr(search, "OPERATORS_PER_SLICE", 2)
     tables = read_inputs(spark, odd_dir, "search_requests", "dim_operators")
     assert_matches_sql(search.answer_requests(*tables), lookups_sql.OPERATOR_SEARCH_PAGE, odd_dir)
     assert_matches_sql(search.search_folded(*tables), lookups_sql.OPERATOR_SEARCH_FOLDED, odd_dir)

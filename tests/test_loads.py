@@ -24,6 +24,8 @@ from tests.support import assert_matches_sql, assert_same_rows, read_table, stop
         "expense_fact_load",
         "expense_balance_merge",
         "statistics_table_refresh",
+        "statement_corrections_apply",
+        "export_after_replay",
     ],
 )
 def test_a_rerun_gives_the_same_table(spark, tiny_dir, tmp_path, job):
@@ -58,7 +60,7 @@ def test_a_reload_rewrites_only_its_quarters_and_keeps_ids_unique(spark, tiny_di
     with stop_before_writing("fact_expenses", writes_allowed=1):
         loads.expense_quarter_reload(spark, tiny_dir, str(tmp_path))
     table = Outputs(spark, str(tmp_path)).table("fact_expenses")
-    (first_copy,) = table.folders()
+    first_copy = f"{table.path}/load={table.version()}"
     for _ in range(2):
         result = loads.expense_quarter_reload(spark, tiny_dir, str(tmp_path))
         assert_matches_sql(result, loads_sql.EXPENSE_QUARTER_RELOAD, tiny_dir)
@@ -78,15 +80,65 @@ def test_a_batch_of_parent_accounts_alone_clears_its_quarter_of_statistics(spark
     assert_same_rows(loads.statistics_table_refresh(spark, data_dir), expected)
 
 
+def test_refreshed_statistics_follow_the_dimension_deleted_facts_and_other_batches(spark, tmp_path):
+    def deliver(day: str) -> str:
+        return write_tables(tmp_path / "in", staged_expenses=[(day, "1", "411111011", None, None, None, None, "7")])
+
+    def refreshed() -> list[tuple]:
+        rows = loads.statistics_table_refresh(spark, folders, work).collect()
+        return sorted((row.data_trimestre.month, row.uf, row.total_expenses) for row in rows)
+
+    write_tables(
+        tmp_path / "in",
+        dim_operators=[{"reg_ans": "1", "uf": "SP"}, {"reg_ans": "2", "uf": "MG"}],
+        register_rows=[{"line_no": 1, "registro_operadora": "1", "uf": "RJ"}],
+        fact_expenses=[(int(key), date(2025, 1, 1), key, "411111011", Decimal(5)) for key in "12"],
+    )
+    work = str(tmp_path)
+    folders = [work, deliver("2025-04-01")]
+    assert refreshed() == [(1, "MG", 5), (1, "SP", 5), (4, "SP", 7)]
+    loads.operator_dim_update(spark, folders, work)
+    assert refreshed() == [(1, "MG", 5), (1, "RJ", 5), (4, "RJ", 7)]
+    loads.operator_cascade_delete(spark, folders, work)
+    assert refreshed() == [(1, "RJ", 5), (4, "RJ", 7)]
+    base = Outputs(spark, work).table("fact_statistics").version()
+    deliver("2025-07-01")
+    assert refreshed() == [(1, "RJ", 5), (7, "RJ", 7)]
+    assert Outputs(spark, work).table("fact_statistics").version() == base
+
+
+def test_successive_merges_keep_earlier_batches_until_the_facts_restate_them(spark, tmp_path):
+    def merge(stored: int, *sent: tuple[int, str]) -> list[tuple]:
+        data_dir = write_tables(
+            tmp_path / "in",
+            dim_operators=[("1",)],
+            fact_expenses=[(1, date(2025, 1, 1), "1", "41", Decimal(stored))],
+            staged_expenses=[(f"2025-0{month}-01", "1", "41", None, None, None, None, value) for month, value in sent],
+        )
+        rows = loads.expense_balance_merge(spark, data_dir, str(tmp_path)).collect()
+        return sorted((row.data_trimestre.month, *row[3:]) for row in rows)
+
+    assert merge(5, (1, "6"), (4, "7")) == [(1, 5, 6, "restated"), (4, None, 7, "inserted")]
+    assert merge(5, (7, "9")) == [(1, 5, 6, "restated"), (4, None, 7, "inserted"), (7, None, 9, "inserted")]
+    assert merge(8, (4, "0")) == [(1, 8, 8, "kept"), (4, None, 0, "inserted"), (7, None, 9, "inserted")]
+
+
+def test_a_stopped_split_leaves_both_tables_with_the_old_batch(spark, tiny_dir, odd_dir, tmp_path):
+    batches.expense_validate_split(spark, tiny_dir, str(tmp_path))
+    with stop_before_writing("validated"):
+        batches.expense_validate_split(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(batches.read_split(Outputs(spark, str(tmp_path))), batches_sql.EXPENSE_VALIDATE_SPLIT, tiny_dir)
+
+
 def test_restated_balances_are_written_apart(spark, tiny_dir, tmp_path):
     merged = loads.expense_balance_merge(spark, tiny_dir, str(tmp_path))
     restated = Outputs(spark, str(tmp_path)).table("restated_balances").read()
     assert_same_rows(restated, merged.where("old_value != new_value").drop("outcome"))
 
 
-@pytest.mark.parametrize("unwritten", ["quarantine", "clean"])
-def test_a_replay_releases_each_row_once_despite_a_stop(spark, odd_dir, tmp_path, unwritten):
-    with stop_before_writing(unwritten, writes_allowed=1):
+@pytest.mark.parametrize(("unwritten", "writes_allowed"), [("replayed", 0), ("validated", 1)])
+def test_a_replay_releases_each_row_once_despite_a_stop(spark, odd_dir, tmp_path, unwritten, writes_allowed):
+    with stop_before_writing(unwritten, writes_allowed):
         batches.quarantine_replay(spark, odd_dir, str(tmp_path))
     for _ in range(2):
         replayed = batches.quarantine_replay(spark, odd_dir, str(tmp_path))

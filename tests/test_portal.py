@@ -28,6 +28,9 @@ def test_links_of_awkward_markup(spark):
     expected = {
         "<A HREF=a>x</A><a href='b'>x<a href=\" c \">x": ["a", "b", " c "],
         '<a href="?a=1&amp;b=&#50;&#x33;&eacute;&nosuch;&amp;amp;">x</a>': ["?a=1&b=23é&nosuch;&amp;"],
+        '<a href="&ccaron;&hyphen;&check;&NotEqualTilde;">x</a>': ["č\u2010✓\u2242\u0338"],
+        '<a href="&#38 &#x26z&#150;&#0;&#xD800;&#99999999999;&#;">x</a>': ["& &z\u2013\ufffd\ufffd\ufffd&#;"],
+        '<a href="1&ordm.zip?a&copy=1&notes&check">x</a>': ["1º.zip?a&copy=1&notes&check"],
         "<a href='it&apos;s&sol;'>x</a>": ["it's/"],
         '<a href="a>b">x</a><a href="it\'s">x</a><a href="a%20b">x</a>': ["a>b", "it's", "a%20b"],
         '<p title="<a href=no>">x</p><!-- <a href=no>x</a>': [],
@@ -134,6 +137,17 @@ def test_unread_pages_and_failed_fetches_are_logged(spark, small_portal, caplog)
     assert f"Failed fetch: url={ROOT}2025/2T.zip" in caplog.text
 
 
+def test_every_unread_page_and_failed_fetch_is_in_a_table(spark, tmp_path):
+    roots = [f"{ROOT}{number}/" for number in range(30)]
+    pages = [(root, root, index("2024/", "2025/")) for root in roots]
+    pages += [(f"{root}2025/", root, index("1&ordm.zip")) for root in roots]
+    data_dir = write_tables(tmp_path / "in", portal_pages=pages, statement_archives=[])
+    portal.archive_fetch_latest(spark, data_dir, str(tmp_path))
+    outputs = Outputs(spark, str(tmp_path))
+    assert_same_rows(outputs.table("unread_pages").read(), [(f"{root}2024/", "missing") for root in roots])
+    assert_same_rows(outputs.table("failed_fetches").read(), [(f"{root}2025/1º.zip",) for root in roots])
+
+
 def test_fetching_again_stores_only_what_is_new(spark, small_portal, tmp_path):
     output_dir = str(tmp_path / "out")
     downloads = Outputs(spark, output_dir).table("downloads")

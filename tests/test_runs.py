@@ -11,12 +11,21 @@ from pathlib import Path
 
 import pytest
 
+from claimbook.cli import main
 from claimbook.errors import JobError, MissingInputError, NoDataError
 from claimbook.plans import batches, batches_sql, checks_sql, market_sql, runs, runs_sql, trends_sql
 from claimbook.sources.outputs import Outputs
 from tests import brute_force
-from tests.odd_tables import CLAIMS, STATEMENT_HEADER, VALID_CNPJS, delimited, zipped
-from tests.support import as_arrow, assert_same_rows, duck, read_table, stop_before_writing, write_tables
+from tests.odd_tables import CLAIMS, REGISTER_HEADER, STATEMENT_HEADER, VALID_CNPJS, delimited, zipped
+from tests.support import (
+    as_arrow,
+    assert_matches_sql,
+    assert_same_rows,
+    duck,
+    read_table,
+    stop_before_writing,
+    write_tables,
+)
 
 
 def extracted(data_dir: str):
@@ -68,7 +77,7 @@ def test_a_stopped_extraction_resumes_and_writes_each_table_once(spark, tiny_dir
     assert_same_rows(summary, extracted(tiny_dir).execute(batches_sql.EXPENSE_EXPORT_SUMMARY).fetchall())
     assert "Top spender" in caplog.text
     writes = writes_per_table(tmp_path)
-    assert {writes[name] for name in ("downloads", "consolidated", "enriched", "clean", "quarantine", "export")} == {1}
+    assert {writes[name] for name in ("downloads", "consolidated", "enriched", "validated", "export")} == {1}
 
     outputs = Outputs(spark, str(tmp_path))
     went_in = [row.valor_despesas or 0 for row in outputs.table("consolidated").read().collect()]
@@ -85,15 +94,59 @@ def test_a_stopped_extraction_resumes_and_writes_each_table_once(spark, tiny_dir
     assert figures and all(re.fullmatch(r"\d+\.\d\d", figure) for figure in figures)
 
 
-def test_rows_released_from_quarantine_reach_the_next_export(spark, tmp_path):
-    # The company and its tax id are made up.
-    statement = delimited([STATEMENT_HEADER, ["2025-01-01", "7", "41", CLAIMS, "0", "5,00"]])
-    data_dir = write_tables(
-        tmp_path,
+def one_filing(folder: Path, register: str) -> str:
+    """One claims line of a made-up company with a made-up tax id, and this register file."""
+    statement = delimited([STATEMENT_HEADER, ["2025-01-01", "7", "411111011", CLAIMS, "0", "5,00"]])
+    return write_tables(
+        folder,
         statement_archives=[("1T.zip", datetime(2025, 5, 1), zipped({"data.csv": statement}))],
-        register_files=[],
+        register_files=[("active.csv", register.encode())],
         dim_operators=[("7", VALID_CNPJS[0], "ALFA")],
     )
+
+
+@pytest.mark.parametrize(
+    ("register", "complaint", "quarantined"),
+    [("<html>Not found</html>", "No register file", 0), (delimited([REGISTER_HEADER, ["8"]]), "is clean", 1)],
+    ids=["unreadable", "of_others"],
+)
+def test_a_bad_register_stops_the_run_and_changes_no_result(spark, tmp_path, register, complaint, quarantined):
+    output_dir, data_dir = str(tmp_path / "out"), str(tmp_path)
+    one_filing(tmp_path, delimited([REGISTER_HEADER, ["7", VALID_CNPJS[0], "ALFA"]]))
+    assert runs.full_refresh(spark, data_dir, output_dir, all_archives=True).count() == 1
+    results = list(map(Outputs(spark, output_dir).table, ("export", "dim_operators", "fact_expenses")))
+    versions = [table.version() for table in results]
+
+    one_filing(tmp_path, register)
+    with pytest.raises(NoDataError, match=complaint):
+        runs.full_refresh(spark, data_dir, output_dir, all_archives=True, strict=True)
+    assert runs.etl_full_run(spark, data_dir, output_dir, all_archives=True).isEmpty()
+    assert main(["full_refresh", "--all-archives", "--input", data_dir, "--output", output_dir]) == 1
+    assert [table.version() for table in results] == versions
+    # Run alone, the warehouse phase either loads the last good register again or refuses.
+    runs.full_refresh(spark, data_dir, output_dir, phase="warehouse")
+    assert [table.read().first().reg_ans for table in results] == ["7"] * 3
+    assert Outputs(spark, output_dir).table("quarantine").read().count() == quarantined
+
+
+def test_a_stopped_quarter_close_publishes_nothing_and_a_finished_one_feeds_the_next(spark, tiny_dir, tmp_path):
+    work = str(tmp_path)
+    outputs = Outputs(spark, work)
+    with stop_before_writing("quarter_close"):
+        runs.warehouse_quarter_close(spark, tiny_dir, work)
+    assert not any(outputs.table(name).exists() for name in ("dim_operators", "fact_expenses", "reports/integrity"))
+    assert_matches_sql(runs.warehouse_quarter_close(spark, tiny_dir, work), runs_sql.WAREHOUSE_QUARTER_CLOSE, tiny_dir)
+
+    facts = outputs.table("fact_expenses")
+    folders, loaded = facts.folders(), facts.read(mark_newest="is_loaded").where("is_loaded").count()
+    assert loaded + outputs.table("rejected_expenses").read().count() == len(read_table(tiny_dir, "staged_expenses"))
+    assert runs.warehouse_quarter_close(spark, [work, tiny_dir], work).where("NOT old_total <=> new_total").isEmpty()
+    assert set(folders) & set(facts.folders())
+    assert facts.read().select("id").distinct().count() == facts.read().count()
+
+
+def test_rows_released_from_quarantine_reach_the_next_export(spark, tmp_path):
+    data_dir = one_filing(tmp_path, delimited([REGISTER_HEADER, ["8"]]))
     output_dir = str(tmp_path / "out")
     assert runs.etl_full_run(spark, data_dir, output_dir, all_archives=True).isEmpty()
     batches.quarantine_replay(spark, data_dir, output_dir)

@@ -1,15 +1,17 @@
 """Properties of the plans that small tables would never show to be missing."""
 
 import re
-from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from claimbook import files
 from claimbook.jobs import JOBS
 from claimbook.plans import batches, loads, market
-from claimbook.session import settings
-from tests.support import run_all_jobs
+from claimbook.sources.outputs import Outputs
+from tests.support import as_arrow, run_all_jobs, settings
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -46,23 +48,30 @@ def test_a_latest_quarter_report_reads_only_its_partition_and_columns(spark, tin
     assert "struct<reg_ans:string,uf:string>" in plan
 
 
-def test_an_amount_is_parsed_once_however_many_rules_read_it(spark, tiny_dir, written_plans):
+def test_the_split_scans_the_batch_and_parses_an_amount_once(spark, tiny_dir, written_plans):
     with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
         batches.expense_validate_split(spark, tiny_dir)
-    assert [plan.count("RLIKE(valor_despesas") for plan in written_plans] == [1, 1]
-
-
-def test_an_upsert_rewrites_only_the_buckets_of_its_operators(spark, sample_dir, tmp_path):
-    def deliver(line_no: int, **options) -> dict:
-        listing = spark.sql(f"SELECT {line_no}L AS line_no, '000731' AS registro_operadora, 'ZZ' AS uf")
-        listing.write.mode("append").save(str(tmp_path / "in" / "register_rows.parquet"))
-        folders = [str(tmp_path / "in"), sample_dir]
-        rows = JOBS["stream_register_upsert"](spark, folders, str(tmp_path), **options).collect()
-        assert len({row.reg_ans for row in rows}) == len(rows)
-        return {row.reg_ans: row.line_no for row in rows}
-
-    first = deliver(1)
-    loads_so_far = sorted(Path(tmp_path, "dim_operators").glob("load=*"))
-    assert [len(list(load.glob("bucket=*"))) for load in loads_so_far] == [8, 1]
-    assert deliver(2, buckets=3) == first | {"000731": 2}
-    assert JOBS["list_operators"](spark, str(tmp_path)).first().total == len(first)
+    assert [plan.count("RLIKE(valor_despesas") for plan in written_plans] == [1]
+
+
+def test_a_micro_batch_costs_what_it_brings_however_many_came_before(spark, sample_dir, tmp_path, monkeypatch):
+    landing = tmp_path / "in" / "register_rows.parquet"
+    landing.mkdir(parents=True)
+    for line_no in range(16):
+        listing = {"line_no": line_no, "registro_operadora": ("000731", "new 1", "new 2", "new 3")[line_no % 4]}
+        pq.write_table(as_arrow("register_rows", [listing]), landing / f"{line_no}.parquet")
+    monkeypatch.setattr(files, "names_in", Mock(side_effect=AssertionError("a folder was listed")))
+    folders = [str(tmp_path / "in"), sample_dir]
+    rows = JOBS["stream_register_upsert"](spark, folders, str(tmp_path), files_per_batch=1).collect()
+
+    assert len({row.reg_ans for row in rows}) == len(rows)
+    assert sorted(row.line_no for row in rows if row.line_no) == [12, 13, 14, 15]
+    first, *later = (pq.read_table(load).num_rows for load in sorted(tmp_path.glob("dim_operators/load=*")))
+    assert first > 100 and max(later) <= 4
+    assert len(Outputs(spark, str(tmp_path)).table("dim_operators").folders()) <= 3
+    assert JOBS["list_operators"](spark, str(tmp_path)).first().total == len(rows)
+
+
+def test_no_job_changes_the_settings_of_its_session(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", Mock(side_effect=AssertionError("a setting was changed")))
+    assert not JOBS["stream_arrival_monitor"](spark, tiny_dir).isEmpty()

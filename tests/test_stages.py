@@ -1,14 +1,19 @@
 """The stages and reports on examples small enough to check by hand. The companies are made up."""
 
+import gzip
 import logging
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pytest
+
+from claimbook.errors import JobError
 from claimbook.operators import consolidation, integrity, market, summaries, trends, validation
 from claimbook.operators.register import first_listings
 from claimbook.plans import batches, register, statements
 from claimbook.sources.outputs import Outputs
-from tests.odd_tables import CLAIMS, VALID_CNPJS
+from tests.odd_tables import CLAIMS, VALID_CNPJS, zipped
 from tests.support import assert_same_rows, frame, write_tables
 
 LEAF, CNPJ = "411111011", VALID_CNPJS[2]
@@ -140,6 +145,51 @@ def test_one_stage_takes_in_what_the_one_before_handed_on(spark, tmp_path):
     assert set(quarantine.columns) - set(clean.columns) == {"validation_errors"}
 
 
+def test_a_clean_file_of_another_tool_is_exported_under_the_published_headers(spark, tmp_path):
+    def export(name: str, text: str | None) -> None:
+        path = tmp_path / name
+        if text is not None:
+            path.write_text(text)
+        batches.expense_export_summary(spark, [], str(tmp_path), clean_file=str(path), published_headers=True)
+
+    export(
+        "good.csv",
+        "DATA;REG_ANS;CD_CONTA_CONTABIL;ValorDespesas;CNPJ_x;RazaoSocial_x;RazaoSocial_y;UF;Modalidade\n"
+        "2025-01-01;000515;41;1,5;1;ALFA;OLD;SP;Dental\n2025-01-01;000515;41;2.5;1;ALFA;OLDER;SP;Dental\n",
+    )
+    for name, text in {"missing.csv": None, "page.csv": "<html>Not found</html>", "page.parquet": "<html>"}.items():
+        with pytest.raises(JobError, match="clean rows"):
+            export(name, text)
+    (part,) = Path(*Outputs(spark, str(tmp_path)).table("export").folders()).glob("part-*")
+    assert gzip.decompress(part.read_bytes()).decode().replace('"', "").splitlines() == [
+        "Registro_ANS;Razao_Social;UF;Modalidade;Valor_total_Despesas;Desvio_padrao_Despesas;"
+        "Qtd_Trimestres_Ativos;Media_Despesas_Por_Trimestre",
+        "000515;ALFA;SP;Dental;4.00;0.71;1;4.00",
+    ]
+
+
+def test_zipped_deliveries_are_accounted_for_one_by_one(spark, tmp_path):
+    deliveries = {
+        "may/1.zip": zipped({"a.csv": "ValorDespesas;REG_ANS\n1,50;000515\n-2;000515\n"}),
+        "may/2.ZIP": zipped({"b.csv": "REG_ANS;ValorDespesas\n515;4\n;8\n"}),
+        "empty.zip": zipped({"c.csv": "REG_ANS;ValorDespesas\n"}),
+        "broken.zip": b"no archive",
+    }
+    for name, content in deliveries.items():
+        (tmp_path / "zip files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "zip files" / name).write_bytes(content)
+    work = write_tables(tmp_path, register_rows=LISTINGS)
+    for _ in range(2):
+        assert sorted(map(tuple, batches.zipped_batch_intake(spark, work, f"{work}/zip files/", work).collect())) == [
+            ("broken", False, 0, 0, 0, 0, 0, 0),
+            ("empty", True, 0, 0, 0, 0, 0, 0),
+            ("may", True, 4, 2, 1, 3, Decimal("1.50"), 10),
+        ]
+    outputs = Outputs(spark, work)
+    assert [outputs.table(name).read().count() for name in ("enriched", "clean", "quarantine")] == [4, 1, 3]
+    assert [row.status for row in outputs.table("unreadable_files").read().collect()] == ["not_zip"]
+
+
 def test_the_stages_log_their_counts(spark, tmp_path, caplog):
     rows = [staged("000515", "7"), staged("9", "1")]
     data_dir = write_tables(tmp_path, statement_lines=LINES, register_rows=LISTINGS, staged_expenses=rows)

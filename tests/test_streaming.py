@@ -46,7 +46,7 @@ def drain_with_a_stop(spark, job, source: str, last_table: str, odd_dir: str, fo
     ("job", "source", "last_table"),
     [
         ("stream_consolidate", "statement_lines", "distinct_lines"),
-        ("stream_quality_gate", "staged_expenses", "quarantine"),
+        ("stream_quality_gate", "staged_expenses", "validated"),
         ("stream_arrival_monitor", "statement_lines", "arrival_metrics"),
         ("stream_operator_snapshot", "fact_expenses", "operator_snapshot"),
         ("stream_register_upsert", "register_rows", "dim_operators"),
@@ -57,6 +57,18 @@ def test_a_stop_loses_and_doubles_nothing(spark, odd_dir, tmp_path, job, source,
     assert_matches_sql(result, getattr(drained_sql, job.upper()), odd_dir)
 
 
+def test_a_batch_that_was_written_but_not_finished_is_remembered_once(spark, odd_dir, tmp_path):
+    landing, rows = tmp_path / "statement_lines.parquet", read_table(odd_dir, "statement_lines")
+    landing.mkdir()
+    pq.write_table(as_arrow("statement_lines", rows[:1000]), landing / "0.parquet")
+    JOBS["stream_consolidate"](spark, str(tmp_path), str(tmp_path / "out"))
+    for record_of_batch in tmp_path.glob("out/_checkpoints/lines/commits/*"):
+        record_of_batch.unlink()
+    pq.write_table(as_arrow("statement_lines", rows), landing / "1.parquet")
+    result = JOBS["stream_consolidate"](spark, str(tmp_path), str(tmp_path / "out"))
+    assert_matches_sql(result, drained_sql.STREAM_CONSOLIDATE, odd_dir)
+
+
 def test_a_register_that_changes_during_a_stop_applies_only_to_later_runs(spark, tmp_path):
     landing = tmp_path / "staged_expenses.parquet"
     landing.mkdir()
@@ -70,7 +82,7 @@ def test_a_register_that_changes_during_a_stop_applies_only_to_later_runs(spark,
         return JOBS["stream_quality_gate"](spark, data_dir, str(tmp_path / "out")).select("destination", "total")
 
     deliver("5")
-    with stop_before_writing("quarantine"):
+    with stop_before_writing("validated"):
         run_with(VALID_CNPJS[0])
     assert_same_rows(run_with(None), [("clean", Decimal("5.00"))])
     deliver("7")

@@ -9,13 +9,13 @@ from pyspark.errors import PySparkException
 
 from claimbook import files
 from claimbook.errors import JobError, MissingInputError
-from claimbook.layouts import LONG, layout
+from claimbook.layouts import LONG, STAGED_HEADERS, layout
 from claimbook.plans.batches import staged_text_roundtrip
 from claimbook.plans.loads import expense_fact_load
 from claimbook.sources.inputs import read_input
 from claimbook.sources.tables import Table
 from claimbook.workspace import materialize, shared_folder
-from tests.odd_tables import delimited
+from tests.odd_tables import delimited, zipped
 from tests.support import assert_same_rows, write_tables
 
 
@@ -58,25 +58,27 @@ def test_replacing_a_partition_drops_all_its_earlier_writes(spark, table):
 
 def test_a_write_is_superseded_only_once_none_of_its_partitions_is_in_use(spark, table):
     table.replace(numbers(spark, 1, 11))
-    first = table.folders()
+    first = [f"{table.path}/load={table.version()}"]
     table.replace_partitions(numbers(spark, 2))
     assert table.superseded_folders() == []
     table.replace_partitions(numbers(spark, 12))
     assert table.superseded_folders() == first
 
 
-def test_a_batch_may_come_as_plain_text_files_with_any_header(spark, tmp_path):
+def test_a_batch_may_come_as_plain_text_files_with_any_header_or_zipped(spark, tmp_path):
     header, record = [f"COLUMN_{at}" for at in range(8)], ["2025-01-01", "000515", "41", "", 'A;\n"B"', "1", "2025"]
     folder = tmp_path / "staged_expenses"
     folder.mkdir()
     (folder / "a.csv").write_bytes(delimited([header, [*record, "1,50"]], line_end="\r\n").encode())
     (folder / "b.csv.gz").write_bytes(gzip.compress(delimited([header, [*record, "2.50"]]).encode()))
+    zipped_batch = delimited([list(STAGED_HEADERS.values()), [*record, "3,50"]])
+    (folder / "c.zip").write_bytes(zipped({"batch.csv": zipped_batch}))
     facts = expense_fact_load(spark, write_tables(tmp_path, dim_operators=[("000515",)]))
-    assert sorted(row.vl_saldo_final for row in facts.collect()) == [Decimal("1.50"), Decimal("2.50")]
+    assert sorted(row.vl_saldo_final for row in facts.collect()) == [Decimal("1.50"), Decimal("2.50"), Decimal("3.50")]
 
 
 def test_an_unfinished_write_is_not_mistaken_for_delivered_files(spark, tiny_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(files, "touch", Mock(side_effect=OSError("no marker")))
+    monkeypatch.setattr(files, "write_text", Mock(side_effect=OSError("no marker")))
     with pytest.raises(OSError, match="no marker"):
         staged_text_roundtrip(spark, tiny_dir, str(tmp_path))
     with pytest.raises(MissingInputError):
