@@ -55,8 +55,8 @@ def first_match(rules: Sequence[Rule], statistics: Mapping[str, Column]) -> Colu
 def learn_rules(examples: pd.DataFrame, is_target: pd.Series, min_precision: float, min_support: int) -> list[Rule]:
     """Rules that pick out the target examples, in the order in which they were found.
 
-    Learning ends at the first rule that covers fewer than ``min_support`` targets, or whose
-    precision is under ``min_precision`` on all examples or on those held out from growing it.
+    Learning ends at the first rule that covers fewer than ``min_support`` targets per condition, or
+    whose precision does not reach ``min_precision`` both overall and on the examples held out from it.
     """
     rules = []
     while is_target.sum() >= max(min_support, 1):
@@ -66,8 +66,8 @@ def learn_rules(examples: pd.DataFrame, is_target: pd.Series, min_precision: flo
             break
         rule = _prune(grown, examples[held_out], is_target[held_out])
         covered = rule.holds(examples)
-        is_imprecise = any(is_target[part].mean() < min_precision for part in (covered, covered & held_out))
-        if is_imprecise or is_target[covered].sum() < min_support:
+        is_precise = all(is_target[part].mean() >= min_precision for part in (covered, covered & held_out))
+        if not is_precise or is_target[covered].sum() < min_support * len(rule.conditions):
             break
         rules.append(rule)
         examples, is_target = examples[~covered], is_target[~covered]

@@ -50,6 +50,12 @@ def test_covering_finds_a_conjunction_and_a_second_rule_through_noise():
     assert (predicted == truth[4000:]).mean() > 0.98
 
 
+def test_a_few_wrong_labels_make_no_rule():
+    examples = pd.DataFrame(np.random.default_rng(2).random((5000, 8)))
+    for wrong in range(1, 9):
+        assert learn_rules(examples, pd.Series(np.arange(5000) < wrong), 0.7, 2) == []
+
+
 def test_nothing_is_learned_from_ties_or_one_class():
     tied = pd.DataFrame({"a": [1.0] * 6})
     assert learn_rules(tied, pd.Series([True, False] * 3), 0.7, 1) == []
