@@ -40,13 +40,15 @@ class TreeSettings:
 
     A branch keeps its own name if it and its siblings have ``min_support`` labels each and their
     shares of good pages are ``min_z_score`` standard errors apart. A template's purity counts its
-    surroundings as ``smoothing`` further labels. Templates under ``min_purity`` are blocked.
+    surroundings as ``smoothing`` further labels. Templates under ``min_purity`` are blocked. The tree
+    has ``max_depth`` levels at most, so that a crawler trap cannot make it grow without end.
     """
 
     min_support: int = 5
     min_z_score: float = 3.0
     smoothing: float = 5.0
     min_purity: float = 0.5
+    max_depth: int = 16
 
 
 def _url_parts() -> dict[str, Column]:
@@ -98,7 +100,8 @@ def _descend(shapes: DataFrame, depth: int, settings: TreeSettings) -> DataFrame
     stands_out = (F.least(branch.total, siblings.total) >= settings.min_support) & (
         (branch.share() - siblings.share()) ** 2 * siblings.total > settings.min_z_score**2 * variance
     )
-    cannot_split = (node.total < 2 * settings.min_support) | (node.good == 0) | (node.good == node.total)
+    is_pure = (node.good == 0) | (node.good == node.total)
+    cannot_split = is_pure | (node.total < 2 * settings.min_support) | F.lit(depth == settings.max_depth)
     ends_here = F.col("segment").isNull()
     step = (
         F.when(cannot_split, "/**")
@@ -120,7 +123,8 @@ def path_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
     """The (host, shape, template, purity) of every path shape in ``urls`` (url, is_good; null if unlabelled).
 
     Sibling branches whose labels do not differ significantly merge into '*', and so do their
-    subtrees. '**' stands for a whole subtree whose labels are too few or too uniform to split.
+    subtrees. '**' stands for a whole subtree that is too deep, or whose labels are too few or too
+    uniform to split.
     """
     parts = _url_parts()
     shapes, corpus = materialize_measuring(
