@@ -81,10 +81,12 @@ def _weights(count: int) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(b"", seed) | 1 for seed in range(count)], np.uint64)
 
 
+def _rolled(words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return (np.correlate(words, weights) if len(words) >= len(weights) else words[:0]).view(np.int64)
+
+
 def _rolling_hashes(weights: np.ndarray, stride: int, text: bytes) -> np.ndarray:
-    words = _word_hashes(text)
-    hashes = np.correlate(words, weights) if len(words) >= len(weights) else words[:0]
-    return np.ascontiguousarray(hashes.view(np.int64)[::stride])
+    return np.ascontiguousarray(_rolled(_word_hashes(text), weights)[::stride])
 
 
 def _hashed_blocks(texts: DataFrame, block_words: int, stride: int) -> DataFrame:
@@ -116,12 +118,12 @@ def _chained(matches: DataFrame) -> DataFrame:
 
 def _window_hashes(weights: np.ndarray, text: bytes, firsts: np.ndarray, bitmaps: np.ndarray) -> tuple:
     """The starts that the bitmaps mark, and two independent hashes of the window at each."""
-    words, window_words = _word_hashes(text), len(weights)
+    words = _word_hashes(text)
+    hashes = [_rolled(words, row) for row in weights]
     bitmap_no, bit = np.nonzero(bitmaps[:, None] >> np.arange(64) & 1)
     starts = firsts[bitmap_no] + bit.astype(np.int32)
-    starts = starts[(starts >= 0) & (starts <= len(words) - window_words)]
-    hashes = words[starts[:, None] + np.arange(window_words)] @ weights
-    return starts, *np.ascontiguousarray(hashes.view(np.int64).T)
+    starts = starts[(starts >= 0) & (starts < len(hashes[0]))]
+    return starts, *(row[starts] for row in hashes)
 
 
 def _windows_over_ends(texts: DataFrame, chains: DataFrame, block_words: int, window_words: int) -> DataFrame:
@@ -144,7 +146,7 @@ def _windows_over_ends(texts: DataFrame, chains: DataFrame, block_words: int, wi
         .groupBy(*_DOCUMENT)
         .agg(F.collect_list(F.struct("first", "bits")).alias("marks"))
     )
-    hash_windows = partial(_window_hashes, _weights(2 * window_words).reshape(-1, 2))
+    hash_windows = partial(_window_hashes, _weights(2 * window_words).reshape(2, -1))
     found = per_row(hash_windows, _WINDOWS, *map(F.col, ("text", "marks.first", "marks.bits")))
     hashed = lookup(texts, wanted, _DOCUMENT, "inner").withColumn("found", found).select(*_DOCUMENT, "found.*")
     return hashed.select(*_DOCUMENT, F.inline(F.arrays_zip(*_WINDOWS.names)))
