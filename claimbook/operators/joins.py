@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TILE = 200
+# 16 MB, which keeps a ``prefiltered`` selective up to some ten million keys.
+MAX_FILTER_WORDS = 1 << 21
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -31,6 +33,20 @@ def with_membership(rows: DataFrame, table: DataFrame, key: str, name: str) -> D
     return lookup(rows, members, key).withColumn(name, F.isnotnull(name))
 
 
+def prefiltered(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -> DataFrame:
+    """Drop most rows whose ``key`` is not among about ``key_count`` ``keys``, and no other, without a shuffle.
+
+    Before a join, this spares moving heavy rows that cannot match. Tasks get a bitmap of bounded size.
+    """
+    words = min(key_count // 2 + 1, MAX_FILTER_WORDS)
+    word, bit = F.pmod(F.xxhash64(key), words), F.pmod(F.hash(key), 64)
+    marks = keys.select(word.alias("id"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+    blank = rows.sparkSession.range(words).withColumn("bits", F.lit(0))
+    filled = marks.union(blank).groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    bitmap = filled.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
+    return rows.where(F.bit_get(F.get(bitmap, word.cast("int")), bit) == 1)
+
+
 def fan_out(rows: DataFrame, partners: DataFrame, key: str, row_id: str, partner_count: str) -> DataFrame:
     """Join each row to all ``partners`` of its key, where the result may dwarf both sides.
 

@@ -40,6 +40,7 @@ def histories(
     lookups: DataFrame, dimension: DataFrame, facts: DataFrame, max_window_rows: int = MAX_ROWS_PER_WINDOW
 ) -> DataFrame:
     """All facts of every operator that was looked up, numbered by date and by value."""
+    # Counting all operators reads one column and shuffles one row each, which is less than a join before it would.
     sizes = facts.groupBy("reg_ans").agg((F.count("*") > max_window_rows).alias("is_long"))
     owners = cnpj_owners(dimension.select("reg_ans", "cnpj")).join(lookups.select("cnpj").distinct(), "cnpj")
     owners, found = materialize_measuring(owners.join(sizes, "reg_ans"), long=F.count_if("is_long"))

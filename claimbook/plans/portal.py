@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimbook.logs import log_rows
 from claimbook.operators import portal
-from claimbook.operators.joins import with_membership
+from claimbook.operators.joins import prefiltered, with_membership
 from claimbook.sources.inputs import Folders, read_input, read_inputs
 from claimbook.sources.outputs import Outputs
 from claimbook.sources.tables import Table
@@ -41,7 +41,8 @@ def fetch_latest(pages: DataFrame, archives: DataFrame, outputs: Outputs, count:
         stored=F.count_if("is_stored"),
     )
     wanted = picked.where(~F.col("is_stored")).select("url")
-    new = downloads.append(portal.fetchable(archives).join(wanted, "url", "left_semi"))
+    likely = prefiltered(portal.fetchable(archives), wanted, "url", found["picked"] - found["stored"])
+    new = downloads.append(likely.join(wanted, "url", "left_semi"))
     log.info("Of the %d newest archives, %d were stored already and %d are new", found["picked"], found["stored"], new)
     failed = wanted.join(downloads.read(), "url", "left_anti")
     _record(outputs.table("failed_fetches"), failed, found["picked"] - found["stored"] - new, "Failed fetch")

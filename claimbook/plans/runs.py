@@ -14,6 +14,7 @@ from claimbook import layouts
 from claimbook.errors import JobError, MissingInputError, NoDataError
 from claimbook.operators import consolidation, integrity, loading, market, summaries, trends, validation
 from claimbook.operators.balances import latest_balances, level_totals, operator_balances
+from claimbook.operators.joins import prefiltered
 from claimbook.operators.portal import LATEST_ARCHIVES
 from claimbook.operators.register import first_listings
 from claimbook.plans.archives import record_skipped
@@ -165,8 +166,7 @@ def _consolidate_archives(data_dir: Folders, outputs: Outputs, count: int | None
         return
     archives = read_input(spark, data_dir, "statement_archives")
     if count is not None:
-        picked = fetch_latest(read_input(spark, data_dir, "portal_pages"), archives, outputs, count)
-        archives = outputs.table("downloads").read().join(picked, "url", "left_semi")
+        archives = _latest_downloads(read_input(spark, data_dir, "portal_pages"), archives, outputs, count)
     scan = scan_archives(archives)
     lines = expense_lines(scan)
     _, has_no_lines = run_together(
@@ -179,6 +179,15 @@ def _consolidate_archives(data_dir: Folders, outputs: Outputs, count: int | None
     write_consolidated(lines, consolidated, token)
 
 
+def _latest_downloads(pages: DataFrame, archives: DataFrame, outputs: Outputs, count: int) -> DataFrame:
+    downloads = outputs.table("downloads")
+    has_older = downloads.exists()
+    picked = fetch_latest(pages, archives, outputs, count)
+    if not has_older:
+        return downloads.read()
+    return prefiltered(downloads.read(), picked, "url", picked.count()).join(picked, "url", "left_semi")
+
+
 def _rebuild_warehouse(outputs: Outputs) -> None:
     consolidated, register = outputs.table("consolidated"), outputs.table("register_records")
     if not (consolidated.exists() and register.exists()):

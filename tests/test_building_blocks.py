@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimbook.operators import search
 from claimbook.operators.clipping import clipped_averages
 from claimbook.operators.graphs import connected_components, shortest_depths
-from claimbook.operators.joins import lookup
+from claimbook.operators.joins import lookup, prefiltered
 from claimbook.operators.lookups import histories
 from claimbook.operators.ranking import with_rank, with_row_number
 from claimbook.plans import lookups_sql, market
@@ -138,3 +138,8 @@ def test_clipping_is_exact_on_the_border_and_with_coarse_cells(spark):
     expected = [(day, *brute_force.sigma_clip(values)) for day, values in days.items()]
     assert [row[3] for row in expected[:2]] == [0, 1]
     assert_same_rows(clipped_averages(balances, bins_per_unit=2), expected)
+
+
+def test_a_prefilter_keeps_every_match_and_few_others(spark):
+    kept = {row.id for row in prefiltered(spark.range(20_000), spark.range(0, 20_000, 100), "id", 200).collect()}
+    assert kept >= set(range(0, 20_000, 100)) and len(kept) < 1200
