@@ -29,7 +29,7 @@ from claimbook.operators.joins import lookup
 from claimbook.workspace import materialize_releasing
 
 WINDOW_WORDS = 20
-PROBE_PASSES = 3
+PROBE_PASSES = 2
 
 _DOCUMENT = ["doc_id", "variant"]
 _PLACE = [*_DOCUMENT, "start"]
