@@ -1,4 +1,4 @@
-"""Deciding whether two strings are within a few insertions, deletions and substitutions."""
+"""Deciding, for many pairs of strings at once, whether they are within a few edits."""
 
 from os.path import commonprefix
 
@@ -6,57 +6,53 @@ import numpy as np
 
 # One edit removes at most two character pairs from a string and adds at most two.
 SIGNATURE_BITS_PER_EDIT = 4
+# A band of 2 * limit + 1 cells and its carry must fit a signed 64-bit word.
+MAX_LIMIT = 30
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-
-
-def pair_signature(text: str) -> np.uint64:
-    """64 bits, of which every pair of adjacent characters flips one. Few edits change few of them."""
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    bits = (points[:-1] * _MIXER + points[1:]) * _MIXER >> np.uint64(58)
-    return np.bitwise_xor.reduce(np.uint64(1) << bits)
-
-
-def bounded_distance(left: str, right: str, limit: int) -> int:
-    """The edit distance in code points, or ``limit + 1`` if it is larger than ``limit``."""
-    if abs(len(left) - len(right)) > limit:
-        return limit + 1
-    # Neither dropping a shared start nor reversing both strings changes their distance.
-    for _ in ("start", "end"):
-        shared = len(commonprefix([left, right]))
-        left, right = left[shared:][::-1], right[shared:][::-1]
-    return _banded(left, right, limit)
-
-
-def _banded(rows: str, columns: str, limit: int) -> int:
-    """Bit-parallel edit distance on a band that slides down the diagonal (Hyyrö, 2003).
-
-    Bit t of each vector is the cell t - limit rows below the diagonal. ``rises`` and ``falls`` mark
-    the cells that are one more or one less than the cell above them.
-    """
-    band, lowest_row = (2 << 2 * limit) - 1, 1 << 2 * limit
-    last_diagonal = 1 << limit + len(rows) - len(columns)
-    falls = (1 << limit) - 1
-    rises = band ^ falls
-    distance = abs(len(rows) - len(columns))
-    # For each character, the band's rows that held it when it last entered, and that column.
-    entered: dict[str, tuple[int, int]] = {}
-
-    def rows_with(character: str, column: int) -> int:
-        bits, since = entered.get(character, (0, column))
-        return bits >> column - since
-
-    for column in range(-limit, len(columns)):
-        if column + limit < len(rows):
-            character = rows[column + limit]
-            entered[character] = rows_with(character, column) | lowest_row, column
-        if column < 0:
-            continue
-        equal = rows_with(columns[column], column)
-        free = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
-        distance += not free & last_diagonal
-        if distance > limit:
-            break
-        grows, shrinks = falls | ~(free | rises), free & rises
-        rises, falls = (shrinks | ~(free >> 1 | grows)) & band, free >> 1 & grows
-    return distance
+_NO_CHARACTER = 0xFFFFFFFF
+
+
+class Strings:
+    """Strings of similar length as rows of code points, without the start and end that all of them share."""
+
+    def __init__(self, strings: list[str]):
+        # Neither dropping a shared start nor reversing all strings changes any distance.
+        for _ in ("start", "end"):
+            shared = len(commonprefix(strings))
+            strings = [string[shared:][::-1] for string in strings]
+        self.lengths = np.array(list(map(len, strings)))
+        self.points = np.array(strings, f"U{self.lengths.max() + 1}").view(np.uint32).reshape(len(strings), -1)
+
+    def signatures(self) -> np.ndarray:
+        """64 bits per string, of which every pair of adjacent characters flips one."""
+        bits = (self.points[:, :-1] * _MIXER + self.points[:, 1:]) * _MIXER >> np.uint64(58)
+        is_inside = np.arange(1, self.points.shape[1]) < self.lengths[:, None]
+        return np.bitwise_xor.reduce(is_inside << bits, axis=1)
+
+    def distances(self, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
+        """The edit distance of each pair of string numbers, or ``limit + 1`` where it is larger.
+
+        This is the bit-parallel method on a band that slides down the diagonal (Hyyrö, 2003). Bit t of
+        a word is the cell t - limit rows below the diagonal. ``rises`` and ``falls`` mark the cells that
+        are one more or one less than the cell above. A pair leaves as soon as it is decided.
+        """
+        rows = np.pad(self.points, ((0, 0), (limit, limit)), constant_values=_NO_CHARACTER)
+        bit_values, band = 1 << np.arange(2 * limit + 1), (2 << 2 * limit) - 1
+        surplus, found = self.lengths[left] - self.lengths[right], np.full(len(left), limit + 1)
+        pairs, distance = np.arange(len(left)), np.abs(surplus)
+        falls = np.full(len(left), (1 << limit) - 1)
+        rises = band ^ falls
+        for column in range(self.points.shape[1]):
+            is_close, has_ended = distance <= limit, self.lengths[right[pairs]] == column
+            found[pairs[is_close & has_ended]] = distance[is_close & has_ended]
+            pairs, distance, rises, falls = (state[is_close & ~has_ended] for state in (pairs, distance, rises, falls))
+            if not pairs.size:
+                break
+            in_band = rows[left[pairs], column : column + 2 * limit + 1]
+            equal = (in_band == self.points[right[pairs], column, None]) @ bit_values
+            free = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+            distance += ~free >> (limit + surplus[pairs]) & 1
+            grows, shrinks = falls | ~(free | rises), free & rises
+            rises, falls = (shrinks | ~(free >> 1 | grows)) & band, free >> 1 & grows
+        return found

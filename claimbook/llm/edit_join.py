@@ -11,26 +11,27 @@ that is tiled. Pairs exist only inside a task, which returns one partner per lin
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimbook.layouts import INT, LONG, layout
-from claimbook.llm.edit_distance import SIGNATURE_BITS_PER_EDIT, bounded_distance, pair_signature
+from claimbook.llm.edit_distance import MAX_LIMIT, SIGNATURE_BITS_PER_EDIT, Strings
 from claimbook.llm.frames import spread
 from claimbook.operators.columns import named, with_evaluated
 from claimbook.operators.joins import lookup
 from claimbook.workspace import materialize_measuring, materialize_releasing
 
-LINES_PER_TILE = 1000
+LINES_PER_TILE = 4096
 
+_CHARACTERS_PER_TILE = 2 << 20
 _RECUTS = 2
-_ROWS_PER_BATCH = 10_000
+# About this many of a bucket's lines choose its new cuts. The choice affects only the speed.
+_LINES_PER_CHOICE = 500
+_LINES_PER_COMPARISON = 256
 
 
 def earliest_similar(
@@ -42,6 +43,8 @@ def earliest_similar(
     digest, with unique long ids. They go by ``place``, and ``source`` is the place of the earlier line.
     Lines under ``min_length`` characters are similar to none.
     """
+    if not 0 <= max_edits <= MAX_LIMIT:
+        raise ValueError(f"The number of edits must be from 0 to {MAX_LIMIT}.")
     shared = materialize_releasing(_shared_segments(lines.where(F.length("line") >= min_length), max_edits))
     located = shared.join(lines.select("line_id", "digest"), "line_id")
     entries = materialize_releasing(located.join(lines.select("digest", "line", "place"), "digest").drop("digest"))
@@ -57,7 +60,7 @@ def earliest_similar(
     tiles = _tiled(reduce(DataFrame.unionByName, buckets, entries), lines_per_tile)
     links = layout(line_id=LONG, source=lines.schema["place"].dataType, distance=INT)
     verified = spread(tiles, "tile").sortWithinPartitions("tile", "place")
-    verified = verified.mapInArrow(partial(_verify_tiles, max_edits, to_arrow_schema(links)), links)
+    verified = verified.mapInArrow(partial(_verify_tiles, max_edits), links)
     earliest = verified.groupBy("line_id").agg(F.min(F.struct("source", "distance")).alias("link"))
     return earliest.select("line_id", "link.*")
 
@@ -105,15 +108,18 @@ def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
 
 def _with_bucket_sizes(entries: DataFrame) -> DataFrame:
     sizes = entries.groupBy("key").agg(
-        *named(members=F.count("*").cast("double"), indexed_members=F.count_if("indexed"))
+        *named(members=F.count("*").cast("double"), indexed_members=F.count_if("indexed")),
+        F.max(F.octet_length("line")).alias("longest"),
     )
     return lookup(entries, sizes.where("members > 1 AND indexed_members > 0"), "key", "inner")
 
 
 def _recut(entries: DataFrame, max_edits: int) -> DataFrame:
     """Split each bucket by new segments, which share out the positions where its indexed lines differ."""
+    is_asked = F.pmod(F.xxhash64("line_id"), "indexed_members") < _LINES_PER_CHOICE
     indexed = entries.where("indexed")
     compared = lookup(indexed, indexed.groupBy("key").agg(F.min("line").alias("model")), "key", "inner")
+    compared = compared.where(is_asked | (F.col("line") == F.col("model")))
     differs = F.zip_with(F.split("line", ""), F.split("model", ""), lambda own, model: own != model)
     compared = with_evaluated(compared, varying=F.array_compact(F.transform(differs, F.when)))
     starts = (_even_cut(F.size("varying"), max_edits, segment) for segment in range(1, max_edits + 1))
@@ -130,7 +136,8 @@ def _recut(entries: DataFrame, max_edits: int) -> DataFrame:
 
 def _tiled(entries: DataFrame, lines_per_tile: int) -> DataFrame:
     """Lay each bucket out as a grid in which every indexed line shares one tile with every probe."""
-    rows, columns = (F.ceil(F.col(size) / lines_per_tile) for size in ("indexed_members", "members"))
+    side = F.least(F.lit(lines_per_tile), F.ceil(_CHARACTERS_PER_TILE / (F.col("longest") + 1)))
+    rows, columns = (F.ceil(F.col(size) / side) for size in ("indexed_members", "members"))
     own_row, own_column = F.pmod(F.xxhash64("line_id"), rows), F.pmod(F.xxhash64("line_id"), columns)
 
     def tile(row: Column, column: Column) -> Column:
@@ -145,22 +152,43 @@ def _tiled(entries: DataFrame, lines_per_tile: int) -> DataFrame:
     return entries.select("line_id", "line", "place", F.inline(tiles))
 
 
-def _verify_tiles(max_edits: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entries = (entry for batch in batches for entry in batch.to_pylist())
-    links = (link for _, tile in groupby(entries, itemgetter("tile")) for link in _links(list(tile), max_edits))
-    while found := list(islice(links, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(found, schema)
+def _verify_tiles(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tile in _whole_tiles(batches):
+        for later, earlier, distance in _links(tile, max_edits):
+            link = [tile["line_id"].take(later), tile["place"].take(earlier), distance.astype(np.int32)]
+            yield pa.record_batch(link, ["line_id", "source", "distance"])
 
 
-def _links(tile: list[dict], max_edits: int) -> Iterator[dict]:
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = []
+    for batch in batches:
+        tile = batch["tile"].to_numpy()
+        for start, stop in pairwise([0, *np.flatnonzero(tile[1:] != tile[:-1]) + 1, len(batch)]):
+            if parts and parts[0]["tile"][0] != batch["tile"][start]:
+                yield pa.concat_batches(parts)
+                parts = []
+            parts.append(batch[start:stop])
+    if parts:
+        yield pa.concat_batches(parts)
+
+
+def _links(tile: pa.RecordBatch, max_edits: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Link each line of a tile, which is in order, to the first one before it that is close enough."""
-    signatures = np.array([pair_signature(entry["line"]) for entry in tile])
-    indexed, probing = (np.array([entry[role] for entry in tile]) for role in ("indexed", "probing"))
-    for at, entry in enumerate(tile):
-        meets = (indexed[:at] & probing[at]) | (probing[:at] & indexed[at])
-        may_be_close = np.bitwise_count(signatures[:at] ^ signatures[at]) <= SIGNATURE_BITS_PER_EDIT * max_edits
-        for earlier in map(tile.__getitem__, np.flatnonzero(meets & may_be_close)):
-            distance = bounded_distance(earlier["line"], entry["line"], max_edits)
-            if 0 < distance <= max_edits:
-                yield {"line_id": entry["line_id"], "source": earlier["place"], "distance": distance}
-                break
+    lines = Strings(tile["line"].to_pylist())
+    signatures = lines.signatures()
+    indexed, probing = (tile[role].to_numpy(zero_copy_only=False) for role in ("indexed", "probing"))
+    # Where many lines are alike, the first few link nearly all the others, which then drop out.
+    unlinked, start, stop = np.arange(1, len(tile)), 0, _LINES_PER_COMPARISON // 8
+    while unlinked.size:
+        own, sources = unlinked[:, None], np.arange(start, min(stop, len(tile)))
+        meets = (own > sources) & ((indexed[own] & probing[sources]) | (probing[own] & indexed[sources]))
+        meets &= np.bitwise_count(signatures[own] ^ signatures[sources]) <= SIGNATURE_BITS_PER_EDIT * max_edits
+        if meets.any():
+            row, column = np.divmod(np.flatnonzero(meets), len(sources))
+            distance = lines.distances(sources[column], unlinked[row], max_edits)
+            close = np.flatnonzero((distance > 0) & (distance <= max_edits))
+            linked, first = np.unique(row[close], return_index=True)
+            if linked.size:
+                yield unlinked[linked], sources[column[close[first]]], distance[close[first]]
+            unlinked = np.delete(unlinked, linked)
+        unlinked, start, stop = unlinked[unlinked > stop], stop, stop + _LINES_PER_COMPARISON

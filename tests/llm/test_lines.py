@@ -2,17 +2,18 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimbook.llm import queries
-from claimbook.llm.edit_distance import SIGNATURE_BITS_PER_EDIT, bounded_distance, pair_signature
+from claimbook.llm.edit_distance import SIGNATURE_BITS_PER_EDIT, Strings
 from claimbook.llm.lines import drop_repeated_lines, remove_lines, repeated_lines
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, read_table
 
-SHORT_TEXTS = st.text("ab😀", max_size=12)
+SHORT_TEXTS = st.text("ab😀\0", max_size=12)
 
 
 def full_distance(left: str, right: str) -> int:
@@ -31,12 +32,15 @@ def edited(line: str, chance: random.Random, edits: int) -> str:
     return line
 
 
-@settings(max_examples=1500, deadline=None, database=None)
-@given(SHORT_TEXTS, SHORT_TEXTS, st.integers(0, 5))
-def test_the_band_and_the_signature_agree_with_the_full_table(left, right, limit):
-    distance = full_distance(left, right)
-    assert bounded_distance(left, right, limit) == min(distance, limit + 1)
-    assert int(pair_signature(left) ^ pair_signature(right)).bit_count() <= SIGNATURE_BITS_PER_EDIT * distance
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(SHORT_TEXTS, min_size=1, max_size=6), st.integers(0, 5))
+def test_the_band_and_the_signature_agree_with_the_full_table(texts, limit):
+    left, right = np.divmod(np.arange(len(texts) ** 2), len(texts))
+    expected = np.array([full_distance(one, other) for one in texts for other in texts])
+    strings = Strings(texts)
+    assert (strings.distances(left, right, limit) == np.minimum(expected, limit + 1)).all()
+    flipped = np.bitwise_count(strings.signatures()[left] ^ strings.signatures()[right])
+    assert (flipped <= SIGNATURE_BITS_PER_EDIT * expected).all()
 
 
 @pytest.mark.parametrize("max_edits, min_length, lines_per_tile", [(2, 12, 1000), (2, 1, 3), (1, 8, 4), (3, 10, 20)])
