@@ -102,6 +102,11 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected.fetchall())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The frame's physical plan."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Change session settings for the length of a block."""

@@ -5,21 +5,17 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 
 from claimbook import files
 from claimbook.jobs import JOBS
 from claimbook.plans import batches, loads, market
 from claimbook.sources.outputs import Outputs
-from tests.support import as_arrow, run_all_jobs, settings
+from tests.support import as_arrow, plan_of, run_all_jobs, settings
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def written_plans(monkeypatch):
     """The plans of all Parquet writes during the test."""
