@@ -126,8 +126,8 @@ def drop_near_duplicates(
     """The first document of each group, unchanged. If its row is repeated, one of those rows stays."""
     _, firsts = _grouped(docs, shingle_words, max_distance)
     key, copy_no = unused_name(), unused_name()
-    # Structs match even where the id is null, and the window reuses the join's shuffle.
-    keyed = docs.withColumn(key, F.struct(*named(**document_key())))
-    staying = keyed.join(firsts.select(F.col("first").alias(key)), key, "left_semi")
+    # As text, the keys match where the id is null and need no cast, so the window reuses the join's shuffle.
+    keyed = docs.withColumn(key, F.to_json(F.struct(*named(**document_key()))))
+    staying = keyed.join(firsts.select(F.to_json("first").alias(key)), key)
     numbered = staying.withColumn(copy_no, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(copy_no) == 1).drop(key, copy_no)

@@ -10,7 +10,7 @@ import xxhash
 from claimbook.llm import queries
 from claimbook.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, table, with_clashing_columns
-from tests.support import read_table
+from tests.support import plan_of, read_table, settings
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -59,3 +59,9 @@ def test_one_row_of_each_group_stays(spark):
     assert_clashing_columns_survive(kept)
     assert near_duplicate_groups(docs).count() == len(rows)
     assert near_duplicate_groups(docs.limit(0)).isEmpty()
+
+
+def test_the_texts_that_stay_cross_one_shuffle(spark, tiny_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(queries.read_table(spark, tiny_dir, "documents")))
+    assert "Exchange" not in plan.partition("SortMergeJoin")[0]
