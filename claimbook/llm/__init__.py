@@ -5,8 +5,8 @@ Documents are rows with ``doc_id`` and ``text``. All operators treat odd input a
 * A null text counts as empty, and a table without rows gives a result without rows.
 * Other columns pass through untouched. One that has the name of a result column is replaced by it.
 * Documents are ordered by id, null first. Rows that share an id but not a text are different
-  documents, ordered by a hash of the text. Rows that share both are one document, and each of them
-  gets that document's result.
+  documents, told apart and ordered by a 64-bit hash of the text. Rows that share both are one
+  document, and each of them gets that document's result.
 
 Nothing else in the library imports this package.
 """

@@ -27,7 +27,7 @@ def text_bytes(name: str = "text") -> Column:
 
 def document_key() -> dict[str, Column]:
     """What identifies and orders a document: its id, then a hash that tells texts under one id apart."""
-    return {"doc_id": F.col("doc_id"), "variant": F.hash("text")}
+    return {"doc_id": F.col("doc_id"), "variant": F.xxhash64("text")}
 
 
 def ngrams(words: Sequence, size: int) -> Iterator[tuple]:
@@ -72,6 +72,13 @@ def with_derived(rows: DataFrame, value: Column, derive: Derive) -> DataFrame:
     return rows.withColumn(name, value).withColumns(derive(F.col(name))).drop(name)
 
 
+def _joined(rows: DataFrame, table: DataFrame, keys: dict[str, Column], name: str, how: str) -> DataFrame:
+    # The keys become columns first, or a sort would hash the texts again at every comparison.
+    own = {unused_name(): value for value in keys.values()}
+    same_key = [F.col(own_key).eqNullSafe(F.col(name)[key]) for own_key, key in zip(own, keys)]
+    return rows.withColumns(own).join(table.select(F.struct(*table.columns).alias(name)), same_key, how).drop(*own)
+
+
 def with_looked_up(rows: DataFrame, table: DataFrame, keys: dict[str, Column], derive: Derive) -> DataFrame:
     """Add the columns that ``derive`` makes of each row's match in ``table``, which is null if it has none.
 
@@ -79,9 +86,13 @@ def with_looked_up(rows: DataFrame, table: DataFrame, keys: dict[str, Column], d
     other, and adaptive execution can split a hot key for the reason given in ``joins.lookup``.
     """
     name = unused_name()
-    same_key = [value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()]
-    joined = rows.join(table.select(F.struct(*table.columns).alias(name)), same_key, "left")
-    return joined.withColumns(derive(F.col(name))).drop(name)
+    return _joined(rows, table, keys, name, "left").withColumns(derive(F.col(name))).drop(name)
+
+
+def matching(rows: DataFrame, table: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """The rows that have a match in ``table``, unchanged. They are matched as in ``with_looked_up``."""
+    name = unused_name()
+    return _joined(rows, table, keys, name, "inner").drop(name)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
