@@ -10,11 +10,11 @@ from itertools import combinations, repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.layouts import LONG
-from claimbook.llm.frames import document_key, ngrams, per_row, text_bytes, unused_name
+from claimbook.llm.frames import document_key, matching, ngrams, per_row, text_bytes, unused_name
 from claimbook.operators.columns import named
 from claimbook.operators.graphs import connected_components
 from claimbook.operators.joins import lookup
@@ -100,12 +100,16 @@ def _verified(entries: DataFrame, max_distance: int) -> DataFrame:
     return sources.join(targets, ["mask", "bits"]).where(is_close).select(source, target)
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """The fingerprints with their ``component``, and the key of each component's ``first`` document."""
+def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """The ``fingerprints``, each with the ``component`` that it is linked into."""
     signed = materialize(fingerprints(docs, shingle_words))
     components = connected_components(close_pairs(signed, max_distance)).toDF("fingerprint", "component")
-    members = lookup(signed, components, "fingerprint").withColumn("component", F.coalesce("component", "fingerprint"))
-    return members, members.groupBy("component").agg(F.min(F.struct("doc_id", "variant")).alias("first"))
+    return lookup(signed, components, "fingerprint").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
+def _firsts(members: DataFrame, *columns: str) -> DataFrame:
+    """The struct ``first`` of each component: the least of its members by ``columns``, null first."""
+    return members.groupBy("component").agg(F.min(F.struct(*columns)).alias("first"))
 
 
 def near_duplicate_groups(
@@ -116,7 +120,8 @@ def near_duplicate_groups(
     Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the first doc_id
     that links lead to. Null, empty and blank texts share the fingerprint zero, and so one group.
     """
-    members = lookup(*_grouped(docs, shingle_words, max_distance), "component")
+    members = _members(docs, shingle_words, max_distance)
+    members = lookup(members, _firsts(members, "doc_id"), "component")
     return members.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
@@ -124,10 +129,15 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The first document of each group, unchanged. If its row is repeated, one of those rows stays."""
-    _, firsts = _grouped(docs, shingle_words, max_distance)
-    key, copy_no = unused_name(), unused_name()
-    # As text, the keys match where the id is null and need no cast, so the window reuses the join's shuffle.
-    keyed = docs.withColumn(key, F.to_json(F.struct(*named(**document_key()))))
-    staying = keyed.join(firsts.select(F.to_json("first").alias(key)), key)
-    numbered = staying.withColumn(copy_no, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy_no) == 1).drop(key, copy_no)
+    counted = _members(docs, shingle_words, max_distance).groupBy("component", "doc_id", "variant").count()
+    is_repeated = F.col("count") > 1
+    firsts, found = materialize_measuring(
+        _firsts(counted, "doc_id", "variant", "count").select("first.*"), repeated=F.count_if(is_repeated)
+    )
+    staying = matching(docs, firsts.where(~is_repeated), document_key())
+    if not found["repeated"]:
+        return staying
+    # Each task thins its own share of a repeated row, so they never gather in one.
+    key = unused_name()
+    repeated = matching(docs, firsts.where(is_repeated), document_key())
+    return staying.union(repeated.withColumn(key, F.struct(*named(**document_key()))).dropDuplicates([key]).drop(key))

@@ -65,3 +65,10 @@ def test_the_texts_that_stay_cross_one_shuffle(spark, tiny_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(drop_near_duplicates(queries.read_table(spark, tiny_dir, "documents")))
     assert "Exchange" not in plan.partition("SortMergeJoin")[0]
+
+
+def test_a_much_repeated_row_is_thinned_before_it_is_gathered(spark):
+    rows = [(1, prose(1, 30))] * 3000 + [(number, prose(number, 30)) for number in range(2, 50)]
+    kept = drop_near_duplicates(documents(spark, rows).selectExpr("*", "map('id', doc_id) AS tags"))
+    assert sorted(map(tuple, kept.collect())) == [(*row, {"id": row[0]}) for row in sorted(set(rows))]
+    assert "partial_first" in plan_of(kept) and "Window" not in plan_of(kept)
