@@ -12,13 +12,13 @@ from claimbook.functions.accounts import is_leaf
 from claimbook.functions.amounts import total
 from claimbook.operators import loading
 from claimbook.operators.balances import operator_balances
-from claimbook.operators.joins import lookup
+from claimbook.operators.joins import lookup, with_membership
 from claimbook.operators.market import state_totals
 from claimbook.session import run_together
 from claimbook.sources.inputs import Folders, input_token, read_input, read_inputs, read_warehouse, token_of
 from claimbook.sources.outputs import Outputs
 from claimbook.sources.tables import Table
-from claimbook.workspace import materialize_measuring
+from claimbook.workspace import materialize_measuring, observed
 
 log = logging.getLogger(__name__)
 
@@ -81,9 +81,11 @@ def expense_fact_load(spark: SparkSession, data_dir: Folders, output_dir: str |
     """
     staged, dimension = read_inputs(spark, data_dir, "staged_expenses", "dim_operators")
     table = Outputs(spark, output_dir).table("fact_expenses")
-    facts = loading.with_fact_ids(loading.loadable_facts(staged, dimension))
-    loaded, offered = run_together(spark, lambda: table.replace(facts), staged.count)
-    log.info("Loaded %d rows and rejected %d", loaded, offered - loaded)
+    # The batch is counted after an outer join, as Spark would skip its scan before a semi join with nothing.
+    marked = with_membership(staged, dimension.select("reg_ans").distinct(), "reg_ans", "is_known")
+    marked, batch = observed(marked, rows=F.count("*"))
+    loaded = table.replace(loading.with_fact_ids(loading.typed_balances(marked.where("is_known"))))
+    log.info("Loaded %d rows and rejected %d", loaded, batch.get["rows"] - loaded)
     return table.read()
 
 

@@ -34,6 +34,16 @@ def test_a_rerun_gives_the_same_table(spark, tiny_dir, tmp_path, job):
     assert_same_rows(JOBS[job](spark, tiny_dir, str(tmp_path)), first)
 
 
+@pytest.mark.parametrize("known, loaded", [([], 0), (["000515", "000515"], 1)])
+def test_a_fact_load_reports_every_row_of_its_batch(spark, tmp_path, caplog, known, loaded):
+    row = {"data_str": "2025-04-01", "reg_ans": "000515", "cd_conta_contabil": "41", "valor_despesas": "1,50"}
+    staged = [row, row | {"reg_ans": "000999"}, row | {"data_str": "April"}, {}]
+    data_dir = write_tables(tmp_path, staged_expenses=staged, dim_operators=zip(known))
+    with caplog.at_level("INFO", loads.__name__):
+        assert loads.expense_fact_load(spark, data_dir).count() == loaded
+    assert f"Loaded {loaded} rows and rejected {4 - loaded}" in caplog.messages
+
+
 def test_a_dimension_maintained_in_place_settles_after_one_load(spark, odd_dir, tmp_path):
     folders, warehouse = [str(tmp_path), odd_dir], str(tmp_path)
     assert not loads.operator_dim_load(spark, folders, warehouse).where("inserted").isEmpty()
