@@ -17,13 +17,16 @@ from claimbook import files
 from claimbook.layouts import BYTES, LONG, TEXT, layout
 from claimbook.llm.frames import text_bytes, whole_text
 from claimbook.llm.warc_format import DICTIONARY_FRAME, read_records, render_record, skippable_frame
+from claimbook.llm.warc_parts import archive_parts, portions
 from claimbook.operators.columns import named
 from claimbook.operators.joins import lookup
+from claimbook.session import run_together
 from claimbook.workspace import materialize
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 32 << 20
 MAX_RECORD_BYTES = 1 << 30
+MAX_WHOLE_BYTES = 128 << 20
 # The profile of a revisit record that stands for an earlier, equal payload.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -35,7 +38,11 @@ _SAMPLE_BYTES = 1 << 20
 
 
 def read_archives(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    max_whole_bytes: int = MAX_WHOLE_BYTES,
 ) -> DataFrame:
     """The ``RECORDS`` of all ``*.warc.zst`` files under ``path``; an empty file has none.
 
@@ -43,22 +50,23 @@ def read_archives(
     without its HTTP headers. Frame checksums, required headers, lengths and stated digests are checked.
     A fault fails the job, or without ``strict`` becomes a row with an ``error``.
 
-    One task holds one compressed file, which must stay under 2 GB, and decodes it record by record.
+    A file of up to ``max_whole_bytes`` is decoded by the task that reads it. A larger one, of any size,
+    is cut between frames for many tasks, which costs a checkpoint and a shuffle of its bytes. Broken
+    framing ends the file, or in a file that was cut, that part of it.
     """
     schema = to_arrow_schema(RECORDS)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
-            record | {"archive": name.as_py()}
+            record | {"archive": name.as_py(), "offset": origin.as_py() + record["offset"]}
             for batch in batches
-            for name, content in zip(*batch.columns)
+            for name, origin, content in zip(*batch.columns)
             for record in read_records(memoryview(content.as_buffer()), max_record_bytes)
         )
-        while portion := _take(records, _BATCH_BYTES, lambda record: 1000 + len(record.get("payload", b""))):
+        for portion in portions(records, _BATCH_BYTES, lambda record: 1000 + len(record.get("payload", b""))):
             yield pa.RecordBatch.from_pylist(portion, schema)
 
-    archives = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    records = archives.select("path", "content").mapInArrow(decode, RECORDS)
+    records = archive_parts(spark, path, max_whole_bytes).mapInArrow(decode, RECORDS)
     complaint = F.format_string("%s at byte %d: %s", "archive", "offset", "error")
     return records.where(F.assert_true(F.isnull("error"), complaint).isNull()) if strict else records
 
@@ -99,9 +107,9 @@ def write_archives(
     # separator that it insists on is an empty skippable frame, and its file ending is put right afterwards.
     writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep=skippable_frame().decode())
-    for name in files.names_in(pages.sparkSession, folder):
-        if name.endswith(".txt"):
-            files.rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.zst")
+    spark = pages.sparkSession
+    stems = [f"{folder}/{name.removesuffix('.txt')}" for name in files.names_in(spark, folder) if name.endswith(".txt")]
+    run_together(spark, *(partial(files.rename, spark, f"{stem}.txt", f"{stem}.warc.zst") for stem in stems))
 
 
 def page_index(records: DataFrame) -> DataFrame:
@@ -131,17 +139,6 @@ def _record_id(page_id: str) -> Column:
     return F.regexp_replace(digits, "(.{8})(.{4})(.{3})(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
-def _take(items: Iterator, budget: int, size=len) -> list:
-    """The next items, up to and including the one that uses up the budget."""
-    taken = []
-    for item in items:
-        taken.append(item)
-        budget -= size(item)
-        if budget <= 0:
-            break
-    return taken
-
-
 def _render(date: str, page: dict) -> bytes:
     headers = {
         "WARC-Type": "revisit" if page["refers_to"] else "response",
@@ -161,7 +158,7 @@ def _render(date: str, page: dict) -> bytes:
 def _pack(date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn a task's pages into whole archives, one per row."""
     records = (_render(date, page) for batch in batches for page in batch.to_pylist())
-    sample = _take(records, _SAMPLE_BYTES)
+    sample = next(portions(records, _SAMPLE_BYTES), [])
     try:
         dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, sample, k=256, d=8)
         opening = skippable_frame(zstandard.compress(dictionary.as_bytes()), DICTIONARY_FRAME)
@@ -170,5 +167,5 @@ def _pack(date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]) -> I
         dictionary, opening = None, b""
     encoder = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
     frames = map(encoder.compress, chain(sample, records))
-    while portion := _take(frames, archive_bytes):
+    for portion in portions(frames, archive_bytes):
         yield pa.record_batch({"archive": [b"".join([opening, *portion])]})

@@ -8,7 +8,7 @@ import base64
 import hashlib
 import re
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import zstandard
 
@@ -26,6 +26,10 @@ class DamagedArchive(ValueError):
     """The bytes break the format; the message says how."""
 
 
+class TruncatedFrame(DamagedArchive):
+    """The bytes end inside a frame."""
+
+
 def skippable_frame(content: bytes = b"", magic: int = SKIPPABLE_FRAME) -> bytes:
     """A frame that plain Zstandard decoders pass over."""
     return struct.pack("<II", magic, len(content)) + content
@@ -59,9 +63,36 @@ def read_records(archive: memoryview, max_record_bytes: int) -> Iterator[dict]:
         yield {"offset": offset, "error": f"{problem}; the rest of the file is unreadable"}
 
 
+def cut_between_frames(chunks: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
+    """Regroup the consecutive chunks of a file into parts of whole frames, each opened by the file's dictionary.
+
+    A part comes with its origin, which turns its offsets into those of the file. The part in which
+    the framing breaks is the last.
+    """
+    start, dictionary, pending = 0, b"", b""
+    for chunk in chunks:
+        pending += chunk
+        data, size, opening = memoryview(pending), 0, dictionary
+        try:
+            while True:
+                magic, frame = _next_frame(data[size:])
+                if magic == DICTIONARY_FRAME and start + size == 0:
+                    dictionary = bytes(frame)
+                size += len(frame)
+        except TruncatedFrame:
+            if size:
+                yield start - len(opening), opening + pending[:size]
+                start, pending = start + size, pending[size:]
+        except (DamagedArchive, zstandard.ZstdError):
+            break
+    if pending:
+        opening = dictionary if start else b""
+        yield start - len(opening), opening + pending
+
+
 def _number(data: memoryview, start: int, size: int) -> int:
     if start + size > len(data):
-        raise DamagedArchive("truncated frame")
+        raise TruncatedFrame("truncated frame")
     return int.from_bytes(data[start : start + size], "little")
 
 
@@ -71,6 +102,8 @@ def _next_frame(data: memoryview) -> tuple[int, memoryview]:
     if magic & ~0xF == SKIPPABLE_FRAME:
         size = _SKIPPABLE_HEADER_BYTES + _number(data, 4, 4)
     elif magic == DATA_FRAME:
+        # The byte after the magic number tells how long the header is.
+        _number(data, 4, 1)
         size, is_last = zstandard.frame_header_size(data), False
         while not is_last:
             block = _number(data, size, 3)
@@ -80,7 +113,7 @@ def _next_frame(data: memoryview) -> tuple[int, memoryview]:
     else:
         raise DamagedArchive("not a Zstandard frame")
     if size > len(data):
-        raise DamagedArchive("truncated frame")
+        raise TruncatedFrame("truncated frame")
     return magic, data[:size]
 
 
