@@ -33,6 +33,9 @@ PROBE_PASSES = 2
 
 _DOCUMENT = ["doc_id", "variant"]
 _PLACE = [*_DOCUMENT, "start"]
+_ALIGNMENT = [*_DOCUMENT, "source_id", "source_variant", "offset"]
+# Leaves room for a carry in a signed long.
+_BITMAP_BITS = 62
 _IS_WORD_BYTE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _WINDOWS = layout(start=ArrayType(INT), hash=ArrayType(LONG), second_hash=ArrayType(LONG))
 _CUT = layout(n_words=LONG, n_removed=LONG, text=BYTES)
@@ -60,13 +63,13 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, probe_passes
     for portion in range(probe_passes):
         is_due = F.pmod("hash", probe_passes) == portion
         probes = _hashed_blocks(texts, block_words, stride=1).where(is_due)
-        hits.append(materialize_releasing(_later_copies(probes, anchors.where(is_due), block_words)))
+        hits.append(materialize_releasing(_later_copies(probes, anchors.where(is_due))))
 
-    chains = materialize_releasing(_chained(reduce(DataFrame.union, hits)))
+    chains = materialize_releasing(_chained(reduce(DataFrame.union, hits), block_words, stride=block_words))
     windows = materialize_releasing(_windows_over_ends(texts, chains, block_words, window_words))
     firsts = windows.groupBy("hash", "second_hash").agg(*named(source=F.min(F.struct(*_PLACE)), copies=F.count("*")))
-    extensions = _later_copies(windows, firsts.where("copies > 1").drop("copies"), window_words)
-    repeats = _chained(chains.where(F.col("end") - F.col("start") >= window_words).unionByName(extensions))
+    extensions = _chained(_later_copies(windows, firsts.where("copies > 1").drop("copies")), window_words, stride=1)
+    repeats = _merged(chains.where(F.col("end") - F.col("start") >= window_words).unionByName(extensions))
     return materialize_releasing(
         repeats.select(*_PLACE, "end", "source_id", (F.col("start") + F.col("offset")).alias("source_start"))
     )
@@ -96,57 +99,68 @@ def _hashed_blocks(texts: DataFrame, block_words: int, stride: int) -> DataFrame
     return blocks.withColumn("start", F.col("start") * stride)
 
 
-def _later_copies(pieces: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
+def _later_copies(pieces: DataFrame, firsts: DataFrame) -> DataFrame:
     """Match hashed pieces with the earlier ``source`` of their hash, which starts ``offset`` words further on."""
     found = lookup(pieces, firsts, firsts.drop("source").columns, "inner").where(F.struct(*_PLACE) > F.col("source"))
-    return found.select(
-        *_PLACE,
-        *named(end=F.col("start") + length, offset=F.col("source.start") - F.col("start")),
-        *named(source_id="source.doc_id", source_variant="source.variant"),
-    )
+    source = named(source_id="source.doc_id", source_variant="source.variant")
+    return found.select(*_PLACE, *source, (F.col("source.start") - F.col("start")).alias("offset"))
+
+
+def _bitmaps(places: DataFrame, keys: list[str], stride: int) -> DataFrame:
+    """Gather the starts of each key: bit i of ``bits`` stands for the word ``first`` + i * ``stride``.
+
+    Each task merges its own bits before the shuffle, so a row that is repeated crowds no task.
+    """
+    bit = (F.col("start") / stride).cast("int") % _BITMAP_BITS
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    return places.groupBy(*keys, (F.col("start") - bit * stride).alias("first")).agg(bits.alias("bits"))
+
 
+def _chained(matches: DataFrame, length: int, stride: int) -> DataFrame:
+    """Join the matches of ``length`` words that follow each other at ``stride`` in both texts and in one bitmap."""
+    bits, bit = F.col("bits"), F.col("bit")
+    opens_run = F.bit_get(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))), bit) == 1
+    runs = _bitmaps(matches, _ALIGNMENT, stride).withColumn("bit", F.explode(F.lit([*range(_BITMAP_BITS)])))
+    beyond = F.call_function("shiftright", bits, bit + 1)
+    followers = F.bit_count(beyond.bitwiseAND(F.bitwise_not(beyond + 1)))
+    start = F.col("first") + bit * stride
+    return runs.where(opens_run).select(*_ALIGNMENT, *named(start=start, end=start + followers * stride + length))
 
-def _chained(matches: DataFrame) -> DataFrame:
-    """Merge the matches that touch or overlap in both texts."""
-    alignment = [*_DOCUMENT, "source_id", "source_variant", "offset"]
-    in_order = Window.partitionBy(*alignment).orderBy("start")
+
+def _merged(chains: DataFrame) -> DataFrame:
+    """Merge the chains that touch or overlap in both texts."""
+    in_order = Window.partitionBy(*_ALIGNMENT).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    gaps = matches.withColumn("follows_gap", F.col("start") > reached)
-    chains = gaps.withColumn("chain", F.count_if("follows_gap").over(in_order))
-    return chains.groupBy(*alignment, "chain").agg(*named(start=F.min("start"), end=F.max("end"))).drop("chain")
+    gaps = chains.withColumn("follows_gap", F.col("start") > reached)
+    repeats = gaps.withColumn("repeat", F.count_if("follows_gap").over(in_order)).groupBy(*_ALIGNMENT, "repeat")
+    return repeats.agg(*named(start=F.min("start"), end=F.max("end"))).drop("repeat")
 
 
-def _window_hashes(weights: np.ndarray, text: bytes, firsts: np.ndarray, bitmaps: np.ndarray) -> tuple:
-    """The starts that the bitmaps mark, and two independent hashes of the window at each."""
+def _window_hashes(weights: np.ndarray, reach: int, text: bytes, firsts: np.ndarray, bitmaps: np.ndarray) -> tuple:
+    """The ``reach`` starts up to each marked word, and two independent hashes of the window at each."""
     words = _word_hashes(text)
     hashes = [_rolled(words, row) for row in weights]
-    bitmap_no, bit = np.nonzero(bitmaps[:, None] >> np.arange(64) & 1)
-    starts = firsts[bitmap_no] + bit.astype(np.int32)
-    starts = starts[(starts >= 0) & (starts < len(hashes[0]))]
-    return starts, *(row[starts] for row in hashes)
+    bitmap_no, bit = np.nonzero(bitmaps[:, None] >> np.arange(_BITMAP_BITS) & 1)
+    marks_before = np.bincount(firsts[bitmap_no] + bit + 1, minlength=len(words) + 1).cumsum()
+    starts = np.flatnonzero((marks_before[reach:] > marks_before[:-reach])[: len(hashes[0])])
+    return starts.astype(np.int32), *(row[starts] for row in hashes)
 
 
 def _windows_over_ends(texts: DataFrame, chains: DataFrame, block_words: int, window_words: int) -> DataFrame:
-    """The place and hashes of every window that extends a hit beyond its chain, in both texts.
+    """The place and hashes of every window that extends the first or last block of a chain, in both texts.
 
     That misses no repeated window. Its first occurrence holds a block within its first
     ``block_words`` words. That block is either an anchor, and so the source of a hit, or a hit itself.
     """
-    own = F.struct("doc_id", "variant", F.lit(0).alias("shift"))
-    source = F.struct(*named(doc_id="source_id", variant="source_variant", shift="offset"))
-    # How far from a chain's start, or from its end, the windows begin that reach beyond it.
-    steps = [*range(1 - block_words, 1), *range(1 - window_words, 1 - block_words)]
-    step, start = F.col("step"), F.col("start")
-    begin = F.when(step > -block_words, start + step).otherwise(F.greatest(F.col("end") + step, start)) + F.col("shift")
-    wanted = (
-        chains.select("start", "end", F.inline(F.array(own, source)))
-        .withColumn("step", F.explode(F.lit(steps)))
-        .groupBy(*_DOCUMENT, begin.bitwiseAND(-64).alias("first"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), begin.bitwiseAND(63))).alias("bits"))
-        .groupBy(*_DOCUMENT)
-        .agg(F.collect_list(F.struct("first", "bits")).alias("marks"))
-    )
-    hash_windows = partial(_window_hashes, _weights(2 * window_words).reshape(2, -1))
+    sides = [("doc_id", "variant", F.lit(0)), ("source_id", "source_variant", F.col("offset"))]
+    ends = [
+        F.struct(*named(doc_id=doc_id, variant=variant, start=start + shift))
+        for doc_id, variant, shift in sides
+        for start in (F.col("start"), F.col("end") - block_words)
+    ]
+    bitmaps = _bitmaps(chains.select(F.inline(F.array(*ends))), _DOCUMENT, stride=1)
+    wanted = bitmaps.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("first", "bits")).alias("marks"))
+    hash_windows = partial(_window_hashes, _weights(2 * window_words).reshape(2, -1), block_words)
     found = per_row(hash_windows, _WINDOWS, *map(F.col, ("text", "marks.first", "marks.bits")))
     hashed = lookup(texts, wanted, _DOCUMENT, "inner").withColumn("found", found).select(*_DOCUMENT, "found.*")
     return hashed.select(*_DOCUMENT, F.inline(F.arrays_zip(*_WINDOWS.names)))
