@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,17 +38,21 @@ def _argument(value: pa.Scalar):
     return value.values.to_numpy() if isinstance(value, pa.ListScalar) else value.as_py()
 
 
-def per_row(function: Callable, returns: DataType, *arguments: Column) -> Column:
+def per_row(function: Callable, returns: DataType, *arguments: Column, prepare: Callable | None = None) -> Column:
     """Call a small Python function on each row of Arrow batches, holding few of them as Python objects.
 
-    Arrays must hold numbers and not be null. They arrive as numpy arrays.
+    Arrays must hold numbers and not be null. They arrive as numpy arrays. ``prepare`` converts the
+    first argument beforehand, as an Arrow array of many rows.
     """
     arrow_type = to_arrow_type(returns)
 
+    def apply_to_few(first: pa.Array, *others: pa.Array) -> pa.Array:
+        rows = zip(prepare(first) if prepare else first, *others)
+        return pa.array([function(*map(_argument, row)) for row in rows], arrow_type)
+
     def apply(*columns: pa.Array) -> pa.Array:
-        results = (function(*map(_argument, row)) for row in zip(*columns))
-        parts = range(len(columns[0]) // _ROWS_AS_OBJECTS + 1)
-        return pa.concat_arrays([pa.array(list(islice(results, _ROWS_AS_OBJECTS)), arrow_type) for _ in parts])
+        parts = (slice(start, start + _ROWS_AS_OBJECTS) for start in range(0, len(columns[0]) + 1, _ROWS_AS_OBJECTS))
+        return pa.concat_arrays([apply_to_few(*(column[part] for column in columns)) for part in parts])
 
     apply.__name__ = getattr(function, "func", function).__name__
     # The mark stops Spark from copying the call into later filters, which would run it twice.

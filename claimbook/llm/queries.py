@@ -24,6 +24,8 @@ URL_RULES = (
 
 # Comments, elements that hold no prose, and all other tags. One that is never closed runs to the end.
 _MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(head|script|style|nav|footer)\b.*?(?:</\1>|\z)|<[^<>]*+>"
+# Any run of white space other than a single space.
+_UNUSUAL_GAP = r"\s(?:\s++|(?<! ))"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -121,7 +123,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 20 words or more that also starts earlier, and digest the words that stay."""
     docs = read_table(spark, data_dir, "documents")
-    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _UNUSUAL_GAP, " "))
     return substrings.remove_repeats(docs, substrings.find_repeats(docs)).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )

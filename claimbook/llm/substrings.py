@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType
 
 from claimbook.layouts import BYTES, INT, LONG, layout
 from claimbook.llm.frames import document_key, per_row, text_bytes, with_derived, with_looked_up
+from claimbook.llm.words import word_hashes, word_spans
 from claimbook.operators.columns import named
 from claimbook.operators.joins import lookup
 from claimbook.workspace import materialize_releasing
@@ -36,7 +37,6 @@ _PLACE = [*_DOCUMENT, "start"]
 _ALIGNMENT = [*_DOCUMENT, "source_id", "source_variant", "offset"]
 # Leaves room for a carry in a signed long.
 _BITMAP_BITS = 62
-_IS_WORD_BYTE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _WINDOWS = layout(start=ArrayType(INT), hash=ArrayType(LONG), second_hash=ArrayType(LONG))
 _CUT = layout(n_words=LONG, n_removed=LONG, text=BYTES)
 
@@ -47,7 +47,7 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, probe_passes
     Words are separated by ASCII white space and compared exactly; positions count words from zero.
     The words from ``start`` up to ``end`` also stand at ``source_start`` of an earlier document, or
     earlier in the same one. Repeats may overlap. Together they cover exactly the windows that also
-    start earlier in the input.
+    start earlier in the input. ``variant`` is left out unless some rows share an id.
 
     There is one probe per word, several times the size of the text. The probes are therefore
     shuffled in ``probe_passes`` portions, one after the other, which divides the disk they need.
@@ -56,6 +56,10 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, probe_passes
         raise ValueError("A window needs at least two words.")
     block_words = (window_words + 1) // 2
     texts = docs.select(*named(**document_key(), text=text_bytes()))
+    ids_are_unique = texts.groupBy("doc_id").count().where("count > 1").isEmpty()
+    if ids_are_unique:
+        # Spark keeps a constant out of the shuffles, where the hash would be a quarter of every probe.
+        texts = texts.withColumn("variant", F.lit(0))
 
     blocks = _hashed_blocks(texts, block_words, stride=block_words)
     anchors = materialize_releasing(blocks.groupBy("hash").agg(F.min(F.struct(*_PLACE)).alias("source")))
@@ -63,20 +67,16 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, probe_passes
     for portion in range(probe_passes):
         is_due = F.pmod("hash", probe_passes) == portion
         probes = _hashed_blocks(texts, block_words, stride=1).where(is_due)
-        hits.append(materialize_releasing(_later_copies(probes, anchors.where(is_due))))
+        hits.append(materialize_releasing(_later_copies(probes.join(anchors.where(is_due), "hash"))))
 
     chains = materialize_releasing(_chained(reduce(DataFrame.union, hits), block_words, stride=block_words))
     windows = materialize_releasing(_windows_over_ends(texts, chains, block_words, window_words))
     firsts = windows.groupBy("hash", "second_hash").agg(*named(source=F.min(F.struct(*_PLACE)), copies=F.count("*")))
-    extensions = _chained(_later_copies(windows, firsts.where("copies > 1").drop("copies")), window_words, stride=1)
+    copies = _later_copies(lookup(windows, firsts.where("copies > 1"), ["hash", "second_hash"], "inner"))
+    extensions = _chained(copies, window_words, stride=1)
     repeats = _merged(chains.where(F.col("end") - F.col("start") >= window_words).unionByName(extensions))
-    return materialize_releasing(
-        repeats.select(*_PLACE, "end", "source_id", (F.col("start") + F.col("offset")).alias("source_start"))
-    )
-
-
-def _word_hashes(text: bytes) -> np.ndarray:
-    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, text.split())), np.uint64)
+    repeats = repeats.select(*_PLACE, "end", "source_id", (F.col("start") + F.col("offset")).alias("source_start"))
+    return materialize_releasing(repeats.drop("variant") if ids_are_unique else repeats)
 
 
 def _weights(count: int) -> np.ndarray:
@@ -88,20 +88,21 @@ def _rolled(words: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (np.correlate(words, weights) if len(words) >= len(weights) else words[:0]).view(np.int64)
 
 
-def _rolling_hashes(weights: np.ndarray, stride: int, text: bytes) -> np.ndarray:
-    return np.ascontiguousarray(_rolled(_word_hashes(text), weights)[::stride])
+def _rolling_hashes(weights: np.ndarray, stride: int, words: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(_rolled(words, weights)[::stride])
 
 
 def _hashed_blocks(texts: DataFrame, block_words: int, stride: int) -> DataFrame:
     """The place and ``hash`` of the block that starts at every ``stride``-th word."""
-    hashes = per_row(partial(_rolling_hashes, _weights(block_words), stride), ArrayType(LONG), F.col("text"))
+    roll = partial(_rolling_hashes, _weights(block_words), stride)
+    hashes = per_row(roll, ArrayType(LONG), F.col("text"), prepare=word_hashes)
     blocks = texts.withColumn("hashes", hashes).select(*_DOCUMENT, F.posexplode("hashes").alias("start", "hash"))
     return blocks.withColumn("start", F.col("start") * stride)
 
 
-def _later_copies(pieces: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Match hashed pieces with the earlier ``source`` of their hash, which starts ``offset`` words further on."""
-    found = lookup(pieces, firsts, firsts.drop("source").columns, "inner").where(F.struct(*_PLACE) > F.col("source"))
+def _later_copies(pieces: DataFrame) -> DataFrame:
+    """The hashed pieces that come after the ``source`` of their hash, which starts ``offset`` words further on."""
+    found = pieces.where(F.struct(*_PLACE) > F.col("source"))
     source = named(source_id="source.doc_id", source_variant="source.variant")
     return found.select(*_PLACE, *source, (F.col("source.start") - F.col("start")).alias("offset"))
 
@@ -136,11 +137,10 @@ def _merged(chains: DataFrame) -> DataFrame:
     return repeats.agg(*named(start=F.min("start"), end=F.max("end"))).drop("repeat")
 
 
-def _window_hashes(weights: np.ndarray, reach: int, text: bytes, firsts: np.ndarray, bitmaps: np.ndarray) -> tuple:
+def _window_hashes(weights: np.ndarray, reach: int, words: np.ndarray, firsts: np.ndarray, bits: np.ndarray) -> tuple:
     """The ``reach`` starts up to each marked word, and two independent hashes of the window at each."""
-    words = _word_hashes(text)
     hashes = [_rolled(words, row) for row in weights]
-    bitmap_no, bit = np.nonzero(bitmaps[:, None] >> np.arange(_BITMAP_BITS) & 1)
+    bitmap_no, bit = np.nonzero(bits[:, None] >> np.arange(_BITMAP_BITS) & 1)
     marks_before = np.bincount(firsts[bitmap_no] + bit + 1, minlength=len(words) + 1).cumsum()
     starts = np.flatnonzero((marks_before[reach:] > marks_before[:-reach])[: len(hashes[0])])
     return starts.astype(np.int32), *(row[starts] for row in hashes)
@@ -161,16 +161,15 @@ def _windows_over_ends(texts: DataFrame, chains: DataFrame, block_words: int, wi
     bitmaps = _bitmaps(chains.select(F.inline(F.array(*ends))), _DOCUMENT, stride=1)
     wanted = bitmaps.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("first", "bits")).alias("marks"))
     hash_windows = partial(_window_hashes, _weights(2 * window_words).reshape(2, -1), block_words)
-    found = per_row(hash_windows, _WINDOWS, *map(F.col, ("text", "marks.first", "marks.bits")))
+    found = per_row(hash_windows, _WINDOWS, *map(F.col, ("text", "marks.first", "marks.bits")), prepare=word_hashes)
     hashed = lookup(texts, wanted, _DOCUMENT, "inner").withColumn("found", found).select(*_DOCUMENT, "found.*")
     return hashed.select(*_DOCUMENT, F.inline(F.arrays_zip(*_WINDOWS.names)))
 
 
 def _cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, bytes | None]:
+    offsets = np.append(word_spans(text)[0], len(text))
     if not starts.size:
-        return len(text.split()), 0, None
-    in_word = np.frombuffer(b"\0" + text.translate(_IS_WORD_BYTE), np.uint8)
-    offsets = np.append(np.flatnonzero(in_word[1:] > in_word[:-1]), len(text))
+        return len(offsets) - 1, 0, None
     ends = np.maximum.accumulate(ends)
     gaps = np.flatnonzero(starts[1:] > ends[:-1])
     starts, ends = starts[np.append(0, gaps + 1)], ends[np.append(gaps, -1)]
@@ -184,8 +183,9 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     Each removed word takes the white space after it along; the rest of the layout stays. Every row
     stays too, and a text without repeats is unchanged, null included.
     """
-    spans = repeats.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    marked = with_looked_up(docs, spans, document_key(), lambda found: {"repeats": F.coalesce(found.spans, F.array())})
+    key = {name: value for name, value in document_key().items() if name in repeats.columns}
+    spans = repeats.groupBy(*key).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    marked = with_looked_up(docs, spans, key, lambda found: {"repeats": F.coalesce(found.spans, F.array())})
 
     def result(cut: Column) -> dict[str, Column]:
         return {"text": F.coalesce(cut.text.cast("string"), "text"), "n_words": cut.n_words, "n_removed": cut.n_removed}
