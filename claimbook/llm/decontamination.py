@@ -1,32 +1,37 @@
-"""Benchmark decontamination by Wu-Manber search over words.
+"""Benchmark decontamination by Wu-Manber search, with the benchmark's windows as the patterns.
 
-The benchmark's windows are the patterns. A shift table on blocks of words lets the scan jump over
-most of a document, and only where a pattern could end are its candidates compared word for word
-(Wu and Manber, "A Fast Algorithm for Multi-Pattern Searching", 1994).
+A small benchmark is broadcast, and each task confirms its own matches. Of a large one only the shift
+table is, hashed into a bounded number of slots. Its windows stay on the cluster, and a join confirms
+the candidates. Either way the documents are searched once.
 """
 
 import re
-from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import groupby, islice
+from collections import defaultdict
+from functools import partial
+from itertools import groupby
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, ByteType
 
-from claimbook.layouts import INT, LONG, TEXT, layout
-from claimbook.llm.frames import ngrams, per_row, text_bytes, unused_name, whole_text, with_looked_up
+from claimbook.layouts import BYTES, INT, LONG, TEXT, layout
+from claimbook.llm.frames import ngrams, per_row, spread, text_bytes, unused_name, whole_text, with_looked_up
+from claimbook.llm.wu_manber import MAX_SHIFT, HashedTable, PatternTable, Words, hashed_shifts
 from claimbook.operators.columns import named
-from claimbook.workspace import materialize
+from claimbook.operators.joins import lookup
+from claimbook.workspace import materialize_releasing
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
-WINDOWS_PER_PASS = 200_000
+MAX_BROADCAST_BYTES = 1 << 20
+MAX_SLOTS = 32 << 20
 
-Words = tuple[bytes, ...]
-
-_BLOCK_WORDS = 2
+# Prose then fills about one slot in twenty.
+_SLOTS_PER_BYTE = 8
 _MATCHES = layout(n_words=LONG, hit_words=ArrayType(INT), items=ArrayType(TEXT))
+_INDEXED_ITEM = layout(span=INT, windows=ArrayType(BYTES), shifts=ArrayType(layout(slot=INT, shift=ByteType())))
+_CANDIDATES = ArrayType(layout(window=BYTES, span=INT, starts=ArrayType(INT)))
 # Lower-cases A-Z and turns all other ASCII but letters and digits into spaces.
 _NORMALISE = re.sub(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]", b" ", bytes(range(256)).lower())
 
@@ -35,46 +40,26 @@ def _words(text: bytes) -> Words:
     return tuple(bytes(text).translate(_NORMALISE).split())
 
 
-def _search_table(patterns: list[Words]) -> tuple[int, dict, dict]:
-    """The length of the shortest pattern, and the shift table and buckets of all starts of that length."""
-    span = min(map(len, patterns))
-    block = min(_BLOCK_WORDS, span)
-    shifts, buckets = {}, {}
-    for end in range(block, span + 1):
-        shifts.update((pattern[end - block : end], span - end) for pattern in patterns)
-    for pattern in patterns:
-        buckets.setdefault(pattern[span - block : span], {}).setdefault(pattern[:block], []).append(pattern)
-    return span, shifts, buckets
-
-
-def _occurrences(words: Words, span: int, shifts: dict, buckets: dict) -> Iterator[tuple[int, Words]]:
-    block = min(_BLOCK_WORDS, span)
-    end, longest_shift = span, span - block + 1
-    while end <= len(words):
-        suffix = words[end - block : end]
-        shift = shifts.get(suffix, longest_shift)
-        if not shift:
-            start = end - span
-            for pattern in buckets[suffix].get(words[start : start + block], ()):
-                if words[start : start + len(pattern)] == pattern:
-                    yield start, pattern
-        end += shift or 1
-
-
-def _search(docs: DataFrame, windows: Iterable[tuple[Words, str]]) -> Column:
-    """The ``_MATCHES`` of each text among a bounded number of (window, item)."""
-    items_of: dict[Words, list[str]] = {}
-    for window, item in windows:
-        items_of.setdefault(window, []).append(item)
+def _count_words(text: bytes) -> int:
+    return len(_words(text))
+
+
+def _broadcast_matches(items: DataFrame, window_words: int) -> Column:
+    """The ``_MATCHES`` of each text among ``items`` (item, text) that are known to be small."""
+    items_of = defaultdict(list)
+    for item, text in items.collect():
+        words = _words(text)
+        for window in ngrams(words, min(window_words, len(words))):
+            items_of[window].append(item)
     # No shift exceeds the shortest pattern, so patterns of very different lengths get separate tables.
     alike = groupby(sorted(items_of, key=len), key=lambda pattern: len(pattern).bit_length())
-    shared = docs.sparkSession.sparkContext.broadcast(([_search_table(list(group)) for _, group in alike], items_of))
+    shared = items.sparkSession.sparkContext.broadcast(([PatternTable(list(group)) for _, group in alike], items_of))
 
     def search(text: bytes) -> tuple[int, list[int], list[str]]:
         tables, owners = shared.value
         words, hit_words, found = _words(text), set(), set()
         for table in tables:
-            for start, pattern in _occurrences(words, *table):
+            for start, pattern in table.occurrences(words):
                 hit_words.update(range(start, start + len(pattern)))
                 found.add(pattern)
         return len(words), sorted(hit_words), sorted({item for pattern in found for item in owners[pattern]})
@@ -82,34 +67,56 @@ def _search(docs: DataFrame, windows: Iterable[tuple[Words, str]]) -> Column:
     return per_row(search, _MATCHES, text_bytes())
 
 
-def _windows(benchmark: DataFrame, window_words: int) -> Iterator[tuple[Words, str]]:
-    for item, text in benchmark.select(whole_text("item_id"), text_bytes()).toLocalIterator():
-        words = _words(text)
-        for window in ngrams(words, min(window_words, len(words))):
-            yield window, item
+def _index_item(window_words: int, n_slots: int, text: bytes) -> tuple[int, list[bytes], list[tuple[int, int]]]:
+    words = _words(text)
+    span = min(window_words, len(words))
+    return span, sorted(set(map(b" ".join, ngrams(words, span)))), list(hashed_shifts(words, span, n_slots))
 
 
-def _with_matches(docs: DataFrame, benchmark: DataFrame, name: str, window_words: int, per_pass: int) -> DataFrame:
-    """Add the ``_MATCHES`` against the whole benchmark as the struct ``name``."""
-    windows = _windows(benchmark, window_words)
-    matched = docs.withColumn(name, _search(docs, islice(windows, per_pass)))
-    digest, further = F.sha2(text_bytes(), 256), []
-    while portion := list(islice(windows, per_pass)):
-        found = docs.select(*named(digest=digest, found=_search(docs, portion))).select("digest", "found.*")
-        further.append(materialize(found.where(F.size("items") > 0).distinct()))
-    if not further:
-        return matched
+def _candidates(index: DataFrame, n_slots: int) -> Column:
+    """The ``_CANDIDATES`` of each text: its runs of words that the shifts in ``index`` cannot rule out."""
+    least = index.select(F.inline("shifts")).groupBy("slot").agg(F.min("shift").alias("shift")).toArrow()
+    slots = np.full(n_slots, MAX_SHIFT, np.int8)
+    slots[least["slot"].to_numpy()] = least["shift"].to_numpy()
+    spans = [row.span for row in index.select("span").where("span > 0").distinct().collect()]
+    shared = index.sparkSession.sparkContext.broadcast(HashedTable(slots.tobytes(), spans))
 
-    lists = ("hit_words", "items")
-    by_text = reduce(DataFrame.union, further).groupBy("digest")
-    merged = by_text.agg(*(F.flatten(F.collect_list(field)).alias(field) for field in lists))
+    def search(text: bytes) -> list[tuple[bytes, int, list[int]]]:
+        starts_of = defaultdict(list)
+        for start, run in shared.value.candidates(_words(text)):
+            starts_of[run].append(start)
+        return [(b" ".join(run), len(run), starts) for run, starts in starts_of.items()]
 
-    def united(more: Column) -> dict[str, Column]:
-        both = {field: F.array_union(F.col(name)[field], F.coalesce(more[field], F.array())) for field in lists}
-        in_order = (F.sort_array(values).alias(field) for field, values in both.items())
-        return {name: F.struct(F.col(name).n_words.alias("n_words"), *in_order)}
+    return per_row(search, _CANDIDATES, text_bytes())
 
-    return with_looked_up(matched, merged, {"digest": digest}, united)
+
+def _with_joined_matches(docs: DataFrame, items: DataFrame, name: str, window_words: int, n_slots: int) -> DataFrame:
+    """Add the ``_MATCHES`` among any number of ``items`` (item, text) as the struct ``name``."""
+    indexed = per_row(partial(_index_item, window_words, n_slots), _INDEXED_ITEM, F.col("text"))
+    index = materialize_releasing(spread(items).withColumn("indexed", indexed).select("item", "indexed.*"))
+    windows = index.select("item", F.explode("windows").alias("window")).distinct()
+
+    digest = F.unhex(F.sha2(text_bytes(), 256))
+    searched = docs.select(*named(digest=digest, candidates=_candidates(index, n_slots)))
+    confirmed = lookup(searched.select("digest", F.inline("candidates")), windows, "window", "inner")
+    covered = F.flatten(F.transform("starts", lambda start: F.sequence(start, start + F.col("span") - 1)))
+    lists = {"hit_words": F.array_distinct(F.flatten(F.collect_set(covered))), "items": F.collect_set("item")}
+    by_text = materialize_releasing(confirmed.groupBy("digest").agg(*named(**lists)))
+
+    def matches(found: Column) -> dict[str, Column]:
+        in_order = {field: F.sort_array(F.coalesce(found[field], F.array())) for field in lists}
+        return {name: F.struct(*named(n_words=per_row(_count_words, LONG, text_bytes()), **in_order))}
+
+    return with_looked_up(docs, by_text, {"digest": digest}, matches)
+
+
+def _with_matches(docs: DataFrame, benchmark: DataFrame, name: str, window_words: int, max_bytes: int) -> DataFrame:
+    """Add the ``_MATCHES`` against the whole benchmark as the struct ``name``."""
+    items = benchmark.select(*named(item=whole_text("item_id"), text=text_bytes())).where(F.length("text") > 0)
+    size = items.agg(F.sum(F.octet_length("item") + F.length("text"))).first()[0] or 0
+    if size <= max_bytes:
+        return docs.withColumn(name, _broadcast_matches(items, window_words))
+    return _with_joined_matches(docs, items, name, window_words, min(size * _SLOTS_PER_BYTE, MAX_SLOTS))
 
 
 def _is_contaminated(matches: Column, min_hit_percent: int) -> Column:
@@ -122,7 +129,7 @@ def with_contamination(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     min_hit_percent: int = MIN_HIT_PERCENT,
-    windows_per_pass: int = WINDOWS_PER_PASS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add ``n_words``, ``hit_words``, ``items`` and ``contaminated``, against ``benchmark`` (item_id, text).
 
@@ -132,11 +139,11 @@ def with_contamination(
     windows' items as sorted strings, a null id being ''. Repeated items count once. A document is
     contaminated if it has hits and they make up ``min_hit_percent`` of its words.
 
-    At most ``windows_per_pass`` windows are broadcast at a time. If that is all of them, nothing is
-    shuffled. A larger benchmark takes further passes over the documents, with the same result.
+    If the benchmark measures ``max_broadcast_bytes`` at most, no document is shuffled. Beyond that,
+    tasks get a table of at most ``MAX_SLOTS`` bytes and candidates are joined, with the same result.
     """
     name = unused_name()
-    matched = _with_matches(docs, benchmark, name, window_words, windows_per_pass)
+    matched = _with_matches(docs, benchmark, name, window_words, max_broadcast_bytes)
     found = {field: F.col(name)[field] for field in _MATCHES.names}
     return matched.withColumns(found | {"contaminated": _is_contaminated(F.col(name), min_hit_percent)}).drop(name)
 
@@ -146,9 +153,9 @@ def drop_contaminated(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     min_hit_percent: int = MIN_HIT_PERCENT,
-    windows_per_pass: int = WINDOWS_PER_PASS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows that ``with_contamination`` finds clean, unchanged."""
     name = unused_name()
-    matched = _with_matches(docs, benchmark, name, window_words, windows_per_pass)
+    matched = _with_matches(docs, benchmark, name, window_words, max_broadcast_bytes)
     return matched.where(~_is_contaminated(F.col(name), min_hit_percent)).drop(name)

@@ -1,11 +1,13 @@
 """Wu-Manber search against trying every window at every position."""
 
 import random
+from functools import partial
 
 import pytest
 
-from claimbook.llm import queries, queries_sql
-from claimbook.llm.decontamination import drop_contaminated, with_contamination
+from claimbook.llm import decontamination, queries, queries_sql
+from claimbook.llm.decontamination import MAX_BROADCAST_BYTES, MAX_SLOTS, drop_contaminated, with_contamination
+from claimbook.llm.wu_manber import MAX_SHIFT, HashedTable, hashed_shifts
 from tests.llm.support import (
     assert_clashing_columns_survive,
     assert_matches_corpus_sql,
@@ -25,8 +27,9 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     assert not result.where("contaminated").isEmpty()
 
 
-@pytest.mark.parametrize("windows_per_pass", [10_000, 40])
-def test_no_shift_skips_an_occurrence(spark, windows_per_pass):
+@pytest.mark.parametrize(("max_bytes", "max_slots"), [(MAX_BROADCAST_BYTES, MAX_SLOTS), (0, MAX_SLOTS), (0, 101)])
+def test_no_shift_skips_an_occurrence(spark, monkeypatch, max_bytes, max_slots):
+    monkeypatch.setattr(decontamination, "MAX_SLOTS", max_slots)
     chance = random.Random(6)
     items = [prose(seed, chance.randrange(3, 14), vocabulary=4).split() for seed in range(30)] + [["u"], ["s", "a"]]
     texts = [prose(seed, chance.randrange(60), vocabulary=4 + seed % 3).split() for seed in range(100, 300)]
@@ -42,11 +45,23 @@ def test_no_shift_skips_an_occurrence(spark, windows_per_pass):
         }
         expected.append((number, sorted({hit[1] for hit in hits}), sorted({hit[0] for hit in hits})))
     benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
-    found = with_contamination(documents(spark, map(" ".join, texts)), benchmark, 6, windows_per_pass=windows_per_pass)
+    found = with_contamination(documents(spark, map(" ".join, texts)), benchmark, 6, max_broadcast_bytes=max_bytes)
     assert_same_rows(found.select("doc_id", "hit_words", "items"), expected)
 
 
-def test_odd_rows_by_hand(spark):
+def test_a_hashed_table_passes_few_runs_that_are_no_pattern():
+    item, other = (tuple(prose(seed, 5000, vocabulary=30).encode().split()) for seed in (1, 2))
+    slots = bytearray([MAX_SHIFT]) * 200_000
+    for slot, shift in hashed_shifts(item, 13, len(slots)):
+        slots[slot] = min(slots[slot], shift)
+    shifts = HashedTable(bytes(slots), [13])
+    assert [start for start, _ in shifts.candidates(item)] == list(range(len(item) - 12))
+    assert len(list(shifts.candidates(other))) < len(other) // 200
+
+
+@pytest.mark.parametrize("max_bytes", [MAX_BROADCAST_BYTES, 0])
+def test_odd_rows_by_hand(spark, max_bytes):
+    judge, drop = (partial(step, max_broadcast_bytes=max_bytes) for step in (with_contamination, drop_contaminated))
     items = [(10, "Été, 2 x"), (9, "Été 2 X!"), (9, "Été 2 X!"), (1, None), (2, "?!"), (None, "lonely")]
     cases = [
         (None, 0, [], False),
@@ -60,9 +75,10 @@ def test_odd_rows_by_hand(spark):
     ]
     docs = with_clashing_columns(documents(spark, [(None, case[0]) for case in cases]))
     benchmark = table(spark, items, ITEMS)
-    assert_same_rows(with_contamination(docs, benchmark).select("text", "n_words", "items", "contaminated"), cases)
-    clean = drop_contaminated(docs, benchmark, windows_per_pass=2)
+    assert_same_rows(judge(docs, benchmark).select("text", "n_words", "items", "contaminated"), cases)
+    clean = drop(docs, benchmark)
     assert clean.columns == docs.columns and clean.count() == 5
     assert_clashing_columns_survive(clean.collect())
-    assert drop_contaminated(docs, benchmark.limit(0)).count() == len(cases)
-    assert with_contamination(docs.limit(0), benchmark).isEmpty()
+    assert drop(docs, benchmark.limit(0)).count() == len(cases)
+    assert drop(docs, benchmark.where("item_id < 3")).count() == len(cases)
+    assert judge(docs.limit(0), benchmark).isEmpty()
