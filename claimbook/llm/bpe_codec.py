@@ -20,6 +20,20 @@ MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_QUERY = 20_000
 _IDS = pa.list_(pa.int32())
 
+# The letters and numbers that are newer than Unicode 16, which tiktoken splits like unassigned characters.
+_RECENT_CHARACTER = (
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 # One row per token of each word, with its byte range and the token after it. Each step finds the
 # word's leftmost pair of the lowest rank, drops its left row and gives the right one the merged token.
 # A word without any pair in the merge table has reached its fixpoint.
@@ -89,7 +103,7 @@ class Codec:
     """An in-memory, single-threaded DuckDB database with one vocabulary. Use it in a ``with`` block."""
 
     def __init__(self, tables: dict[str, pa.Table], split_pattern: str):
-        self._split = regex.compile(split_pattern).findall
+        self._word = regex.compile(split_pattern)
         self._tokens, self._spellings = (tables["vocabulary"][name].combine_chunks() for name in ("token", "bytes"))
         self._byte_tokens = self._token_of(pa.array([bytes([byte]) for byte in range(256)])).to_numpy()
         self._ranks: dict[bytes, int] = {}
@@ -108,7 +122,8 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A word is contracted once and then remembered."""
-        split = [pa.array(self._split(text.as_py()), pa.binary()) for text in texts]
+        has_recent = pc.match_substring_regex(texts, _RECENT_CHARACTER).to_pylist()
+        split = [pa.array(self._split(text.as_py(), recent), pa.binary()) for text, recent in zip(texts, has_recent)]
         words = pa.concat_arrays(split).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         first_words = np.cumsum([0, *map(len, split)])
@@ -124,6 +139,12 @@ class Codec:
         is_known = pc.and_(found["is_known"].fill_null(True), ids.is_valid())
         return pc.if_else(is_known, found["bytes"].cast(pa.binary()).fill_null(b""), None).combine_chunks()
 
+    def _split(self, text: str, has_recent_character: bool) -> list[str]:
+        if not has_recent_character:
+            return self._word.findall(text)
+        masked = regex.sub(_RECENT_CHARACTER, _NEVER_ASSIGNED, text)
+        return [text[word.start() : word.end()] for word in self._word.finditer(masked)]
+
     def _query(self, sql: str, name: str, columns: dict) -> pa.Table:
         self._database.register(name, pa.table(columns))
         return self._database.sql(sql).to_arrow_table()

@@ -4,10 +4,12 @@ import base64
 import os
 import random
 import struct
+import sys
 from hashlib import sha256
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from claimbook.llm import bpe_codec, queries
@@ -46,6 +48,14 @@ def test_odd_texts_encode_like_the_library_and_decode_exactly(spark, ranks_path)
     assert tokenizer.with_round_trip(docs.limit(0)).isEmpty()
 
 
+def test_every_assigned_character_splits_as_in_the_library(ranks_path):
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    ranks, texts = read_ranks(ranks_path), [f"{character}'s" for character in assigned]
+    with Codec(codec_tables(ranks), SPLIT_PATTERN) as codec:
+        encoded, encode = codec.encode(pa.array(texts)).to_pylist(), library_encoder(ranks)
+    assert not [text for text, ids in zip(texts, encoded, strict=True) if ids != encode(text)]
+
+
 def test_lists_that_are_null_or_hold_no_token_decode_to_null(spark, ranks_path):
     ids = table(spark, zip([None, [], [0, 10**6], [None], [0, 0], [2**40]]), "token_ids array<long>")
     for rows in (ids, ids.coalesce(1)):
