@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import html
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import regex
 
@@ -73,6 +75,10 @@ class Transducer(NamedTuple):
         return Rewritten(self.pattern.sub(replace, text) if self.may_match(text) else text, edits)
 
 
+def _unescaped(escape: str) -> str:
+    return html.unescape(unquote(escape))
+
+
 def _plain_character(character: str) -> str:
     if unicodedata.category(character) == "Cf":
         return ""
@@ -83,9 +89,10 @@ def _plain_character(character: str) -> str:
 
 
 def _bracketed(names: str) -> str:
-    return rf" ?[(\[{{<] ?(?i:{names}) ?[)\]}}>] ?"
+    return rf" {{0,3}}[(\[{{<] ?(?i:{names}) ?[)\]}}>] {{0,3}}"
 
 
+_ESCAPE = r"&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});|&commat;|&period;|%40"
 _DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())} | {"plus": "+"}
 _DIGIT_WORDS = frozenset(map(str.encode, _DIGITS))
 _ONLY_LETTERS = regex.sub(rb"[^A-Za-z\x80-\xff]", b" ", bytes(range(256)))
@@ -93,9 +100,16 @@ _LETTER = r"[A-Za-z\x80-\U0010ffff]"
 _NAME = f"(?<!{_LETTER})(?i:{'|'.join(_DIGITS)})(?!{_LETTER})"
 _GAP = "[ ().-]{0,3}"
 _LABEL = "[A-Za-z0-9-]++"
-_DOT = _bracketed(rf"{DOT_NAMES}|\.") + "| (?:dot|DOT) (?=[A-Za-z0-9])"
+_DOT = _bracketed(rf"{DOT_NAMES}|\.") + "|(?i: dot |_dot_|-dot-)(?=[A-Za-z0-9])"
+# The other names of the dot are common words. They count only in a domain that has no other dot.
+_DOUBTFUL_DOT = rf" (?i:{DOT_NAMES}|\.) (?=[a-z]{{2}})"
+_DOMAIN_DOT = f"(?={_DOUBTFUL_DOT})(?<=[A-Za-z0-9]@(?:{_LABEL}{_DOUBTFUL_DOT}){{0,3}}{_LABEL}){_DOUBTFUL_DOT}"
 # A bare 'at' is an ordinary word, unless it is shouted before a domain or the domain is disguised too.
-_AT = _bracketed(f"{AT_NAMES}|@") + rf"| AT (?={_LABEL}\.\w)| (?:at|AT) (?!the |an? )(?={_LABEL}(?:{_DOT}))"
+_AT = (
+    rf"{_bracketed(AT_NAMES + '|@')}| AT (?={_LABEL}\.\w)"
+    f"|(?i: at |_at_|-at-)(?!(?i:the|an?)[ _-])(?=[A-Za-z0-9-]{{1,63}}(?:{_DOT}))"
+    f"| (?!(?i:at) )(?i:{AT_NAMES}|@) (?={_LABEL}(?:{_DOT}|{_DOUBTFUL_DOT}))"
+)
 # A digit's name counts beside another name or inside a number. Alone, at a number's edge, it is prose.
 _SPELLED_DIGIT = (
     f"{_NAME}(?:[ -](?={_NAME})|(?={_GAP}{_NAME})|(?<={_NAME}{_GAP}{_LETTER}+)"
@@ -108,7 +122,8 @@ def _digit(name: str) -> str:
 
 
 def _has_bracket_or_sign_name(text: str) -> bool:
-    return any(cue in text for cue in (*"([{<", " dot ", " DOT ", " AT "))
+    lowered = text.lower()
+    return " AT " in text or any(cue in lowered for cue in (*"([{<@", "dot", "arroba", "arobase"))
 
 
 def _has_digit_name(text: str) -> bool:
@@ -117,8 +132,9 @@ def _has_digit_name(text: str) -> bool:
 
 # Each one relies on the output of those before it. Accented Latin letters are spelling, not disguise.
 TRANSDUCERS = (
+    Transducer(regex.compile(_ESCAPE), _unescaped, lambda text: "&" in text or "%" in text),
     Transducer(regex.compile(r"[^\x00-\x7f\xc0-ɏ]"), _plain_character, lambda text: not text.isascii()),
     Transducer(regex.compile(_AT), lambda _: "@", _has_bracket_or_sign_name),
-    Transducer(regex.compile(_DOT), lambda _: ".", _has_bracket_or_sign_name),
+    Transducer(regex.compile(f"{_DOT}|{_DOMAIN_DOT}"), lambda _: ".", _has_bracket_or_sign_name),
     Transducer(regex.compile(_SPELLED_DIGIT), _digit, _has_digit_name),
 )

@@ -77,9 +77,9 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``spans`` (kind, start, end, disguised) for each whole text, ordered by kind and start.
 
     The detectors run on the text as it is, taking the leftmost non-overlapping matches of each kind
-    and dropping those that fail its test. They run again after homoglyphs, invisible characters,
-    spelled digits and at/dot disguises are normalised; what that adds is ``disguised``. Offsets always
-    count code points of the original text, end exclusive. Null and empty texts have no spans.
+    and dropping those that fail its test. They run again after HTML and URL escapes, homoglyphs, invisible
+    characters, spelled digits and at/dot disguises are normalised; what that adds is ``disguised``. Offsets
+    always count code points of the original text, end exclusive. Null and empty texts have no spans.
     """
     return docs.withColumn("spans", per_row(_find_spans, SPANS, whole_text()))
 

@@ -56,6 +56,14 @@ def test_disguised_spans_point_at_the_source_characters(spark):
         ("email", "ann [at] mail (dot) example {DOT} org"),
         ("email", "ann dot lee at example dot org"),
         ("email", "ann AT example.org"),
+        ("email", "ann Dot lee At example Dot org"),
+        ("email", "ann  [at]  example  [dot]  org"),
+        ("email", "ann_at_example_dot_org"),
+        ("email", "ann-at-my-example-dot-org"),
+        ("email", "ann @ mail . example . org"),
+        ("email", "ana arroba example punto org"),
+        ("email", "&#97;nn&#x40;example&period;or&#103;"),
+        ("email", "ann%40example.org"),
         ("email", "\u0430nn＠ex\u0430mple．\u043erg"),
         ("email", "ﬁona\u200b@exam\xadple.org"),
         ("ip", "10[.]0[.]0[.]255"),
@@ -78,6 +86,8 @@ def test_disguised_spans_point_at_the_source_characters(spark):
 def test_prose_is_left_alone_and_overlaps_are_masked_once(spark):
     expected = {
         "Look at the dot com boom, or at example.org, one two three.": None,
+        "We meet at some point soon, maybe @ 5 . 30, or @ example.org &#0; &#9999999; 5%40.": None,
+        "Write to ann@example.org . point taken": "Write to <EMAIL> . point taken",
         "Call +1 555 010 0023 one day": "Call <PHONE> one day",
         "ann dot lee@example.org, 10.0.0.1@example.org!": "<EMAIL>, <EMAIL>!",
     }
@@ -86,7 +96,9 @@ def test_prose_is_left_alone_and_overlaps_are_masked_once(spark):
 
 
 def test_odd_rows_take_linear_time(spark):
-    texts = [None, "", "", *(run * 200_000 for run in ("a", "1", "1 ", "+", "one ", " at a")), "0" * 9000 + "1.2.3.4"]
+    runs = [run * 200_000 for run in ("a", "1", "1 ", "+", "one ", " at a")]
+    runs += ["(" + run * 50_000 for run in (" ", "-at-", "ab . ", "&#97;")]
+    texts = [None, "", "", *runs, "0" * 9000 + "1.2.3.4"]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     rows = with_personal_data(docs).collect()
     assert [len(row.spans) for row in rows] == [0] * (len(texts) - 1) + [1]
