@@ -3,12 +3,15 @@
 from os.path import commonprefix
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # One edit removes at most two character pairs from a string and adds at most two.
 SIGNATURE_BITS_PER_EDIT = 4
 # A band of 2 * limit + 1 cells and its carry must fit a signed 64-bit word.
 MAX_LIMIT = 30
 
+_PAIRS_AT_ONCE = 512
+_COLUMNS_PER_STEP = 8192
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _NO_CHARACTER = 0xFFFFFFFF
 
@@ -31,28 +34,48 @@ class Strings:
         return np.bitwise_xor.reduce(is_inside << bits, axis=1)
 
     def distances(self, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
-        """The edit distance of each pair of string numbers, or ``limit + 1`` where it is larger.
+        """The edit distance of each pair of string numbers, or ``limit + 1`` where it is larger."""
+        parts = (slice(start, start + _PAIRS_AT_ONCE) for start in range(0, len(left) + 1, _PAIRS_AT_ONCE))
+        return np.concatenate([self._banded(left[part], right[part], limit) for part in parts])
 
-        This is the bit-parallel method on a band that slides down the diagonal (Hyyrö, 2003). Bit t of
-        a word is the cell t - limit rows below the diagonal. ``rises`` and ``falls`` mark the cells that
-        are one more or one less than the cell above. A pair leaves as soon as it is decided.
+    def _banded(self, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
+        """The bit-parallel method on a band that slides down the diagonal (Hyyrö, 2003).
+
+        Bit t of a word is the cell t - limit rows below the diagonal. ``rises`` and ``falls`` mark the cells
+        that are one more or one less than the cell above. A pair leaves as soon as it is decided.
+
+        Within the limit, only a few columns change a pair's band. So each step tries many columns on the
+        present band and goes straight to the first that changes it, which keeps long strings fast.
         """
         rows = np.pad(self.points, ((0, 0), (limit, limit)), constant_values=_NO_CHARACTER)
+        in_band = sliding_window_view(rows, 2 * limit + 1, axis=1)
         bit_values, band = 1 << np.arange(2 * limit + 1), (2 << 2 * limit) - 1
         surplus, found = self.lengths[left] - self.lengths[right], np.full(len(left), limit + 1)
-        pairs, distance = np.arange(len(left)), np.abs(surplus)
         falls = np.full(len(left), (1 << limit) - 1)
-        rises = band ^ falls
-        for column in range(self.points.shape[1]):
+        pairs, column = np.arange(len(left)), np.zeros(len(left), int)
+        distance, rises = np.abs(surplus), band ^ falls
+        while True:
             is_close, has_ended = distance <= limit, self.lengths[right[pairs]] == column
             found[pairs[is_close & has_ended]] = distance[is_close & has_ended]
-            pairs, distance, rises, falls = (state[is_close & ~has_ended] for state in (pairs, distance, rises, falls))
-            if not pairs.size:
-                break
-            in_band = rows[left[pairs], column : column + 2 * limit + 1]
-            equal = (in_band == self.points[right[pairs], column, None]) @ bit_values
-            free = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
-            distance += ~free >> (limit + surplus[pairs]) & 1
-            grows, shrinks = falls | ~(free | rises), free & rises
-            rises, falls = (shrinks | ~(free >> 1 | grows)) & band, free >> 1 & grows
-        return found
+            undecided = np.flatnonzero(is_close & ~has_ended)[:, None]
+            if not undecided.size:
+                return found
+            pairs, column, distance, rises, falls = (own[undecided] for own in (pairs, column, distance, rises, falls))
+
+            reach = min(self.points.shape[1], _COLUMNS_PER_STEP // len(pairs) + 1)
+            ahead = np.minimum(column + np.arange(reach), self.lengths[right[pairs]] - 1)
+            equal = (in_band[left[pairs], ahead] == self.points[right[pairs], ahead, None]) @ bit_values
+            free, next_rises, next_falls = _next_column(equal, rises, falls, band)
+            cost = ~free >> (limit + surplus[pairs]) & 1
+            stops = (cost > 0) | (next_rises != rises) | (next_falls != falls)
+            stops[:, -1] = True
+            first = np.arange(len(pairs)), stops.argmax(axis=1)
+            pairs, column, distance = pairs[:, 0], ahead[first] + 1, distance[:, 0] + cost[first]
+            rises, falls = next_rises[first], next_falls[first]
+
+
+def _next_column(equal: np.ndarray, rises: np.ndarray, falls: np.ndarray, band: int) -> tuple[np.ndarray, ...]:
+    """The cells that equal the one before them on their diagonal, and the new ``rises`` and ``falls``."""
+    free = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+    grows, shrinks = falls | ~(free | rises), free & rises
+    return free, (shrinks | ~(free >> 1 | grows)) & band, free >> 1 & grows

@@ -43,6 +43,21 @@ def test_the_band_and_the_signature_agree_with_the_full_table(texts, limit):
     assert (flipped <= SIGNATURE_BITS_PER_EDIT * expected).all()
 
 
+def test_jumping_over_columns_changes_no_distance():
+    chance = random.Random(3)
+    for _ in range(400):
+        model = "".join(chance.choices(["a", "ab", "aaaaaaaa", "abababab", "b"], k=chance.randrange(12)))
+        one, other, limit = edited(model, chance, 2), edited(model, chance, 2), chance.randrange(5)
+        found = Strings([one, other, "?"]).distances(np.array([0, 1]), np.array([1, 0]), limit)
+        assert (found == min(full_distance(one, other), limit + 1)).all(), (one, other, limit)
+
+
+def test_lines_of_megabytes_are_compared_to_their_ends():
+    body = prose(4, 300_000)
+    strings = Strings([f"<{body}>", f"{body}!", f"({body}))"])
+    assert strings.distances(np.array([0, 1, 0]), np.array([1, 0, 2]), 2).tolist() == [2, 2, 3]
+
+
 @pytest.mark.parametrize("max_edits, min_length, lines_per_tile", [(2, 12, 1000), (2, 1, 3), (1, 8, 4), (3, 10, 20)])
 def test_repeats_match_a_comparison_of_all_pairs(spark, max_edits, min_length, lines_per_tile):
     chance = random.Random(lines_per_tile)
