@@ -107,22 +107,18 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return lookup(signed, components, "fingerprint").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
-def _firsts(members: DataFrame, *columns: str) -> DataFrame:
-    """The struct ``first`` of each component: the least of its members by ``columns``, null first."""
-    return members.groupBy("component").agg(F.min(F.struct(*columns)).alias("first"))
-
-
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row (doc_id, fingerprint, component_id) per input row. No text is shuffled.
 
-    Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the first doc_id
-    that links lead to. Null, empty and blank texts share the fingerprint zero, and so one group.
+    Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the smallest doc_id
+    that links lead to; it is null only if no member has an id. Null, empty and blank texts share the
+    fingerprint zero, and so one group.
     """
     members = _members(docs, shingle_words, max_distance)
-    members = lookup(members, _firsts(members, "doc_id"), "component")
-    return members.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    labels = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return lookup(members, labels, "component").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -131,9 +127,8 @@ def drop_near_duplicates(
     """The first document of each group, unchanged. If its row is repeated, one of those rows stays."""
     counted = _members(docs, shingle_words, max_distance).groupBy("component", "doc_id", "variant").count()
     is_repeated = F.col("count") > 1
-    firsts, found = materialize_measuring(
-        _firsts(counted, "doc_id", "variant", "count").select("first.*"), repeated=F.count_if(is_repeated)
-    )
+    firsts = counted.groupBy("component").agg(F.min(F.struct("doc_id", "variant", "count")).alias("first"))
+    firsts, found = materialize_measuring(firsts.select("first.*"), repeated=F.count_if(is_repeated))
     staying = matching(docs, firsts.where(~is_repeated), document_key())
     if not found["repeated"]:
         return staying

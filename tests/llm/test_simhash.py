@@ -10,7 +10,7 @@ import xxhash
 from claimbook.llm import queries
 from claimbook.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, table, with_clashing_columns
-from tests.support import plan_of, read_table, settings
+from tests.support import assert_same_rows, plan_of, read_table, settings
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -61,6 +61,13 @@ def test_one_row_of_each_group_stays(spark):
     assert near_duplicate_groups(docs.limit(0)).isEmpty()
 
 
+def test_a_member_without_an_id_leaves_its_group_a_label(spark):
+    one, two, three = (prose(seed, 50) for seed in range(3))
+    rows = [(None, one), (4, one), (6, one), (None, two), (5, two), (None, three)]
+    groups = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id")
+    assert_same_rows(groups, [(None, 4), (4, 4), (6, 4), (None, 5), (5, 5), (None, None)])
+
+
 def test_the_texts_that_stay_cross_one_shuffle(spark, tiny_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(drop_near_duplicates(queries.read_table(spark, tiny_dir, "documents")))
