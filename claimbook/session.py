@@ -41,6 +41,8 @@ def own_session(spark: SparkSession, overrides: dict[str, str]) -> SparkSession:
     """A second session with the caller's settings and ``overrides`` on top, which the caller never sees."""
     session = spark.newSession()
     changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    # A second ``getOrCreate`` can give the caller core settings, which ``set`` would otherwise refuse.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     for key, value in (changed_since_start | overrides).items():
         session.conf.set(key, value)
     return session
