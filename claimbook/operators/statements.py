@@ -9,6 +9,9 @@ from claimbook.functions.dates import date_layout, iso_date, iso_text, quarter_f
 from claimbook.functions.text import trimmed
 from claimbook.operators.columns import named, with_evaluated
 
+# Comparing and summing this many lines takes a task about 200 MB.
+LINES_PER_TASK = 250_000
+
 
 def parse_amounts(lines: DataFrame) -> DataFrame:
     """Both balances of every line, each marked 'ok', 'missing' (null) or 'unreadable' (0)."""
@@ -71,7 +74,12 @@ def title_conflicts(lines: DataFrame) -> DataFrame:
 
 
 def opening_breaks(lines: DataFrame) -> DataFrame:
-    """Accounts whose opening balance is not the closing balance of the quarter before."""
+    """Accounts whose opening balance is not the closing balance of the quarter before.
+
+    Nearly every line is a group of its own, and takes many times its shuffled size in memory. So the
+    lines are counted first, and are only ever grouped in tasks of about ``LINES_PER_TASK``.
+    """
+    tasks = max(lines.count() // LINES_PER_TASK + 1, lines.sparkSession.sparkContext.defaultParallelism)
     fields = {
         "reg_ans": trimmed("reg_ans"),
         "cd_conta_contabil": trimmed("cd_conta_contabil"),
@@ -79,18 +87,27 @@ def opening_breaks(lines: DataFrame) -> DataFrame:
         "opening": parse_ptbr_amount("vl_saldo_inicial"),
         "closing": parse_ptbr_amount("vl_saldo_final"),
     }
-    readable = with_evaluated(lines, **fields).select(*fields).dropna().distinct()
+    readable = with_evaluated(lines, **fields).select(*fields).dropna()
     keys = ["reg_ans", "cd_conta_contabil"]
 
-    # A line's closing balance is booked on the next quarter, so one sum pairs the two up.
-    quarter, nothing = quarter_index("day"), F.lit(None)
+    # Copies meet in one part, while a crowded account is spread over all parts and leaves each as a subtotal.
+    parts = readable.withColumn("part", F.pmod(F.hash(*fields), tasks)).repartitionById(tasks, "part")
+    subtotals = (
+        parts.distinct()
+        .groupBy("part", *keys, quarter_index("day").alias("quarter"))
+        .agg(*named(opening=F.sum("opening"), closing=F.sum("closing")))
+    )
+
+    # A closing balance is booked on the next quarter, so one sum pairs the two up.
+    quarter, nothing = F.col("quarter"), F.lit(None)
     bookings = F.array(
         F.struct(*named(quarter=quarter, opening="opening", carried=nothing)),
         F.struct(*named(quarter=quarter + 1, opening=nothing, carried="closing")),
     )
     starts_year = F.col("quarter") % 4 == 0
     quarters = (
-        readable.select(*keys, F.inline(bookings))
+        subtotals.repartition(tasks, *keys)
+        .select(*keys, F.inline(bookings))
         .where(F.isnull("carried") | ~starts_year)
         .groupBy(*keys, "quarter")
         .agg(*named(opening=total("opening"), expected=F.when(starts_year, 0).otherwise(total("carried"))))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from claimbook.operators import search
+from claimbook.operators import search, statements
 from claimbook.operators.clipping import clipped_averages
 from claimbook.operators.graphs import connected_components, shortest_depths
 from claimbook.operators.joins import lookup, prefiltered
@@ -19,7 +19,7 @@ from claimbook.plans import lookups_sql, market
 from claimbook.plans.common_sql import BALANCES
 from claimbook.sources.inputs import read_inputs
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, duck, settings
+from tests.support import assert_matches_sql, assert_same_rows, duck, frame, plan_of, settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -143,3 +143,29 @@ def test_clipping_is_exact_on_the_border_and_with_coarse_cells(spark):
 def test_a_prefilter_keeps_every_match_and_few_others(spark):
     kept = {row.id for row in prefiltered(spark.range(20_000), spark.range(0, 20_000, 100), "id", 200).collect()}
     assert kept >= set(range(0, 20_000, 100)) and len(kept) < 1200
+
+
+def balance_lines(spark, rows):
+    names = ("reg_ans", "data_str", "vl_saldo_inicial", "vl_saldo_final")
+    return frame(spark, "statement_lines", [dict(zip(names, row), cd_conta_contabil="411") for row in rows])
+
+
+@pytest.mark.parametrize("operators", [1000, 4000])
+def test_more_lines_give_opening_breaks_more_tasks_rather_than_larger_ones(spark, monkeypatch, operators):
+    monkeypatch.setattr(statements, "LINES_PER_TASK", 100, raising=False)
+    lines = balance_lines(spark, [(str(number), "2025-01-01", "1", "2") for number in range(operators)])
+    breaks = statements.opening_breaks(lines)
+    per_task = [row["count"] for row in breaks.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == operators and max(per_task) <= 150
+    # A shuffle that Spark adds by itself would be sized by the session instead of by the lines.
+    assert "ENSURE_REQUIREMENTS" not in plan_of(breaks)
+
+
+def test_an_account_spread_over_many_tasks_counts_each_line_once(spark, monkeypatch):
+    monkeypatch.setattr(statements, "LINES_PER_TASK", 100, raising=False)
+    first = [("A", "2025-01-01", "0", str(amount)) for amount in range(1, 501)]
+    copies = [(" A", "2025-01-01", "0,00", f"{amount},00") for amount in range(1, 501)]
+    second = [("A", "2025-04-01", str(amount), "7") for amount in range(1, 501)]
+    others = [("A", "2025-04-02", "1", "7"), ("A", "2025-07-01", "3.507", "9"), ("A", "2026-04-01", "5", "5")]
+    breaks = statements.opening_breaks(balance_lines(spark, first + second + copies + others))
+    assert [tuple(row) for row in breaks.collect()] == [("A", "411", date(2025, 4, 1), 125_251, 125_250, 1)]
