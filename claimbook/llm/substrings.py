@@ -26,11 +26,13 @@ from claimbook.layouts import BYTES, INT, LONG, layout
 from claimbook.llm.frames import document_key, per_row, text_bytes, with_derived, with_looked_up
 from claimbook.llm.words import word_hashes, word_spans
 from claimbook.operators.columns import named
+from claimbook.operators.crowding import split_crowded
 from claimbook.operators.joins import lookup
 from claimbook.workspace import materialize_releasing
 
 WINDOW_WORDS = 20
 PROBE_PASSES = 2
+PIECES_PER_TASK = 125_000
 
 _DOCUMENT = ["doc_id", "variant"]
 _PLACE = [*_DOCUMENT, "start"]
@@ -61,18 +63,19 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, probe_passes
         # Spark keeps a constant out of the shuffles, where the hash would be a quarter of every probe.
         texts = texts.withColumn("variant", F.lit(0))
 
-    blocks = _hashed_blocks(texts, block_words, stride=block_words)
-    anchors = materialize_releasing(blocks.groupBy("hash").agg(F.min(F.struct(*_PLACE)).alias("source")))
-    hits = []
+    blocks = materialize_releasing(_hashed_blocks(texts, block_words, stride=block_words))
+    index = materialize_releasing(_with_sources(blocks, ["hash"]))
+    anchors = index.where(F.isnull("source")).select("hash", F.struct(*_PLACE).alias("source"))
+    # Building the index has settled the hits of the blocks themselves, so only the starts between them are sent.
+    hits = [_later_copies(index)]
     for portion in range(probe_passes):
         is_due = F.pmod("hash", probe_passes) == portion
-        probes = _hashed_blocks(texts, block_words, stride=1).where(is_due)
+        probes = _hashed_blocks(texts, block_words, stride=1).where(is_due & (F.col("start") % block_words != 0))
         hits.append(materialize_releasing(_later_copies(probes.join(anchors.where(is_due), "hash"))))
 
     chains = materialize_releasing(_chained(reduce(DataFrame.union, hits), block_words, stride=block_words))
     windows = materialize_releasing(_windows_over_ends(texts, chains, block_words, window_words))
-    firsts = windows.groupBy("hash", "second_hash").agg(*named(source=F.min(F.struct(*_PLACE)), copies=F.count("*")))
-    copies = _later_copies(lookup(windows, firsts.where("copies > 1"), ["hash", "second_hash"], "inner"))
+    copies = _later_copies(_with_sources(windows, ["hash", "second_hash"]))
     extensions = _chained(copies, window_words, stride=1)
     repeats = _merged(chains.where(F.col("end") - F.col("start") >= window_words).unionByName(extensions))
     repeats = repeats.select(*_PLACE, "end", "source_id", (F.col("start") + F.col("offset")).alias("source_start"))
@@ -97,7 +100,27 @@ def _hashed_blocks(texts: DataFrame, block_words: int, stride: int) -> DataFrame
     roll = partial(_rolling_hashes, _weights(block_words), stride)
     hashes = per_row(roll, ArrayType(LONG), F.col("text"), prepare=word_hashes)
     blocks = texts.withColumn("hashes", hashes).select(*_DOCUMENT, F.posexplode("hashes").alias("start", "hash"))
-    return blocks.withColumn("start", F.col("start") * stride)
+    # A hash does not compress. With the start right behind it, the rest of a shuffled row compresses in one run.
+    return blocks.select(*_DOCUMENT, "hash", (F.col("start") * stride).alias("start"))
+
+
+def _with_sources(pieces: DataFrame, hashes: list[str]) -> DataFrame:
+    """The first piece of each hash, once and with a null ``source``, and all later ones with its place as theirs.
+
+    One shuffle settles both. Only the pieces of crowded hashes are grouped and then joined, which spreads them.
+    """
+    pieces, place = pieces.select(*_DOCUMENT, *hashes, "start"), F.struct(*_PLACE)
+    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordinary, crowded, tasks = split_crowded(pieces, hashes, PIECES_PER_TASK, min_tasks=partitions)
+
+    earlier = Window.partitionBy(*hashes).orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, -1)
+    settled = ordinary.repartition(tasks, *hashes).withColumn("source", F.first(place).over(earlier))
+
+    firsts = crowded.groupBy(*hashes).agg(F.min(place).alias("source"))
+    # Ordinary hashes come along with the crowded ones, so these grow with the corpus and are not broadcast.
+    joined = lookup(crowded, firsts.hint("shuffle_hash"), hashes, "inner")
+    found = settled.unionByName(joined).where(~place.eqNullSafe(F.col("source")))
+    return found.unionByName(firsts.select(*hashes, "source.*"), allowMissingColumns=True)
 
 
 def _later_copies(pieces: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """One local session, and the folders of input tables that the tests share."""
 
+import math
 import os
 
 import pytest
 
 from claimbook.layouts import INPUTS
+from claimbook.operators import crowding
 from claimbook.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -59,3 +61,9 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Ordinary deliveries, deliveries made of edge cases, and deliveries without a row."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=[math.inf, -math.inf], ids=["ordinary", "crowded"])
+def either_crowding(request, monkeypatch):
+    """Have no key count as crowded, and then every key."""
+    monkeypatch.setattr(crowding, "CROWDED_SHARE", request.param)
