market_total_as_known: shuffle filed lines once, by statement

Symptom: market_total_as_known shuffled 224 MB, written and read, for 0.05 GB of input.
Evidence: After the 62 MB join, dropping copies, summing versions and ordering them each moved nearly every line again: 43, 52 and 50 MB.
Fix: The usable lines are stored, counted and shuffled once by operator, date and branch, and all three steps run there. A crowded statement is still summed in steps over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 634 -> 627 s, shuffle 2.65 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.76 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 2144 -> 1934 s, shuffle 16.98 -> 8.43 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 5.11 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 596 -> 658 s, shuffle 2.25 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.98 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -14,10 +14,14 @@ from claimbook.functions.amounts import TOTAL, parse_ptbr_amount, ratio, total,
 from claimbook.functions.dates import iso_date
 from claimbook.functions.text import trimmed
 from claimbook.operators.columns import named, with_evaluated
+from claimbook.operators.crowding import split_crowded
 from claimbook.workspace import materialize
 
 ACCOUNT_KEY = ("reg_ans", "data_ref", "cd_conta_contabil")
 BALANCE_KEY = (*ACCOUNT_KEY, "branch_id")
+# All balances of one branch for one date. Their lines have much in common, so they compress well together.
+STATEMENT_KEY = ("reg_ans", "data_ref", "branch_id")
+CLAIMS_PER_TASK = 125_000
 
 # Why a claims line is unusable, in the order of checking, and the column that it then lacks.
 FAULTS = {
@@ -43,11 +47,35 @@ def filed_claims(lines: DataFrame, filings: DataFrame) -> DataFrame:
 
 
 def versions(claims: DataFrame) -> DataFrame:
-    """Every version of the usable ``filed_claims``: its ``value``, the ``previous`` one, and if it ``is_last``."""
-    amounts = claims.where(F.isnull("reason")).groupBy(*BALANCE_KEY, "filing_id", "amount")
-    amounts = amounts.agg(F.min("received_at").alias("received_at"))
+    """Every version of the usable ``filed_claims``: its ``value``, the ``previous`` one, and if it ``is_last``.
+
+    The lines are shuffled once, by statement. Only those of a crowded statement are summed in several steps.
+    """
+    usable = claims.where(F.isnull("reason"))
+    usable = materialize(usable.select(*STATEMENT_KEY, "filing_id", "received_at", "cd_conta_contabil", "amount"))
+    ordinary, crowded, tasks = split_crowded(usable, STATEMENT_KEY, CLAIMS_PER_TASK)
+    settled = _in_sequence(_summed_in_place(ordinary.repartition(tasks, *STATEMENT_KEY)))
+    return settled.unionByName(_in_sequence(_summed_in_steps(crowded)))
+
+
+def _summed_in_place(lines: DataFrame) -> DataFrame:
+    """One row per version, by sorting its lines in one task."""
+    by_amount = Window.partitionBy(*BALANCE_KEY, "filing_id").orderBy("amount")
+    whole = by_amount.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    value = F.sum(F.nullif("amount", "amount_before")).over(whole).cast(TOTAL)
+    summed = lines.withColumn("amount_before", F.lag("amount").over(by_amount))
+    summed = summed.withColumns({"received_at": F.min("received_at").over(whole), "value": value})
+    return summed.where(F.isnull("amount_before")).select(*BALANCE_KEY, "filing_id", "received_at", "value")
+
+
+def _summed_in_steps(lines: DataFrame) -> DataFrame:
+    """One row per version, whose lines may be spread over any number of tasks."""
+    amounts = lines.groupBy(*BALANCE_KEY, "filing_id", "amount").agg(F.min("received_at").alias("received_at"))
     stated = amounts.groupBy(*BALANCE_KEY, "filing_id")
-    stated = stated.agg(*named(received_at=F.min("received_at"), value=total("amount")))
+    return stated.agg(*named(received_at=F.min("received_at"), value=total("amount")))
+
+
+def _in_sequence(stated: DataFrame) -> DataFrame:
     # A balance has one row per filing of one branch here, however many lines its operator sends.
     in_order = Window.partitionBy(*BALANCE_KEY).orderBy("received_at", "filing_id")
     return stated.withColumns(

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimbook.functions.accounts import is_leaf
 from claimbook.functions.dates import DATE_LAYOUTS
 from claimbook.logs import log_rows
 from claimbook.operators import consolidation, corrections, deliveries, estimates, statements
@@ -137,7 +138,8 @@ def market_total_as_known(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
     Late filings and corrections keep changing a published figure; ``share_of_final`` says by how much.
     """
-    return corrections.totals_as_known(corrections.versions(_filed_claims(spark, data_dir)))
+    leaves = _filed_claims(spark, data_dir).where(is_leaf("cd_conta_contabil"))
+    return corrections.totals_as_known(corrections.versions(leaves))
 
 
 def filing_timeliness(
