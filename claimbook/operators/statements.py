opening_balance_breaks: shuffle ordinary accounts once

Symptom: opening_balance_breaks shuffled 150 MB, written and read, for 0.05 GB of lines.
Evidence: 2.96 million lines were shuffled to drop copies (68 MB), and then 2.57 million subtotals to pair the quarters (82 MB).
Fix: Lines are shuffled once by account, and one sort serves to drop copies and compare quarters. Only accounts that the count shows to be crowded still go through subtotals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 658 -> 627 s, shuffle 1.65 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.76 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 168 -> 135 MB; at 6 GB of input CPU 2680 -> 2234 s, shuffle 10.35 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 4.53 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 596 -> 646 s, shuffle 1.53 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.81 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 168 -> 135 MB.

@@ -1,15 +1,16 @@
 """Parsing and profiling of raw statement lines on all accounts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions.accounts import CLAIMS_TITLE, is_claims_title
-from claimbook.functions.amounts import parse_ptbr_amount, total, total_or_zero
+from claimbook.functions.amounts import TOTAL, parse_ptbr_amount, total, total_or_zero
 from claimbook.functions.dates import date_layout, iso_date, iso_text, quarter_from_index, quarter_index, quarter_label
 from claimbook.functions.text import trimmed
 from claimbook.operators.columns import named, with_evaluated
+from claimbook.operators.crowding import split_crowded
 
-# Comparing and summing this many lines takes a task about 200 MB.
+# Comparing and summing this many lines takes a task up to about 200 MB.
 LINES_PER_TASK = 250_000
 
 
@@ -76,43 +77,49 @@ def title_conflicts(lines: DataFrame) -> DataFrame:
 def opening_breaks(lines: DataFrame) -> DataFrame:
     """Accounts whose opening balance is not the closing balance of the quarter before.
 
-    Nearly every line is a group of its own, and takes many times its shuffled size in memory. So the
-    lines are counted first, and are only ever grouped in tasks of about ``LINES_PER_TASK``.
+    Nearly every line is a group of its own, so summing ahead of a shuffle saves little. The lines are
+    counted first and shuffled once, by account, into tasks of about ``LINES_PER_TASK``. Only a crowded
+    account is summed in two steps.
     """
-    tasks = max(lines.count() // LINES_PER_TASK + 1, lines.sparkSession.sparkContext.defaultParallelism)
+    keys = ["reg_ans", "cd_conta_contabil"]
     fields = {
-        "reg_ans": trimmed("reg_ans"),
-        "cd_conta_contabil": trimmed("cd_conta_contabil"),
         "day": iso_date("data_str"),
         "opening": parse_ptbr_amount("vl_saldo_inicial"),
         "closing": parse_ptbr_amount("vl_saldo_final"),
     }
-    readable = with_evaluated(lines, **fields).select(*fields).dropna()
-    keys = ["reg_ans", "cd_conta_contabil"]
+
+    def readable(rows: DataFrame) -> DataFrame:
+        return with_evaluated(rows, **fields).select(*keys, *fields).dropna()
+
+    keyed = with_evaluated(lines, **{key: trimmed(key) for key in keys}).dropna(subset=keys)
+    ordinary, crowded, tasks = split_crowded(keyed, keys, LINES_PER_TASK)
+
+    # Sorting puts copies side by side, and the same order serves to compare the quarters.
+    in_order, line = Window.partitionBy(*keys).orderBy("quarter", *fields), F.struct(*fields)
+    dated = readable(ordinary).repartition(tasks, *keys).withColumn("quarter", quarter_index("day"))
+    originals = dated.withColumn("is_copy", line.eqNullSafe(F.lag(line).over(in_order))).where(~F.col("is_copy"))
 
     # Copies meet in one part, while a crowded account is spread over all parts and leaves each as a subtotal.
-    parts = readable.withColumn("part", F.pmod(F.hash(*fields), tasks)).repartitionById(tasks, "part")
+    parts = readable(crowded).withColumn("part", F.pmod(F.hash(*keys, *fields), tasks)).repartitionById(tasks, "part")
     subtotals = (
         parts.distinct()
         .groupBy("part", *keys, quarter_index("day").alias("quarter"))
         .agg(*named(opening=F.sum("opening"), closing=F.sum("closing")))
     )
-
-    # A closing balance is booked on the next quarter, so one sum pairs the two up.
-    quarter, nothing = F.col("quarter"), F.lit(None)
-    bookings = F.array(
-        F.struct(*named(quarter=quarter, opening="opening", carried=nothing)),
-        F.struct(*named(quarter=quarter + 1, opening=nothing, carried="closing")),
-    )
-    starts_year = F.col("quarter") % 4 == 0
-    quarters = (
-        subtotals.repartition(tasks, *keys)
-        .select(*keys, F.inline(bookings))
-        .where(F.isnull("carried") | ~starts_year)
-        .groupBy(*keys, "quarter")
-        .agg(*named(opening=total("opening"), expected=F.when(starts_year, 0).otherwise(total("carried"))))
-        .withColumn("difference", F.col("opening") - F.col("expected"))
-    )
-    return quarters.where(F.col("difference") != 0).select(
+    return _breaks(originals, keys).unionByName(_breaks(subtotals.repartition(tasks, *keys), keys))
+
+
+def _breaks(balances: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum the balances of each account and ``quarter``, and keep the quarters that do not open as expected."""
+    by_quarter, quarter = Window.partitionBy(*keys).orderBy("quarter"), F.col("quarter")
+    carried = F.sum("closing").over(by_quarter.rangeBetween(-1, -1))
+    quarters = balances.withColumns(
+        {
+            "opening": F.sum("opening").over(by_quarter.rangeBetween(0, 0)).cast(TOTAL),
+            "expected": F.when(quarter % 4 == 0, 0).otherwise(carried).cast(TOTAL),
+            "is_first": ~quarter.eqNullSafe(F.lag(quarter).over(by_quarter)),
+        }
+    ).withColumn("difference", F.col("opening") - F.col("expected"))
+    return quarters.where(F.col("is_first") & (F.col("difference") != 0)).select(
         *keys, quarter_from_index("quarter").alias("quarter_start"), "opening", "expected", "difference"
     )

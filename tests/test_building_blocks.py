@@ -169,3 +169,33 @@ def test_an_account_spread_over_many_tasks_counts_each_line_once(spark, monkeypa
     others = [("A", "2025-04-02", "1", "7"), ("A", "2025-07-01", "3.507", "9"), ("A", "2026-04-01", "5", "5")]
     breaks = statements.opening_breaks(balance_lines(spark, first + second + copies + others))
     assert [tuple(row) for row in breaks.collect()] == [("A", "411", date(2025, 4, 1), 125_251, 125_250, 1)]
+
+
+def test_the_lines_of_ordinary_accounts_are_shuffled_and_sorted_once(spark):
+    lines = balance_lines(spark, [(str(number), "2025-01-01", "1", "2") for number in range(4000)])
+    breaks = statements.opening_breaks(lines)
+    assert len(breaks.collect()) == 4000
+    executed = plan_of(breaks).partition("Initial Plan")[0]
+    assert executed.count("Exchange") == 1 and executed.count("Sort [") == 1
+
+
+def test_a_crowded_account_is_spread_beside_ordinary_ones(spark):
+    crowded = [("A", "2025-01-01", str(amount % 500), "0") for amount in range(1000)]
+    others = [(str(number), "2025-01-01", "0" if number else "3", "2") for number in range(4000)]
+    breaks = statements.opening_breaks(balance_lines(spark, crowded + others))
+    assert any("part#" in step for step in plan_of(breaks).splitlines() if "Exchange" in step)
+    assert sorted((row.reg_ans, row.difference) for row in breaks.collect()) == [("0", 3), ("A", 124_750)]
+
+
+def test_opening_breaks_of_null_repeated_and_odd_lines_by_hand(spark, either_crowding):
+    copies = [("A", "2025-01-01", "0", "5"), ("A ", "2025-01-01", "0,00", "5,00"), ("A", "2025-03-31", "0", "5")]
+    later = [("A", "2025-04-01", "4", "1"), ("A", "2025-04-01", "4", "2"), ("A", "2025-04-01", "4", "1")]
+    after_a_gap = [("A", "2025-10-01", "9", "7"), ("A", "2026-01-01", "7", "0")]
+    unusable = [(None, "2025-01-01", "1", "1"), ("A", None, "1", "1"), ("A", "2025-04-01", "1", "x")]
+    lines = balance_lines(spark, [*copies, *later, *after_a_gap, *unusable, (" ", "2025-01-01", "-1", "0")])
+    assert sorted(map(tuple, statements.opening_breaks(lines).collect())) == [
+        ("", "411", date(2025, 1, 1), -1, 0, -1),
+        ("A", "411", date(2025, 4, 1), 8, 10, -2),
+        ("A", "411", date(2026, 1, 1), 7, 0, 7),
+    ]
+    assert statements.opening_breaks(lines.limit(0)).isEmpty()
